@@ -47,8 +47,9 @@ def _point() -> Column:
 
 
 def _centres(points: DataFrame, k: int, seeds: range) -> list[Centre]:
-    if points.isEmpty():
-        return [(0.0,) * len(_COUNTS)]
+    few = [tuple(point) for (point,) in points.select(_point()).take(k + 1)]
+    if len(few) <= k:
+        return sorted(few, key=_decoration) or [(0.0,) * len(_COUNTS)]
     vectors = points.select(array_to_vector(_point()).alias("features"), "n")
     fits = [partial(KMeans(k=k, weightCol="n", maxIter=100, seed=s).fit, vectors) for s in seeds]
     best = min(concurrently(points.sparkSession, fits), key=lambda fit: fit.summary.trainingCost)
@@ -62,11 +63,15 @@ def _centres(points: DataFrame, k: int, seeds: range) -> list[Centre]:
             F.max(F.struct(nearest["distance"].alias("distance"), _point().alias("point"))),
         ).first()
         centres = [centres[segment] for segment in sorted(used)]
-        if len(centres) == k or worst.distance < 1e-18:
-            return sorted(centres, key=sum)
+        if len(centres) == k:
+            return sorted(centres, key=_decoration)
         centres.append(tuple(worst.point))
 
 
+def _decoration(centre: Centre) -> tuple:
+    return sum(centre), centre
+
+
 def _nearest(centres: list[Centre]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
     candidates = [

@@ -32,11 +32,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     )
     commonest, row_count = sketch.first()
     hot = [item for item, count in commonest if count * _HOT_KEYS > row_count]
+    # Without the hint Spark might still broadcast, judging by the compressed size on disk.
+    shuffled = table.hint("merge")
     if not hot:
-        return rows.join(table, on, how)
+        return rows.join(shuffled, on, how)
     is_hot = key.isin(hot)
     hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(table, on, how).unionByName(hot_rows)
+    return rows.where(~is_hot).join(shuffled, on, how).unionByName(hot_rows)
 
 
 def _size_in_memory(table: DataFrame) -> int:

@@ -80,6 +80,7 @@ def merge(
     """
     key = spec.key.name
     store = feed_store(messages.sparkSession, destination, spec, version)
+    store.require_no_other_columns()
     rows = clean(messages, spec, keep=[version])
     report = Report(keyless=rows.where(col(key).isNull())).save(report_to)
 
@@ -132,6 +133,7 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
     ``partitions`` has the rows and files before and after.
     """
     (by,) = store.partition_by
+    store.require_no_other_columns()
     store.recover()
     with temporary_tables(store.spark) as keep:
         stored = store.read()

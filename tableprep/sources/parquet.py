@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import col, cols, quoted
+from tableprep.functions.columns import col, cols
 from tableprep.sources import filesystem
 
 # The value of a dataset's outermost partition column, which must be an integer to be rewritten.
@@ -58,6 +58,14 @@ class Dataset:
         """The dataset at ``path`` that is shaped to hold ``rows``."""
         return cls(rows.sparkSession, path, rows.schema, tuple(partition_by))
 
+    @classmethod
+    def found_at(cls, spark: SparkSession, path: str, partition_by: Sequence[str]) -> "Dataset":
+        """The dataset with every column that any of its files has, in integer partitions."""
+        found = spark.read.option("mergeSchema", "true").parquet(path).schema
+        columns = [field for field in found if field.name not in partition_by]
+        folders = [T.StructField(name, T.IntegerType()) for name in partition_by]
+        return cls(spark, path, T.StructType(columns + folders), tuple(partition_by))
+
     def read(self) -> DataFrame:
         """The stored rows, as they are now. It is an error if nothing was ever written."""
         stored = self.spark.read.schema(self.schema).parquet(self.path)
@@ -65,10 +73,14 @@ class Dataset:
 
     def read_or_empty(self) -> DataFrame:
         """Like :meth:`read`, for datasets that come into being with their first rows."""
-        if filesystem.exists(self.spark, self.path):
-            return self.read()
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls)
+        return self.read() if filesystem.exists(self.spark, self.path) else self._no_rows()
+
+    def require_no_other_columns(self) -> None:
+        """Raise if the stored files have columns that rewriting them in this schema would lose."""
+        if self.partitions():
+            others = set(self.spark.read.parquet(self.path).columns) - set(self.schema.names)
+            if others:
+                raise UnsafeDestination(f"{self.path} also has {', '.join(sorted(others))}")
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset, including partitions that ``rows`` lacks."""
@@ -85,18 +97,11 @@ class Dataset:
         self._overwrite_partitions(self._balanced(rows))
 
     def empty_partition(self, *values: Partition) -> None:
-        """Overwrite one partition, given by its leading values, with no rows."""
-        if not filesystem.exists(self.spark, self._folder_of(values)):
-            return
-        fixed = ", ".join(f"{quoted(n)} = {json.dumps(v)}" for n, v in zip(self.partition_by, values))
-        nulls = ", ".join(["NULL"] * (len(self.schema) - len(values)))
-        view = f"dataset_{uuid.uuid4().hex}"
-        reader = self.spark.read.schema(self.schema).option("partitionOverwriteMode", "static")
-        reader.parquet(self.path).createTempView(view)
-        try:
-            self.spark.sql(f"INSERT OVERWRITE {view} PARTITION ({fixed}) SELECT {nulls} LIMIT 0")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        """Overwrite the partition with these values, if there is one, with a file of no rows."""
+        names = [_NULL_FOLDER if value is None else str(value) for value in values]
+        folder = "/".join([self.path, *map("=".join, zip(self.partition_by, names, strict=True))])
+        if filesystem.exists(self.spark, folder):
+            self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(folder)
 
     def partitions(self) -> set[Partition]:
         """The values of the outermost partition column that have a folder."""
@@ -170,9 +175,9 @@ class Dataset:
             self.empty_partition(value)
         filesystem.write_text(self.spark, f"{self.path}/_applied/{change['id']}", "")
 
-    def _folder_of(self, values: Sequence[Partition]) -> str:
-        names = [_NULL_FOLDER if value is None else str(value) for value in values]
-        return "/".join([self.path, *map("=".join, zip(self.partition_by, names))])
+    def _no_rows(self) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return self.spark.range(0).select(*nulls)
 
     def _overwrite_partitions(self, rows: DataFrame, max_file_rows: int | None = None) -> None:
         writer = self._writer(rows, max_file_rows).option("partitionOverwriteMode", "dynamic")

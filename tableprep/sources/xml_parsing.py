@@ -42,8 +42,7 @@ _WHITE_SPACE = b" \t\r\n"
 _ENTRIES_PER_BATCH = 50_000
 
 # An attribute value that needs no decoding and holds no character that XML forbids or rewrites.
-# U+FFFD is left to expat because it may stand for bytes that are not UTF-8.
-_PLAIN_VALUE = r'[^"<&\x00-\x1f�-￿]*+'
+_PLAIN_VALUE = r'[^"<&\x00-\x1f\x{FFFE}\x{FFFF}]*+'
 
 
 def document_entries(
@@ -129,7 +128,8 @@ def _split_plain_line(line: Column, fields: Sequence[Field], row_tag: str) -> Co
     attributes = "".join(f'(?: {re.escape(f.attribute)}=("{_PLAIN_VALUE})")?+' for f in fields)
     pattern = rf"^[ \t]*+<{re.escape(row_tag)}{attributes} ?/>[ \t\r]*+\z"
     groups = "<".join(f"${position + 1}" for position in range(len(fields)))
-    return F.split(F.nullif(F.regexp_replace(line, pattern, groups), line), "<")
+    parts = F.split(F.nullif(F.regexp_replace(line, pattern, groups), line), "<")
+    return F.when(F.is_valid_utf8(line), parts)
 
 
 def _elements(document: bytes, encoding: str | None) -> list[tuple[str, dict[str, str]]]:
