@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.badges.spec import GOLD, has_user
-from tableprep.functions.columns import literal_table
 from tableprep.functions.times import day_of, month_of
 from tableprep.operators.profiling import group_sizes
+from tableprep.sources.local import local_table
 
 
 def year_class_totals(awards: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def year_class_totals(awards: DataFrame) -> DataFrame:
         F.count_distinct("user_id").alias("users"),
     )
     # A cube over no rows has no grand total.
-    nothing = literal_table(awards.sparkSession, [{"grain": "total", "n": 0, "users": 0}])
+    nothing = local_table(awards.sparkSession, [("total", 0, 0)], "grain string, n int, users int")
     return (
         totals.unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "badge_year", "badge_class")
@@ -77,10 +77,11 @@ def cohort_retention(awards: DataFrame) -> DataFrame:
 def time_to_gold(awards: DataFrame) -> DataFrame:
     """Per cohort, how many users reach gold, and the exact median and 90th percentile in days."""
     day = day_of(F.col("date"))
+    gold_day = F.when(F.col("badge_class") == GOLD, day)
     careers = (
         awards.where(has_user() & F.col("date").isNotNull())
         .groupBy("user_id")
-        .agg(F.min(day).alias("start"), F.min(F.when(F.col("badge_class") == GOLD, day)).alias("gold"))
+        .agg(F.min(day).alias("start"), F.min(gold_day).alias("gold"))
         .select(F.year("start").alias("cohort_year"), F.datediff("gold", "start").alias("wait"))
     )
     cohort = Window.partitionBy("cohort_year")

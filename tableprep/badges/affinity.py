@@ -65,9 +65,8 @@ def next_badges(awards: DataFrame, k: int = 3) -> DataFrame:
         # Copies of a row stand side by side, and so step from their name to itself.
         repeats = history.where(F.col("n") > 1).select("name", "name", F.col("n") - 1)
         steps = moves.select("name", "next.name", F.lit(1)).union(repeats)
-        pairs = materialize(
-            steps.toDF("name", "next_name", "n").groupBy("name", "next_name").agg(F.sum("n").alias("n"))
-        )
+        steps = steps.toDF("name", "next_name", "n")
+        pairs = materialize(steps.groupBy("name", "next_name").agg(F.sum("n").alias("n")))
     top = first_rows_per_group(pairs, ["name"], [F.desc("n"), F.col("next_name")], k)
     totals = pairs.groupBy("name").agg(F.sum("n").alias("steps"))
     share = (F.col("n") / F.col("steps")).alias("share")

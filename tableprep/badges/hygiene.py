@@ -53,7 +53,8 @@ def duplicate_records(awards: DataFrame) -> DataFrame:
     """Ids that stand for the same award: the same user, time and name, over any number of steps."""
     members = clusters_sharing(awards, "id", ["user_id", "date", "name"]).toDF("id", "cluster_id")
     sizes = members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size"))
-    return lookup(members, sizes, ["cluster_id"], "inner").select("id", "cluster_id", "cluster_size")
+    sized = lookup(members, sizes, ["cluster_id"], "inner")
+    return sized.select("id", "cluster_id", "cluster_size")
 
 
 def volume_outliers(awards: DataFrame, weeks: int = 8, slack: int = 5) -> DataFrame:
@@ -77,7 +78,10 @@ def volume_outliers(awards: DataFrame, weeks: int = 8, slack: int = 5) -> DataFr
     judged = (
         passed_on.where(F.col("award_day") <= F.col("last_day"))
         .groupBy("award_day")
-        .agg(F.sum(F.when(later == 0, n).otherwise(0)).alias("n"), (sum(middle) / 2).alias("baseline"))
+        .agg(
+            F.sum(F.when(later == 0, n).otherwise(0)).alias("n"),
+            (sum(middle) / 2).alias("baseline"),
+        )
     )
     kind = F.when(n > 2 * baseline + slack, "spike").when(baseline > 2 * n + slack, "drop")
     return judged.withColumn("kind", kind).where(F.col("kind").isNotNull())

@@ -73,7 +73,8 @@ class Bursts:
     def read(self, min_messages: int = 3) -> DataFrame:
         """The bursts so far, open ones included."""
         runs = self.table.read_or_empty()
-        near_new_year = F.year(F.col("first_date") - self.gap) != F.year(F.col("last_date") + self.gap)
+        earliest, latest = F.col("first_date") - self.gap, F.col("last_date") + self.gap
+        near_new_year = F.year(earliest) != F.year(latest)
         whole = self._joined(runs.where(near_new_year), ["user_id"])
         bursts = runs.where(~near_new_year).drop("badge_year").unionByName(whole)
         return bursts.where(F.col("n") >= min_messages)
@@ -99,9 +100,9 @@ class Bursts:
         """Merge the runs that overlap or lie within ``gap`` of each other."""
         in_order = Window.partitionBy(*by).orderBy("first_date", "last_date")
         reach = F.max("last_date").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        opening = F.when(F.coalesce(F.col("first_date") > reach + self.gap, F.lit(True)), F.col("first_date"))
+        opens = reach.isNull() | (F.col("first_date") > reach + self.gap)
         return (
-            runs.withColumn("opening", opening)
+            runs.withColumn("opening", F.when(opens, F.col("first_date")))
             .withColumn("opening", F.max("opening").over(in_order))
             .groupBy(*by, F.col("opening").alias("first_date"))
             .agg(

@@ -19,7 +19,8 @@ def top_badges_per_year(awards: DataFrame, k: int = 10) -> DataFrame:
     top = first_rows_per_group(counts, ["badge_year"], [F.desc("n"), F.col("name")], k)
     years = named.groupBy("badge_year").agg(F.count("*").alias("year_rows"))
     share = (F.col("n") / F.col("year_rows")).alias("share")
-    return top.join(years, "badge_year").select("badge_year", "place", "name", "n", "holders", share)
+    ranked = top.join(years, "badge_year")
+    return ranked.select("badge_year", "place", "name", "n", "holders", share)
 
 
 def medal_table(awards: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ def run_verify(spark: SparkSession, args: Namespace) -> Report:
     with _raw(spark, args) as raw:
         store = publish.yearly_store(spark, args.destination, args.spec)
         report = publish.verify(store, clean(raw, args.spec), args.report)
-    publish.require_matches(report, "verification", "stored_schema")
+    report.require_matches("verification", "stored_schema")
     return report
 
 
@@ -144,7 +144,9 @@ def parser() -> ArgumentParser:
     root.add_argument("--row-tag", default="row", help="the XML element of a record")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(run: Command, *paths: str, formats: bool = False, report: bool = True) -> ArgumentParser:
+    def add(
+        run: Command, *paths: str, formats: bool = False, report: bool = True
+    ) -> ArgumentParser:
         name = run.__name__.removeprefix("run_").replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
@@ -178,7 +180,9 @@ def parser() -> ArgumentParser:
 
     ingest = add(run_ingest, "source", "destination", "quarantine", "checkpoint", report=False)
     follow = add(run_follow, report=False)
-    follow.add_argument("table", choices=("messages", "current", "checks", "daily-awards", "bursts"))
+    follow.add_argument(
+        "table", choices=("messages", "current", "checks", "daily-awards", "bursts")
+    )
     for path in ("source", "destination", "checkpoint"):
         follow.add_argument(path)
     for command in (ingest, follow):

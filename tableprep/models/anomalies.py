@@ -52,7 +52,8 @@ def score_accounts(awards: DataFrame) -> DataFrame:
     }
     axes = [" + ".join(f"{w}D * {z}" for w, z in zip(row, standard)) for row in whitening]
     score = F.expr(f"sqrt({' + '.join(f'pow({axis}, 2)' for axis in axes)})")
-    reason = F.greatest(*[F.struct(F.abs(f"z_{n}").alias("z"), F.lit(n).alias("trait")) for n in _TRAITS])
+    deviations = [F.struct(F.abs(f"z_{n}").alias("z"), F.lit(n).alias("trait")) for n in _TRAITS]
+    reason = F.greatest(*deviations)
     scored = users.withColumns(standard).select(
         *users.columns, score.alias("score"), reason["trait"].alias("reason")
     )

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.badges.spec import CLASSES, has_class
-from tableprep.functions.columns import literal_table, total
+from tableprep.functions.columns import total
 from tableprep.functions.times import day_of, month_of
 from tableprep.operators.profiling import group_sizes
+from tableprep.sources.local import local_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,7 +30,7 @@ def forecast_awards(awards: DataFrame, year: int) -> DataFrame:
     """
     recent = awards.where(has_class() & F.col("badge_year").between(year - _YEARS_OF_HISTORY, year))
     days = group_sizes(recent.withColumn("day", day_of(F.col("date"))), "badge_class", "day")
-    every_class = literal_table(awards.sparkSession, [{"badge_class": n} for n in CLASSES])
+    every_class = local_table(awards.sparkSession, zip(CLASSES), "badge_class int")
     history = days.where(F.year("day") < year).unionByName(every_class, allowMissingColumns=True)
     forecasts = history.groupBy("badge_class").applyInPandas(
         _forecaster(year), "badge_class int, month_start date, forecast double"

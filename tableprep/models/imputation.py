@@ -42,19 +42,21 @@ def impute_classes(raw: DataFrame, test_every: int = 5, report_to: str | None =
     )
     overall = {n: F.col(f"tag_{n}") + F.col(f"named_{n}") for n in CLASSES}
     prior = {n: _PRIOR_ROWS * overall[n] / sum(overall.values()) for n in CLASSES}
+    smoothed = {kind: {n: F.col(f"{kind}_{n}") + prior[n] for n in CLASSES} for kind in kinds}
     model = counts.select(
         "name",
         _best(overall).alias("commonest"),
-        *[_best({n: F.col(f"{kind}_{n}") + prior[n] for n in CLASSES}).alias(kind) for kind in kinds],
+        *[_best(scores).alias(kind) for kind, scores in smoothed.items()],
     )
     totals = counts.agg(*[F.sum(name).alias(name) for name in counts.columns[1:]]).first()
-    unseen = {
-        kind: max(CLASSES, key=lambda n: (totals[f"{kind}_{n}"] or 0, n)) for kind in kinds
-    }
+    unseen = {kind: max(CLASSES, key=lambda n: (totals[f"{kind}_{n}"] or 0, n)) for kind in kinds}
 
-    predicted = F.when(is_tag, F.coalesce("tag", F.lit(unseen["tag"]))).otherwise(
-        F.coalesce(F.when(F.col("tag_based").isNull(), F.col("commonest")), "named", F.lit(unseen["named"]))
+    learnt = (
+        F.when(is_tag, F.col("tag"))
+        .when(F.col("tag_based").isNull(), F.col("commonest"))
+        .otherwise(F.col("named"))
     )
+    predicted = F.coalesce(learnt, F.when(is_tag, unseen["tag"]).otherwise(unseen["named"]))
     scored = lookup(awards.where(~is_training), model, ["name"]).select(
         "row_role",
         "id",
@@ -63,14 +65,15 @@ def impute_classes(raw: DataFrame, test_every: int = 5, report_to: str | None =
         predicted.alias("predicted_class"),
         F.coalesce("commonest", F.lit(BRONZE)).alias("baseline_class"),
     )
+    guesses = {"accuracy": F.col("predicted_class"), "baseline_accuracy": F.col("baseline_class")}
     accuracy = scored.where(F.col("row_role") == "test").agg(
         F.count("*").alias("test_rows"),
         *[
-            F.avg((F.col(guess) == F.col("raw_class")).cast("int")).alias(name)
-            for name, guess in (("accuracy", "predicted_class"), ("baseline_accuracy", "baseline_class"))
+            F.avg((guess == F.col("raw_class")).cast("int")).alias(name)
+            for name, guess in guesses.items()
         ],
     )
-    report = Report(accuracy=accuracy).save(report_to)
+    report = Report(accuracy=accuracy).fetch().save(report_to)
     return Report(report, predictions=scored.drop("baseline_class"))
 
 

@@ -62,7 +62,7 @@ def recommend(
 
         gained = holdings(awards.where(F.col("badge_year") == year))
         gained = gained.join(history, ["owner", "item"], "left_anti")
-        report = Report(hits=_hits(suggestions, gained, baskets)).save(report_to)
+        report = Report(hits=_hits(suggestions, gained, baskets)).fetch().save(report_to)
     return Report(report, suggestions=suggestions.drop("baseline_name"))
 
 

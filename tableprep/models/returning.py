@@ -36,10 +36,10 @@ def predict_return(awards: DataFrame, year: int, report_to: str | None = None) -
         users.select("user_id", f"{moment}.*").where(F.col("last_date").isNotNull())
         for moment in ("earlier", "current")
     )
-    predictions = materialize(
-        _with_probability(training, current).select("user_id", "last_date", "returned", "probability")
-    )
-    return Report(Report(quality=_quality(predictions)).save(report_to), predictions=predictions)
+    scored = _with_probability(training, current)
+    predictions = materialize(scored.select("user_id", "last_date", "returned", "probability"))
+    report = Report(quality=_quality(predictions)).fetch().save(report_to)
+    return Report(report, predictions=predictions)
 
 
 def _standing(year: int) -> Column:
@@ -85,7 +85,7 @@ def _quality(predictions: DataFrame) -> DataFrame:
     )
 
     def area_under_curve(score: Column) -> float:
-        scored = predictions.select(score.cast("double").alias("rawPrediction"), label.alias("label"))
+        scored = predictions.select(score.cast("double"), label).toDF("rawPrediction", "label")
         return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
 
     areas = [None, None]

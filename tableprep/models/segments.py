@@ -39,7 +39,7 @@ def segment_users(
         *[F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in _COUNTS],
         *[F.avg(name).alias(f"mean_{name}") for name in _COUNTS],
     )
-    return Report(Report(segments=segments).save(report_to), users=segmented)
+    return Report(Report(segments=segments).fetch().save(report_to), users=segmented)
 
 
 def _point() -> Column:
@@ -74,10 +74,12 @@ def _decoration(centre: Centre) -> tuple:
 
 def _nearest(centres: list[Centre]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
+
+    def distance(centre: Centre) -> str:
+        return " + ".join(f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(_COUNTS, centre))
+
     candidates = [
-        "named_struct('distance', {}, 'segment', {})".format(
-            " + ".join(f"pow(log1p({name}) - {at!r}D, 2)" for name, at in zip(_COUNTS, centre)), segment
-        )
+        f"named_struct('distance', {distance(centre)}, 'segment', {segment})"
         for segment, centre in enumerate(centres)
     ]
     return F.expr(f"array_min(array({', '.join(candidates)}))")

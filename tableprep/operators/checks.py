@@ -37,7 +37,9 @@ def count_violations(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = (
 
     Every rule has a row in every group, even at 0.
     """
-    per_rule = [F.struct(F.lit(rule.name), F.count("*"), F.count_if(rule.broken())) for rule in rules]
+    per_rule = [
+        F.struct(F.lit(rule.name), F.count("*"), F.count_if(rule.broken())) for rule in rules
+    ]
     listed = F.array(*per_rule).cast("array<struct<rule:string, rows:bigint, violations:bigint>>")
     return df.groupBy(*cols(by)).agg(listed.alias("_rules")).select(*cols(by), F.inline("_rules"))
 

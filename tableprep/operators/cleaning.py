@@ -32,6 +32,15 @@ def invalid_flags(raw: DataFrame, fields: Sequence[Field]) -> dict[Field, Column
     return {f: col(f.raw).isNotNull() & value.isNull() for f, value in values.items()}
 
 
+def with_presence(raw: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, dict[Field, str]]:
+    """Add a flag per field that says whether it has a value, and name the flags.
+
+    Carried through a conversion, they tell how many values it lost without converting twice.
+    """
+    flags = {field: f"_has{field.raw}" for field in fields}
+    return raw.withColumns({flag: col(f.raw).isNotNull() for f, flag in flags.items()}), flags
+
+
 def failed_columns(raw: DataFrame, fields: Sequence[Field]) -> Column:
     """The raw columns whose value will not convert, joined by commas."""
     return names_where({f.raw: flag for f, flag in invalid_flags(raw, fields).items()})

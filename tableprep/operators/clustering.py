@@ -58,7 +58,8 @@ def clusters_sharing(df: DataFrame, node: str, shared: Sequence[str]) -> DataFra
     )
     with temporary_tables(df.sparkSession) as keep:
         linking = keep(groups.where(F.col("_least") != F.col("_greatest")).drop("_greatest"))
-        return connected_components(lookup(rows, linking, shared, "inner").select("_node", "_least"))
+        links = lookup(rows, linking, shared, "inner").select("_node", "_least")
+        return connected_components(links)
 
 
 def typo_clusters(texts: DataFrame, column: str) -> DataFrame:

@@ -9,17 +9,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.functions.columns import (
-    as_rows,
-    col,
-    cols,
-    literal_table,
-    names_where,
-    row_hash,
-    total,
-)
+from tableprep.functions.columns import as_rows, col, cols, names_where, row_hash, total
 from tableprep.operators.joins import lookup
 from tableprep.operators.profiling import row_count
+from tableprep.sources.local import local_table
 from tableprep.sources.scratch import materialize
 
 _IS_NEW = "_is_new"
@@ -32,15 +25,20 @@ def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def compare_counts(
-    expected: DataFrame, actual: DataFrame, by: Sequence[str], weight: str | None = None
+    expected: DataFrame,
+    actual: DataFrame,
+    by: Sequence[str],
+    weight: str | None = None,
+    actual_weight: str | None = None,
 ) -> DataFrame:
     """``expected_rows``, ``actual_rows`` and ``matches`` for each group on either side.
 
-    If ``expected`` is already counted, ``weight`` names the column that holds the counts.
+    If ``expected`` is already counted, ``weight`` names the column that holds the counts;
+    ``actual_weight`` does the same for ``actual``.
     """
-    rows = expected.select(*cols(by), col(weight) if weight else F.lit(1), F.lit(0)).union(
-        actual.select(*cols(by), F.lit(0), F.lit(1))
-    )
+    wanted, found = (col(name) if name else F.lit(1) for name in (weight, actual_weight))
+    rows = expected.select(*cols(by), wanted, F.lit(0))
+    rows = rows.union(actual.select(*cols(by), F.lit(0), found))
     sides = ("expected_rows", "actual_rows")
     counts = rows.toDF(*by, *sides).groupBy(*cols(by)).agg(*[total(n).alias(n) for n in sides])
     return counts.withColumn("matches", F.col("expected_rows") == F.col("actual_rows"))
@@ -114,10 +112,10 @@ def diff(earlier: DataFrame, new: DataFrame, key: str) -> DataFrame:
         total(F.when(in_first_column, new_rows)).alias("new_rows"),
         names_where(disputed).alias("changed_columns"),
     )
-    change_type = F.when(prev_rows == 0, "added").when(new_rows == 0, "removed").otherwise("changed")
+    change_type = F.when(prev_rows == 0, "added").when(new_rows == 0, "removed")
     return per_key.select(
         "key",
-        change_type.alias("change_type"),
+        change_type.otherwise("changed").alias("change_type"),
         prev_rows,
         new_rows,
         F.when(~one_sided, F.col("changed_columns")).alias("changed_columns"),
@@ -143,7 +141,7 @@ def drift(earlier: DataFrame, new: DataFrame, columns: Mapping[str, Column]) ->
         .agg(*_side_counts("before", "after"))
         .select("column_name", before, after, F.abs(prev_share - new_share).alias("shift"))
     )
-    every_column = literal_table(new.sparkSession, [{"column_name": name} for name in columns])
+    every_column = local_table(new.sparkSession, zip(columns), "column_name string")
     return (
         values.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")

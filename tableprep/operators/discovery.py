@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import text
-from tableprep.functions.columns import as_rows, col, literal_table, total
+from tableprep.functions.columns import as_rows, col, total
 from tableprep.functions.convert import convert, parse_integer, parse_timestamp, type_name
+from tableprep.sources.local import local_table
 
 _KEY_TYPES = {"whole": "bigint", "real": "double", "time": "timestamp_ntz", "other": "string"}
 
@@ -109,13 +110,8 @@ def infer_attributes(records: DataFrame) -> DataFrame:
 
 def describe_schema(df: DataFrame) -> DataFrame:
     """The schema as a table, for reports."""
-    return literal_table(
-        df.sparkSession,
-        [
-            {"place": place, "column_name": field.name, "type": type_name(field.dataType)}
-            for place, field in enumerate(df.schema, start=1)
-        ],
-    )
+    rows = [(place, f.name, type_name(f.dataType)) for place, f in enumerate(df.schema, start=1)]
+    return local_table(df.sparkSession, rows, "place int, column_name string, type string")
 
 
 def _cell_key(field: T.StructField) -> dict[str, Column]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,23 +22,43 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
+    (joined,) = lookups(rows, table, on, [how])
+    return joined
+
+
+def lookups(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], kinds: Sequence[str]
+) -> list[DataFrame]:
+    """Several kinds of :func:`lookup` between the same tables, which are measured only once."""
     on = list(on)
-    if _size_in_memory(table) <= _broadcast_limit(rows.sparkSession):
-        return rows.join(F.broadcast(table), on, how)
+    if _fits_broadcast(table):
+        return [rows.join(F.broadcast(table), on, how) for how in kinds]
 
     key = row_hash([col(name).cast(rows.schema[name].dataType) for name in on])
-    sketch = rows.select(key.alias("key")).agg(
-        F.expr(f"approx_top_k(key, {_HOT_KEYS}, {10 * _HOT_KEYS})"), F.count("*")
-    )
-    commonest, row_count = sketch.first()
-    hot = [item for item, count in commonest if count * _HOT_KEYS > row_count]
+    hot = _hot_values(rows, key)
     # Without the hint Spark might still broadcast, judging by the compressed size on disk.
     shuffled = table.hint("merge")
     if not hot:
-        return rows.join(shuffled, on, how)
+        return [rows.join(shuffled, on, how) for how in kinds]
     is_hot = key.isin(hot)
-    hot_rows = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(shuffled, on, how).unionByName(hot_rows)
+    hot_table = F.broadcast(table.where(is_hot))
+    cold_rows, hot_rows = rows.where(~is_hot), rows.where(is_hot)
+    return [
+        cold_rows.join(shuffled, on, how).unionByName(hot_rows.join(hot_table, on, how))
+        for how in kinds
+    ]
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return _size_in_memory(table) <= _broadcast_limit(table.sparkSession)
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list:
+    sketch = rows.select(value.alias("value")).agg(
+        F.expr(f"approx_top_k(value, {_HOT_KEYS}, {10 * _HOT_KEYS})"), F.count("*")
+    )
+    commonest, row_count = sketch.first()
+    return [item for item, count in commonest if count * _HOT_KEYS > row_count]
 
 
 def _size_in_memory(table: DataFrame) -> int:

@@ -1,7 +1,8 @@
 """Repeated keys: finding them, explaining them and resolving them.
 
-Everything here is an aggregation, so a key that holds much of the table is reduced in each
-task before the shuffle.
+Repeats are resolved by aggregation, so a key that holds much of the table is reduced in each
+task before the shuffle. They are found by shuffling the key alone, which spares the many rows
+whose key is unique any further work.
 """
 
 from collections.abc import Sequence
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import text
-from tableprep.functions.columns import col, cols, literal_table, names_where, total
+from tableprep.functions.columns import col, cols, names_where, total
 from tableprep.functions.times import to_micros
+from tableprep.operators.joins import lookups
 from tableprep.operators.ordering import gaps
 from tableprep.operators.profiling import group_sizes
+from tableprep.sources.local import local_table
 from tableprep.sources.scratch import materialize
 
 
@@ -32,22 +35,30 @@ def duplicate_key_count(df: DataFrame, *keys: str) -> DataFrame:
     return duplicate_keys(df, *keys).agg(F.count("*").alias("duplicate_keys"))
 
 
+def split_by_repeats(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that share their non-null key with another row, and all the other rows."""
+    repeated = duplicate_keys(df.where(col(key).isNotNull()), key).select(col(key))
+    repeated = materialize(repeated)
+    sharing, others = lookups(df, repeated, [key], ["left_semi", "left_anti"])
+    return sharing.select(*cols(df.columns)), others.select(*cols(df.columns))
+
+
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """For each repeated non-null key: ``n`` rows, distinct ``versions``, ``differing_columns``."""
     others = [name for name in df.columns if name != key]
     values = [_comparable(df, name).alias(f"value_{i}") for i, name in enumerate(others)]
-    versions = df.where(col(key).isNotNull()).groupBy(col(key).alias("key"), *values).count()
+    sharing, _ = split_by_repeats(df, key)
+    versions = sharing.groupBy(col(key).alias("key"), *values).count()
 
     def differs(value: str) -> Column:
         return (F.min(value) != F.max(value)) | F.count(value).between(1, F.count("*") - 1)
 
     disputed = names_where({name: differs(f"value_{i}") for i, name in enumerate(others)})
-    per_key = versions.groupBy("key").agg(
+    return versions.groupBy("key").agg(
         F.sum("count").alias("n"),
         F.count("*").alias("versions"),
         disputed.alias("differing_columns"),
     )
-    return per_key.where(F.col("n") > 1)
 
 
 def candidate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,10 +77,8 @@ def candidate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         reduce(or_, [flag & F.isnull(slot) for slot, flag in grouped.items()]).alias("has_null"),
         F.count("*").alias("n"),
     )
-    every_subset = literal_table(
-        df.sparkSession,
-        [{"key_columns": ",".join(columns[i] for i in subset)} for subset in subsets],
-    )
+    labels = [",".join(columns[i] for i in subset) for subset in subsets]
+    every_subset = local_table(df.sparkSession, zip(labels), "key_columns string")
     n = F.col("n")
     measured = groups.drop(*slots).unionByName(every_subset, allowMissingColumns=True)
     return (
@@ -101,16 +110,13 @@ def keep_most_complete(df: DataFrame, key: str, time: str, columns: Sequence[str
     nulls = sum(column.isNull().cast("int") for column in cols(columns))
     ranked = [-to_micros(col(time)), *cols(name for name in columns if name != time)]
     preference = F.struct(nulls, *[part for value in ranked for part in (value.isNull(), value)])
-    survivors = (
-        df.where(col(key).isNotNull())
-        .groupBy(col(key))
-        .agg(
-            F.min_by(F.struct(*cols(df.columns)), preference).alias("_survivor"),
-            F.count("*").alias("copies"),
-        )
-        .select("_survivor.*", "copies")
+    sharing, others = split_by_repeats(df, key)
+    survivors = sharing.groupBy(col(key)).agg(
+        F.min_by(F.struct(*cols(df.columns)), preference).alias("_survivor"),
+        F.count("*").alias("copies"),
     )
-    return survivors.unionByName(df.where(col(key).isNull()).withColumn("copies", F.lit(1)))
+    alone = others.withColumn("copies", F.lit(1))
+    return survivors.select("_survivor.*", "copies").unionByName(alone)
 
 
 def keep_latest(df: DataFrame, key: str, version: str, *totals: Column) -> DataFrame:

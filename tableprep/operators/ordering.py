@@ -20,15 +20,15 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, place: str = "pla
 
 
 def first_rows_per_group(
-    df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int
+    df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int, place: str = "place"
 ) -> DataFrame:
     """The first ``n`` rows of each group, with their ``place`` from 1.
 
     Spark applies the limit before the shuffle too (for ``n`` up to 1,000), so a huge group
     sends at most ``n`` rows from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*cols(group)).orderBy(*order))
-    return df.withColumn("place", place).where(F.col("place") <= n)
+    numbering = F.row_number().over(Window.partitionBy(*cols(group)).orderBy(*order))
+    return df.withColumn(place, numbering).where(col(place) <= n)
 
 
 def with_next(df: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -23,10 +23,10 @@ def preview(df: DataFrame, n: int = 10, order_by: Sequence[str] | None = None) -
     """``n`` rows to look at.
 
     With ``order_by`` they are the first in that order, nulls last, and numbered by ``place``;
-    that takes a scan. Without, they are fetched at once from as few files as possible.
+    that takes a scan. Without, they are whichever are read first.
     """
     if order_by is None:
-        return df.sparkSession.createDataFrame(df.limit(n).toArrow(), df.schema)
+        return df.limit(n)
     order = [column.asc_nulls_last() for column in cols(order_by)]
     return first_rows(df, order, n, unused_name("place", df.columns))
 
@@ -55,13 +55,12 @@ def null_profile(df: DataFrame) -> DataFrame:
         {"column_name": name, "null_count": F.col("nulls")[position]}
         for position, name in enumerate(df.columns)
     )
-    return counts.select("rows", as_rows(per_column)).select(
-        "column_name", "null_count", percentage(F.col("null_count"), F.col("rows")).alias("null_pct")
-    )
+    share = percentage(F.col("null_count"), F.col("rows")).alias("null_pct")
+    return counts.select("rows", as_rows(per_column)).select("column_name", "null_count", share)
 
 
 def null_patterns(df: DataFrame) -> DataFrame:
-    """Which columns go missing together: each ``pattern`` of null columns with ``n`` and ``pct``."""
+    """Which columns go missing together: each ``pattern`` of nulls with ``n`` and ``pct``."""
     flags = {name: f"null_{position}" for position, name in enumerate(df.columns)}
     counts = df.groupBy(*[col(name).isNull().alias(flag) for name, flag in flags.items()]).count()
     return counts.select(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import cols, row_hash
@@ -15,17 +15,25 @@ def stratified_sample(df: DataFrame, strata: Sequence[str], n: int, seed: int =
     Every row draws an exponential waiting time and the ``n`` earliest win, so all are equally
     likely. Copies of a row must draw separately, yet only their ``n`` earliest times can matter.
     Those are generated directly: among ``c`` copies, the wait between the ``i``-th and the next
-    is exponential with rate ``c - i``.
+    is exponential with rate ``c - i``. Only the ``n`` rows whose first copy is earliest can have
+    a winner, so only they draw again.
     """
     row = cols(df.columns)
-    copies = F.col("_copies")
-    counted = df.groupBy(*row).agg(F.count("*").alias("_copies"))
-    draws = counted.withColumn("_draw", F.explode(F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)))
+    copies, draw, time = F.col("_copies"), F.col("_draw"), F.col("_time")
+
+    def wait(number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(row_hash(row, seed, number), 12) + 0.5) / 2.0**52
+        return -F.log(uniform) / (copies - number)
 
-    uniform = (F.shiftrightunsigned(row_hash(row, seed, F.col("_draw")), 12) + 0.5) / 2.0**52
-    wait = -F.log(uniform) / (copies - F.col("_draw"))
-    timed = draws.withColumn("_time", F.sum(wait).over(Window.partitionBy(*row).orderBy("_draw")))
-    drawn = first_rows_per_group(timed, strata, [F.col("_time"), *row], n)
+    def earliest(timed: DataFrame) -> DataFrame:
+        return first_rows_per_group(timed, strata, [time, *row], n, "_place")
+
+    counted = df.groupBy(*row).agg(F.count("*").alias("_copies"))
+    leading = earliest(counted.withColumn("_time", wait(F.lit(0).cast("bigint"))))
+    numbers = F.sequence(F.lit(0), F.least(copies, F.lit(n)) - 1)
+    in_turn = Window.partitionBy(*cols(strata), "_place").orderBy(draw)
+    draws = leading.withColumn("_draw", F.explode(numbers))
+    drawn = earliest(draws.withColumn("_time", F.sum(wait(draw)).over(in_turn)))
 
     stratum = F.struct(*cols(strata)).alias("_stratum")
     sizes = df.groupBy(stratum).agg(F.count("*").alias("stratum_rows"))

@@ -96,14 +96,9 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float =
     cells = df.select(
         as_rows({"column_name": name, "item": col(name).cast("string")} for name in columns)
     )
-    sketched = (
-        cells.dropna()
-        .groupBy("column_name")
-        .agg(
-            F.count("*").alias("present"),
-            F.expr(f"approx_top_k(item, {listed}, {listed * _COUNTERS_PER_ITEM // 2})").alias("top"),
-        )
-    )
+    top = F.expr(f"approx_top_k(item, {listed}, {listed * _COUNTERS_PER_ITEM // 2})")
+    per_column = cells.dropna().groupBy("column_name")
+    sketched = per_column.agg(F.count("*").alias("present"), top.alias("top"))
     items = sketched.select("column_name", F.inline("top"), "present")
     frequent = items.where(F.col("count") >= 0.75 * share * F.col("present"))
     return frequent.withColumnRenamed("count", "approx_n")

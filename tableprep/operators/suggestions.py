@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import predicates, text
-from tableprep.functions.columns import col, literal_table, total
+from tableprep.functions.columns import col, total
 from tableprep.functions.predicates import Predicate
 from tableprep.operators.checks import compare_violations, count_violations
 from tableprep.operators.profiling import group_sizes
 from tableprep.operators.sketches import distinct_sketch
+from tableprep.sources.local import local_table
 from tableprep.spec import Rule
 
 _MAX_ALLOWED_VALUES = 20
@@ -66,14 +67,13 @@ def try_checks(
 
     For a key, offenders are the rows beyond the first of each non-null value.
     """
-    described = literal_table(
+    described = local_table(
         trusted.sparkSession,
-        [
-            {"rule": s.name, "column_name": s.column, "check": s.check, "expectation": s.expectation}
-            for s in suggestions or [Suggestion("", "", "")]
-        ],
+        [(each.name, each.column, each.check, each.expectation) for each in suggestions],
+        "rule string, column_name string, `check` string, expectation string",
     )
-    verdicts = compare_violations(_count(suggestions, trusted), _count(suggestions, new), tolerance)
+    before, after = _count(suggestions, trusted), _count(suggestions, new)
+    verdicts = compare_violations(before, after, tolerance)
     return described.join(verdicts, "rule").select(
         "column_name",
         "check",
@@ -124,7 +124,8 @@ def _suggest(field: T.StructField, facts: Row, rows: int, noise: float) -> list[
     if sum(usual.values()) >= most:
         allowed = sorted(usual)
         expectation = f"is one of {', '.join(map(repr, allowed))}"
-        return [*found, Suggestion(name, "allowed_values", expectation, predicates.not_in(*allowed))]
+        is_other = predicates.not_in(*allowed)
+        return [*found, Suggestion(name, "allowed_values", expectation, is_other)]
 
     if "commonest" in facts and facts.distinct >= (1 - 2 * noise) * facts.present:
         found.append(Suggestion(name, "key", "does not repeat"))

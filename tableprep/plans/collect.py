@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tableprep.operators.cleaning import clean
 from tableprep.operators.comparing import compare_counts
-from tableprep.plans.publish import require_matches
 from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
 from tableprep.sources.parquet import write_parquet
@@ -33,12 +32,13 @@ def collect(
         raise ValueError("every source needs a name of its own")
     spark = next(iter({**tables, **parsed}.values())).sparkSession
     with temporary_tables(spark) as keep:
-        entries = dict(zip(parsed, concurrently(spark, [partial(keep, e) for e in parsed.values()])))
+        written = concurrently(spark, [partial(keep, each) for each in parsed.values()])
+        entries = dict(zip(parsed, written))
         raw = {**tables, **{name: xml.records(each) for name, each in entries.items()}}
         rows = _stacked({name: clean(table, spec) for name, table in raw.items()})
         stored = write_parquet(rows, destination, ["source", spec.year]).read()
 
-        report = Report(reconciliation=compare_counts(rows, stored, ["source"]))
+        report = Report(reconciliation=compare_counts(rows, stored, ["source"])).fetch()
         if entries:
             report["rejects"] = _stacked(
                 {
@@ -47,7 +47,7 @@ def collect(
                 }
             )
         report = report.save(report_to)
-    require_matches(report, "reconciliation")
+    report.require_matches("reconciliation")
     return Report(report, stored=stored)
 
 

@@ -60,7 +60,7 @@ class FileLoad:
         last_batch, last_run = (n or 0 for n in completed.agg(F.max("batch"), F.max("run")).first())
         self._withdraw(last_batch + 1)
 
-        documents = self.dump.load(self.spark.read)
+        documents = self.dump.read(self.spark)
         loaded = 0
         with temporary_tables(self.spark) as keep:
             waiting = keep(documents.select("file").join(completed, "file", "left_anti"))

@@ -12,7 +12,7 @@ from tableprep.operators.comparing import compare_fingerprints, fingerprints
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import keep_latest
 from tableprep.plans.publish import yearly_store
-from tableprep.plans.report import Report, VerificationError, concurrently
+from tableprep.plans.report import Report, VerificationError
 from tableprep.sources.parquet import Dataset, Partition
 from tableprep.sources.scratch import temporary_tables
 from tableprep.spec import TableSpec
@@ -34,29 +34,25 @@ def refresh(
     says which were added, removed, kept or replaced. The plan is drawn from the store as it is,
     so after a stop a rerun does what is left.
     """
-    spark = raw.sparkSession
-    store = yearly_store(spark, destination, spec)
+    store = yearly_store(raw.sparkSession, destination, spec)
     store.recover()
     rows = clean(raw, spec)
-    with temporary_tables(spark) as keep:
-        before, wanted = concurrently(
-            spark,
-            [
-                lambda: keep(fingerprints(store.read_or_empty(), spec.year)),
-                lambda: keep(fingerprints(rows, spec.year)),
-            ],
-        )
-        report = Report(years=compare_fingerprints(before, wanted, spec.year)).save(report_to)
-        actions = dict(report["years"].select(col(spec.year), "action").collect())
-        written = [year for year, action in actions.items() if action in ("added", "replaced")]
-        removed = [year for year, action in actions.items() if action == "removed"]
-        if written:
-            store.overwrite_partitions(rows.where(store.in_partitions(written)))
-        for year in removed:
-            store.empty_partition(year)
-
-        touched = store.in_partitions(written + removed)
-        _require_same(wanted.where(touched), store.read_or_empty().where(touched), spec.year)
+    found = Report(
+        stored=fingerprints(store.read_or_empty(), spec.year), wanted=fingerprints(rows, spec.year)
+    ).fetch()
+    plan = compare_fingerprints(found["stored"], found["wanted"], spec.year)
+    report = Report(years=plan).fetch().save(report_to)
+
+    actions = dict(report["years"].select(col(spec.year), "action").collect())
+    written = [year for year, action in actions.items() if action in ("added", "replaced")]
+    removed = [year for year, action in actions.items() if action == "removed"]
+    if written:
+        store.overwrite_partitions(rows.where(store.in_partitions(written)))
+    for year in removed:
+        store.empty_partition(year)
+
+    touched = store.in_partitions(written + removed)
+    _require_same(found["wanted"].where(touched), store.read_or_empty().where(touched), spec.year)
     return report
 
 
@@ -147,7 +143,8 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
             rows = stored.where(in_scope)
             expected = fingerprints(rows, by)
             # The window runs over a partition's files, not its rows.
-            offset = F.sum("rows").over(Window.partitionBy(col(by)).orderBy("_file")) - F.col("rows")
+            in_order = Window.partitionBy(col(by)).orderBy("_file")
+            offset = F.sum("rows").over(in_order) - F.col("rows")
             offsets = keep(files.where(in_scope).select("_file", offset.alias("_offset")))
             located = rows.select("*", _file_of_row(), F.col("_metadata.row_index").alias("_index"))
             target_file = F.expr(f"(_offset + _index) div {max_file_rows}")
@@ -160,7 +157,8 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
         after = _per_partition(_files(store.read(), by), by, "after")
         measures = ["rows_before", "rows_after", "files_before", "files_after"]
         partitions = before.unionByName(after, allowMissingColumns=True).groupBy(col(by))
-        return Report(partitions=partitions.agg(*[total(m).alias(m) for m in measures])).save(report_to)
+        partitions = partitions.agg(*[total(name).alias(name) for name in measures])
+        return Report(partitions=partitions).fetch().save(report_to)
 
 
 def _partitions_of(rows: DataFrame, store: Dataset) -> list[Partition]:

@@ -2,19 +2,23 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tableprep.functions.columns import as_rows, col, cols, total
+from tableprep.functions.columns import col, cols, quoted, total
 from tableprep.functions.convert import type_name
 from tableprep.operators import checks, profiling
-from tableprep.operators.cleaning import invalid_flags, raw_types, typed
+from tableprep.operators.cleaning import converted, raw_types, typed, with_presence
 from tableprep.operators.keys import duplicate_key_count, duplicate_keys
 from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
+from tableprep.sources.local import fetched, local_table
 from tableprep.sources.scratch import temporary_tables
 from tableprep.spec import TableSpec
 
+COUNTS_SCHEMA = "section string, item string, n bigint"
+_TYPES_SCHEMA = "column_name string, expected_type string, actual_type string, uncastable bigint"
+
 
 def summarize(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """The closing summary alone, as one row. It reads each column once."""
@@ -28,7 +32,7 @@ def summarize(raw: DataFrame, spec: TableSpec) -> DataFrame:
         *[total(col(name)).alias(name) for name in per_label.columns[1:]],
     )
     repeated = duplicate_key_count(rows, spec.key.raw).scalar()
-    return overall.withColumn(_repeats_name(spec), repeated).select(*_summary_columns(spec))
+    return _summary(overall.withColumn(_repeats_name(spec), repeated), spec)
 
 
 def profile(raw: DataFrame, spec: TableSpec, report_to: str | None = None) -> Report:
@@ -47,40 +51,41 @@ def profile(raw: DataFrame, spec: TableSpec, report_to: str | None = None) -> Re
     spark = raw.sparkSession
     rows = typed(raw, spec.fields)
     with temporary_tables(spark) as keep:
-        scans = [
-            _measure(raw, spec),
-            profiling.group_sizes(rows, spec.label.raw),
-            duplicate_keys(rows, spec.key.raw),
-        ]
-        measures, labels, repeats = concurrently(spark, [partial(keep, scan) for scan in scans])
-        counted = [name for name in measures.columns[len(spec.categories) :] if name[0] != "_"]
-        overall = measures.agg(*[total(col(name)).alias(name) for name in counted]).withColumns(
-            {
-                _labels_name(spec): profiling.row_count(labels).scalar(),
-                _repeats_name(spec): profiling.row_count(repeats).scalar(),
-            }
+        measures, labels, repeats = concurrently(
+            spark,
+            [
+                lambda: keep(_measure(raw, spec)),
+                lambda: keep(profiling.group_sizes(rows, spec.label.raw)),
+                lambda: keep(duplicate_keys(rows, spec.key.raw)),
+            ],
         )
-        report = Report(
-            counts=_counts(raw, spec, overall, measures),
-            summary=overall.select(*_summary_columns(spec)),
-            types=_types(raw, spec, overall),
-            nulls=_nulls(raw, overall),
-            preview=profiling.preview(rows),
+        details = Report(
+            overall=_overall(spec, measures, labels, repeats), preview=profiling.preview(rows)
         )
         if spec.ranges:
-            report["ranges"] = _ranges(spec, measures)
-        report[f"top_{spec.label.name}s"] = profiling.largest_groups(labels)
-        report[_repeats_name(spec)] = profiling.preview(repeats, order_by=[spec.key.raw])
+            details["ranges"] = _ranges(spec, measures)
+        details[f"top_{spec.label.name}s"] = profiling.largest_groups(labels)
+        details[_repeats_name(spec)] = profiling.preview(repeats, order_by=[spec.key.raw])
         for rule in spec.rules:
             if rule.shown:
-                report[rule.tally] = checks.violation_sample(rows, rule)
-        return report.save(report_to)
+                details[rule.tally] = checks.violation_sample(rows, rule)
+        details = details.fetch()
+
+        overall = details.pop("overall")
+        totals = overall.first()
+        return Report(
+            counts=_counts(raw, spec, totals, measures),
+            summary=fetched(_summary(overall, spec)),
+            types=_types(raw, spec, totals),
+            nulls=_nulls(raw, totals),
+            **details,
+        ).save(report_to)
 
 
 def profile_xml(
     spark: SparkSession, dump: xml.XmlDump, spec: TableSpec, report_to: str | None = None
 ) -> Report:
-    """Profile the records of a dump, parsing it once. ``rejects`` lists what was not well-formed."""
+    """Profile the records of a dump, parsing it once. ``rejects`` lists what was ill-formed."""
     with temporary_tables(spark) as keep:
         entries = keep(dump.entries(spark, spec.fields))
         rejects, report = concurrently(
@@ -101,42 +106,70 @@ def _repeats_name(spec: TableSpec) -> str:
     return f"duplicate_{spec.key.name}s"
 
 
-def _summary_columns(spec: TableSpec) -> list[Column]:
-    tallies = [rule.tally for rule in spec.headlines]
-    return cols(["total_records", _labels_name(spec), _repeats_name(spec), *tallies])
-
-
 def _measure(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Counts per combination of the categories, and extremes, whose names begin with ``_``."""
-    invalid = F.array(*invalid_flags(raw, spec.fields).values())
-    rows = typed(raw.withColumn("_invalid", invalid), spec.fields)
+    flagged, presence = with_presence(raw, spec.fields)
+    rows = typed(flagged, spec.fields)
+    values = converted(rows, spec.fields)
     rules = {rule.tally: rule for rule in (*spec.rules, *spec.headlines)}
-    counts = {
+    measures = {
         "total_records": F.count("*"),
-        **{f"nulls_{i}": F.count_if(col(name).isNull()) for i, name in enumerate(raw.columns)},
-        **{f"invalid_{i}": F.count_if(F.col("_invalid")[i]) for i in range(len(spec.fields))},
+        **{f"filled_{i}": F.count(column) for i, column in enumerate(cols(raw.columns))},
+        **{f"present_{f.name}": F.count_if(col(flag)) for f, flag in presence.items()},
+        **{f"valid_{f.name}": F.count(value) for f, value in values.items()},
         **{tally: F.count_if(rule.broken()) for tally, rule in rules.items()},
         **{f"_min_{field.name}": F.min(col(field.raw)) for field in spec.ranges},
         **{f"_max_{field.name}": F.max(col(field.raw)) for field in spec.ranges},
     }
     categories = cols(field.raw for field in spec.categories.values())
-    return rows.groupBy(*categories).agg(*[value.alias(name) for name, value in counts.items()])
+    return rows.groupBy(*categories).agg(*[value.alias(name) for name, value in measures.items()])
+
+
+def _overall(
+    spec: TableSpec, measures: DataFrame, labels: DataFrame, repeats: DataFrame
+) -> DataFrame:
+    """One row with every count of the whole table."""
+    counted = [name for name in measures.columns[len(spec.categories) :] if name[0] != "_"]
+    sums = measures.groupBy().sum(*map(quoted, counted)).toDF(*counted).fillna(0)
+    return sums.withColumns(
+        {
+            _labels_name(spec): profiling.row_count(labels).scalar(),
+            _repeats_name(spec): profiling.row_count(repeats).scalar(),
+        }
+    )
+
+
+def _ranges(spec: TableSpec, measures: DataFrame) -> DataFrame:
+    return measures.agg(
+        *[
+            extreme(col(f"_{prefix}_{field.name}")).alias(f"{prefix}_{field.name}")
+            for field in spec.ranges
+            for prefix, extreme in (("min", F.min), ("max", F.max))
+        ]
+    )
+
 
+def _summary(overall: DataFrame, spec: TableSpec) -> DataFrame:
+    tallies = [rule.tally for rule in spec.headlines]
+    names = ["total_records", _labels_name(spec), _repeats_name(spec), *tallies]
+    return overall.select(*cols(names))
+
+
+def _null_counts(raw: DataFrame, totals: Row) -> list[tuple[str, int]]:
+    rows = totals.total_records
+    return [(name, rows - totals[f"filled_{i}"]) for i, name in enumerate(raw.columns)]
 
-def _counts(raw: DataFrame, spec: TableSpec, overall: DataFrame, measures: DataFrame) -> DataFrame:
+
+def _counts(raw: DataFrame, spec: TableSpec, totals: Row, measures: DataFrame) -> DataFrame:
     attributes = {field.raw: field.attribute for field in spec.fields}
     tallies = [_repeats_name(spec), _labels_name(spec), *(rule.tally for rule in spec.rules)]
+    nulls = _null_counts(raw, totals)
     items = [
-        ("rows", "total", "total_records"),
-        *[
-            ("nulls", attributes.get(name.lower(), name), f"nulls_{position}")
-            for position, name in enumerate(raw.columns)
-        ],
-        *[("checks", tally, tally) for tally in tallies],
+        ("rows", "total", totals.total_records),
+        *[("nulls", attributes.get(name.lower(), name), n) for name, n in nulls],
+        *[("checks", tally, totals[tally]) for tally in tallies],
     ]
-    scalars = overall.select(
-        as_rows({"section": section, "item": item, "n": col(n)} for section, item, n in items)
-    )
+    # Dirt can give a category any number of values, so distributions are not fetched.
     distributions = [
         measures.groupBy(
             F.lit(section).alias("section"),
@@ -144,39 +177,20 @@ def _counts(raw: DataFrame, spec: TableSpec, overall: DataFrame, measures: DataF
         ).agg(F.sum("total_records").alias("n"))
         for section, field in spec.categories.items()
     ]
+    scalars = local_table(raw.sparkSession, items, COUNTS_SCHEMA).coalesce(1)
     return reduce(DataFrame.unionByName, distributions, scalars)
 
 
-def _types(raw: DataFrame, spec: TableSpec, overall: DataFrame) -> DataFrame:
-    return overall.select(
-        as_rows(
-            {
-                "column_name": field.raw,
-                "expected_type": field.type,
-                "actual_type": type_name(actual),
-                "uncastable": F.col(f"invalid_{position}"),
-            }
-            for position, (field, actual) in enumerate(zip(spec.fields, raw_types(raw, spec.fields)))
-        )
-    )
-
-
-def _nulls(raw: DataFrame, overall: DataFrame) -> DataFrame:
-    per_column = as_rows(
-        {"column_name": name, "null_count": F.col(f"nulls_{position}")}
-        for position, name in enumerate(raw.columns)
-    )
-    share = profiling.percentage(F.col("null_count"), F.col("total_records"))
-    return overall.select("total_records", per_column).select(
-        "column_name", "null_count", share.alias("null_pct")
-    )
+def _types(raw: DataFrame, spec: TableSpec, totals: Row) -> DataFrame:
+    rows = [
+        (f.raw, f.type, type_name(actual), totals[f"present_{f.name}"] - totals[f"valid_{f.name}"])
+        for f, actual in zip(spec.fields, raw_types(raw, spec.fields))
+    ]
+    return local_table(raw.sparkSession, rows, _TYPES_SCHEMA)
 
 
-def _ranges(spec: TableSpec, measures: DataFrame) -> DataFrame:
-    return measures.agg(
-        *[
-            extreme(col(f"_{prefix}_{field.name}")).alias(f"{prefix}_{field.name}")
-            for field in spec.ranges
-            for prefix, extreme in (("min", F.min), ("max", F.max))
-        ]
-    )
+def _nulls(raw: DataFrame, totals: Row) -> DataFrame:
+    schema = "column_name string, null_count bigint"
+    counts = local_table(raw.sparkSession, _null_counts(raw, totals), schema)
+    share = profiling.percentage(F.col("null_count"), F.lit(totals.total_records).cast("bigint"))
+    return fetched(counts.withColumn("null_pct", share))

@@ -1,23 +1,29 @@
 """The cleaner: standardise a raw table, store it by year and verify what was stored."""
 
-from functools import partial
+from collections import Counter
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import as_rows, col, literal_table, total
+from tableprep.functions.columns import col, quoted
 from tableprep.functions.convert import type_name
 from tableprep.operators import checks, profiling
-from tableprep.operators.cleaning import OnError, clean, invalid_flags, typed
+from tableprep.operators.cleaning import OnError, clean, typed, with_presence
 from tableprep.operators.comparing import compare_counts
 from tableprep.operators.discovery import describe_schema
-from tableprep.plans.report import Report, VerificationError, concurrently
+from tableprep.plans.profile import COUNTS_SCHEMA
+from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
+from tableprep.sources.local import local_table
 from tableprep.sources.parquet import Dataset, read_parquet, refuse_overlap, write_parquet
 from tableprep.sources.scratch import temporary_tables
 from tableprep.spec import TableSpec
 
+_SHOWN_PER_NOTICE = 5
+_STORED_SCHEMA = "column_name string, expected_type string, stored_type string, matches boolean"
+
 
 def yearly_store(spark: SparkSession, path: str, spec: TableSpec, **extra: T.DataType) -> Dataset:
     """The dataset of clean rows in one folder per year, with any ``extra`` columns."""
@@ -39,8 +45,7 @@ def report_cleaning(raw: DataFrame, spec: TableSpec, report_to: str | None = Non
     ``unconvertible`` the values that turn null. The other sections are the years in order, up to
     5 raw rows per notice, 10 clean rows and the clean schema.
     """
-    with temporary_tables(raw.sparkSession) as keep:
-        return _cleaning_sections(raw, spec, keep(_measure_years(raw, spec))).save(report_to)
+    return _cleaning_sections(raw, clean(raw, spec), spec).save(report_to)
 
 
 def verify(store: Dataset, expected: DataFrame, report_to: str | None = None) -> Report:
@@ -67,18 +72,17 @@ def publish(
     """
     if report_to:
         refuse_overlap(raw.sparkSession, destination, report_to)
-    with temporary_tables(raw.sparkSession) as keep:
-        years = keep(_measure_years(raw, spec))
-        report = _cleaning_sections(raw, spec, years)
-        if on_error == "fail":
-            failed = report["unconvertible"].where(F.col("n") > 0).collect()
-            if failed:
-                found = ", ".join(f"{row.n} in {row.column_name}" for row in failed)
-                raise ValueError(f"values that will not convert: {found}")
-        store = store_by_year(raw, destination, spec)
-        report |= _verification_sections(store, years, weight="n")
-        report = report.save(report_to)
-    require_matches(report, "verification", "stored_schema")
+    cleaned = clean(raw, spec)
+    report = _cleaning_sections(raw, cleaned, spec)
+    if on_error == "fail":
+        failed = [f"{n} in {column}" for column, n in report["unconvertible"].collect() if n]
+        if failed:
+            raise ValueError(f"values that will not convert: {', '.join(failed)}")
+    store = yearly_store(raw.sparkSession, destination, spec)
+    store.overwrite(cleaned)
+    report |= _verification_sections(store, report["years"], weight="n")
+    report = report.save(report_to)
+    report.require_matches("verification", "stored_schema")
     return report
 
 
@@ -102,98 +106,90 @@ def publish_xml(
     with temporary_tables(spark) as keep:
         entries = keep(dump.entries(spark, spec.fields))
 
+        def store() -> Report:
+            return publish(xml.records(entries), destination, spec, on_error, report_to)
+
         def set_aside() -> DataFrame:
             if quarantine:
                 return write_parquet(xml.rejects(entries), quarantine).read()
             return Report(rejects=xml.rejects(entries)).save(report_to)["rejects"]
 
-        report, rejects = concurrently(
-            spark,
-            [partial(publish, xml.records(entries), destination, spec, on_error, report_to), set_aside],
-        )
-        stored = yearly_store(spark, destination, spec).read()
-        read_back = stored.select(F.lit(xml.RECORD).alias("kind")).union(
-            rejects.select(F.lit(xml.CORRUPT))
-        )
+        report, rejects = concurrently(spark, [store, set_aside])
+        stored = report["verification"].select(F.lit(xml.RECORD).alias("kind"), "actual_rows")
+        read_back = stored.union(rejects.select(F.lit(xml.CORRUPT), F.lit(1)))
         parsed = entries.where(F.col("kind").isin(xml.RECORD, xml.CORRUPT))
-        report |= Report(reconciliation=compare_counts(parsed, read_back, ["kind"])).save(report_to)
+        compared = compare_counts(parsed, read_back, ["kind"], actual_weight="actual_rows")
+        report |= Report(reconciliation=compared).fetch().save(report_to)
     report["rejects"] = rejects
-    require_matches(report, "reconciliation")
+    report.require_matches("reconciliation")
     return report
 
 
-def require_matches(report: Report, *sections: str) -> None:
-    """Raise if a row of one of these sections has ``matches`` false."""
-    for name in sections:
-        mismatches = report[name].where(~F.col("matches")).take(5)
-        if mismatches:
-            raise VerificationError(f"{name} failed: {mismatches}")
-
-
 def _measure_years(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One scan of the clean table: rows, notices and unconvertible values per year."""
-    invalid = invalid_flags(raw, spec.fields)
-    rows = typed(raw.withColumn("_invalid", F.array(*invalid.values())), spec.fields)
+    flagged, presence = with_presence(raw, spec.fields)
     noticed = {f"_{rule.tally}": rule.broken() for rule in spec.notices}
-    cleaned = clean(rows.withColumns(noticed), spec, keep=["_invalid", *noticed])
+    rows = typed(flagged, spec.fields).withColumns(noticed)
+    cleaned = clean(rows, spec, keep=[*presence.values(), *noticed])
     return cleaned.groupBy(col(spec.year)).agg(
         F.count("*").alias("n"),
         *[F.count_if(col(f"_{rule.tally}")).alias(rule.tally) for rule in spec.notices],
-        *[F.count_if(F.col("_invalid")[i]).alias(f.raw) for i, f in enumerate(spec.fields)],
+        *[(F.count_if(col(p)) - F.count(col(f.name))).alias(f.raw) for f, p in presence.items()],
     )
 
 
-def _cleaning_sections(raw: DataFrame, spec: TableSpec, years: DataFrame) -> Report:
-    overall = years.agg(*[total(col(name)).alias(name) for name in years.columns[1:]])
-    rows_in, rows_out = F.col("rows_in"), F.col("n")
-    items = [
+def _cleaning_sections(raw: DataFrame, cleaned: DataFrame, spec: TableSpec) -> Report:
+    spark = raw.sparkSession
+    measured, rows_in = concurrently(spark, [_measure_years(raw, spec).collect, raw.count])
+    totals, years = Counter(), []
+    for row in measured:
+        measures = row.asDict()
+        years.append((measures.pop(spec.year), row.n))
+        totals.update(measures)
+    years.sort(key=lambda year: (year[0] is not None, year[0]))
+    counts = [
         ("rows", "in", rows_in),
-        ("rows", "out", rows_out),
-        ("rows", "removed", rows_in - rows_out),
-        *[("checks", rule.tally, col(rule.tally)) for rule in spec.notices],
+        ("rows", "out", totals["n"]),
+        ("rows", "removed", rows_in - totals["n"]),
+        *[("checks", rule.tally, totals[rule.tally]) for rule in spec.notices],
+        *[("year", "null" if year is None else str(year), n) for year, n in years],
     ]
-    counts = overall.withColumn("rows_in", profiling.row_count(raw).scalar()).select(
-        as_rows({"section": section, "item": item, "n": n} for section, item, n in items)
-    )
-    year = F.coalesce(col(spec.year).cast("string"), F.lit("null"))
-    cleaned = clean(raw, spec)
-    report = Report(
-        counts=counts.union(years.select(F.lit("year"), year, "n")),
-        years=years.select(col(spec.year), "n").orderBy(col(spec.year).asc_nulls_first()),
-        unconvertible=overall.select(
-            as_rows({"column_name": name, "n": col(name)} for name in spec.raw_columns)
-        ),
-        preview=profiling.preview(cleaned),
+    unconvertible = [(name, totals[name]) for name in spec.raw_columns]
+
+    # Asking for no more rows than there are ends each search as soon as it has them.
+    samples, rows = Report(preview=profiling.preview(cleaned)), typed(raw, spec.fields)
+    for rule in spec.notices:
+        shown = min(totals[rule.tally], _SHOWN_PER_NOTICE)
+        samples[rule.tally] = profiling.preview(checks.violations(rows, rule), shown)
+    return Report(
+        counts=local_table(spark, counts, COUNTS_SCHEMA),
+        years=local_table(spark, years, f"{quoted(spec.year)} int, n bigint"),
+        unconvertible=local_table(spark, unconvertible, "column_name string, n bigint"),
         schema=describe_schema(cleaned),
+        **samples.fetch(),
     )
-    rows = typed(raw, spec.fields)
-    for rule in spec.notices:
-        report[rule.tally] = profiling.preview(checks.violations(rows, rule), 5)
-    return report
 
 
-def _verification_sections(store: Dataset, expected: DataFrame, weight: str | None = None) -> Report:
+def _verification_sections(
+    store: Dataset, expected: DataFrame, weight: str | None = None
+) -> Report:
     stored = store.read()
-    # The files are asked for their own schema, unless there are none to ask.
-    as_found = stored if stored.select().isEmpty() else read_parquet(store.spark, store.path)
-    found = {field.name: field.dataType for field in as_found.schema}
-    for name in store.partition_by:
-        if found.get(name) == T.NullType():
-            found[name] = store.schema[name].dataType
-    wanted = {field.name: field.dataType for field in store.schema}
-
-    def named(types: dict[str, T.DataType], name: str) -> str:
-        return type_name(types[name]) if name in types else "absent"
-
-    columns = literal_table(
-        store.spark,
-        [
-            {"column_name": n, "expected_type": named(wanted, n), "stored_type": named(found, n)}
-            for n in wanted | found
-        ],
-    )
-    return Report(
+    try:
+        as_found = read_parquet(store.spark, store.path)
+    except AnalysisException as error:
+        # An empty partitioned dataset has no file to ask for its schema.
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        as_found = stored
+    wanted = {field.name: type_name(field.dataType) for field in store.schema}
+    found = {field.name: type_name(field.dataType) for field in as_found.schema}
+    # A partition column whose only folder is the one for nulls has no type of its own.
+    found |= {name: wanted[name] for name in store.partition_by if found.get(name) == "void"}
+    types = [(n, wanted.get(n, "absent"), found.get(n, "absent")) for n in wanted | found]
+
+    report = Report(
         verification=compare_counts(expected, stored, store.partition_by, weight),
-        stored_schema=columns.withColumn("matches", F.col("expected_type") == F.col("stored_type")),
         stored_preview=profiling.preview(as_found, 5),
-    )
+    ).fetch()
+    compared = [(name, want, have, want == have) for name, want, have in types]
+    return Report(report, stored_schema=local_table(store.spark, compared, _STORED_SCHEMA))

@@ -10,6 +10,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.functions.columns import cols
+from tableprep.sources import filesystem
+from tableprep.sources.local import fetched
 from tableprep.sources.parquet import write_parquet
 from tableprep.sources.scratch import save, scratch_path
 
@@ -18,6 +20,7 @@ logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 _CONCURRENT_JOBS = 8
+_ROW_AS_JSON = "to_json(struct(*), map('ignoreNullFields', 'false'))"
 
 
 class VerificationError(RuntimeError):
@@ -34,25 +37,49 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
 class Report(dict[str, DataFrame]):
     """Named sections, each a DataFrame."""
 
+    def fetch(self) -> "Report":
+        """Compute sections that are all of bounded size, and hold them in the application."""
+        return self._each(lambda _name, section: fetched(section))
+
     def save(self, path: str | None = None) -> "Report":
-        """Compute every section, store it as ``<path>/<section>`` and return the stored report.
+        """Store every section as Parquet in ``<path>/<section>`` and return the stored report.
 
-        Without a path the report goes to the shared checkpoint folder.
+        Without a path the report goes to the shared checkpoint folder. There, the sections that
+        were fetched are written as JSON lines, which takes no job.
         """
-        spark = next(iter(self.values())).sparkSession
+        spark = self._spark
         folder = path or scratch_path(spark, "report")
 
-        def store(name: str) -> DataFrame:
-            if path is None:
-                return save(spark, self[name], f"{folder}/{name}")
-            return write_parquet(self[name], f"{folder}/{name}").read()
+        def store(name: str, section: DataFrame) -> DataFrame:
+            if path:
+                return write_parquet(section, f"{folder}/{name}").read()
+            if not section.isLocal():
+                return save(spark, section, f"{folder}/{name}")
+            lines = [f"{line}\n" for (line,) in section.selectExpr(_ROW_AS_JSON).collect()]
+            filesystem.write_text(spark, f"{folder}/{name}.json", "".join(lines))
+            return section
 
-        stored = concurrently(spark, [partial(store, name) for name in self])
+        stored = self._each(store)
         logger.info("saved %s in %s", ", ".join(self), folder)
-        return Report(zip(self, stored))
+        return stored
 
     def show(self, rows: int = 200) -> None:
-        """Print each section in ascending order, nulls first. Spark says so if rows are left out."""
+        """Print each section in ascending order, nulls first. Spark says if rows are left out."""
         for name, section in self.items():
             print(f"== {name}")
             section.orderBy(*cols(section.columns)).show(rows, truncate=False)
+
+    def require_matches(self, *sections: str) -> None:
+        """Raise if a row of one of these sections has ``matches`` false."""
+        for name in sections:
+            mismatches = self[name].where("NOT matches").take(5)
+            if mismatches:
+                raise VerificationError(f"{name} failed: {mismatches}")
+
+    @property
+    def _spark(self) -> SparkSession:
+        return next(iter(self.values())).sparkSession
+
+    def _each(self, compute: Callable[[str, DataFrame], DataFrame]) -> "Report":
+        actions = [partial(compute, name, section) for name, section in self.items()]
+        return Report(zip(self, concurrently(self._spark, actions)))

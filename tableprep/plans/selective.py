@@ -14,7 +14,7 @@ from tableprep.operators.comparing import compare_counts, reconcile_counts
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import keep_most_complete
 from tableprep.operators.profiling import group_sizes, row_count
-from tableprep.plans.publish import require_matches, store_by_year, yearly_store
+from tableprep.plans.publish import store_by_year, yearly_store
 from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
 from tableprep.sources.parquet import refuse_overlap, write_parquet
@@ -57,8 +57,9 @@ def publish_passing(
     report = Report(
         account=group_sizes(read_back, *read_back.columns),
         reconciliation=compare_counts(raw, read_back, []),
-    ).save(report_to)
-    require_matches(report, "reconciliation")
+    )
+    report = report.fetch().save(report_to)
+    report.require_matches("reconciliation")
     return report
 
 
@@ -76,8 +77,9 @@ def publish_deduplicated(
     report = Report(
         counts=reconcile_counts(raw, stored),
         reconciliation=compare_counts(stored, raw, [], weight="copies"),
-    ).save(report_to)
-    require_matches(report, "reconciliation")
+    )
+    report = report.fetch().save(report_to)
+    report.require_matches("reconciliation")
     return Report(report, stored=stored)
 
 
@@ -97,15 +99,16 @@ def publish_if_no_dirtier(
     before, after = (
         checks.count_violations(typed(dump, spec.fields), spec.rules) for dump in (earlier, raw)
     )
-    report = Report(verdict=checks.compare_violations(before, after, tolerance)).save(report_to)
-    published = report["verdict"].where(~F.col("passed")).isEmpty()
+    verdict = checks.compare_violations(before, after, tolerance)
+    report = Report(verdict=verdict).fetch().save(report_to)
+    published = all(rule.passed for rule in report["verdict"].collect())
     if published:
         store_by_year(raw, destination, spec)
     stored = yearly_store(raw.sparkSession, destination, spec).read_or_empty()
     outcome = row_count(stored).select(
         F.lit(published).alias("published"), F.col("row_count").alias("stored_rows")
     )
-    return Report(report | Report(outcome=outcome).save(report_to))
+    return Report(report | Report(outcome=outcome).fetch().save(report_to))
 
 
 def publish_flawless_files(

@@ -1,7 +1,7 @@
 """How large is a raw dump, what is in it and what is wrong with it?"""
 
 from collections.abc import Callable, Iterable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,7 +76,8 @@ def name_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 most frequent raw names."""
-    return profiling.top_values(raw_badges(spark, data_dir), spec.NAME.raw).toDF("place", "name", "n")
+    top = profiling.top_values(raw_badges(spark, data_dir), spec.NAME.raw)
+    return top.toDF("place", "name", "n")
 
 
 def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +110,8 @@ def duplicate_id_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated ids, and the columns in which their rows disagree."""
-    return keys.key_conflicts(raw_badges(spark, data_dir), spec.ID.raw).withColumnRenamed("key", "id")
+    conflicts = keys.key_conflicts(raw_badges(spark, data_dir), spec.ID.raw)
+    return conflicts.withColumnRenamed("key", "id")
 
 
 def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +182,8 @@ def quality_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected and actual types of the typed and the text dump, and what will not convert."""
-    return _per_table(
-        spark, data_dir, ["badges", "badges_text"], lambda df: cleaning.type_audit(df, BADGES.fields)
-    )
+    audit = partial(cleaning.type_audit, fields=BADGES.fields)
+    return _per_table(spark, data_dir, ["badges", "badges_text"], audit)
 
 
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ def republish_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the rows that pass, quarantine the rest, and count both by reasons and year."""
     raw, quarantine = raw_badges(spark, data_dir), scratch_path(spark, "quarantine")
-    report = selective.publish_passing(raw, _new_store(spark), quarantine, BADGES, spec.BLOCKING_RULES)
+    report = selective.publish_passing(
+        raw, _new_store(spark), quarantine, BADGES, spec.BLOCKING_RULES
+    )
     return report["account"]
 
 
@@ -113,7 +115,8 @@ def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's messages into a store of the dump, and return the store."""
     store = _stored(raw_badges(spark, data_dir))
-    return maintenance.merge(read_table(spark, data_dir, "badge_feed"), store.path, BADGES)["stored"]
+    messages = read_table(spark, data_dir, "badge_feed")
+    return maintenance.merge(messages, store.path, BADGES)["stored"]
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:

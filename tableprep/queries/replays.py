@@ -25,7 +25,9 @@ _MESSAGES_PER_STATE_PARTITION = 2_000_000
 def stream_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each message to a yearly store exactly once, and return the store."""
     destination = scratch_path(spark, "store")
-    feed = _replay(spark, data_dir, lambda f, schedule: jobs.append_messages(f, destination, schedule))
+    feed = _replay(
+        spark, data_dir, lambda f, schedule: jobs.append_messages(f, destination, schedule)
+    )
     stored = jobs.appended_store(feed, destination).read_or_empty()
     return stored.select(jobs.MESSAGE_ID, *BADGES.clean_columns)
 
@@ -33,7 +35,9 @@ def stream_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current version of every award, and return that table."""
     table, aside = scratch_path(spark, "store"), scratch_path(spark, "keyless")
-    feed = _replay(spark, data_dir, lambda f, schedule: jobs.maintain_current(f, table, aside, schedule))
+    feed = _replay(
+        spark, data_dir, lambda f, schedule: jobs.maintain_current(f, table, aside, schedule)
+    )
     return jobs.current_table(feed, table).read_or_empty()
 
 
@@ -62,7 +66,9 @@ def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the dump of lines as its parts land, and account for every line of each file."""
     lines = read_table(spark, data_dir, "badge_xml_lines")
     inbox, schedule = scratch_path(spark, "inbox"), Schedule(scratch_path(spark, "progress"))
-    ingest = LineIngest(spark, scratch_path(spark, "store"), scratch_path(spark, "quarantine"), BADGES)
+    ingest = LineIngest(
+        spark, scratch_path(spark, "store"), scratch_path(spark, "quarantine"), BADGES
+    )
     for delivery in deliveries(lines, _DELIVERIES):
         ingest.start(land_lines(delivery, inbox), schedule).awaitTermination()
 

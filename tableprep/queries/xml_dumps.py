@@ -87,7 +87,7 @@ def xml_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the files in a run that is stopped early, one that resumes and one with nothing to do."""
+    """Load the files in three runs: one stopped early, one that resumes, one with nothing to do."""
     files = read_table(spark, data_dir, "badge_xml_files").count()
     per_batch = min(max(ceil(files / 2), 1), FileLoad.files_per_batch)
     dump = xml_document_dump(spark, data_dir)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from tableprep.sources.settings import session_settings
 from tableprep.sources.xml_parsing import CORRUPT, MARKUP, RECORD, document_entries, line_entries
 from tableprep.spec import Field
 
 __all__ = ["CORRUPT", "MARKUP", "RECORD", "XmlDump", "read_xml", "records", "rejects"]
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,12 @@ class XmlDump:
         documents = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self.path)
         return documents.select(_file_name().alias("file"), F.col("content").alias("body"))
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        """:meth:`load` as a batch. Folders are listed by a few tasks per core, not by one each."""
+        tasks = spark.conf.get(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+        with session_settings(spark, {_LISTING_TASKS: tasks}):
+            return self.load(spark.read)
+
     def parse(self, loaded: DataFrame, fields: Sequence[Field] | None = None) -> DataFrame:
         """The entries (see :mod:`~tableprep.sources.xml_parsing`) of what :meth:`load` gave."""
         if self.layout == "lines":
@@ -59,7 +67,7 @@ class XmlDump:
         return document_entries(loaded, fields, self.row_tag, self.encoding)
 
     def entries(self, spark: SparkSession, fields: Sequence[Field] | None = None) -> DataFrame:
-        return self.parse(self.load(spark.read), fields)
+        return self.parse(self.read(spark), fields)
 
 
 def _file_name() -> Column:

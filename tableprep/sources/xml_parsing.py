@@ -19,11 +19,12 @@ import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import chain
 from xml.parsers import expat
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -38,11 +39,15 @@ RECORD = "record"
 CORRUPT = "corrupt"
 MARKUP = "markup"
 
+Element = tuple[str, dict[str, str]]
+
 _WHITE_SPACE = b" \t\r\n"
-_ENTRIES_PER_BATCH = 50_000
+_PAGE_BYTES = 8 * 2**20
 
-# An attribute value that needs no decoding and holds no character that XML forbids or rewrites.
-_PLAIN_VALUE = r'[^"<&\x00-\x1f\x{FFFE}\x{FFFF}]*+'
+# An attribute value that needs no decoding and holds no control character, which XML forbids or
+# rewrites. Java tests characters that are listed singly in one table lookup, unlike a range.
+_PLAIN_VALUE = '[^"<&{}]*+'.format("".join(rf"\x{code:02x}" for code in range(0x20)))
+_NON_CHARACTERS = ("\ufffe", "\uffff")
 
 
 def document_entries(
@@ -94,7 +99,7 @@ def line_entries(
 
     plain, parsed = F.col("_plain"), F.col("_parsed")
     is_candidate = line.contains(f"<{row_tag}")
-    entries = lines.withColumn("_plain", _split_plain_line(line, fields or (), row_tag))
+    entries = _with_plain_parts(lines, fields or (), row_tag)
     unusual = F.when(is_candidate & plain.isNull(), line.cast("binary"))
     entries = entries.withColumn("_parsed", parse.asNondeterministic()(unusual))
 
@@ -118,27 +123,40 @@ def _attributes_type(fields: Sequence[Field] | None) -> T.DataType:
     return T.StructType([T.StructField(field.attribute, T.StringType()) for field in fields])
 
 
-def _split_plain_line(line: Column, fields: Sequence[Field], row_tag: str) -> Column:
-    """One part per field, or null if the line is not of the plain kind.
+def _with_plain_parts(lines: DataFrame, fields: Sequence[Field], row_tag: str) -> DataFrame:
+    """Add ``_plain``: one part per field, or null if the line is not of the plain kind.
 
     A part keeps its opening quote, which tells an empty attribute from an absent one.
     """
     if not fields:
-        return F.lit(None).cast("array<string>")
+        return lines.withColumn("_plain", F.lit(None).cast("array<string>"))
     attributes = "".join(f'(?: {re.escape(f.attribute)}=("{_PLAIN_VALUE})")?+' for f in fields)
     pattern = rf"^[ \t]*+<{re.escape(row_tag)}{attributes} ?/>[ \t\r]*+\z"
     groups = "<".join(f"${position + 1}" for position in range(len(fields)))
-    parts = F.split(F.nullif(F.regexp_replace(line, pattern, groups), line), "<")
-    return F.when(F.is_valid_utf8(line), parts)
+
+    line, joined = F.col("line_text"), F.col("_plain")
+    is_plain = F.is_valid_utf8(line) & (joined != line)
+    for character in _NON_CHARACTERS:
+        is_plain &= ~joined.contains(character)
+    # The match is a column of its own, or Spark would run it again for each use.
+    matched = lines.withColumn("_plain", F.regexp_replace(line, pattern, groups))
+    return matched.withColumn("_plain", F.when(is_plain, F.split(joined, "<")))
 
 
-def _elements(document: bytes, encoding: str | None) -> list[tuple[str, dict[str, str]]]:
-    """The name and attributes of every element. Raises if the document is not well-formed."""
-    elements = []
+def _element_pages(document: bytes, encoding: str | None) -> Iterator[list[Element]]:
+    """The name and attributes of every element. Damage anywhere raises before the first page.
+
+    A long document is checked in a quick pass of its own, so that only a page of its elements
+    is in memory at a time.
+    """
+    if len(document) > _PAGE_BYTES:
+        expat.ParserCreate(encoding).Parse(document, True)
     parser = expat.ParserCreate(encoding)
-    parser.StartElementHandler = lambda *element: elements.append(element)
-    parser.Parse(document, True)
-    return elements
+    for start in range(0, max(len(document), 1), _PAGE_BYTES):
+        page, end = [], start + _PAGE_BYTES
+        parser.StartElementHandler = lambda *element: page.append(element)
+        parser.Parse(document[start:end], end >= len(document))
+        yield page
 
 
 def _parse_documents(
@@ -149,24 +167,26 @@ def _parse_documents(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         carried = batch.drop_columns("body")
+        names = [*carried.schema.names, "kind", "problem", "attributes"]
 
         def entries(row: int, kind: str, problem: str | None, records: list) -> pa.RecordBatch:
             size = len(records)
             columns = [pa.repeat(column[row], size) for column in carried.columns]
             columns += [pa.repeat(pa.scalar(text, pa.string()), size) for text in (kind, problem)]
-            columns.append(pa.array(records, attributes_type))
-            return pa.record_batch(columns, [*carried.schema.names, "kind", "problem", "attributes"])
+            return pa.record_batch([*columns, pa.array(records, attributes_type)], names)
 
         for row, body in enumerate(batch.column("body")):
+            pages = _element_pages(body.as_py() or b"", encoding)
             try:
-                elements = _elements(body.as_py() or b"", encoding)
+                first_page = next(pages)
             except (expat.ExpatError, LookupError, ValueError) as error:
                 yield entries(row, CORRUPT, str(error), [None])
                 continue
             yield entries(row, MARKUP, None, [None])
-            records = [attributes for name, attributes in elements if name == row_tag]
-            for start in range(0, len(records), _ENTRIES_PER_BATCH):
-                yield entries(row, RECORD, None, records[start : start + _ENTRIES_PER_BATCH])
+            for page in chain([first_page], pages):
+                records = [attributes for name, attributes in page if name == row_tag]
+                if records:
+                    yield entries(row, RECORD, None, records)
 
 
 def _line_parser(verdict_type: pa.DataType, row_tag: str):
@@ -177,7 +197,7 @@ def _line_parser(verdict_type: pa.DataType, row_tag: str):
         if not element.startswith(opening):
             return {"problem": "other markup before the record"}
         try:
-            name, attributes = _elements(element, "utf-8")[0]
+            name, attributes = next(chain.from_iterable(_element_pages(element, "utf-8")))
         except expat.ExpatError as error:
             return {"problem": str(error)}
         if name != row_tag or element.endswith((b"-->", b"?>")):

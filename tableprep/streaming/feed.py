@@ -68,8 +68,10 @@ def current_table(feed: Feed, path: str) -> Dataset:
     return yearly_store(feed.spark, path, feed.spec, **extra)
 
 
-def maintain_current(feed: Feed, destination: str, aside: str, schedule: Schedule) -> StreamingQuery:
-    """Keep the latest version of each record, and its number of ``messages``, in :func:`current_table`.
+def maintain_current(
+    feed: Feed, destination: str, aside: str, schedule: Schedule
+) -> StreamingQuery:
+    """Keep each record's latest version and number of ``messages`` in :func:`current_table`.
 
     An older message that arrives later is counted but overwrites nothing. Messages without a key
     go to ``aside``. A batch rewrites the years it touches, so prefer few large batches.
@@ -123,7 +125,8 @@ def maintain_daily_checks(feed: Feed, destination: str, schedule: Schedule) -> S
     def summarize(messages: DataFrame) -> DataFrame:
         dated = messages.withColumn("received_day", day_of(F.col(RECEIVED_AT)))
         counts = count_violations(dated, feed.spec.rules, by=["received_day"])
-        return counts.withColumnRenamed("rows", "messages").withColumn("year", F.year("received_day"))
+        counts = counts.withColumnRenamed("rows", "messages")
+        return counts.withColumn("year", F.year("received_day"))
 
     combine = summing(table, "messages", "violations")
     return maintain_summary(feed.messages(schedule), summarize, combine, table, schedule)

@@ -51,7 +51,8 @@ class LineIngest:
         refuse_overlap(self.spark, self.destination, dump.path, self.quarantine_path)
         refuse_overlap(self.spark, self.quarantine_path, dump.path)
         lines = dump.load(schedule.reader(self.spark))
-        return schedule.for_each_batch(lines, partial(dump.parse, fields=self.spec.fields), self._store)
+        parse = partial(dump.parse, fields=self.spec.fields)
+        return schedule.for_each_batch(lines, parse, self._store)
 
     def account(self) -> DataFrame:
         """Per ``file``: its lines, and those skipped, quarantined and stored, as read back.
@@ -59,7 +60,8 @@ class LineIngest:
         ``labels`` counts the distinct non-null values of the spec's label among the stored.
         """
         stored = self.store.read_or_empty().groupBy("file").agg(
-            F.count("*").alias("stored"), F.count_distinct(col(self.spec.label.name)).alias("labels")
+            F.count("*").alias("stored"),
+            F.count_distinct(col(self.spec.label.name)).alias("labels"),
         )
         held = self.quarantine.read_or_empty().select("file", F.lit(1).alias("quarantined"))
         parts = self.arrivals.read_or_empty()
@@ -71,7 +73,8 @@ class LineIngest:
     def _store(self, batch: Batch) -> None:
         entries = batch.rows
         arrived = entries.groupBy("file").agg(
-            F.count("*").alias("total_lines"), F.count_if(F.col("kind") == xml.MARKUP).alias("skipped")
+            F.count("*").alias("total_lines"),
+            F.count_if(F.col("kind") == xml.MARKUP).alias("skipped"),
         )
         outputs = [
             (self.store, clean(xml.records(entries), self.spec, keep=["file"])),

@@ -1,8 +1,7 @@
 """Starting streams, and giving each micro-batch an identity that a replay keeps."""
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from tableprep.sources import filesystem
 from tableprep.sources.scratch import temporary_tables
+from tableprep.sources.settings import session_settings
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -53,7 +53,8 @@ class Schedule:
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _session_settings(spark, settings):
+        # A stream copies the session's settings as it starts, so they can be put back at once.
+        with session_settings(spark, settings):
             return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
     def for_each_batch(
@@ -75,19 +76,3 @@ class Schedule:
                 store(Batch(keep(prepare(rows)), number, f"{stream_id}-{number}"))
 
         return self.start(spark, stream.writeStream.foreachBatch(handle))
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    previous = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

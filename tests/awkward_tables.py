@@ -35,7 +35,8 @@ DATES = [
     None,
 ]
 ODD_TEXT = [
-    *["", " ", "zz", "12.5", "+3", "007", " 4 ", "\t5", "-0", "٣", "3000000000", "9223372036854775808"],
+    *["", " ", "zz", "12.5", "+3", "007", " 4 ", "\t5", "-0", "٣"],
+    *["3000000000", "9223372036854775808"],
     *["2019-02-30", "2019-02-15", "2019-02-15 17:36:41", "2019-12-31T23:30:00-02:00", "2019"],
     *["2019-02-15T17:36:41.123456789Z", "2019-02-15T24:00:00", "yes", "N", " TRUE ", "maybe", None],
 ]
@@ -58,7 +59,8 @@ def write_awkward_tables(folder: Path) -> None:
 
     def texts() -> list[str | None]:
         values = [
-            None if v is None else v.isoformat() if isinstance(v, datetime) else str(v) for v in row()
+            None if v is None else v.isoformat() if isinstance(v, datetime) else str(v)
+            for v in row()
         ]
         return [rng.choice(ODD_TEXT) if rng.random() < 0.03 else value for value in values]
 
@@ -75,8 +77,11 @@ def write_awkward_tables(folder: Path) -> None:
 
     badges = [row() for _ in range(1200)]
     badges += badges[:60] + [badges[0]] * 80 + [(None,) * 6] * 2
-    badges += [(1000 + step + again, 1, "Chain", DATES[3] + timedelta(step), 3, False)
-               for step in range(12) for again in (0, 1)]
+    badges += [
+        (1000 + step + again, 1, "Chain", DATES[3] + timedelta(step), 3, False)
+        for step in range(12)
+        for again in (0, 1)
+    ]
     write("badges", badges, RAW)
     unchanged_year = [values for values in badges if values[3] and values[3].year == 2022]
     others = [values for values in badges[100:] if not values[3] or values[3].year < 2022]
@@ -88,11 +93,18 @@ def write_awkward_tables(folder: Path) -> None:
     rng.shuffle(messages)
     envelope = pa.schema({"message_id": pa.int64(), "received_at": pa.timestamp("us")})
     write("badge_feed", messages, pa.schema([*envelope, *RAW]))
-    write("badges_text", [texts() for _ in range(900)], pa.schema({n: pa.string() for n in RAW.names}))
+    write(
+        "badges_text", [texts() for _ in range(900)], pa.schema({n: pa.string() for n in RAW.names})
+    )
 
-    bodies = [f"<badges>{''.join(record() for _ in range(rng.randrange(30)))}</badges>" for _ in range(20)]
+    bodies = [
+        f"<badges>{''.join(record() for _ in range(rng.randrange(30)))}</badges>" for _ in range(20)
+    ]
     bodies += [bodies[0], "\ufeff" + bodies[1], "", "<badges></badges>", f"<badges>{record()}"]
-    bodies += [f'<badges>{record()}<row Name="a & b"/></badges>', "<badges><!-- <row/> --></badges>"]
+    bodies += [
+        f'<badges>{record()}<row Name="a & b"/></badges>',
+        "<badges><!-- <row/> --></badges>",
+    ]
     files = [(10 * n - 50, "same name.xml", body) for n, body in enumerate(bodies)]
     columns = {"file_id": pa.int64(), "file_name": pa.string(), "body": pa.string()}
     write("badge_xml_files", files, pa.schema(columns))
@@ -106,10 +118,25 @@ def write_awkward_tables(folder: Path) -> None:
     write("badge_xml_lines", lines, pa.schema(columns))
 
     numbers = [0.0, -0.0, 1.5, float("inf"), float("nan"), None]
-    items = [(2**60 + n % 7, rng.choice(numbers), rng.choice(DATES), rng.choice(NAMES)) for n in range(60)]
-    columns = {"key": pa.int64(), "n": pa.float64(), "a.b": pa.timestamp("us"), "value": pa.string()}
+    items = [
+        (2**60 + n % 7, rng.choice(numbers), rng.choice(DATES), rng.choice(NAMES))
+        for n in range(60)
+    ]
+    columns = {
+        "key": pa.int64(),
+        "n": pa.float64(),
+        "a.b": pa.timestamp("us"),
+        "value": pa.string(),
+    }
     write("lineitem", items, pa.schema(columns))
-    write("events", [(None, None)] * 3, pa.schema({"position": pa.int32(), "ts": pa.timestamp("us")}))
+    write(
+        "events", [(None, None)] * 3, pa.schema({"position": pa.int32(), "ts": pa.timestamp("us")})
+    )
     documents = [(n, *rng.choices(NAMES, k=3)) for n in range(80)]
-    columns = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
+    columns = {
+        "doc_id": pa.int64(),
+        "text": pa.string(),
+        "lang": pa.string(),
+        "source": pa.string(),
+    }
     write("documents", documents, pa.schema(columns))

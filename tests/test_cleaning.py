@@ -59,7 +59,12 @@ def test_text_is_read_by_the_grammar_and_not_by_session_settings(spark, target,
         ("double", float("nan"), "bigint", None),
         ("decimal(5,1)", Decimal("4.0"), "bigint", 4),
         ("date", at("2020-02-29").date(), "timestamp", at("2020-02-29")),
-        ("timestamp", datetime(2020, 11, 1, 9, 30, tzinfo=UTC), "timestamp", at("2020-11-01 09:30")),
+        (
+            "timestamp",
+            datetime(2020, 11, 1, 9, 30, tzinfo=UTC),
+            "timestamp",
+            at("2020-11-01 09:30"),
+        ),
         ("bigint", 1, "boolean", True),
     ],
 )

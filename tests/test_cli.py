@@ -6,7 +6,9 @@ from tests.support import FEED_SCHEMA, at, award, bag, document, element, table,
 
 
 def test_a_dump_goes_from_profile_to_a_maintained_store(spark, tmp_path, capsys):
-    first = write_files(tmp_path / "first", {"a.xml": document(element(1), element(2, "2019-01-01"))})
+    first = write_files(
+        tmp_path / "first", {"a.xml": document(element(1), element(2, "2019-01-01"))}
+    )
     second = write_files(tmp_path / "second", {"a.xml": document(element(1), element(3))})
     store, feed = str(tmp_path / "store"), str(tmp_path / "feed")
     table(spark, [(1, at("2025-01-01"), *award(4))], FEED_SCHEMA).write.parquet(feed)

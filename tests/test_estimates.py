@@ -23,7 +23,9 @@ def events():
             n,
             rng.choice([7, None, rng.randrange(150), *[rng.randrange(60_000)] * 3]),
             rng.choice(["", " ", "a", "A", None]),
-            rng.choice([far_off, None, *[at("2019-01-01") + timedelta(days=900 * rng.random())] * 30]),
+            rng.choice(
+                [far_off, None, *[at("2019-01-01") + timedelta(days=900 * rng.random())] * 30]
+            ),
         )
         for n in range(120_000)
     ]
@@ -36,7 +38,9 @@ def df(spark, events):
 
 
 def test_cardinalities_are_within_three_percent(df, events):
-    for (_, present, estimate), values in zip(rows_of(sketches.approx_cardinalities(df)), zip(*events)):
+    for (_, present, estimate), values in zip(
+        rows_of(sketches.approx_cardinalities(df)), zip(*events)
+    ):
         assert present == sum(value is not None for value in values)
         assert abs(estimate - len(set(values))) <= 0.03 * len(set(values))
 
@@ -82,7 +86,11 @@ def test_a_sample_has_its_size_and_ignores_partitioning(spark):
     rows = [(None, None)] * 3 + [(1, 0)] * 500 + [(2, n // 2) for n in range(100)]
     df = table(spark, rows, "stratum int, value int")
     sample = bag(stratified_sample(df, ["stratum"], 20))
-    assert Counter(row[:2] for row in sample.elements()) == {(3, None): 3, (500, 1): 20, (100, 2): 20}
+    assert Counter(row[:2] for row in sample.elements()) == {
+        (3, None): 3,
+        (500, 1): 20,
+        (100, 2): 20,
+    }
     assert not Counter(row[1:] for row in sample.elements()) - Counter(rows)
     assert sample == bag(stratified_sample(df.repartition(5), ["stratum"], 20))
     assert sample != bag(stratified_sample(df, ["stratum"], 20, seed=1))
@@ -92,7 +100,8 @@ def test_copies_are_as_likely_to_be_drawn_as_other_rows(spark):
     strata = 1000
     place = F.col("id") % 100
     df = spark.range(100 * strata).select(
-        (F.col("id") / 100).cast("int").alias("stratum"), F.greatest(place, F.lit(29)).alias("value")
+        (F.col("id") / 100).cast("int").alias("stratum"),
+        F.greatest(place, F.lit(29)).alias("value"),
     )
     copies_drawn = stratified_sample(df, ["stratum"], 10).where("value = 29").count()
     deviation = (strata * 10 * 0.3 * 0.7) ** 0.5

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators import clustering, itemsets, ordering
 from tableprep.operators.joins import lookup
+from tableprep.operators.keys import split_by_repeats
 from tableprep.sources.scratch import materialize
 from tests.support import bag, plan_of, rows_of, table
 
@@ -39,6 +40,16 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
     assert "BroadcastHashJoin" not in plan_of(lookup(rows, materialize(wide), ["id"]))
 
 
+@pytest.mark.usefixtures("no_broadcasts")
+def test_rows_are_split_by_whether_their_key_repeats(spark):
+    ids = [*[7] * 2000, *[None] * 1000, *range(100, 3000), *range(100, 200)]
+    df = table(spark, enumerate(ids), "place int, id long")
+    sharing, others = split_by_repeats(df, "id")
+    repeated = {7, *range(100, 200)}
+    assert bag(sharing) == bag(row for row in enumerate(ids) if row[1] in repeated)
+    assert bag(others) == bag(row for row in enumerate(ids) if row[1] not in repeated)
+
+
 @pytest.mark.parametrize("size", [0, 1, 40, 5000])
 def test_neighbours_and_running_totals_cross_ranges(spark, size):
     rng = random.Random(size)
@@ -60,7 +71,11 @@ def test_ranges_stay_small_when_one_value_leads_most_keys(spark):
 
 
 def test_gaps_stay_within_their_group_and_do_not_overflow(spark):
-    df = table(spark, [(1, -(2**63)), (1, 2**63 - 1), (2, -(2**63)), (3, 5), (3, 6), (3, 8)], "g int, v long")
+    df = table(
+        spark,
+        [(1, -(2**63)), (1, 2**63 - 1), (2, -(2**63)), (3, 5), (3, 6), (3, 8)],
+        "g int, v long",
+    )
     assert set(rows_of(ordering.gaps(df, "v", by=["g"]))) == {(1, 1 - 2**63, 2**63 - 2), (3, 7, 7)}
 
 
@@ -109,8 +124,13 @@ def test_frequent_sets_equal_counting_every_combination(spark, monkeypatch, sets
     baskets.append({*items, "rare"})
     held = [(owner, item) for owner, basket in enumerate(baskets) for item in basket]
     counts = Counter(
-        subset for basket in baskets for size in range(1, 5) for subset in combinations(sorted(basket), size)
+        subset
+        for basket in baskets
+        for size in range(1, 5)
+        for subset in combinations(sorted(basket), size)
+    )
+    found = itemsets.frequent_sets(
+        table(spark, held, "owner long, item string"), 12, 4, sets_per_page
     )
-    found = itemsets.frequent_sets(table(spark, held, "owner long, item string"), 12, 4, sets_per_page)
     assert bag(found) == bag((subset, n) for subset, n in counts.items() if n >= 12)
     assert any(len(subset) == 4 and n >= 12 for subset, n in counts.items())

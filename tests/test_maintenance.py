@@ -82,11 +82,18 @@ def test_reading_years_opens_no_file_of_another_year(spark, tmp_path):
     store = store_by_year(raw(spark, OLD), str(tmp_path), BADGES)
     for name in of_year(data_files(tmp_path), 2018):
         (tmp_path / name).write_text("made-up damage: this is no Parquet")
-    assert bag(maintenance.read_years(store, 2019, 2020).select("badge_year")) == bag([(2019,), (2020,)])
+    years = maintenance.read_years(store, 2019, 2020).select("badge_year")
+    assert bag(years) == bag([(2019,), (2020,)])
     assert maintenance.read_years(store, 1990, 1991).isEmpty()
 
 
-STORED = [in_year(2018, 1), in_year(2019, 1), in_year(2019, None), in_year(2020, 2), in_year(2020, 2)]
+STORED = [
+    in_year(2018, 1),
+    in_year(2019, 1),
+    in_year(2019, None),
+    in_year(2020, 2),
+    in_year(2020, 2),
+]
 FEED = [(7, in_year(2021, 1)), (5, in_year(2017, 1)), (7, in_year(2021, 1)), (8, in_year(None, 3))]
 MERGED = [(1, 2021, 7), (None, 2019, None), (2, 2020, None), (2, 2020, None), (3, None, 8)]
 
@@ -125,7 +132,9 @@ def fragmented(spark, tmp_path) -> Dataset:
     store = yearly_store(spark, str(tmp_path), BADGES)
     store.append(cleaned(spark, [in_year(2018)] * 3))
     for size in (7, 8, 9, 1, 12):
-        store.append(cleaned(spark, [in_year(2020)] * size + [in_year(None, size), in_year(2019, size)]))
+        store.append(
+            cleaned(spark, [in_year(2020)] * size + [in_year(None, size), in_year(2019, size)])
+        )
     return store
 
 
@@ -142,13 +151,16 @@ def test_compaction_leaves_the_same_rows_in_the_fewest_files(fragmented, tmp_pat
         (2020, 37, 37, 5, 4),
     }
     after = data_files(tmp_path)
-    assert len(after) == 7 and max(pq.read_metadata(tmp_path / name).num_rows for name in after) == 10
+    assert len(after) == 7
+    assert max(pq.read_metadata(tmp_path / name).num_rows for name in after) == 10
     assert of_year(after, 2018) == of_year(before, 2018)
 
 
 def test_compaction_keeps_the_old_files_if_the_new_rows_differ(fragmented, tmp_path, monkeypatch):
     before, lookup = data_files(tmp_path), maintenance.lookup
-    monkeypatch.setattr(maintenance, "lookup", lambda *a: lookup(*a).withColumn("id", F.col("id") + 1))
+    monkeypatch.setattr(
+        maintenance, "lookup", lambda *a: lookup(*a).withColumn("id", F.col("id") + 1)
+    )
     with pytest.raises(VerificationError):
         maintenance.compact(fragmented)
     fragmented.recover()

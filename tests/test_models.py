@@ -75,7 +75,9 @@ def test_imputation_answers_for_odd_rows(spark):
 def test_return_probabilities_beat_recency_and_use_only_the_past(awards, past):
     report = predict_return(awards, 2024)
     users = report["predictions"].toPandas().set_index("user_id").sort_index()
-    auc, baseline_auc = (area_under_curve(users[s], users["returned"]) for s in ("probability", "last_date"))
+    auc, baseline_auc = (
+        area_under_curve(users[s], users["returned"]) for s in ("probability", "last_date")
+    )
     error = ((users["probability"] - users["returned"]) ** 2).mean()
     constant_error = users["returned"].var(ddof=0)
     assert auc >= baseline_auc - 0.01 and error <= 0.8 * constant_error
@@ -87,7 +89,11 @@ def test_return_probabilities_beat_recency_and_use_only_the_past(awards, past):
 
 
 def test_return_probabilities_exist_without_anything_to_learn_from(spark):
-    rows = [award(user=0, date="2023-05-01"), award(user=0, date="2024-01-01"), award(user=1, date=None)]
+    rows = [
+        award(user=0, date="2023-05-01"),
+        award(user=0, date="2024-01-01"),
+        award(user=1, date=None),
+    ]
     rows += [award(user=-1), award(user=2, date="2024-02-02")]
     assert rows_of(predict_return(cleaned(spark, rows), 2024)["predictions"]) == [
         (0, at("2023-05-01"), True, 0.5)
@@ -104,7 +110,9 @@ def test_segments_are_tight_and_users_are_in_the_nearest(awards):
     assert list(means.index) == list(range(6))
     assert own.sum() <= 0.25 * ((points - points.mean()) ** 2).sum().sum()
     assert (own <= distances.min(axis=1)).mean() >= 0.99
-    assert dict(rows_of(report["segments"], "segment", "users")) == dict(users["segment"].value_counts())
+    assert dict(rows_of(report["segments"], "segment", "users")) == dict(
+        users["segment"].value_counts()
+    )
 
 
 @pytest.mark.parametrize("points", [1, 4, 6, 7])
@@ -126,7 +134,9 @@ def test_recommendations_are_new_names_that_beat_popularity(awards, past):
     holders = Counter(name for names in held.values() for name in names)
     popular = sorted(holders, key=lambda name: (-holders[name], name))
     assert offered.keys() == held.keys()
-    assert all(len(names - held[user]) == 5 and names < holders.keys() for user, names in offered.items())
+    assert all(
+        len(names - held[user]) == 5 and names < holders.keys() for user, names in offered.items()
+    )
 
     tested = {user: gained[user] - held[user] for user in held if gained[user] - held[user]}
     hits = sum(bool(new & offered[user]) for user, new in tested.items())
@@ -155,7 +165,9 @@ def test_the_forecast_beats_last_year_and_uses_only_the_past(awards, past):
     errors = months[["forecast", "year_before"]].sub(months["actual"], axis=0).abs().sum()
     assert len(months) == 36 and errors["forecast"] <= errors["year_before"]
     kept = ["badge_class", "month_start", "year_before", "forecast"]
-    assert bag(forecast_awards(past, 2024).select(*kept)) == bag(months[kept].itertuples(index=False))
+    assert bag(forecast_awards(past, 2024).select(*kept)) == bag(
+        months[kept].itertuples(index=False)
+    )
 
 
 def test_the_forecast_follows_season_and_growth_but_not_a_backfill(spark):
@@ -164,7 +176,8 @@ def test_the_forecast_follows_season_and_growth_but_not_a_backfill(spark):
 
     days = [at("2020-01-01") + timedelta(n) for n in range(1827)]
     rows = [award(date=day) for day in days for _ in range(daily(day))]
-    rows += [award(date="2023-03-03")] * 3000 + [award(date="1970-01-01", badge_class=1), (None,) * 6]
+    rows += [award(date="2023-03-03")] * 3000
+    rows += [award(date="1970-01-01", badge_class=1), (None,) * 6]
     months = forecast_awards(cleaned(spark, rows), 2024).toPandas()
     bronze = months[months["badge_class"] == 3]
     assert np.allclose(bronze["forecast"], bronze["actual"], rtol=0.1)
@@ -178,7 +191,8 @@ def test_an_automated_and_a_merged_account_come_first(spark):
         start = at("2012-01-01") + timedelta(rng.randrange(3000))
         for _ in range(rng.randrange(1, 12)):
             date = start + timedelta(rng.randrange(700))
-            rows.append(award(1, user, f"n{rng.randrange(30)}", date, rng.choice([1, 2, 3, 3]), rng.random() < 0.2))
+            name, badge_class = f"n{rng.randrange(30)}", rng.choice([1, 2, 3, 3])
+            rows.append(award(1, user, name, date, badge_class, rng.random() < 0.2))
     rows += [award(user=1000, date=at("2020-01-01") + timedelta(minutes=n)) for n in range(500)]
     rows += [award(user=1001, name=year, date=f"{year}-01-01") for year in ("2009", "2024")]
     ranked = rows_of(score_accounts(cleaned(spark, rows)), "user_id", "reason", "score")

@@ -7,7 +7,7 @@ from tableprep.functions.predicates import above
 from tableprep.operators import checks, discovery, keys, profiling, suggestions
 from tableprep.plans.profile import profile, profile_xml, summarize
 from tableprep.sources.xml import XmlDump
-from tests.support import at, award, bag, raw, rows_of, table, write_files
+from tests.support import TEXT_SCHEMA, at, award, bag, raw, rows_of, table, write_files
 
 # A made-up dump with one of every defect.
 DUMP = """<?xml version="1.0" encoding="utf-8"?>
@@ -45,6 +45,13 @@ def test_the_profile_of_a_dump_has_every_section(spark, tmp_path):
     assert [file.rsplit("/")[-1] for (file,) in rows_of(report["rejects"], "file")] == ["cut.xml"]
 
 
+def test_a_date_beyond_the_year_9999_is_profiled_like_any_other(spark):
+    rows = table(spark, [("1", "1", "a", "9999-12-31T23:00:00-02:00", "1", "no")], TEXT_SCHEMA)
+    report = profile(rows, BADGES)
+    assert rows_of(report["ranges"].select(F.year("max_date"))) == [(10_000,)]
+    assert report["preview"].count() == 1
+
+
 def test_another_dump_needs_only_a_spec(spark):
     key, title = Field("Id", "id", "bigint"), Field("Title", "title", "string")
     posted, score = Field("Posted", "posted", "timestamp"), Field("Score", "score", "int")
@@ -109,7 +116,9 @@ def test_long_texts_are_told_apart_by_their_last_character(spark):
 
 
 def test_suggested_checks_overlook_noise_and_catch_a_worse_dump(spark):
-    sound = [award(n, n % 50, f"n{n % 40}", f"{2015 + n % 6}-03-01", 1 + n % 3) for n in range(1000)]
+    sound = [
+        award(n, n % 50, f"n{n % 40}", f"{2015 + n % 6}-03-01", 1 + n % 3) for n in range(1000)
+    ]
     trusted = raw(spark, [*sound, award(1000, None, "n1", "1900-01-01", 9)])
     proposed = suggestions.suggest_checks(trusted)
     expectations = {suggestion.name: suggestion.expectation for suggestion in proposed}

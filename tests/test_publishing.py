@@ -46,7 +46,9 @@ def test_publishing_stores_snappy_parquet_by_year_and_reports(spark, tmp_path):
     }
     assert pq.read_metadata(tmp_path / min(files)).row_group(0).column(0).compression == "SNAPPY"
     assert rows_of(report["years"]) == [(None, 1), (2019, 1), (2020, 1)]
-    assert {("rows", "removed", 0), ("checks", "system_user_rows", 1)} < set(rows_of(report["counts"]))
+    assert {("rows", "removed", 0), ("checks", "system_user_rows", 1)} < set(
+        rows_of(report["counts"])
+    )
     assert rows_of(report["placeholder_names"]) == [ROWS[1]]
     assert report["preview"].count() == report["stored_preview"].count() == 3
 
@@ -121,7 +123,10 @@ def test_a_damaged_line_is_quarantined_unchanged_and_costs_no_other(spark, tmp_p
     )
     ((file, text),) = rows_of(spark.read.parquet(str(tmp_path / "held")), "file", "corrupt_text")
     assert file.endswith("/a.xml") and text == damaged
-    assert set(rows_of(report["reconciliation"])) == {("record", 2, 2, True), ("corrupt", 1, 1, True)}
+    assert set(rows_of(report["reconciliation"])) == {
+        ("record", 2, 2, True),
+        ("corrupt", 1, 1, True),
+    }
     left_behind = set(Path(scratch.scratch_root(spark)).glob("*")) - tables
     assert all(folder.name.startswith("report-") for folder in left_behind)
 
@@ -148,7 +153,11 @@ def test_the_gate_blocks_a_dirtier_dump_and_admits_a_cleaner_one(spark, tmp_path
 
 
 def test_a_strict_load_explains_each_refusal(spark, tmp_path):
-    files = {"ok": document(element(1)), "junk": document(element(2), element(3, "soon")), "cut": "<b>"}
+    files = {
+        "ok": document(element(1)),
+        "junk": document(element(2), element(3, "soon")),
+        "cut": "<b>",
+    }
     entries = XmlDump(write_files(tmp_path / "dump", files)).entries(spark, BADGES.fields)
     entries = entries.withColumn("file", F.substring_index("file", "/", -1))
     report = selective.publish_flawless_files(entries, str(tmp_path / "store"), BADGES)
@@ -161,9 +170,14 @@ def test_a_record_cleans_alike_from_every_source(spark, tmp_path):
     source = write_files(tmp_path / "dump", {"a.xml": document(element(1)), "b.xml": "<row"})
     tables = {
         "typed": raw(spark, [award(date="2020-06-01 10:00")]),
-        "text": table(spark, [("+1", "010", "TEACHER ", "2020-06-01T12:00:00+02:00", "3", "n")], TEXT_SCHEMA),
+        "text": table(
+            spark, [("+1", "010", "TEACHER ", "2020-06-01T12:00:00+02:00", "3", "n")], TEXT_SCHEMA
+        ),
+    }
+    parsed = {
+        layout: XmlDump(source, layout).entries(spark, BADGES.fields)
+        for layout in ("documents", "lines")
     }
-    parsed = {layout: XmlDump(source, layout).entries(spark, BADGES.fields) for layout in ("documents", "lines")}
     report = collect(tables, parsed, str(tmp_path / "store"), BADGES)
     assert list(bag(report["stored"].drop("source")).values()) == [4]
     assert bag(report["rejects"].select("source")) == bag([("documents",), ("lines",)])
@@ -179,12 +193,17 @@ def test_a_load_stopped_between_store_and_ledger_resumes_exactly(spark, tmp_path
         load.run()
 
     # New files push the half-loaded ones into a later batch; completed ones must not be reread.
-    write_files(tmp_path / "dump", {"0.xml": document(element(0)), "1.xml": document(), "2.xml": "?"})
+    write_files(
+        tmp_path / "dump", {"0.xml": document(element(0)), "1.xml": document(), "2.xml": "?"}
+    )
     assert load.run() == 6
     before = data_files(tmp_path / "store")
     assert load.run() == 0 and data_files(tmp_path / "store") == before
     assert bag(load.store.read().select("id")) == bag(zip([0, *range(2, 7), *range(2, 7)]))
-    account = {file[-5]: rest for file, *rest in rows_of(load.account(), "file", "status", "stored_rows", "run")}
+    account = {
+        file[-5]: rest
+        for file, *rest in rows_of(load.account(), "file", "status", "stored_rows", "run")
+    }
     assert [account[n] for n in "1247"] == [
         ["loaded", 0, 2],
         ["loaded", 2, 1],

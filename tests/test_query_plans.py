@@ -20,7 +20,14 @@ def test_cleaning_needs_no_shuffle_and_no_python(plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["quality_by_year", "null_profile", "candidate_keys", "monthly_awards", "approx_frequent_values"]
+    "name",
+    [
+        "quality_by_year",
+        "null_profile",
+        "candidate_keys",
+        "monthly_awards",
+        "approx_frequent_values",
+    ],
 )
 def test_many_measures_share_one_scan(plan, name):
     assert plan(name).count("FileScan") == 1
@@ -41,6 +48,7 @@ def test_rankings_are_cut_before_the_shuffle(plan):
 def test_lines_are_parsed_once_and_without_a_shuffle(plan):
     lines = plan("xml_scan_lines")
     assert lines.count("ArrowEvalPython") == 1 and "Exchange" not in lines
+    assert lines.count("regexp_replace") == 1
 
 
 def test_scratch_tables_go_to_the_sessions_shared_folder(spark):

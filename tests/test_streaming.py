@@ -62,10 +62,14 @@ def test_messages_are_appended_once_however_late_a_copy_comes(spark, feed, sched
     [(Dataset, "rewrite", 2), (filesystem, "write_text", 3), (Dataset, "empty_partition", 1)],
     ids=["after applying", "after staging", "while installing"],
 )
-def test_a_replayed_upsert_changes_nothing(spark, feed, schedule, tmp_path, monkeypatch, owner, method, call):
+def test_a_replayed_upsert_changes_nothing(
+    spark, feed, schedule, tmp_path, monkeypatch, owner, method, call
+):
     paths = str(tmp_path / "current"), str(tmp_path / "aside")
     deliver(feed, (5, award(1, date="2019-01-01")), (2, award(2)))
-    deliver(feed, (6, award(1, name=None)), (1, award(2, name="Stale")), (3, award(None)), (2, award(2)))
+    deliver(
+        feed, (6, award(1, name=None)), (1, award(2, name="Stale")), (3, award(None)), (2, award(2))
+    )
     stop_after(monkeypatch, owner, method, call)
     with pytest.raises(StreamingQueryException):
         jobs.maintain_current(feed, *paths, schedule).awaitTermination()
@@ -78,7 +82,9 @@ def test_a_replayed_upsert_changes_nothing(spark, feed, schedule, tmp_path, monk
     assert rows_of(spark.read.parquet(paths[1]), "message_id") == [(3,)]
 
 
-def test_late_messages_revise_stored_days_and_count_once(spark, feed, schedule, tmp_path, monkeypatch):
+def test_late_messages_revise_stored_days_and_count_once(
+    spark, feed, schedule, tmp_path, monkeypatch
+):
     path = str(tmp_path / "days")
     deliver(feed, (1, award(date="2025-01-01")), (2, award(date="2099-01-01", badge_class=None)))
     deliver(feed, (3, award(date="2024-12-31 23:59:59.999")), (4, award(date="2025-01-01 05:00")))
@@ -100,7 +106,9 @@ def test_a_late_message_joins_bursts_across_new_year(spark, feed, schedule, tmp_
     start = at("2024-12-31 23:00")
 
     def after(minutes: int, micros: int = 0, user: int = 1) -> tuple:
-        return award(user=user, date=start + timedelta(minutes=minutes, microseconds=micros), badge_class=1)
+        return award(
+            user=user, date=start + timedelta(minutes=minutes, microseconds=micros), badge_class=1
+        )
 
     bursts = live.Bursts(spark, str(tmp_path / "bursts"))
     deliver(feed, (1, after(0)), (2, after(30)), (3, after(90)), (4, after(90)), (5, after(120, 1)))
@@ -111,7 +119,9 @@ def test_a_late_message_joins_bursts_across_new_year(spark, feed, schedule, tmp_
     assert rows_of(bursts.read()) == [(1, start, start + timedelta(minutes=90), 5, 5)]
 
 
-def test_an_ingest_stopped_between_its_outputs_repeats_no_line(spark, schedule, tmp_path, monkeypatch):
+def test_an_ingest_stopped_between_its_outputs_repeats_no_line(
+    spark, schedule, tmp_path, monkeypatch
+):
     # Made-up lines, one of them cut off.
     files = {"a": f"<badges>\n{element(1)}\n<row Id=\n", "b": f"{element(2)}\n{element(2)}\n"}
     dump = XmlDump(write_files(tmp_path / "inbox", files), "lines")

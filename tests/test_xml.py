@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES
-from tableprep.sources import xml
+from tableprep.sources import xml, xml_parsing
 from tableprep.sources.xml_parsing import document_entries, line_entries
 from tests.support import bag, document, element, rows_of, table, write_files
 
@@ -53,6 +53,7 @@ LINES = {
             '<row Id="1" Name="a < b" />',
             '<row Id="1" Name="&nbsp;" />',
             '<row Id="1" Name="\x01" />',
+            '<row Id="1" Name="\uffff" />',
             '<row Id="1" Id="1" />',
             "<row Id=1 />",
             "<rows/>",
@@ -62,9 +63,13 @@ LINES = {
 }
 
 
-def test_a_document_gives_all_its_records_or_none(spark):
+@pytest.mark.parametrize("page_bytes", [2**20, 7], ids=["one page", "many pages"])
+def test_a_document_gives_all_its_records_or_none(spark, monkeypatch, page_bytes):
+    monkeypatch.setattr(xml_parsing, "_PAGE_BYTES", page_bytes)
     bodies = [*SOUND_DOCUMENTS, *ILL_FORMED_DOCUMENTS]
-    entries = document_entries(table(spark, zip(bodies, bodies), "file string, body string"), BADGES.fields)
+    entries = document_entries(
+        table(spark, zip(bodies, bodies), "file string, body string"), BADGES.fields
+    )
     assert bag(xml.records(entries).select("file", "_id", "_name")) == bag(
         (body, *record) for body, records in SOUND_DOCUMENTS.items() for record in records
     )
@@ -72,7 +77,9 @@ def test_a_document_gives_all_its_records_or_none(spark):
 
 
 def test_a_line_is_exactly_one_row_element_or_corrupt(spark):
-    entries = line_entries(table(spark, zip(LINES, LINES), "line string, line_text string"), BADGES.fields)
+    entries = line_entries(
+        table(spark, zip(LINES, LINES), "line string, line_text string"), BADGES.fields
+    )
     found = rows_of(entries, "line", "corrupt_text", "kind", "_id", "_name")
     assert {line: tuple(verdict) for line, _, *verdict in found} == LINES
     assert all(kept == (line if kind == "corrupt" else None) for line, kept, kind, *_ in found)
@@ -112,12 +119,15 @@ def test_both_layouts_read_the_same_records_and_lines_are_split_between_tasks(sp
 def test_files_are_decoded_as_declared_and_bad_bytes_are_damage(spark, tmp_path):
     declared = '<?xml version="1.0" encoding="ISO-8859-1"?>\n<b>\n<row Name="é" />\n</b>'
     source = write_files(tmp_path, {"latin.xml": declared.encode("latin-1")})
-    assert rows_of(xml.records(xml.XmlDump(source).entries(spark, BADGES.fields)), "_name") == [("é",)]
+    entries = xml.XmlDump(source).entries(spark, BADGES.fields)
+    assert rows_of(xml.records(entries), "_name") == [("é",)]
     assert xml.rejects(xml.XmlDump(source, "lines").entries(spark, BADGES.fields)).count() == 1
 
 
 def test_exploring_infers_types_and_keeps_spaces_and_times(spark, tmp_path):
-    source = write_files(tmp_path, {"a.xml": document(element(1, "2010-01-02T03:04:05.678", " x "))})
+    source = write_files(
+        tmp_path, {"a.xml": document(element(1, "2010-01-02T03:04:05.678", " x "))}
+    )
     explored = xml.read_xml(spark, source)
     assert dict(explored.dtypes)["_Id"] == "bigint"
     assert rows_of(explored.select("_Name", F.col("_Date").cast("string"))) == [
@@ -127,6 +137,8 @@ def test_exploring_infers_types_and_keeps_spaces_and_times(spark, tmp_path):
 
 
 def test_exploring_a_damaged_file_raises(spark, tmp_path):
-    source = write_files(tmp_path, {"a.xml": document(element(1), element(2, name="&"), element(3))})
+    source = write_files(
+        tmp_path, {"a.xml": document(element(1), element(2, name="&"), element(3))}
+    )
     with pytest.raises((PySparkException, Py4JJavaError)):
         xml.read_xml(spark, source, schema="_Id string, _Name string").collect()
