@@ -40,7 +40,7 @@ def misspelled_names(awards: DataFrame, min_length: int = 8) -> DataFrame:
 
     Short names are left out, since short tags differ by one character on purpose.
     """
-    names = materialize(group_sizes(awards, "name").where(F.length("name") >= min_length))
+    names = group_sizes(awards, "name").where(F.length("name") >= min_length)
     members = materialize(typo_clusters(names, "name"))
     groups = members.groupBy("cluster").agg(
         F.min_by("name", F.struct(-F.col("n"), "name")).alias("proposed_name"),

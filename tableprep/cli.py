@@ -142,6 +142,7 @@ def parser() -> ArgumentParser:
         help="the TableSpec of the dump, as module:name (default: %(default)s)",
     )
     root.add_argument("--row-tag", default="row", help="the XML element of a record")
+    root.add_argument("--ui", action="store_true", help="serve Spark's web page during the run")
     commands = root.add_subparsers(required=True, metavar="COMMAND")
 
     def add(
@@ -200,11 +201,12 @@ def parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. The master and all Spark settings come from ``spark-submit``."""
+    """Run one command. The master and the other Spark settings come from ``spark-submit``."""
     args = parser().parse_args(argv)
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tableprep").setLevel(logging.INFO)
-    report = args.run(SparkSession.builder.appName("tableprep").getOrCreate(), args)
+    builder = SparkSession.builder.appName("tableprep").config("spark.ui.enabled", args.ui)
+    report = args.run(builder.getOrCreate(), args)
     if report:
         report.pop("stored", None)
         report.show()

@@ -110,9 +110,9 @@ def _suggest(
             held = np.zeros((len(batch), len(names)), dtype=bool)
             held[owners, pc.index_in(baskets.flatten(), catalog).to_numpy()] = True
 
-            scores = (held @ weights[:-1] + weights[-1]) * len(names) + popularity
+            scores = held @ weights[:-1] + weights[-1]
             model, baseline = (_best_unheld(s, held, k) for s in (scores, popularity))
-            user, place = np.nonzero(~np.take_along_axis(held, model, axis=1))
+            user, place = np.nonzero(np.arange(k) < (~held).sum(axis=1, keepdims=True))
             yield pa.record_batch(
                 {
                     "user_id": batch.column("owner").take(user),
@@ -124,11 +124,15 @@ def _suggest(
 
 
 def _best_unheld(scores: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
-    """Per user, the positions of the ``k`` best names in order; held ones come last."""
-    costs = np.where(held, np.inf, -scores)
-    k = min(k, costs.shape[1])
-    best = np.argpartition(costs, k - 1, axis=1)[:, :k]
-    return np.take_along_axis(best, np.take_along_axis(costs, best, axis=1).argsort(axis=1), axis=1)
+    """Per user, the positions of the ``k`` best unheld names; ties go to the more widely held.
+
+    Places beyond a user's number of unheld names mean nothing.
+    """
+    remaining, best = np.where(held, -np.inf, scores), []
+    for _ in range(k):
+        best.append(remaining.argmax(axis=1))
+        remaining[np.arange(len(held)), best[-1]] = -np.inf
+    return np.column_stack(best)
 
 
 def _from_rarer_names(

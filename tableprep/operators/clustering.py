@@ -7,12 +7,13 @@ from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import col, cols
 from tableprep.operators.joins import lookup
 from tableprep.sources.scratch import materialize, temporary_tables
+from tableprep.sources.tables import spread
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -23,27 +24,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has two columns of one type. In every pass each node adopts its least neighbour as
     parent, jumps to its grandparent, and hands its other edges on to the parents (Liu and Tarjan,
     "Simple Concurrent Labeling Algorithms for Connected Components", 2019). Edges never
-    multiply, and a chain of length ``d`` takes about ``log d`` passes.
+    multiply, and a chain of length ``d`` takes about ``log d`` passes. Once no edge moves, each
+    leads from a node straight to the root of its component.
     """
     high, low = F.col("high"), F.col("low")
     high_parent, low_parent = F.col("high_parent"), F.col("low_parent")
 
-    def oriented(pairs: DataFrame) -> DataFrame:
-        ends = cols(pairs.columns)
-        pairs = pairs.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        return pairs.where(high != low).distinct()
+    def oriented(pairs: DataFrame, ends: Sequence[Column], moved: Column) -> DataFrame:
+        edge = (F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
+        return pairs.groupBy(*edge).agg(F.bool_or(moved).alias("moved"))
 
     with temporary_tables(edges.sparkSession) as keep:
-        edges = keep(oriented(edges))
-        while True:
+        state = keep(oriented(edges, cols(edges.columns), F.lit(True)))
+        while not state.where("moved").isEmpty():
+            edges = state.where(high != low).drop("moved")
             parents = keep(edges.groupBy("high").agg(F.min(low).alias("high_parent")))
             linked = lookup(edges, parents, ["high"])
             linked = lookup(linked, parents.toDF("low", "low_parent"), ["low"])
-            if linked.where((low != high_parent) | low_parent.isNotNull()).isEmpty():
-                roots = edges.select(low, low).distinct()
-                return materialize(edges.union(roots).toDF("node", "component"))
-            start = F.when(low == high_parent, high).otherwise(high_parent).alias("start")
-            edges = keep(oriented(linked.select(start, F.coalesce(low_parent, low).alias("end"))))
+            start = F.when(low == high_parent, high).otherwise(high_parent)
+            moved = (low != high_parent) | low_parent.isNotNull()
+            state = keep(oriented(linked, [start, F.coalesce(low_parent, low)], moved))
+        roots = state.select(low, low).distinct()
+        return materialize(state.select(high, low).union(roots).toDF("node", "component"))
 
 
 def clusters_sharing(df: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
@@ -63,16 +65,17 @@ def clusters_sharing(df: DataFrame, node: str, shared: Sequence[str]) -> DataFra
 
 
 def typo_clusters(texts: DataFrame, column: str) -> DataFrame:
-    """Add a ``cluster`` to distinct texts that are chains of one-character slips apart.
+    """Give a common ``cluster`` number to distinct texts that are chains of slips apart.
 
     Two texts are one insertion, deletion or replacement apart exactly when they share a
     beginning and an end with at most one code point between. Texts meet on digests of these
     frames, so no two texts are ever compared and the work is linear in their length.
     """
-    nodes = texts.withColumn("node", F.unhex(F.sha2(col(column), 256)))
+    # Once written, the numbers are fixed, and they are cheaper to link than texts.
+    nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     frames = F.arrow_udf(_frames, "array<binary>")(col(column))
     with temporary_tables(texts.sparkSession) as keep:
-        framed = keep(nodes.select("node", F.explode(frames).alias("frame")))
+        framed = keep(spread(nodes).select("node", F.explode(frames).alias("frame")))
         components = clusters_sharing(framed, "node", ["frame"])
     return nodes.join(components, "node").drop("node").withColumnRenamed("component", "cluster")
 

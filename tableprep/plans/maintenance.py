@@ -1,6 +1,7 @@
 """Keep a published store current and tidy while rewriting as few of its years as possible."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import types as T
 from tableprep.functions.columns import col, cols, total
 from tableprep.operators.cleaning import clean
 from tableprep.operators.comparing import compare_fingerprints, fingerprints
-from tableprep.operators.joins import lookup
+from tableprep.operators.joins import lookup, lookups
 from tableprep.operators.keys import keep_latest
 from tableprep.plans.publish import yearly_store
 from tableprep.plans.report import Report, VerificationError
@@ -77,14 +78,11 @@ def merge(
     key = spec.key.name
     store = feed_store(messages.sparkSession, destination, spec, version)
     store.require_no_other_columns()
+    store.declare_schema()
     rows = clean(messages, spec, keep=[version])
     report = Report(keyless=rows.where(col(key).isNull())).save(report_to)
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return keep_latest(versions, key, version)
-
-    with temporary_tables(store.spark) as keep:
-        upsert(store, keep(latest(rows.where(col(key).isNotNull()))), key, latest)
+    latest = partial(keep_latest, key=key, version=version)
+    upsert(store, rows.where(col(key).isNotNull()), key, latest)
     return Report(report, stored=store.read_or_empty())
 
 
@@ -93,20 +91,22 @@ def upsert(
 ) -> None:
     """Replace the stored rows of each changed key by ``combine`` of them and the changes.
 
-    ``changes`` is a written table with one row per non-null key. A row may move to another
-    partition; only partitions that gain or lose rows are rewritten. A change whose
+    ``changes`` has no null key, and ``combine`` reduces any rows to one per key. A row may move
+    to another partition; only partitions that gain or lose rows are rewritten. A change whose
     ``change_id`` the store has applied is skipped.
     """
     store.recover()
     if change_id and store.has_applied(change_id):
         return
-    stored, keys = store.read_or_empty(), changes.select(col(key))
     with temporary_tables(store.spark) as keep:
-        versions = keep(lookup(stored, keys, [key], "left_semi")).unionByName(changes)
+        changes = keep(combine(changes))
+        keys = changes.select(col(key))
+        changed, others = lookups(store.read_or_empty(), keys, [key], ["left_semi", "left_anti"])
+        versions = keep(changed).unionByName(changes)
         touched = _partitions_of(versions, store)
-        others = lookup(stored.where(store.in_partitions(touched)), keys, [key], "left_anti")
         if touched:
-            store.rewrite(others.unionByName(combine(versions)), touched, change_id=change_id)
+            rows = others.where(store.in_partitions(touched)).unionByName(combine(versions))
+            store.rewrite(rows, touched, change_id=change_id)
 
 
 def fold(store: Dataset, changes: DataFrame, combine: Combine, change_id: str) -> None:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES
 from tableprep.operators.cleaning import clean
-from tableprep.sources.landing import land_documents, spread
+from tableprep.sources.landing import land_documents
 from tableprep.sources.scratch import scratch_path
-from tableprep.sources.tables import read_table
+from tableprep.sources.tables import read_table, spread
 from tableprep.sources.xml import XmlDump
 
 

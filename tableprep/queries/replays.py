@@ -19,7 +19,8 @@ from tableprep.streaming.ingest import LineIngest
 from tableprep.streaming.runtime import Schedule
 
 _DELIVERIES = 3
-_MESSAGES_PER_STATE_PARTITION = 2_000_000
+# A partition of the state has a fixed cost in every batch, and should not grow without bound.
+_FEWEST_MESSAGES, _MOST_MESSAGES = 20_000, 2_000_000
 
 
 def stream_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,8 +81,8 @@ def _replay(
     spark: SparkSession, data_dir: str, start: Callable[[jobs.Feed, Schedule], StreamingQuery]
 ) -> jobs.Feed:
     archive = read_table(spark, data_dir, "badge_feed")
-    needed = archive.count() // _MESSAGES_PER_STATE_PARTITION
-    partitions = max(needed, spark.sparkContext.defaultParallelism)
+    messages, cores = archive.count(), spark.sparkContext.defaultParallelism
+    partitions = max(min(cores, messages // _FEWEST_MESSAGES), messages // _MOST_MESSAGES, 1)
     feed = jobs.Feed(spark, scratch_path(spark, "inbox"), BADGES)
     schedule = Schedule(scratch_path(spark, "progress"), state_partitions=partitions)
     for delivery in deliveries(archive, _DELIVERIES):

@@ -6,6 +6,7 @@ They go through Hadoop's file system layer, so a path can be anything Spark can
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -22,6 +23,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(hadoop_path).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path for the operating system, unless it is on another kind of store, such as HDFS."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return Path(rest) if scheme == "file" else None
+
+
 def contains(spark: SparkSession, folder: str, path: str) -> bool:
     """Whether ``path`` is ``folder`` or lies below it."""
     return f"{qualified(spark, path)}/".startswith(qualified(spark, folder).rstrip("/") + "/")
@@ -51,12 +58,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that readers see either whole or not at all."""
     files, target = _resolve(spark, path)
     draft = target.suffix(f".{uuid.uuid4().hex}.tmp")
     stream = files.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not files.rename(draft, target):

@@ -1,10 +1,14 @@
 """Lay archived deliveries out as files again, so that the file-based jobs can run on them."""
 
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.sources import filesystem
 from tableprep.sources.xml import XmlDump
 
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
@@ -16,18 +20,39 @@ def landed_name(file_name: Column) -> Column:
     return F.when(file_name.rlike(_PORTABLE_NAME), file_name).otherwise(alias)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give every core some rows if the scan alone would not. Large inputs are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def land_documents(documents: DataFrame, folder: str) -> XmlDump:
-    """Write the ``body`` of each row as a file of its own, named by the unique ``file``."""
-    documents.select("file", "body").write.partitionBy("file").text(folder)
+    """Write the ``body`` of each row as a file of its own, named by the unique integer ``file``.
+
+    A line feed ends each file, so that Spark sees even one whose body is empty.
+    """
+    documents = documents.select(F.col("file").cast("bigint"), "body")
+    mounted = filesystem.mounted_path(documents.sparkSession, folder)
+    if mounted:
+        _write_to_mount(documents, mounted)
+    else:
+        documents.write.partitionBy("file").text(folder)
     return XmlDump(folder, encoding="utf-8")
 
 
+def _write_to_mount(documents: DataFrame, root: Path) -> None:
+    """The layout of Spark's writer, which on a mounted disk would start three processes per file.
+
+    A file appears whole or not at all, and a retried task puts the same bytes in its place.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, body in zip(*batch.columns):
+                draft = root / f"file={file.as_py()}" / f".{uuid.uuid4().hex}"
+                draft.parent.mkdir(exist_ok=True)
+                draft.write_bytes(body.as_buffer().to_pybytes() + b"\n")
+                draft.replace(draft.with_name("document.xml"))
+            yield batch.select(["file"])
+
+    root.mkdir(parents=True)
+    documents.mapInArrow(write, "file bigint").write.format("noop").mode("append").save()
+
+
 def land_lines(lines: DataFrame, folder: str) -> XmlDump:
     """Add each ``line_text`` to the file ``file_name``, as one part per task and file."""
     parts = lines.withColumn("file", landed_name(F.col("file_name")))

@@ -4,6 +4,7 @@ Stored data is only ever replaced through Spark's overwrite modes. One writer at
 assumed.
 """
 
+import io
 import json
 import re
 import uuid
@@ -12,9 +13,11 @@ from dataclasses import dataclass, replace
 from itertools import islice
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableprep.functions.columns import col, cols
 from tableprep.sources import filesystem
@@ -82,6 +85,18 @@ class Dataset:
             if others:
                 raise UnsafeDestination(f"{self.path} also has {', '.join(sorted(others))}")
 
+    def declare_schema(self) -> None:
+        """Record the columns in Parquet's summary file, unless the dataset has one.
+
+        Spark asks that file first, so readers find a column that older data files still lack.
+        """
+        summary = f"{self.path}/_common_metadata"
+        if not filesystem.exists(self.spark, summary):
+            columns = [field for field in self.schema if field.name not in self.partition_by]
+            footer = io.BytesIO()
+            pq.write_metadata(to_arrow_schema(T.StructType(columns)), footer)
+            filesystem.write_bytes(self.spark, summary, footer.getvalue())
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole dataset, including partitions that ``rows`` lacks."""
         self._refuse_unsafe_overwrite(rows)

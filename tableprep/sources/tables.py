@@ -16,3 +16,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         if isinstance(field.dataType, T.TimestampType)
     }
     return table.withColumns(zoned) if zoned else table
+
+
+def spread(table: DataFrame) -> DataFrame:
+    """Give every core some rows of a stored table, ahead of costly work on each row.
+
+    A table that is read in enough splits already is left as it is.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

@@ -4,8 +4,11 @@ A message counts once, however late a copy of it arrives. That rules out a water
 ids of all messages stay in the stream's state: eight bytes of key each, on disk.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +49,22 @@ class Feed:
     def messages(self, schedule: Schedule) -> DataFrame:
         """The stream of first deliveries."""
         deliveries = schedule.reader(self.spark).schema(self.schema).parquet(self.path)
-        return deliveries.dropDuplicates([MESSAGE_ID])
+        return thin_out_copies(deliveries, MESSAGE_ID).dropDuplicates([MESSAGE_ID])
+
+
+def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep the first row of each key among every few thousand neighbours, without a shuffle.
+
+    A stream's ``dropDuplicates`` sends every copy to the task that holds its key. This step
+    keeps a sender that is stuck on one message from flooding that task.
+    """
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column(key)
+            yield batch.take(pc.index_in(keys.unique(), keys))
+
+    return rows.mapInArrow(first_copies, rows.schema)
 
 
 def appended_store(feed: Feed, path: str) -> Dataset:
@@ -89,7 +107,7 @@ def maintain_current(
         keyless = batch.rows.where(col(key).isNull()).drop("messages")
         keyless = keyless.withColumn("batch", F.lit(batch.number))
         Dataset.like(keyless, aside, ["batch"]).overwrite_partitions(keyless)
-        upsert(table, latest(batch.rows.where(col(key).isNotNull())), key, latest, batch.id)
+        upsert(table, batch.rows.where(col(key).isNotNull()), key, latest, batch.id)
 
     return schedule.for_each_batch(feed.messages(schedule), prepare, store)
 

@@ -11,6 +11,7 @@ from tableprep.operators import clustering, itemsets, ordering
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import split_by_repeats
 from tableprep.sources.scratch import materialize
+from tableprep.streaming.feed import thin_out_copies
 from tests.support import bag, plan_of, rows_of, table
 
 
@@ -50,6 +51,15 @@ def test_rows_are_split_by_whether_their_key_repeats(spark):
     assert bag(others) == bag(row for row in enumerate(ids) if row[1] not in repeated)
 
 
+def test_a_flood_of_one_message_is_thinned_before_any_shuffle(spark):
+    key = F.when(F.col("id") % 3 == 0, 2**62 + 1).otherwise(2**62 + F.col("id") * 2)
+    deliveries = spark.range(0, 60_000, 1, 2).select(key.alias("key"))
+    thinned = thin_out_copies(deliveries, "key")
+    copies = bag(thinned)
+    assert copies.keys() == bag(deliveries).keys() and copies[2**62 + 1,] < 10
+    assert "Exchange" not in plan_of(thinned)
+
+
 @pytest.mark.parametrize("size", [0, 1, 40, 5000])
 def test_neighbours_and_running_totals_cross_ranges(spark, size):
     rng = random.Random(size)

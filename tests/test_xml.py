@@ -8,7 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES
-from tableprep.sources import xml, xml_parsing
+from tableprep.sources import filesystem, xml, xml_parsing
+from tableprep.sources.landing import land_documents
 from tableprep.sources.xml_parsing import document_entries, line_entries
 from tests.support import bag, document, element, rows_of, table, write_files
 
@@ -124,6 +125,20 @@ def test_files_are_decoded_as_declared_and_bad_bytes_are_damage(spark, tmp_path)
     assert xml.rejects(xml.XmlDump(source, "lines").entries(spark, BADGES.fields)).count() == 1
 
 
+@pytest.mark.parametrize("mounted", [True, False], ids=["mounted disk", "other store"])
+def test_archived_documents_are_read_back_from_files_as_they_were(
+    spark, tmp_path, monkeypatch, mounted
+):
+    if not mounted:
+        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+    bodies = enumerate([*SOUND_DOCUMENTS, *ILL_FORMED_DOCUMENTS], start=-3)
+    archive = table(spark, bodies, "file long, body string")
+    landed = land_documents(archive, str(tmp_path / "a b")).entries(spark, BADGES.fields)
+    assert bag(landed.withColumn("file", F.col("file").cast("long")).drop("problem")) == bag(
+        document_entries(archive, BADGES.fields).drop("problem")
+    )
+
+
 def test_exploring_infers_types_and_keeps_spaces_and_times(spark, tmp_path):
     source = write_files(
         tmp_path, {"a.xml": document(element(1, "2010-01-02T03:04:05.678", " x "))}
