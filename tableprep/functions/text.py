@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 PLACEHOLDERS = ("nan", "null", "n/a", "na", "none", "-", "")
 
 _DIGEST_LENGTH = 64
+# Unicode's control, format and separator characters, other than the plain space.
+_HIDDEN = r"[\p{Cc}\p{Cf}\p{Z}&&[^ ]]"
 
 
 def normalized(text: Column) -> Column:
@@ -35,6 +37,11 @@ def is_placeholder(text: Column, tokens: Sequence[str] = PLACEHOLDERS) -> Column
     return normalized(text).isin(*tokens)
 
 
+def hidden_characters(text: Column) -> Column:
+    """The different characters of a text that show as nothing, or as a space without being one."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_HIDDEN), 0))
+
+
 def shape(text: Column) -> Column:
     """The format of a value: each run of ASCII digits becomes 9, each run of letters a."""
     return F.regexp_replace(F.regexp_replace(text, "[A-Za-z]+", "a"), "[0-9]+", "9")

@@ -1,6 +1,8 @@
 """First looks at a table or dump about which nothing is known."""
 
+from collections.abc import Sequence
 from functools import reduce
+from itertools import combinations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -86,6 +88,48 @@ def profile_text(df: DataFrame) -> DataFrame:
     )
 
 
+def dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How nearly each of ``columns`` determines each other one, from one scan.
+
+    Of the ``n`` rows that have both values, ``exceptions`` is the fewest that would have to go for
+    every ``determinant`` value to have a single ``dependent`` value. ``blind_exceptions`` is the
+    same without a determinant; only well below that is a dependency worth making a rule.
+    """
+    values = {name: text.identity(col(name).cast("string")) for name in columns}
+    cells = df.select(
+        as_rows(
+            {"one": one, "other": other, "one_value": values[one], "other_value": values[other]}
+            for one, other in combinations(columns, 2)
+        )
+    )
+    counts = cells.dropna().groupBy(*cells.columns).agg(F.count("*").alias("n"))
+
+    def direction(determinant: str, dependent: str, **measures: Column | None) -> dict:
+        return {"determinant": F.col(determinant), "dependent": F.col(dependent), **measures}
+
+    both_ways = as_rows(
+        direction(one, other, value=F.col(f"{one}_value"), n=F.col("n"))
+        for one, other in (("one", "other"), ("other", "one"))
+    )
+    per_value = counts.select(both_ways).groupBy("determinant", "dependent", "value")
+    sizes = per_value.agg(F.sum("n").alias("n"), F.max("n").alias("usual"))
+    # A value's rows also bear on the opposite direction, whose blind guess is the commonest value.
+    n, usual = F.col("n"), F.col("usual")
+    evidence = [
+        direction("determinant", "dependent", n=n, usual=usual, guessed=None),
+        direction("dependent", "determinant", n=None, usual=None, guessed=n),
+    ]
+    return (
+        sizes.select(as_rows(evidence))
+        .groupBy("determinant", "dependent")
+        .agg(
+            F.sum(n).alias("n"),
+            F.sum(n - usual).alias("exceptions"),
+            (F.sum(n) - F.max("guessed")).alias("blind_exceptions"),
+        )
+    )
+
+
 def infer_attributes(records: DataFrame) -> DataFrame:
     """Which attributes XML records have, and the type that all values of each can be read as.
 

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import text
-from tableprep.functions.columns import col, cols, names_where, total
-from tableprep.functions.times import to_micros
-from tableprep.operators.joins import lookups
-from tableprep.operators.ordering import gaps
+from tableprep.functions.columns import as_rows, col, cols, names_where, total
+from tableprep.functions.times import day_of, to_micros
+from tableprep.operators.joins import lookup, lookups
+from tableprep.operators.ordering import gaps, with_next
 from tableprep.operators.profiling import group_sizes
 from tableprep.sources.local import local_table
 from tableprep.sources.scratch import materialize
@@ -100,6 +100,53 @@ def key_gaps(df: DataFrame, key: str) -> DataFrame:
     return gaps(used, "key").withColumn("missing", length.cast("decimal(20,0)"))
 
 
+def out_of_order(df: DataFrame, key: str, time: str, days: int = 7) -> DataFrame:
+    """The pairs of ``key`` and ``time`` that break the rule that keys rise with time.
+
+    Pairs are taken in order of key, then time. One is ``backdated`` if it lies more than ``days``
+    before both neighbours, and ``postdated`` if as far after both. Neighbours set the standard,
+    so busy and quiet years are judged alike, and a stray date does not taint those that follow.
+    """
+    pairs = df.select(col(key).alias("key"), col(time).alias("time")).dropna()
+    steps = with_next(materialize(group_sizes(pairs, "key", "time")), ["key", "time"])
+    here, there = F.col("time"), F.col("next.time")
+    jumps = steps.where(F.abs(F.datediff(day_of(there), day_of(here))) > days)
+
+    def end(key: str, time: Column, **known: Column) -> dict:
+        return {"key": F.col(key), "time": time, **dict.fromkeys(["n", "before", "after"]), **known}
+
+    ends = [end("key", here, n=F.col("n"), after=there), end("next.key", there, before=here)]
+    between = (
+        jumps.select(as_rows(ends))
+        .groupBy("key", "time")
+        .agg(*[F.max(name).alias(name) for name in ("n", "before", "after")])
+    )
+    before, after = F.col("before"), F.col("after")
+    kind = F.when((here < before) & (here < after), "backdated")
+    kind = kind.when((here > before) & (here > after), "postdated")
+    return between.withColumn("kind", kind).where(F.col("kind").isNotNull())
+
+
+def repeated_contents(df: DataFrame, key: str, content: str) -> DataFrame:
+    """The rows whose whole ``content`` is that of a row with a lower ``key``.
+
+    ``original`` is the lowest key with that content, and ``copies`` counts all rows that have it.
+    Only digests are shuffled.
+    """
+    digests = df.select(
+        col(key),
+        F.sha2(col(content), 256).alias("_digest"),
+        F.octet_length(col(content)).cast("bigint").alias("bytes"),
+    )
+    digests = materialize(digests.dropna())
+    groups = digests.groupBy("_digest").agg(
+        F.min(col(key)).alias("original"), F.count("*").alias("copies")
+    )
+    repeated = materialize(groups.where(F.col("copies") > 1))
+    copies = lookup(digests, repeated, ["_digest"], "inner").where(col(key) != F.col("original"))
+    return copies.select(col(key), "original", "copies", "bytes")
+
+
 def keep_most_complete(df: DataFrame, key: str, time: str, columns: Sequence[str]) -> DataFrame:
     """One whole row per key, with the number of ``copies`` it stands for.
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions import text
-from tableprep.functions.columns import as_rows, col, cols, names_where, unused_name
+from tableprep.functions.columns import as_rows, col, cols, names_where, total, unused_name
 from tableprep.operators.ordering import first_rows
 
 
@@ -130,3 +130,21 @@ def spelling_variants(df: DataFrame, column: str) -> DataFrame:
         F.max("n").alias("top_n"),
     )
     return merged.where(F.col("spellings") > 1)
+
+
+def hidden_characters(df: DataFrame, column: str) -> DataFrame:
+    """The invisible characters that trimming leaves in a column, splitting values that look alike.
+
+    Per ``code_point``: the distinct ``spellings`` and the ``n`` rows that hold it, those rows in
+    which it is first or last once trimmed, and the commonest spelling as an ``example``.
+    """
+    spelling, character, n = F.col("spelling"), F.col("character"), F.col("n")
+    sizes = group_sizes(df.select(col(column).alias("spelling")), "spelling")
+    found = sizes.withColumn("character", F.explode(text.hidden_characters(spelling)))
+    is_outer = F.trim(spelling).startswith(character) | F.trim(spelling).endswith(character)
+    return found.groupBy(F.format_string("U+%04X", F.ascii(character)).alias("code_point")).agg(
+        F.count("*").alias("spellings"),
+        F.sum(n).alias("n"),
+        total(F.when(is_outer, n)).alias("outer_rows"),
+        F.min_by(spelling, F.struct(-n, spelling)).alias("example"),
+    )

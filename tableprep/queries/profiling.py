@@ -86,6 +86,11 @@ def name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return variants.withColumnRenamed("value", "name")
 
 
+def hidden_characters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invisible characters in names, which cleaning leaves and which split a badge in two."""
+    return profiling.hidden_characters(raw_badges(spark, data_dir), spec.NAME.raw)
+
+
 def value_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest and latest date, and the lowest and highest user id."""
     columns = {field.name: field.raw for field in BADGES.ranges}
@@ -119,6 +124,18 @@ def id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.key_gaps(raw_badges(spark, data_dir), spec.ID.raw)
 
 
+def misdated_awards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Awards dated far from both neighbouring ids: recorded late, or given a stray date."""
+    found = keys.out_of_order(raw_badges(spark, data_dir), spec.ID.raw, spec.DATE.raw)
+    return found.toDF("id", "date", "n", "previous_date", "next_date", "kind")
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How nearly user, name, class and tag flag determine one another, to find rules to check."""
+    columns = [field.raw for field in (spec.USER, spec.NAME, spec.CLASS, spec.TAG_BASED)]
+    return discovery.dependencies(raw_badges(spark, data_dir), columns)
+
+
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near each combination of id, user, name and date comes to being a key."""
     columns = [field.raw for field in (spec.ID, spec.USER, spec.NAME, spec.DATE)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES, spec
 from tableprep.operators.discovery import infer_attributes
+from tableprep.operators.keys import repeated_contents
 from tableprep.plans.collect import collect
 from tableprep.plans.load import FileLoad
 from tableprep.plans.profile import profile_xml
@@ -40,6 +41,12 @@ def xml_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_attributes(xml.records(document_entries(xml_documents(spark, data_dir))))
 
 
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that repeat an earlier file's body, and whose records a load would store again."""
+    files = read_table(spark, data_dir, "badge_xml_files")
+    return repeated_contents(files, "file_id", "body").withColumnRenamed("original", "original_id")
+
+
 def profile_xml_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole profiler on the files and return its counts.
 

@@ -25,6 +25,7 @@ def test_cleaning_needs_no_shuffle_and_no_python(plan, name):
         "quality_by_year",
         "null_profile",
         "candidate_keys",
+        "column_dependencies",
         "monthly_awards",
         "approx_frequent_values",
     ],
