@@ -32,13 +32,18 @@ def invalid_flags(raw: DataFrame, fields: Sequence[Field]) -> dict[Field, Column
     return {f: col(f.raw).isNotNull() & value.isNull() for f, value in values.items()}
 
 
-def with_presence(raw: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, dict[Field, str]]:
-    """Add a flag per field that says whether it has a value, and name the flags.
+def presence_flags(fields: Sequence[Field]) -> dict[Field, str]:
+    """The names of the columns that :func:`with_presence` adds."""
+    return {field: f"_has{field.raw}" for field in fields}
 
-    Carried through a conversion, they tell how many values it lost without converting twice.
+
+def with_presence(raw: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a flag per field that says whether it has a value, unless the table carries it already.
+
+    Carried through a conversion, the flags tell how many values it lost without converting twice.
     """
-    flags = {field: f"_has{field.raw}" for field in fields}
-    return raw.withColumns({flag: col(f.raw).isNotNull() for f, flag in flags.items()}), flags
+    lacking = {f: flag for f, flag in presence_flags(fields).items() if flag not in raw.columns}
+    return raw.withColumns({flag: col(field.raw).isNotNull() for field, flag in lacking.items()})
 
 
 def failed_columns(raw: DataFrame, fields: Sequence[Field]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tableprep.functions.columns import col, cols, quoted, total
 from tableprep.functions.convert import type_name
 from tableprep.operators import checks, profiling
-from tableprep.operators.cleaning import converted, raw_types, typed, with_presence
+from tableprep.operators.cleaning import converted, presence_flags, raw_types, typed, with_presence
 from tableprep.operators.keys import duplicate_key_count, duplicate_keys
 from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
@@ -108,8 +108,8 @@ def _repeats_name(spec: TableSpec) -> str:
 
 def _measure(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Counts per combination of the categories, and extremes, whose names begin with ``_``."""
-    flagged, presence = with_presence(raw, spec.fields)
-    rows = typed(flagged, spec.fields)
+    presence = presence_flags(spec.fields)
+    rows = typed(with_presence(raw, spec.fields), spec.fields)
     values = converted(rows, spec.fields)
     rules = {rule.tally: rule for rule in (*spec.rules, *spec.headlines)}
     measures = {

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from tableprep.functions.columns import col, quoted
 from tableprep.functions.convert import type_name
 from tableprep.operators import checks, profiling
-from tableprep.operators.cleaning import OnError, clean, typed, with_presence
+from tableprep.operators.cleaning import OnError, clean, presence_flags, typed, with_presence
 from tableprep.operators.comparing import compare_counts
 from tableprep.operators.discovery import describe_schema
 from tableprep.plans.profile import COUNTS_SCHEMA
@@ -95,7 +95,7 @@ def publish_xml(
     on_error: OnError = "null",
     report_to: str | None = None,
 ) -> Report:
-    """:func:`publish` the records of a dump, parsing it once, before anything is replaced.
+    """:func:`publish` the records of a dump, which is first parsed and typed, once and in full.
 
     Ill-formed files and corrupt lines are listed in ``rejects``, which is stored at
     ``quarantine`` if that is given. ``reconciliation`` holds both outputs against the input.
@@ -104,7 +104,8 @@ def publish_xml(
     if quarantine:
         refuse_overlap(spark, quarantine, dump.path, destination)
     with temporary_tables(spark) as keep:
-        entries = keep(dump.entries(spark, spec.fields))
+        entries = with_presence(dump.entries(spark, spec.fields), spec.fields)
+        entries = keep(typed(entries, spec.fields))
 
         def store() -> Report:
             return publish(xml.records(entries), destination, spec, on_error, report_to)
@@ -127,9 +128,9 @@ def publish_xml(
 
 def _measure_years(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One scan of the clean table: rows, notices and unconvertible values per year."""
-    flagged, presence = with_presence(raw, spec.fields)
+    presence = presence_flags(spec.fields)
     noticed = {f"_{rule.tally}": rule.broken() for rule in spec.notices}
-    rows = typed(flagged, spec.fields).withColumns(noticed)
+    rows = typed(with_presence(raw, spec.fields), spec.fields).withColumns(noticed)
     cleaned = clean(rows, spec, keep=[*presence.values(), *noticed])
     return cleaned.groupBy(col(spec.year)).agg(
         F.count("*").alias("n"),
@@ -156,9 +157,10 @@ def _cleaning_sections(raw: DataFrame, cleaned: DataFrame, spec: TableSpec) -> R
     ]
     unconvertible = [(name, totals[name]) for name in spec.raw_columns]
 
-    # Asking for no more rows than there are ends each search as soon as it has them.
-    samples, rows = Report(preview=profiling.preview(cleaned)), typed(raw, spec.fields)
+    samples = Report(preview=profiling.preview(cleaned))
+    rows = typed(raw, spec.fields).drop(*presence_flags(spec.fields).values())
     for rule in spec.notices:
+        # Asking for no more rows than there are ends each search as soon as it has them.
         shown = min(totals[rule.tally], _SHOWN_PER_NOTICE)
         samples[rule.tally] = profiling.preview(checks.violations(rows, rule), shown)
     return Report(

@@ -10,7 +10,7 @@ from tableprep.badges import BADGES, spec
 from tableprep.operators import checks, cleaning, discovery, keys, profiling, suggestions
 from tableprep.plans import profile
 from tableprep.queries.inputs import awards, earlier_badges, raw_badges
-from tableprep.sources.tables import read_table
+from tableprep.sources.tables import read_table, spread
 from tableprep.spec import Rule
 
 
@@ -133,13 +133,13 @@ def misdated_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How nearly user, name, class and tag flag determine one another, to find rules to check."""
     columns = [field.raw for field in (spec.USER, spec.NAME, spec.CLASS, spec.TAG_BASED)]
-    return discovery.dependencies(raw_badges(spark, data_dir), columns)
+    return discovery.dependencies(spread(raw_badges(spark, data_dir)), columns)
 
 
 def candidate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How near each combination of id, user, name and date comes to being a key."""
     columns = [field.raw for field in (spec.ID, spec.USER, spec.NAME, spec.DATE)]
-    return keys.candidate_keys(raw_badges(spark, data_dir), columns)
+    return keys.candidate_keys(spread(raw_badges(spark, data_dir)), columns)
 
 
 def required_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +205,9 @@ def type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and range of every column of two tables that have no spec."""
-    return _per_table(spark, data_dir, ["lineitem", "events"], discovery.profile_columns)
+    return _per_table(
+        spark, data_dir, ["lineitem", "events"], lambda df: discovery.profile_columns(spread(df))
+    )
 
 
 def text_rules_any_table(spark: SparkSession, data_dir: str) -> DataFrame:

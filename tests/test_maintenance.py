@@ -121,6 +121,14 @@ def test_a_merge_stopped_at_the_worst_moment_loses_nothing(spark, tmp_path, monk
         assert bag(merged.select("id", "badge_year", "message_id")) == bag([*MERGED[:2], MERGED[4]])
 
 
+def test_a_merge_can_begin_a_store(spark, tmp_path):
+    path = str(tmp_path / "store")
+    maintenance.merge(messages(spark, *FEED), path, BADGES)
+    stored = spark.read.parquet(path)
+    assert bag(stored.select("id", "badge_year", "message_id")) == bag([MERGED[0], MERGED[4]])
+    assert dict(stored.dtypes)["date"] == "timestamp_ntz"
+
+
 def test_a_rewrite_that_would_drop_a_column_is_refused(spark, tmp_path):
     publish_deduplicated(raw(spark, STORED), str(tmp_path), BADGES)
     with pytest.raises(UnsafeDestination, match="copies"):

@@ -131,6 +131,19 @@ def test_a_damaged_line_is_quarantined_unchanged_and_costs_no_other(spark, tmp_p
     assert all(folder.name.startswith("report-") for folder in left_behind)
 
 
+def test_values_of_a_dump_that_will_not_convert_are_counted_or_stop_it(spark, tmp_path):
+    # Made-up junk: a word for a date, and a class that is a number but not a 32-bit one.
+    records = [element(1, "soon"), element(2, name="N/A"), '<row Id="3" Class="3000000000" />']
+    dump = XmlDump(write_files(tmp_path / "dump", {"a.xml": document(*records)}))
+    with pytest.raises(ValueError, match="1 in _date, 1 in _class"):
+        publish.publish_xml(spark, dump, str(tmp_path / "store"), BADGES, on_error="fail")
+    assert not (tmp_path / "store").exists()
+
+    report = publish.publish_xml(spark, dump, str(tmp_path / "store"), BADGES)
+    assert rows_of(report["unconvertible"].where("n > 0")) == [("_date", 1), ("_class", 1)]
+    assert report["placeholder_names"].columns == ["file", *BADGES.raw_columns]
+
+
 def test_the_quarantine_keeps_failing_rows_as_they_came(spark, tmp_path):
     failing = ("1", " -5", " N/A", "soon", "3", "no")
     rows = table(spark, [failing, ("2", "5", "Ok", "2020-01-01", "3", "no")], TEXT_SCHEMA)
