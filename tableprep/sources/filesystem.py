@@ -74,6 +74,16 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files that a Spark writer has just put in ``folder`` for what they hold."""
+    files, parent = _resolve(spark, folder)
+    for name in list(names_in(spark, folder)):
+        if name.endswith(old):
+            renamed = parent.suffix(f"/{name.removesuffix(old)}{new}")
+            if not files.rename(parent.suffix(f"/{name}"), renamed):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str, marker: str | None = None) -> Iterator[str]:
     """A new, uniquely named folder below ``parent`` that is removed when the block ends.
