@@ -16,7 +16,8 @@ from tableprep.sources.local import local_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_YEARS_OF_HISTORY = 5
+# What a year counts beside the one after it. Growth changes faster than the seasons do.
+_GROWTH_MEMORY, _SEASON_MEMORY = 0.6, 0.85
 # The part of the recent yearly growth that is expected to go on.
 _DAMPING = 0.75
 
@@ -24,14 +25,16 @@ _DAMPING = 0.75
 def forecast_awards(awards: DataFrame, year: int) -> DataFrame:
     """Per class and month of ``year``: the ``forecast``, the ``actual`` and the ``year_before``.
 
-    Spark reduces the awards to daily counts, and each class is then fitted on the few years of
-    them before ``year``: a level, damped growth, weekday weights and whatever seasonality stands
-    out from the noise. Medians keep backfills, outages and stray dates out of the fit.
+    Spark reduces the awards to daily counts, and each class is then fitted on all of them before
+    ``year``, with weights that fade with age: a level, damped growth, weekday weights and whatever
+    seasonality stands out from the noise. Medians keep backfills, outages and stray dates out of
+    the fit.
     """
-    recent = awards.where(has_class() & F.col("badge_year").between(year - _YEARS_OF_HISTORY, year))
-    days = group_sizes(recent.withColumn("day", day_of(F.col("date"))), "badge_class", "day")
+    so_far = awards.where(has_class() & (F.col("badge_year") <= year))
+    days = group_sizes(so_far.withColumn("day", day_of(F.col("date"))), "badge_class", "day")
     every_class = local_table(awards.sparkSession, zip(CLASSES), "badge_class int")
-    history = days.where(F.year("day") < year).unionByName(every_class, allowMissingColumns=True)
+    past = days.where(F.year("day") < year).withColumn("day", F.unix_date("day"))
+    history = past.unionByName(every_class, allowMissingColumns=True)
     forecasts = history.groupBy("badge_class").applyInPandas(
         _forecaster(year), "badge_class int, month_start date, forecast double"
     )
@@ -53,47 +56,63 @@ def forecast_awards(awards: DataFrame, year: int) -> DataFrame:
 
 def _forecaster(year: int):
     def forecast_class(days: pd.DataFrame) -> pd.DataFrame:
-        calendar = pd.date_range(f"{year - _YEARS_OF_HISTORY}-01-01", f"{year}-12-31")
         known = days.dropna()
-        counts = pd.Series(known["n"].to_numpy(float), pd.to_datetime(known["day"]))
-        counts = counts.reindex(calendar, fill_value=0.0)
+        day, counts = known["day"].to_numpy(np.int64), known["n"].to_numpy(float)
+        month = day.astype("datetime64[D]").astype("datetime64[M]").astype(np.int64)
+        first = 12 * (year - 1970)
+        years = np.union1d(month // 12, [year - 1971, year - 1970])
 
         # A month's exposure is its number of days, each weighted by how busy its weekday is.
-        past = counts[calendar.year < year]
-        capped = past.clip(upper=max(past.quantile(0.99), 1))
-        weekdays = capped.groupby(past.index.dayofweek).sum().to_numpy() + 1
-        weights = pd.Series((weekdays / weekdays.mean())[calendar.dayofweek], calendar)
-        exposure = weights.resample("MS").sum()
-        rates = (past.resample("MS").sum() / exposure[:-12]).to_numpy().reshape(-1, 12)
+        capped = np.minimum(counts, np.quantile(counts, 0.99) if counts.size else 0)
+        recency = _SEASON_MEMORY ** ((first - month) // 12)
+        weekdays = np.bincount(day % 7, capped * recency, minlength=7) + 1
+        months = (12 * years[:, None] + np.arange(12)).astype("datetime64[M]")
+        starts, ends = (each.astype("datetime64[D]").astype(int) for each in (months, months + 1))
+        calendar = starts[..., None] + np.arange(31)
+        weights = (weekdays / weekdays.mean())[calendar % 7]
+        exposure = np.where(calendar < ends[..., None], weights, 0).sum(axis=-1)
+
+        totals = np.zeros(exposure.shape)
+        np.add.at(totals, (np.searchsorted(years, month // 12), month % 12), counts)
+        rates = _next_year((totals / exposure)[:-1], years[-2] - years[:-1])
         return pd.DataFrame(
             {
                 "badge_class": days["badge_class"].iloc[0],
-                "month_start": exposure.index[-12:].date,
-                "forecast": _next_year(rates) * exposure.to_numpy()[-12:],
+                "month_start": months[-1].astype("datetime64[D]").tolist(),
+                "forecast": rates * exposure[-1],
             }
         )
 
     return forecast_class
 
 
-def _next_year(rates: np.ndarray) -> np.ndarray:
-    """Twelve monthly rates that continue ``rates``, which has one row per year."""
-    rates = rates[np.median(rates, axis=1).cumsum() > 0]
-    if len(rates) < 2:
-        return np.full(12, np.median(rates) if rates.size else 0.0)
-    before, after = rates[:-1][-3:].ravel(), rates[1:][-3:].ravel()
-    ratios = after[before > 0] / before[before > 0]
-    growth = np.clip(np.median(ratios), 0.5, 2) if ratios.size else 1.0
+def _next_year(rates: np.ndarray, ages: np.ndarray) -> np.ndarray:
+    """Twelve monthly rates that continue ``rates``, which has a row per year, the last of age 0."""
+    active = np.median(rates, axis=1) > 0
+    if not active[-1] or active.sum() < 2:
+        return np.full(12, np.median(rates[-1]))
+    rates, ages = rates[active], ages[active]
+    known = rates[:-1] > 0
+    yearly = (rates[1:] / np.where(known, rates[:-1], 1)) ** (-1 / np.diff(ages))[:, None]
+    weights = known * (_GROWTH_MEMORY ** ages[1:])[:, None]
+    growth = np.clip(_weighted_median(yearly.ravel(), weights.ravel()), 0.5, 2)
 
     # Each month relative to its year's level, with the growth within the year taken out.
     within_year = (np.arange(12) - 5.5) / 12
     flat = rates / growth**within_year
-    levels = np.median(flat, axis=1)
-    relative = flat[levels > 0] / levels[levels > 0, None]
-    season = np.median(relative, axis=0)
+    relative = flat / np.median(flat, axis=1, keepdims=True)
+    weights = _SEASON_MEMORY**ages
+    season = np.array([_weighted_median(month, weights) for month in relative.T])
     noise = np.pi / 2 * (1.4826 * np.median(np.abs(np.diff(relative, axis=0)))) ** 2 / 2
-    trust = max(1 - noise / len(relative) / max(season.var(), 1e-12), 0) if len(relative) > 1 else 0
+    effective_years = weights.sum() ** 2 / (weights**2).sum()
+    trust = max(1 - noise / effective_years / max(season.var(), 1e-12), 0)
     season = np.maximum(1 + trust * (season - 1), 0)
 
     level = np.median(flat[-1][season > 0] / season[season > 0])
     return level * growth ** (0.5 + _DAMPING * (0.5 + within_year)) * season
+
+
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    order = np.argsort(values, kind="stable")
+    reached = weights[order].cumsum()
+    return values[order][np.searchsorted(reached, reached[-1] / 2)]

@@ -1,176 +1,106 @@
 """Suggest badges that a user does not hold yet."""
 
-import sys
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.badges.affinity import holdings
-from tableprep.functions.columns import among
-from tableprep.operators.itemsets import count_extensions
 from tableprep.operators.joins import lookup
-from tableprep.operators.ordering import first_rows_per_group, gaps, with_total_before
+from tableprep.operators.ordering import first_rows_per_group, with_total_before
 from tableprep.plans.report import Report
 from tableprep.sources.scratch import Keep, materialize, temporary_tables
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# A larger basket is dealt into hands of about this size, so pairs grow in step with holdings.
+_HAND = 32
+# A link must stand this many standard errors above chance, and add this much probability.
+_ERRORS, _LEAST_GAIN = 2, 0.002
+_PRIOR_PAIRS = 20
+_EVIDENCE_WEIGHT = 4
+# Scores are whole numbers of this unit, so that they add up alike in any order.
+_UNIT = 2.0**40
 
-_SUGGESTIONS_SCHEMA = "user_id bigint, place int, name string, baseline_name string"
-_USERS_PER_STEP = 4096
 
-
-def recommend(
-    awards: DataFrame,
-    year: int,
-    k: int = 5,
-    modelled_names: int = 500,
-    report_to: str | None = None,
-) -> Report:
+def recommend(awards: DataFrame, year: int, k: int = 5, report_to: str | None = None) -> Report:
     """``k`` unheld names for every user with awards before ``year``, learnt from those awards.
 
-    The most widely held names are scored by a linear model of which of them a user holds (Steck,
-    "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). Its only input is their
-    co-occurrence counts, so it has a fixed size and trains in one pass. All other names rank
-    behind them by their holders, so a user gets fewer than ``k`` only if fewer exist.
+    A name's score is its share of all holdings, plus how much likelier each of the user's own
+    names makes it. This item-to-item model covers every name and is a sparse table of links that
+    stays on the cluster. Ties go to the more widely held name, and a user gets fewer than ``k``
+    names only if fewer exist.
 
     ``suggestions`` has ``user_id``, ``place`` and ``name``. ``hits`` counts the users who gained
     a suggested name in ``year``, beside those for suggesting the most widely held names.
     """
     with temporary_tables(awards.sparkSession) as keep:
         history = keep(holdings(awards.where(F.col("badge_year") < year)))
-        names = keep(history.groupBy("item").agg((-F.count("*")).alias("rarity")))
-        top = names.orderBy("rarity", "item").take(modelled_names + 1)
-        holders = {item: -rarity for item, rarity in top[:modelled_names]}
-
-        modelled = F.when(among("item", holders), F.col("item"))
-        baskets = keep(history.groupBy("owner").agg(F.collect_list(modelled).alias("basket")))
-        score = partial(_suggest, list(holders), _fit(baskets, holders), k)
-        suggestions = baskets.mapInArrow(score, _SUGGESTIONS_SCHEMA)
-
-        unheld = len(holders) - F.size("basket")
-        short = baskets.where(unheld < k).select("owner", unheld.alias("given"))
-        if len(top) > modelled_names and not short.isEmpty():
-            rest = _from_rarer_names(short, history, names, modelled_names, k, keep)
-            suggestions = suggestions.union(rest)
-        suggestions = materialize(suggestions)
-
+        counts = keep(history.groupBy("item").agg((-F.count("*")).alias("rarity")))
+        names = keep(with_total_before(counts, ["rarity", "item"], F.lit(1), "number"))
+        users = keep(history.groupBy("owner").agg(F.count("*").alias("size")))
+        held = lookup(history, names.select("item", "number"), ["item"]).drop("item")
+        held = keep(lookup(held, users, ["owner"]))
+
+        share = F.round(-F.col("rarity") * _UNIT / max(held.count(), 1)).cast("bigint")
+        candidates = _candidates(held, users, keep(_links(held, keep)), k)
+        scored = lookup(candidates, names, ["number"], "inner")
+        scored = keep(scored.select("owner", "number", (F.col("score") + share).alias("score")))
+
+        def best(*order) -> DataFrame:
+            chosen = first_rows_per_group(scored, ["owner"], [*order, F.col("number")], k)
+            return lookup(chosen, names, ["number"]).select("owner", "place", "item")
+
+        suggestions = materialize(best(F.desc("score")))
         gained = holdings(awards.where(F.col("badge_year") == year))
-        gained = gained.join(history, ["owner", "item"], "left_anti")
-        report = Report(hits=_hits(suggestions, gained, baskets)).fetch().save(report_to)
-    return Report(report, suggestions=suggestions.drop("baseline_name"))
-
+        gained = keep(gained.join(history, ["owner", "item"], "left_anti"))
+        report = Report(hits=_hits(suggestions, best(), gained, users)).fetch().save(report_to)
+    return Report(report, suggestions=suggestions.toDF("user_id", "place", "name"))
 
-def _fit(baskets: DataFrame, holders: dict[str, int]) -> np.ndarray:
-    """Weights from each name, and in the last row from merely being a user, to each name."""
-    users = baskets.count()
-    pairs = count_extensions(baskets, [[name] for name in holders]).toArrow()
-    positions = pc.index_in(pc.list_flatten(pairs["items"]), pa.array(holders, pa.string()))
-    first, second = positions.to_numpy().reshape(-1, 2).T
 
-    counts = [*holders.values(), users]
-    gram = np.diag(np.array(counts, dtype=float))
-    gram[first, second] = gram[second, first] = pairs["holders"].to_numpy()
-    gram[-1, :] = gram[:, -1] = counts
-    inverse = _inverse(gram + 10 * np.sqrt(users + 1) * np.eye(len(counts)))
-    # Whole numbers add up exactly, so a user's scores do not depend on who shares their batch.
-    return np.rint(-inverse / np.diag(inverse) * 2**24)[:, :-1]
+def _links(held: DataFrame, keep: Keep) -> DataFrame:
+    """By how much holding the name ``number`` raises the chance that another holding is ``other``.
 
-
-def _inverse(matrix: np.ndarray) -> np.ndarray:
-    """Invert a positive definite matrix by Gauss-Jordan elimination.
-
-    ``numpy.linalg.inv`` is avoided because its threaded form deadlocks in some OpenBLAS builds
-    once the process has forked, as PySpark does to start the JVM.
+    The gains from one name sum to less than 1, so the least gain keeps the table sparse.
     """
-    matrix = matrix.copy()
-    for i in range(len(matrix)):
-        pivot, column = matrix[i, i], matrix[:, i].copy()
-        matrix[:, i], matrix[i, i], column[i] = 0, 1, 0
-        matrix[i] /= pivot
-        matrix -= np.outer(column, matrix[i])
-    return matrix
-
-
-def _suggest(
-    names: list[str], weights: np.ndarray, k: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    catalog = pa.array(names, pa.string())
-    popularity = -np.arange(len(names))
-    for whole in batches:
-        for start in range(0, len(whole), _USERS_PER_STEP):
-            batch = whole.slice(start, _USERS_PER_STEP)
-            baskets = batch.column("basket")
-            owners = np.repeat(np.arange(len(batch)), pc.list_value_length(baskets).to_numpy())
-            held = np.zeros((len(batch), len(names)), dtype=bool)
-            held[owners, pc.index_in(baskets.flatten(), catalog).to_numpy()] = True
-
-            scores = held @ weights[:-1] + weights[-1]
-            model, baseline = (_best_unheld(s, held, k) for s in (scores, popularity))
-            user, place = np.nonzero(np.arange(k) < (~held).sum(axis=1, keepdims=True))
-            yield pa.record_batch(
-                {
-                    "user_id": batch.column("owner").take(user),
-                    "place": pa.array(place + 1, pa.int32()),
-                    "name": catalog.take(model[user, place]),
-                    "baseline_name": catalog.take(baseline[user, place]),
-                }
-            )
-
-
-def _best_unheld(scores: np.ndarray, held: np.ndarray, k: int) -> np.ndarray:
-    """Per user, the positions of the ``k`` best unheld names; ties go to the more widely held.
-
-    Places beyond a user's number of unheld names mean nothing.
+    hand = F.pmod(F.xxhash64("owner", "number"), F.ceil(F.col("size") / _HAND))
+    hands = held.groupBy("owner", hand).agg(F.collect_list("number").alias("hand"))
+    members = hands.select(F.explode("hand").alias("number"), "hand")
+    together = members.select("number", F.explode("hand").alias("other")).where("number != other")
+    pairs = keep(together.groupBy("number", "other").agg(F.count("*").alias("n")))
+    margins = keep(pairs.groupBy("number").agg(F.sum("n").alias("from_pairs")))
+    (all_pairs,) = margins.agg(F.sum("from_pairs")).first()
+
+    pairs = lookup(pairs, margins, ["number"])
+    pairs = lookup(pairs, margins.toDF("other", "to_pairs"), ["other"])
+    by_chance = F.col("from_pairs") / float(all_pairs or 1) * F.col("to_pairs")
+    surplus = F.col("n") - by_chance - _ERRORS * F.sqrt("n")
+    gain = surplus / (F.col("from_pairs") + _PRIOR_PAIRS)
+    return pairs.where(gain >= _LEAST_GAIN).select("number", "other", gain.alias("gain"))
+
+
+def _candidates(held: DataFrame, users: DataFrame, links: DataFrame, k: int) -> DataFrame:
+    """Each user's unheld names that can reach the top ``k``, with the ``score`` from their links.
+
+    Names are numbered by their holders. Without a link a name has only its share, so it is enough
+    to add the first numbers, ``k`` more of them than the user holds.
     """
-    remaining, best = np.where(held, -np.inf, scores), []
-    for _ in range(k):
-        best.append(remaining.argmax(axis=1))
-        remaining[np.arange(len(held)), best[-1]] = -np.inf
-    return np.column_stack(best)
-
-
-def _from_rarer_names(
-    short: DataFrame, history: DataFrame, names: DataFrame, skipped: int, k: int, keep: Keep
-) -> DataFrame:
-    """Fill up the users who hold nearly all modelled names with the commonest others they lack.
-
-    With names numbered by their holders, those are the first gaps in the numbers a user holds.
-    """
-    numbered = with_total_before(names, ["rarity", "item"], F.lit(1), "number")
-    rarer = keep(numbered.where(F.col("number") >= skipped).select("item", "number"))
-    held = lookup(lookup(history, short, ["owner"], "left_semi"), rarer, ["item"], "inner")
-    ends = F.explode(F.lit([skipped - 1, names.count()]).cast("array<bigint>"))
-    taken = keep(held.select("owner", "number").union(short.select("owner", ends)))
-
-    start = F.col("first_missing")
-    free = F.explode(F.sequence(start, F.least("last_missing", start + k - 1)))
-    lacking = gaps(taken, "number", by=["owner"]).select("owner", free.alias("number"))
-    chosen = first_rows_per_group(lacking, ["owner"], [F.col("number")], k).join(short, "owner")
-    place = F.col("given") + F.col("place")
-    return lookup(chosen.where(place <= k), rarer, ["number"], "inner").select(
-        "owner", place.cast("int"), "item", "item"
+    evidence = F.round(_EVIDENCE_WEIGHT * _UNIT * F.col("gain") / F.sqrt("size")).cast("bigint")
+    linked = held.join(links, "number").select("owner", "other", evidence, F.lit(False))
+    first_numbers = F.explode(F.sequence(F.lit(0), F.col("size") + k - 1))
+    commonest = users.select("owner", first_numbers, F.lit(0), F.lit(False))
+    own = held.select("owner", "number", F.lit(0), F.lit(True))
+    rows = linked.union(commonest).union(own).toDF("owner", "number", "score", "held")
+    totals = rows.groupBy("owner", "number").agg(
+        F.sum("score").alias("score"), F.bool_or("held").alias("held")
     )
+    return totals.where("NOT held").drop("held")
 
 
-def _hits(suggestions: DataFrame, gained: DataFrame, baskets: DataFrame) -> DataFrame:
-    tested = gained.select("owner").distinct().join(baskets, "owner", "left_semi")
-
-    def users_with_hit(column: str) -> DataFrame:
-        offered = suggestions.select(F.col("user_id").alias("owner"), F.col(column).alias("item"))
-        return offered.join(gained, ["owner", "item"], "left_semi").select("owner").distinct()
-
+def _hits(model: DataFrame, baseline: DataFrame, gained: DataFrame, users: DataFrame) -> DataFrame:
     groups = {
-        "test_users": tested,
-        "hits": users_with_hit("name"),
-        "baseline_hits": users_with_hit("baseline_name"),
+        "test_users": gained.join(users, "owner", "left_semi"),
+        "hits": model.join(gained, ["owner", "item"], "left_semi"),
+        "baseline_hits": baseline.join(gained, ["owner", "item"], "left_semi"),
     }
-    labelled = [users.select(F.lit(name).alias("group")) for name, users in groups.items()]
-    return labelled[0].union(labelled[1]).union(labelled[2]).agg(
-        *[F.count_if(F.col("group") == name).alias(name) for name in groups]
+    first, second, third = (
+        rows.select("owner", F.lit(name).alias("group")) for name, rows in groups.items()
     )
+    members = first.union(second).union(third).distinct()
+    return members.agg(*[F.count_if(F.col("group") == name).alias(name) for name in groups])

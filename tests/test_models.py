@@ -149,17 +149,40 @@ def test_recommendations_are_new_names_that_beat_popularity(awards, past):
     assert bag(recommend(past.repartition(3), 2024)["suggestions"]) == bag(report["suggestions"])
 
 
-def test_users_who_hold_the_modelled_names_get_rarer_ones(spark):
+def test_without_evidence_users_get_the_commonest_names_they_lack(spark):
     held = {1: "abcdefghij", 2: "abcdefg", 3: "abce", 4: "ab", 5: "a"}
     rows = [award(user=user, name=name) for user, names in held.items() for name in names]
     found = defaultdict(str)
-    suggestions = recommend(cleaned(spark, rows), 2024, modelled_names=2)["suggestions"]
+    suggestions = recommend(cleaned(spark, rows), 2024)["suggestions"]
     for user, place, name in sorted(rows_of(suggestions)):
         assert place == len(found[user]) + 1
         found[user] += name
     assert found == {2: "hij", 3: "dfghi", 4: "cedfg", 5: "bcedf"}
 
 
+def test_the_rarest_of_many_names_wins_through_co_occurrence(spark):
+    pick = random.Random(1)
+    rows = [award(user=pick.randrange(4000), name=f"n{n % 600}") for n in range(18_000)]
+    rows += [award(user=5000 + n, name=name) for n in range(15) for name in ("moth", "lamp")]
+    rows += [award(user=6000, name="moth")]
+    rows += [award(user=7000, name=f"n{n}") for n in range(600)]
+    suggestions = recommend(cleaned(spark, rows), 2024)["suggestions"].where("user_id >= 6000")
+    found = sorted(rows_of(suggestions))
+    assert found[0] == (6000, 1, "lamp") and found[5:] == [(7000, 1, "moth"), (7000, 2, "lamp")]
+
+
+def test_seasons_are_learnt_from_years_long_past(spark):
+    def december_over_june(first_year: int) -> float:
+        days = pd.date_range(f"{first_year}-01-01", "2023-12-31").to_pydatetime()
+        busy = [day for day in days if day.month == 12 and day.year not in (2019, 2020, 2022)]
+        rows = [award(date=day) for day in [*days, *busy, at("0001-01-01")]]
+        months = forecast_awards(cleaned(spark, rows), 2024).where("badge_class = 3")
+        forecasts = {start.month: n for start, n in rows_of(months, "month_start", "forecast")}
+        return forecasts[12] / forecasts[6]
+
+    assert december_over_june(2019) < 1.1 and december_over_june(2009) > 1.9
+
+
 def test_the_forecast_beats_last_year_and_uses_only_the_past(awards, past):
     months = forecast_awards(awards, 2024).toPandas()
     errors = months[["forecast", "year_before"]].sub(months["actual"], axis=0).abs().sum()
