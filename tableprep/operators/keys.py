@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import text
-from tableprep.functions.columns import as_rows, col, cols, names_where, total
+from tableprep.functions.columns import as_rows, col, cols, names_where, row_hash, total
 from tableprep.functions.times import day_of, to_micros
 from tableprep.operators.joins import lookup, lookups
 from tableprep.operators.ordering import gaps, with_next
@@ -62,32 +62,51 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
 
 
 def candidate_keys(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How near every non-empty subset of ``columns`` comes to being a key, from one scan."""
+    """How near every non-empty subset of ``columns`` comes to being a key.
+
+    Only repeated combinations need grouping, and a row can repeat in a subset only if it repeats in
+    each of its columns. So subsets with a nearly unique column are grouped over the few rows that
+    share that column's value, and just the other subsets over all rows.
+    """
     slots = [f"value_{position}" for position in range(len(columns))]
     rows = df.select(*[_comparable(df, name).alias(slot) for name, slot in zip(columns, slots)])
-    subsets = [
-        subset
-        for size in range(1, len(columns) + 1)
-        for subset in combinations(range(len(columns)), size)
-    ]
-    names = {slot: name for slot, name in zip(slots, columns)}
-    grouped = {slot: F.grouping(slot) == 0 for slot in slots}
-    groups = rows.groupingSets([[slots[i] for i in subset] for subset in subsets], *slots).agg(
-        names_where({names[slot]: flag for slot, flag in grouped.items()}).alias("key_columns"),
-        reduce(or_, [flag & F.isnull(slot) for slot, flag in grouped.items()]).alias("has_null"),
-        F.count("*").alias("n"),
-    )
-    labels = [",".join(columns[i] for i in subset) for subset in subsets]
-    every_subset = local_table(df.sparkSession, zip(labels), "key_columns string")
-    n = F.col("n")
-    measured = groups.drop(*slots).unionByName(every_subset, allowMissingColumns=True)
+    names = dict(zip(slots, columns))
+    subsets = [s for size in range(1, len(slots) + 1) for s in combinations(slots, size)]
+    total_rows, *figures = rows.agg(
+        F.count("*"),
+        *[F.approx_count_distinct(row_hash([F.col(slot)])) for slot in slots],
+        *[F.count_if(reduce(or_, map(F.isnull, subset))) for subset in subsets],
+    ).first()
+    variety, null_rows = dict(zip(slots, figures)), figures[len(slots) :]
+
+    by_pivot: dict[str | None, list[tuple[str, ...]]] = {}
+    for subset in subsets:
+        widest = max(subset, key=variety.get)
+        by_pivot.setdefault(widest if 2 * variety[widest] > total_rows else None, []).append(subset)
+
+    def repeats(pivot: str | None) -> DataFrame:
+        suspects, used = rows, sorted(set().union(*by_pivot[pivot]))
+        if pivot:
+            hashed = rows.withColumn("hash", row_hash([F.col(pivot)]))
+            shared = group_sizes(hashed, "hash").where("n > 1").select("hash")
+            suspects = lookup(hashed, materialize(shared), ["hash"], "left_semi")
+        label = names_where({names[slot]: F.grouping(slot) == 0 for slot in slots if slot in used})
+        groups = suspects.groupingSets([list(subset) for subset in by_pivot[pivot]], *used)
+        counted = groups.agg(label.alias("key_columns"), F.count("*").alias("n"))
+        return counted.where("n > 1").select("key_columns", "n")
+
+    labels = [",".join(map(names.get, subset)) for subset in subsets]
+    nulls = local_table(df.sparkSession, zip(labels, null_rows), "key_columns string, nulls bigint")
+    found = reduce(DataFrame.union, map(repeats, by_pivot))
+    surplus = total(F.col("n") - 1)
     return (
-        measured.groupBy("key_columns")
+        found.unionByName(nulls, allowMissingColumns=True)
+        .groupBy("key_columns")
         .agg(
-            F.count(n).alias("distinct_keys"),
-            F.count_if(n > 1).alias("duplicate_keys"),
-            total(n - 1).alias("surplus_rows"),
-            total(F.when(F.col("has_null"), n)).alias("null_rows"),
+            (total_rows - surplus).alias("distinct_keys"),
+            F.count("n").alias("duplicate_keys"),
+            surplus.alias("surplus_rows"),
+            total("nulls").alias("null_rows"),
         )
         .withColumn("is_key", (F.col("surplus_rows") == 0) & (F.col("null_rows") == 0))
     )

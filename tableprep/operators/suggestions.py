@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,8 +18,6 @@ from tableprep.operators.sketches import distinct_sketch
 from tableprep.sources.local import local_table
 from tableprep.spec import Rule
 
-_MAX_ALLOWED_VALUES = 20
-
 
 @dataclass(frozen=True)
 class Suggestion:
@@ -44,6 +43,8 @@ def suggest_checks(trusted: DataFrame, noise: float = 0.02) -> list[Suggestion]:
     rows keep it, and ranges come from percentiles instead of extremes. Upper bounds leave room,
     because ids and dates rise from one dump to the next.
     """
+    if not 0.0002 <= noise < 1:
+        raise ValueError("noise must be from 0.0002 to under 1")
     evidence = trusted.select(
         *[col(name).alias(f"column_{i}") for i, name in enumerate(trusted.columns)]
     )
@@ -93,7 +94,9 @@ def _measures(field: T.StructField, noise: float) -> Column:
         "distinct": F.hll_sketch_estimate(distinct_sketch(value)),
     }
     if isinstance(data_type, T.IntegralType | T.StringType):
-        measures["commonest"] = F.expr(f"approx_top_k({field.name}, {_MAX_ALLOWED_VALUES})")
+        # A usual value holds a quarter of the noise or more, which bounds how many there can be.
+        most = ceil(4 / noise)
+        measures["commonest"] = F.expr(f"approx_top_k({field.name}, {most}, {50 * most})")
     if isinstance(data_type, T.StringType):
         measures["padded"] = F.count_if(text.is_padded(value))
         measures["placeholders"] = F.count_if(text.is_placeholder(value))

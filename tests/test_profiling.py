@@ -143,3 +143,11 @@ def test_a_rule_may_rise_by_exactly_the_tolerance(spark):
 
     assert rows_of(checks.compare_violations(counted(7), counted(8)), "passed") == [(True,)]
     assert rows_of(checks.compare_violations(counted(7), counted(9)), "passed") == [(False,)]
+
+
+def test_a_column_of_many_common_codes_gets_its_allowed_values(spark):
+    codes = table(spark, [(n % 25, f"c{n % 150}") for n in range(3000)], "code int, label string")
+    found = suggestions.suggest_checks(codes)
+    allowed = {each.column: each.expectation for each in found if each.check == "allowed_values"}
+    assert allowed["code"] == f"is one of {', '.join(map(str, range(25)))}"
+    assert allowed["label"].count(",") == 149
