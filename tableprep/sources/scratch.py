@@ -5,11 +5,12 @@ column and gives the optimizer true sizes. It is used wherever one expensive res
 several later steps.
 """
 
-import tempfile
+import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.sources import filesystem
@@ -20,15 +21,15 @@ Keep = Callable[[DataFrame], DataFrame]
 def scratch_root(spark: SparkSession) -> str:
     """This application's folder below ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a session that runs in one process may leave the setting out. It then uses its own
+    working folder, which Spark removes when the session ends.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tableprep-"))
-        root = context.getCheckpointDir()
+        root = SparkFiles.getRootDirectory()
     return f"{root.rstrip('/')}/tableprep-{context.applicationId}"
 
 
