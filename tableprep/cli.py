@@ -158,7 +158,7 @@ def parser() -> ArgumentParser:
                 "--format",
                 choices=("documents", "lines", "parquet"),
                 default="documents",
-                help="XML documents under 2 GB each, XML with one record per line, or raw Parquet",
+                help="Whole XML documents, XML with one record per line, or raw Parquet",
             )
         if report:
             command.add_argument("--report", help="a folder to keep the report in")

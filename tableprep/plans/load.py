@@ -1,14 +1,14 @@
 """Load a dump of many XML files in batches, so that a stopped run resumes where it was."""
 
 from dataclasses import dataclass
-from itertools import count, islice
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import among
 from tableprep.operators.cleaning import clean
+from tableprep.operators.ordering import with_total_before
 from tableprep.plans.selective import with_stored_rows
 from tableprep.sources import xml
 from tableprep.sources.parquet import Dataset, refuse_overlap
@@ -33,7 +33,8 @@ class FileLoad:
 
     A batch of files is stored first and then entered in a ledger, as a single file. The ledger
     alone says which files are complete: those are never read again, and rows of a batch that
-    it lacks are replaced by the next run.
+    it lacks are replaced by the next run. A batch ends at ``files_per_batch`` files or about
+    ``bytes_per_batch``, and only its own paths are read for it.
     """
 
     spark: SparkSession
@@ -41,6 +42,7 @@ class FileLoad:
     destination: str
     spec: TableSpec
     files_per_batch: int = 10_000
+    bytes_per_batch: int = 256 * 2**30
 
     @property
     def store(self) -> Dataset:
@@ -60,24 +62,31 @@ class FileLoad:
         last_batch, last_run = (n or 0 for n in completed.agg(F.max("batch"), F.max("run")).first())
         self._withdraw(last_batch + 1)
 
-        documents = self.dump.read(self.spark)
         loaded = 0
         with temporary_tables(self.spark) as keep:
-            waiting = keep(documents.select("file").join(completed, "file", "left_anti"))
-            for batch in islice(count(last_batch + 1), max_batches):
-                names = [row.file for row in waiting.orderBy("file").take(self.files_per_batch)]
-                if not names:
-                    break
-                # The name derives from the path, so this filter skips files without opening them.
-                self._load(documents.where(among("file", names)), batch, last_run + 1)
-                loaded += len(names)
-                waiting = waiting.where(F.col("file") > names[-1])
+            waiting = keep(self.dump.listing(self.spark).join(completed, "file", "left_anti"))
+            if waiting.isEmpty():
+                return 0
+            plan = keep(self._planned(waiting))
+            shares = sorted(share for (share,) in plan.select("share").distinct().collect())
+            for batch, share in enumerate(shares[:max_batches], start=last_batch + 1):
+                paths = plan.where(F.col("share") == share).toArrow()["path"].to_pylist()
+                self._load(self.dump.read(self.spark, paths), batch, last_run + 1)
+                loaded += len(paths)
         return loaded
 
     def account(self) -> DataFrame:
         """The ledger, with each file's ``stored_rows`` as counted in the store."""
         return with_stored_rows(self.ledger.read_or_empty(), self.store.read_or_empty())
 
+    def _planned(self, waiting: DataFrame) -> DataFrame:
+        """Deal the files into numbered shares, once. Sorted so, a share is a quick filter."""
+        least = ceil(self.bytes_per_batch / self.files_per_batch)
+        weight = F.greatest(F.col("length"), F.lit(least))
+        placed = with_total_before(waiting, ["file", "path"], weight, "before")
+        share = F.expr(f"before div {least * self.files_per_batch}")
+        return placed.select("path", share.alias("share")).sortWithinPartitions("share")
+
     def _load(self, documents: DataFrame, batch: int, run: int) -> None:
         with temporary_tables(self.spark) as keep:
             entries = keep(self.dump.parse(documents, self.spec.fields))

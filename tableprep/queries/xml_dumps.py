@@ -41,6 +41,11 @@ def xml_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_attributes(xml.records(document_entries(xml_documents(spark, data_dir))))
 
 
+def xml_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all well-formed files as a table, typed by inference rather than by a spec."""
+    return _with_file_id(xml.read_xml(spark, xml_document_dump(spark, data_dir), skip_damaged=True))
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier file's body, and whose records a load would store again."""
     files = read_table(spark, data_dir, "badge_xml_files")

@@ -1,23 +1,14 @@
 """Lay archived deliveries out as files again, so that the file-based jobs can run on them."""
 
-import uuid
 from collections.abc import Iterator
-from pathlib import Path
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableprep.sources import filesystem
-from tableprep.sources.xml import XmlDump
+from tableprep.sources.xml import LABELLED_LINES, XmlDump
 
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
-
-
-def landed_name(file_name: Column) -> Column:
-    """The name itself if every file system can hold it, and otherwise an alias unique to it."""
-    alias = F.concat(F.lit("~"), F.sha2(file_name, 256))
-    return F.when(file_name.rlike(_PORTABLE_NAME), file_name).otherwise(alias)
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def land_documents(documents: DataFrame, folder: str) -> XmlDump:
@@ -25,38 +16,25 @@ def land_documents(documents: DataFrame, folder: str) -> XmlDump:
 
     A line feed ends each file, so that Spark sees even one whose body is empty.
     """
-    documents = documents.select(F.col("file").cast("bigint"), "body")
-    mounted = filesystem.mounted_path(documents.sparkSession, folder)
-    if mounted:
-        _write_to_mount(documents, mounted)
-    else:
-        documents.write.partitionBy("file").text(folder)
+    documents.select(F.col("file").cast("bigint"), "body").write.partitionBy("file").text(folder)
     return XmlDump(folder, encoding="utf-8")
 
 
-def _write_to_mount(documents: DataFrame, root: Path) -> None:
-    """The layout of Spark's writer, which on a mounted disk would start three processes per file.
+def land_lines(lines: DataFrame, folder: str) -> XmlDump:
+    """Add each ``line_text`` to the file ``file_name``, as one part per task and file.
 
-    A file appears whole or not at all, and a retried task puts the same bytes in its place.
+    A folder cannot bear every name, and a reader drops a byte-order mark that happens to begin a
+    part. Such lines are written with their file's name in front, so all are read back unchanged.
     """
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, body in zip(*batch.columns):
-                draft = root / f"file={file.as_py()}" / f".{uuid.uuid4().hex}"
-                draft.parent.mkdir(exist_ok=True)
-                draft.write_bytes(body.as_buffer().to_pybytes() + b"\n")
-                draft.replace(draft.with_name("document.xml"))
-            yield batch.select(["file"])
-
-    root.mkdir(parents=True)
-    documents.mapInArrow(write, "file bigint").write.format("noop").mode("append").save()
-
-
-def land_lines(lines: DataFrame, folder: str) -> XmlDump:
-    """Add each ``line_text`` to the file ``file_name``, as one part per task and file."""
-    parts = lines.withColumn("file", landed_name(F.col("file_name")))
-    parts = parts.sortWithinPartitions("file", "line_id").select("file", "line_text")
+    name, line = F.col("file_name"), F.col("line_text")
+    is_plain = name.rlike(_PORTABLE_NAME) & ~line.startswith(_BYTE_ORDER_MARK)
+    labelled = F.concat(F.url_encode(name), F.lit(" "), line)
+    parts = lines.select(
+        F.when(is_plain, name).otherwise(LABELLED_LINES).alias("file"),
+        F.when(is_plain, line).otherwise(labelled).alias("line_text"),
+        "line_id",
+    )
+    parts = parts.sortWithinPartitions("file", "line_id").drop("line_id")
     parts.write.mode("append").partitionBy("file").text(folder)
     return XmlDump(folder, layout="lines")
 

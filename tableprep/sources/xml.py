@@ -1,6 +1,8 @@
 """Record-oriented XML dumps in files: one element per record, one attribute per column."""
 
+import re
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Literal
 
@@ -9,12 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from tableprep.functions.columns import unused_name
+from tableprep.functions.convert import convert
+from tableprep.operators.discovery import infer_attributes
+from tableprep.sources.scratch import materialize
 from tableprep.sources.settings import session_settings
 from tableprep.sources.xml_parsing import CORRUPT, MARKUP, RECORD, document_entries, line_entries
 from tableprep.spec import Field
 
 __all__ = ["CORRUPT", "MARKUP", "RECORD", "XmlDump", "read_xml", "records", "rejects"]
 
+LABELLED_LINES = "~"
+
+_GLOB = re.compile(r"[\\*?\[\]{}]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
@@ -25,40 +34,62 @@ class XmlDump:
 
     Attributes:
         path: A file, a folder or a glob pattern.
-        layout: With ``documents``, each file is judged and parsed whole by one task, whatever
-            its line breaks; it must be under 2 GB. With ``lines``, each record is on a line of
-            its own, files of any size are split between tasks, and a damaged line costs no
-            other record.
+        layout: With ``documents``, each file is judged as a whole and parsed by one task,
+            whatever its line breaks. With ``lines``, each record is on a line of its own, files
+            are split between tasks, and a damaged line costs no other record.
         row_tag: The name of the record element.
         encoding: Overrides what the documents declare. Lines are always UTF-8.
+        stream_above: Larger documents are not loaded whole but streamed by their task, through
+            Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure).
 
     A file is known by its path, unless it lies in a folder ``file=<name>``. It then has that
-    name, which lets a large file of lines arrive in several parts.
+    name, which lets a large file of lines arrive in several parts. In the folder ``file=~``,
+    each line begins with the URL-encoded name of its file and a space.
     """
 
     path: str
     layout: Literal["documents", "lines"] = "documents"
     row_tag: str = "row"
     encoding: str | None = None
+    stream_above: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if self.layout not in ("documents", "lines"):
             raise ValueError("layout must be 'documents' or 'lines'")
 
-    def load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The unparsed dump, as a batch or a stream: ``file`` and ``body`` or ``line_text``."""
-        reader = reader.option("recursiveFileLookup", "true")
-        if self.layout == "lines":
-            lines = reader.option("lineSep", "\n").text(self.path)
-            return lines.select(_file_name().alias("file"), F.col("value").alias("line_text"))
-        documents = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(self.path)
-        return documents.select(_file_name().alias("file"), F.col("content").alias("body"))
+    def load(
+        self, reader: DataFrameReader | DataStreamReader, paths: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The unparsed dump, or only its files at ``paths``, as a batch or a stream.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """:meth:`load` as a batch. Folders are listed by a few tasks per core, not by one each."""
-        tasks = spark.conf.get(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
-        with session_settings(spark, {_LISTING_TASKS: tasks}):
-            return self.load(spark.read)
+        It has ``file``, and ``line_text`` or else a document's ``body`` or ``location``.
+        """
+        source = self.path if paths is None else [_GLOB.sub(r"\\\g<0>", path) for path in paths]
+        if self.layout == "lines":
+            lines = reader.options(recursiveFileLookup=True, lineSep="\n").text(source)
+            line, is_labelled = F.col("value"), _file_name() == LABELLED_LINES
+            label = F.substring_index(line, " ", 1)
+            rest = F.substr(line, F.length(label) + 2)
+            return lines.select(
+                F.when(is_labelled, F.url_decode(label)).otherwise(_file_name()).alias("file"),
+                F.when(is_labelled, rest).otherwise(line).alias("line_text"),
+            )
+        files = _binary_files(reader, source)
+        name, is_large = _file_name().alias("file"), F.col("length") > self.stream_above
+        loaded = files.where(~is_large).select(name, F.col("content").alias("body"))
+        located = files.where(is_large).select(name, F.col("_metadata.file_path").alias("location"))
+        return loaded.unionByName(located, allowMissingColumns=True)
+
+    def read(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
+        """:meth:`load` as a batch."""
+        with _few_listing_tasks(spark):
+            return self.load(spark.read, paths)
+
+    def listing(self, spark: SparkSession) -> DataFrame:
+        """The ``file`` name, ``path`` and ``length`` of everything in the dump, none opened."""
+        with _few_listing_tasks(spark):
+            files = _binary_files(spark.read, self.path)
+        return files.select(_file_name().alias("file"), "path", "length")
 
     def parse(self, loaded: DataFrame, fields: Sequence[Field] | None = None) -> DataFrame:
         """The entries (see :mod:`~tableprep.sources.xml_parsing`) of what :meth:`load` gave."""
@@ -70,6 +101,17 @@ class XmlDump:
         return self.parse(self.read(spark), fields)
 
 
+def _binary_files(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
+    reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    return reader.load(source, recursiveFileLookup=True)
+
+
+def _few_listing_tasks(spark: SparkSession) -> AbstractContextManager:
+    """Have folders listed by a few tasks per core, not by one each."""
+    tasks = spark.conf.get(_LISTING_TASKS, str(2 * spark.sparkContext.defaultParallelism))
+    return session_settings(spark, {_LISTING_TASKS: tasks})
+
+
 def _file_name() -> Column:
     path = F.col("_metadata.file_path")
     folder = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
@@ -87,18 +129,21 @@ def rejects(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("kind") == CORRUPT).select(*shown)
 
 
-def read_xml(
-    spark: SparkSession,
-    path: str,
-    row_tag: str = "row",
-    schema: T.StructType | str | None = None,
-    trim: bool = False,
-) -> DataFrame:
-    """Explore a dump with Spark's own reader: attributes become ``_``-prefixed columns.
+def read_xml(spark: SparkSession, dump: XmlDump, skip_damaged: bool = False) -> DataFrame:
+    """An unknown dump as a typed table: ``file``, then a ``_``-prefixed column per attribute.
 
-    Types are inferred, at the cost of an extra pass, unless a schema is given. Damage raises
-    an error instead of dropping the rest of the file, and values keep their outer white space
-    unless ``trim`` is set. Jobs use :class:`XmlDump`, which also notices truncated files.
+    Columns are in order of name, and each has the type that all its values can be read as. Texts
+    keep their white space. A damaged file or line, even one cut off between two records, raises
+    an error unless ``skip_damaged`` is set. The dump is parsed once.
     """
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.options(rowTag=row_tag, mode="FAILFAST", ignoreSurroundingSpaces=trim).xml(path)
+    entries = materialize(dump.entries(spark))
+    if not skip_damaged and (damaged := rejects(entries).first()):
+        raise ValueError(f"{damaged.file} is damaged: {damaged.problem}")
+    rows = records(entries)
+    types = sorted(infer_attributes(rows).select("attribute", "inferred_type").collect())
+    columns, taken = [], ["file"]
+    for attribute, kind in types:
+        taken.append(unused_name(f"_{attribute}", taken))
+        value = convert(F.col("attributes")[attribute], T.StringType(), kind)
+        columns.append(value.alias(taken[-1]))
+    return rows.select("file", *columns)

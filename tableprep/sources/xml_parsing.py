@@ -15,14 +15,17 @@ the raw column of each field
     is instead one map, ``attributes``, of everything the record has.
 """
 
+import io
 import re
 import sys
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain
+from typing import BinaryIO
 from xml.parsers import expat
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,16 +65,20 @@ def document_entries(
     empty, and one record per element named ``row_tag``. Any other gives one corrupt entry and
     no record, not even from before the damage. Nothing is shuffled.
 
-    Bytes are decoded as the document declares, unless ``encoding`` says otherwise.
+    Bytes are decoded as the document declares, unless ``encoding`` says otherwise. Where a column
+    ``location`` has a URI, the task streams the document from there instead, a page at a time, so
+    its memory does not depend on the document's size.
     """
     if isinstance(documents.schema["body"].dataType, T.StringType):
         encoding = "utf-8"
-    carried = [field for field in documents.schema if field.name != "body"]
+    if "location" not in documents.columns:
+        documents = documents.withColumn("location", F.lit(None).cast("string"))
+    carried = [field for field in documents.schema if field.name not in ("body", "location")]
     attributes = _attributes_type(fields)
     schema = T.StructType([*carried]).add("kind", "string").add("problem", "string")
     parse = partial(_parse_documents, to_arrow_type(attributes), row_tag, encoding)
     entries = documents.select(
-        F.col("body").cast("binary"), *cols(field.name for field in carried)
+        F.col("body").cast("binary"), "location", *cols(field.name for field in carried)
     ).mapInArrow(parse, schema.add("attributes", attributes))
     if fields is None:
         return entries
@@ -143,20 +150,35 @@ def _with_plain_parts(lines: DataFrame, fields: Sequence[Field], row_tag: str) -
     return matched.withColumn("_plain", F.when(is_plain, F.split(joined, "<")))
 
 
-def _element_pages(document: bytes, encoding: str | None) -> Iterator[list[Element]]:
+def _open(body: bytes | None, location: str | None) -> BinaryIO:
+    if location is None:
+        return io.BytesIO(body or b"")
+    files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    return files.open_input_file(path)
+
+
+def _element_pages(document: BinaryIO, encoding: str | None) -> Iterator[list[Element]]:
     """The name and attributes of every element. Damage anywhere raises before the first page.
 
     A long document is checked in a quick pass of its own, so that only a page of its elements
     is in memory at a time.
     """
-    if len(document) > _PAGE_BYTES:
-        expat.ParserCreate(encoding).Parse(document, True)
-    parser = expat.ParserCreate(encoding)
-    for start in range(0, max(len(document), 1), _PAGE_BYTES):
-        page, end = [], start + _PAGE_BYTES
-        parser.StartElementHandler = lambda *element: page.append(element)
-        parser.Parse(document[start:end], end >= len(document))
+    size = document.seek(0, io.SEEK_END)
+
+    def parse(parser: expat.XMLParserType) -> Iterator[None]:
+        document.seek(0)
+        for start in range(0, max(size, 1), _PAGE_BYTES):
+            parser.Parse(document.read(_PAGE_BYTES), start + _PAGE_BYTES >= size)
+            yield
+
+    if size > _PAGE_BYTES:
+        for _ in parse(expat.ParserCreate(encoding)):
+            pass
+    parser, page = expat.ParserCreate(encoding), []
+    parser.StartElementHandler = lambda *element: page.append(element)
+    for _ in parse(parser):
         yield page
+        page = []
 
 
 def _parse_documents(
@@ -166,7 +188,7 @@ def _parse_documents(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        carried = batch.drop_columns("body")
+        carried = batch.drop_columns(["body", "location"])
         names = [*carried.schema.names, "kind", "problem", "attributes"]
 
         def entries(row: int, kind: str, problem: str | None, records: list) -> pa.RecordBatch:
@@ -175,18 +197,19 @@ def _parse_documents(
             columns += [pa.repeat(pa.scalar(text, pa.string()), size) for text in (kind, problem)]
             return pa.record_batch([*columns, pa.array(records, attributes_type)], names)
 
-        for row, body in enumerate(batch.column("body")):
-            pages = _element_pages(body.as_py() or b"", encoding)
-            try:
-                first_page = next(pages)
-            except (expat.ExpatError, LookupError, ValueError) as error:
-                yield entries(row, CORRUPT, str(error), [None])
-                continue
-            yield entries(row, MARKUP, None, [None])
-            for page in chain([first_page], pages):
-                records = [attributes for name, attributes in page if name == row_tag]
-                if records:
-                    yield entries(row, RECORD, None, records)
+        for row, (body, location) in enumerate(zip(batch["body"], batch["location"])):
+            with _open(body.as_py(), location.as_py()) as document:
+                pages = _element_pages(document, encoding)
+                try:
+                    first_page = next(pages)
+                except (expat.ExpatError, LookupError, ValueError) as error:
+                    yield entries(row, CORRUPT, str(error), [None])
+                    continue
+                yield entries(row, MARKUP, None, [None])
+                for page in chain([first_page], pages):
+                    records = [attributes for name, attributes in page if name == row_tag]
+                    if records:
+                        yield entries(row, RECORD, None, records)
 
 
 def _line_parser(verdict_type: pa.DataType, row_tag: str):
@@ -197,11 +220,13 @@ def _line_parser(verdict_type: pa.DataType, row_tag: str):
         if not element.startswith(opening):
             return {"problem": "other markup before the record"}
         try:
-            name, attributes = next(chain.from_iterable(_element_pages(element, "utf-8")))
+            (name, attributes), *inner = chain(*_element_pages(io.BytesIO(element), "utf-8"))
         except expat.ExpatError as error:
             return {"problem": str(error)}
         if name != row_tag or element.endswith((b"-->", b"?>")):
             return {"problem": "other markup beside the record"}
+        if any(inner_name == row_tag for inner_name, _ in inner):
+            return {"problem": "another record inside the record"}
         return {"attributes": attributes}
 
     def parse_lines(lines: pa.Array) -> pa.Array:

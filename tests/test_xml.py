@@ -3,15 +3,13 @@
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES
-from tableprep.sources import filesystem, xml, xml_parsing
-from tableprep.sources.landing import land_documents
+from tableprep.sources import xml, xml_parsing
+from tableprep.sources.landing import land_documents, land_lines
 from tableprep.sources.xml_parsing import document_entries, line_entries
-from tests.support import bag, document, element, rows_of, table, write_files
+from tests.support import at, bag, document, element, rows_of, table, write_files
 
 SOUND_DOCUMENTS = {
     "<b/>": [],
@@ -46,6 +44,8 @@ LINES = {
         [
             '<row Id="1" /> <row Id="2" />',
             '<badges><row Id="1" />',
+            '<row Id="3"><row Id="4"/></row>',
+            '\ufeff<row Id="1" />',
             '<row Id="1" /><!-- a -->',
             '<!-- <row Id="1" /> -->',
             '<row Id="1" Name="a',
@@ -125,12 +125,37 @@ def test_files_are_decoded_as_declared_and_bad_bytes_are_damage(spark, tmp_path)
     assert xml.rejects(xml.XmlDump(source, "lines").entries(spark, BADGES.fields)).count() == 1
 
 
-@pytest.mark.parametrize("mounted", [True, False], ids=["mounted disk", "other store"])
-def test_archived_documents_are_read_back_from_files_as_they_were(
-    spark, tmp_path, monkeypatch, mounted
-):
-    if not mounted:
-        monkeypatch.setattr(filesystem, "mounted_path", lambda *_: None)
+def test_large_documents_are_streamed_in_pages_with_the_same_verdicts(spark, tmp_path, monkeypatch):
+    whole = document(*[element(n, name=f"é🪁{n}") for n in range(2000)])
+    files = {"a b%.xml": whole, "cut.xml": whole[:-10], "small.xml": document(element(1))}
+    source = write_files(tmp_path, files)
+    expected = bag(xml.XmlDump(source).entries(spark, BADGES.fields))
+    monkeypatch.setattr(xml_parsing, "_PAGE_BYTES", 1001)
+    dump = xml.XmlDump(source, stream_above=1000)
+    assert dump.read(spark).where("body IS NULL").count() == 2
+    entries = dump.entries(spark, BADGES.fields)
+    assert bag(entries) == expected
+    assert (xml.records(entries).count(), xml.rejects(entries).count()) == (2001, 1)
+
+
+def test_only_the_listed_files_are_read_whatever_their_names(spark, tmp_path):
+    names = ["a[1].xml", "a1.xml", "b {x}*.xml", "b é%20.xml"]
+    dump = xml.XmlDump(write_files(tmp_path, {name: document(element(1)) for name in names}))
+    for file, path in rows_of(dump.listing(spark), "file", "path"):
+        assert rows_of(dump.read(spark, [path]), "file") == [(file,)]
+
+
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_landed_lines_keep_their_text_and_name_under_any_partitioning(spark, tmp_path, partitions):
+    names = ["a.xml", "dump 1 é.xml", "", "~", "x/y+%20" * 100]
+    texts = ["\ufeff" + element(1), element(2), "", " \r", "\ufeff"]
+    rows = [(name, text) for name in names for text in texts]
+    schema = "line_id bigint, file_name string, line_text string"
+    lines = table(spark, [(n, *row) for n, row in enumerate(rows)], schema).repartition(partitions)
+    assert bag(land_lines(lines, str(tmp_path / "dump")).read(spark)) == bag(rows)
+
+
+def test_archived_documents_are_read_back_from_files_as_they_were(spark, tmp_path):
     bodies = enumerate([*SOUND_DOCUMENTS, *ILL_FORMED_DOCUMENTS], start=-3)
     archive = table(spark, bodies, "file long, body string")
     landed = land_documents(archive, str(tmp_path / "a b")).entries(spark, BADGES.fields)
@@ -140,20 +165,22 @@ def test_archived_documents_are_read_back_from_files_as_they_were(
 
 
 def test_exploring_infers_types_and_keeps_spaces_and_times(spark, tmp_path):
-    source = write_files(
-        tmp_path, {"a.xml": document(element(1, "2010-01-02T03:04:05.678", " x "))}
-    )
-    explored = xml.read_xml(spark, source)
-    assert dict(explored.dtypes)["_Id"] == "bigint"
-    assert rows_of(explored.select("_Name", F.col("_Date").cast("string"))) == [
-        (" x ", "2010-01-02 03:04:05.678")
+    records = [element(1, "2010-01-02T03:04:05.678", " x "), '<row Id="+2" id="a" Class="gold"/>']
+    explored = xml.read_xml(spark, xml.XmlDump(write_files(tmp_path, {"a": document(*records)})))
+    assert explored.columns[1:] == "_Class _Date _Id _Name _TagBased _UserId _id_".split()
+    assert rows_of(explored.drop("file")) == [
+        ("3", at("2010-01-02 03:04:05.678"), 1, " x ", False, 10, None),
+        ("gold", None, 2, None, None, None, "a"),
     ]
-    assert rows_of(xml.read_xml(spark, source, trim=True), "_Name") == [("x",)]
 
 
-def test_exploring_a_damaged_file_raises(spark, tmp_path):
-    source = write_files(
-        tmp_path, {"a.xml": document(element(1), element(2, name="&"), element(3))}
-    )
-    with pytest.raises((PySparkException, Py4JJavaError)):
-        xml.read_xml(spark, source, schema="_Id string, _Name string").collect()
+@pytest.mark.parametrize(
+    "damaged",
+    [document(element(1), element(2, name="&"), element(3)), f"<b>{element(1)}{element(2)}"],
+    ids=["bare ampersand", "cut off between records"],
+)
+def test_exploring_a_damaged_file_raises(spark, tmp_path, damaged):
+    dump = xml.XmlDump(write_files(tmp_path, {"a.xml": damaged, "b.xml": document(element(9))}))
+    with pytest.raises(ValueError, match="a.xml is damaged"):
+        xml.read_xml(spark, dump)
+    assert rows_of(xml.read_xml(spark, dump, skip_damaged=True), "_Id") == [(9,)]
