@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.badges.spec import CLASS, DATE, GOLD, USER
 from tableprep.functions.times import day_of, to_micros
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset
 from tableprep.streaming.feed import RECEIVED_AT, Feed, maintain_summary, summing
 from tableprep.streaming.runtime import Schedule
@@ -49,12 +50,14 @@ class Bursts:
 
     The table at ``path`` keeps every run, however short, because a late message can extend or
     join any of them. Runs are stored cut at New Year. A user thus has at most one row per
-    ``gap`` of a year in any window, whatever the number of their messages.
+    ``gap`` of a year in any window, whatever the number of their messages. Below the year, runs
+    are kept in ``buckets`` of users, and a batch rewrites only those of its own users.
     """
 
     spark: SparkSession
     path: str
     gap: timedelta = timedelta(minutes=30)
+    buckets: Buckets = Buckets(keys=2**20)
 
     @property
     def table(self) -> Dataset:
@@ -62,17 +65,17 @@ class Bursts:
             "user_id bigint, first_date timestamp_ntz, last_date timestamp_ntz, "
             "n bigint, gold bigint, badge_year int"
         )
-        return Dataset(self.spark, self.path, schema, ("badge_year",))
+        return self.buckets.below(Dataset(self.spark, self.path, schema, ("badge_year",)))
 
     def maintain(self, feed: Feed, schedule: Schedule) -> StreamingQuery:
         def combine(runs: DataFrame) -> DataFrame:
-            return self._joined(runs, ["user_id", "badge_year"])
+            return self.buckets.assign(self._joined(runs, ["user_id", "badge_year"]), "user_id")
 
         return maintain_summary(feed.messages(schedule), self._slots, combine, self.table, schedule)
 
     def read(self, min_messages: int = 3) -> DataFrame:
         """The bursts so far, open ones included."""
-        runs = self.table.read_or_empty()
+        runs = self.table.read_or_empty().drop(self.buckets.column)
         earliest, latest = F.col("first_date") - self.gap, F.col("last_date") + self.gap
         near_new_year = F.year(earliest) != F.year(latest)
         whole = self._joined(runs.where(near_new_year), ["user_id"])
@@ -93,6 +96,7 @@ class Bursts:
                 F.count("*").alias("n"),
                 F.count_if(F.col(CLASS.raw) == GOLD).alias("gold"),
             )
+            .transform(self.buckets.assign, "user_id")
             .select(*self.table.schema.names)
         )
 

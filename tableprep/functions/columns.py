@@ -28,10 +28,10 @@ def unused_name(wanted: str, taken: Iterable[str]) -> str:
     return wanted
 
 
-def among(name: str, texts: Iterable[str]) -> Column:
-    """``isin`` for thousands of texts, which crosses to the JVM once instead of once per text."""
+def among(expression: str, texts: Iterable[str]) -> Column:
+    """``isin`` for a SQL expression and thousands of texts, which crosses to the JVM only once."""
     literals = ", ".join(f"CAST(X'{text.encode().hex()}' AS STRING)" for text in texts)
-    return F.expr(f"{quoted(name)} IN ({literals or 'NULL'})")
+    return F.expr(f"{expression} IN ({literals or 'NULL'})")
 
 
 def names_where(flags: Mapping[str, Column]) -> Column:

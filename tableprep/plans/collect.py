@@ -26,7 +26,7 @@ def collect(
 
     ``tables`` are raw tables, typed or text, and ``parsed`` the entries of XML dumps; both are
     keyed by the source's name. ``rejects`` holds the ill-formed files and corrupt lines,
-    ``reconciliation`` compares stored rows with each source, and ``stored`` is the dataset.
+    ``reconciliation`` compares stored rows with each raw source, and ``stored`` is the dataset.
     """
     if tables.keys() & parsed.keys():
         raise ValueError("every source needs a name of its own")
@@ -38,7 +38,8 @@ def collect(
         rows = _stacked({name: clean(table, spec) for name, table in raw.items()})
         stored = write_parquet(rows, destination, ["source", spec.year]).read()
 
-        report = Report(reconciliation=compare_counts(rows, stored, ["source"])).fetch()
+        received = _stacked({name: table.select() for name, table in raw.items()})
+        report = Report(reconciliation=compare_counts(received, stored, ["source"])).fetch()
         if entries:
             report["rejects"] = _stacked(
                 {

@@ -14,7 +14,8 @@ from tableprep.operators.joins import lookup, lookups
 from tableprep.operators.keys import keep_latest
 from tableprep.plans.publish import yearly_store
 from tableprep.plans.report import Report, VerificationError
-from tableprep.sources.parquet import Dataset, Partition
+from tableprep.sources.buckets import Buckets
+from tableprep.sources.parquet import Dataset
 from tableprep.sources.scratch import temporary_tables
 from tableprep.spec import TableSpec
 
@@ -36,6 +37,7 @@ def refresh(
     so after a stop a rerun does what is left.
     """
     store = yearly_store(raw.sparkSession, destination, spec)
+    store.require_no_deeper_folders()
     store.recover()
     rows = clean(raw, spec)
     found = Report(
@@ -62,6 +64,18 @@ def feed_store(spark: SparkSession, path: str, spec: TableSpec, version: str) ->
     return yearly_store(spark, path, spec, **{version: T.LongType()})
 
 
+def store_for_merging(
+    raw: DataFrame, destination: str, spec: TableSpec, buckets: Buckets = Buckets()
+) -> Dataset:
+    """Replace ``destination`` with the clean table, by year and then by bucket of keys.
+
+    A :func:`merge` into this store reads and rewrites only the buckets of its keys.
+    """
+    store = buckets.below(yearly_store(raw.sparkSession, destination, spec))
+    store.overwrite(buckets.assign(clean(raw, spec), spec.key.name))
+    return store
+
+
 def merge(
     messages: DataFrame,
     destination: str,
@@ -74,16 +88,21 @@ def merge(
     For each key the message with the greatest ``version`` replaces all stored rows, unless the
     store already holds a later one. So redeliveries, row order and a second merge change
     nothing. Messages without a key are set aside in ``keyless``.
+
+    A new store is laid out as by :func:`store_for_merging`. In one that has only years, every
+    year is searched for the keys and those that change are rewritten whole.
     """
     key = spec.key.name
     store = feed_store(messages.sparkSession, destination, spec, version)
+    columns, rows = store.schema.names, clean(messages, spec, keep=[version])
+    report = Report(keyless=rows.where(col(key).isNull())).save(report_to)
+    if buckets := Buckets.of(store):
+        store, rows = buckets.below(store), buckets.assign(rows, key)
     store.require_no_other_columns()
     store.declare_schema()
-    rows = clean(messages, spec, keep=[version])
-    report = Report(keyless=rows.where(col(key).isNull())).save(report_to)
     latest = partial(keep_latest, key=key, version=version)
     upsert(store, rows.where(col(key).isNotNull()), key, latest)
-    return Report(report, stored=store.read_or_empty())
+    return Report(report, stored=store.read_or_empty().select(*cols(columns)))
 
 
 def upsert(
@@ -92,8 +111,9 @@ def upsert(
     """Replace the stored rows of each changed key by ``combine`` of them and the changes.
 
     ``changes`` has no null key, and ``combine`` reduces any rows to one per key. A row may move
-    to another partition; only partitions that gain or lose rows are rewritten. A change whose
-    ``change_id`` the store has applied is skipped.
+    to another year, but not to another bucket, so only the buckets of the changes are searched,
+    and only folders that gain or lose rows are rewritten. A change whose ``change_id`` the store
+    has applied is skipped.
     """
     store.recover()
     if change_id and store.has_applied(change_id):
@@ -101,22 +121,26 @@ def upsert(
     with temporary_tables(store.spark) as keep:
         changes = keep(combine(changes))
         keys = changes.select(col(key))
-        changed, others = lookups(store.read_or_empty(), keys, [key], ["left_semi", "left_anti"])
+        searched = store.read_or_empty()
+        for bucket in store.partition_by[1:]:
+            wanted = [value for (value,) in changes.select(col(bucket)).distinct().collect()]
+            searched = searched.where(col(bucket).isin(wanted))
+        changed, others = lookups(searched, keys, [key], ["left_semi", "left_anti"])
         versions = keep(changed).unionByName(changes)
-        touched = _partitions_of(versions, store)
+        touched = store.leaves_of(versions)
         if touched:
-            rows = others.where(store.in_partitions(touched)).unionByName(combine(versions))
+            rows = others.where(store.in_leaves(touched)).unionByName(combine(versions))
             store.rewrite(rows, touched, change_id=change_id)
 
 
 def fold(store: Dataset, changes: DataFrame, combine: Combine, change_id: str) -> None:
-    """Like :func:`upsert` for rows that never leave their partition, which needs no join."""
+    """Like :func:`upsert` for rows that never leave their folder, which needs no join."""
     store.recover()
     if store.has_applied(change_id):
         return
-    touched = _partitions_of(changes, store)
+    touched = store.leaves_of(changes)
     if touched:
-        rows = store.read_or_empty().where(store.in_partitions(touched)).unionByName(changes)
+        rows = store.read_or_empty().where(store.in_leaves(touched)).unionByName(changes)
         store.rewrite(combine(rows), touched, change_id=change_id)
 
 
@@ -129,6 +153,7 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
     ``partitions`` has the rows and files before and after.
     """
     (by,) = store.partition_by
+    store.require_no_deeper_folders()
     store.require_no_other_columns()
     store.recover()
     with temporary_tables(store.spark) as keep:
@@ -137,9 +162,9 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
         before = _per_partition(files, by, "before")
         fewest = F.ceil(F.col("rows_before") / max_file_rows)
         fragmented = (F.col("files_before") > fewest) | (F.col("largest") > max_file_rows)
-        touched = _partitions_of(before.where(fragmented), store)
+        touched = store.leaves_of(before.where(fragmented))
         if touched:
-            in_scope = store.in_partitions(touched)
+            in_scope = store.in_leaves(touched)
             rows = stored.where(in_scope)
             expected = fingerprints(rows, by)
             # The window runs over a partition's files, not its rows.
@@ -161,10 +186,6 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
         return Report(partitions=partitions).fetch().save(report_to)
 
 
-def _partitions_of(rows: DataFrame, store: Dataset) -> list[Partition]:
-    return [value for (value,) in rows.select(col(store.partition_by[0])).distinct().collect()]
-
-
 def _file_of_row() -> Column:
     return F.col("_metadata.file_path").alias("_file")
 

@@ -114,7 +114,7 @@ def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's messages into a store of the dump, and return the store."""
-    store = _stored(raw_badges(spark, data_dir))
+    store = maintenance.store_for_merging(raw_badges(spark, data_dir), _new_store(spark), BADGES)
     messages = read_table(spark, data_dir, "badge_feed")
     return maintenance.merge(messages, store.path, BADGES)["stored"]
 

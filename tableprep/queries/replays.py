@@ -7,11 +7,10 @@ what is new and stops, so every result has come through several batches and rest
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.badges import BADGES, live
-from tableprep.sources.landing import deliveries, land_lines, landed_name
+from tableprep.sources.landing import deliveries, land_lines
 from tableprep.sources.scratch import scratch_path
 from tableprep.sources.tables import read_table
 from tableprep.streaming import feed as jobs
@@ -39,7 +38,8 @@ def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _replay(
         spark, data_dir, lambda f, schedule: jobs.maintain_current(f, table, aside, schedule)
     )
-    return jobs.current_table(feed, table).read_or_empty()
+    current = jobs.current_table(feed, table).read_or_empty()
+    return current.select(*BADGES.clean_columns, jobs.MESSAGE_ID, "messages")
 
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,9 +72,7 @@ def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for delivery in deliveries(lines, _DELIVERIES):
         ingest.start(land_lines(delivery, inbox), schedule).awaitTermination()
-
-    names = lines.select("file_name").distinct().withColumn("file", landed_name(F.col("file_name")))
-    return names.join(ingest.account(), "file").drop("file").withColumnRenamed("labels", "names")
+    return ingest.account().withColumnsRenamed({"file": "file_name", "labels": "names"})
 
 
 def _replay(

@@ -6,9 +6,8 @@ They go through Hadoop's file system layer, so a path can be anything Spark can
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -23,10 +22,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(hadoop_path).toString()
 
 
-def mounted_path(spark: SparkSession, path: str) -> Path | None:
-    """The path for the operating system, unless it is on another kind of store, such as HDFS."""
-    scheme, _, rest = qualified(spark, path).partition(":")
-    return Path(rest) if scheme == "file" else None
+def source_roots(df: DataFrame) -> Iterator[str]:
+    """The paths that were given to the file readers behind ``df``, not the files below them."""
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
+    while leaves.hasNext():
+        leaf = leaves.next()
+        relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
+        if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
+            yield from relation.location().rootPaths().mkString("\0").split("\0")
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:

@@ -10,8 +10,6 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
-from itertools import islice
-from urllib.parse import unquote
 
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,15 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tableprep.functions.columns import col, cols
+from tableprep.functions.columns import among, col, cols, quoted
 from tableprep.sources import filesystem
 
-# The value of a dataset's outermost partition column, which must be an integer to be rewritten.
+# The value of a partition column, which must be an integer for the dataset to be rewritten.
 Partition = int | None
+# The values of all partition columns, which name a folder of data files.
+Leaf = tuple[Partition, ...]
 
 _DATASET_ENTRY = re.compile(r"[_.].*|part-.*|[^=]+=.*")
-_ENTRIES_INSPECTED = 1000
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ATTEMPT = "mapreduce.job.application.attempt.id"
 
 
 class UnsafeDestination(ValueError):
@@ -85,6 +85,14 @@ class Dataset:
             if others:
                 raise UnsafeDestination(f"{self.path} also has {', '.join(sorted(others))}")
 
+    def require_no_deeper_folders(self) -> None:
+        """Raise if a partition has folders of its own, which rewriting it would flatten."""
+        for partition in filesystem.names_in(self.spark, self.path):
+            if "=" in partition:
+                names = filesystem.names_in(self.spark, f"{self.path}/{partition}")
+                if "=" in next((name for name in names if name[0] not in "_."), ""):
+                    raise UnsafeDestination(f"{self.path}/{partition} has folders of its own")
+
     def declare_schema(self) -> None:
         """Record the columns in Parquet's summary file, unless the dataset has one.
 
@@ -105,7 +113,9 @@ class Dataset:
 
     def append(self, rows: DataFrame) -> None:
         self.recover()
-        self._writer(self._balanced(rows)).mode("append").parquet(self.path)
+        # Under an attempt number of its own, the job cannot commit files that a lost job left.
+        writer = self._writer(self._balanced(rows)).option(_ATTEMPT, uuid.uuid4().int % 2**31)
+        writer.mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` falls into and leave the others untouched."""
@@ -131,16 +141,26 @@ class Dataset:
         listed = column.isin([value for value in partitions if value is not None])
         return listed | column.isNull() if None in partitions else listed
 
+    def leaves_of(self, rows: DataFrame) -> list[Leaf]:
+        """The folders that ``rows`` fall into."""
+        return [tuple(row) for row in rows.select(*cols(self.partition_by)).distinct().collect()]
+
+    def in_leaves(self, leaves: Collection[Leaf]) -> Column:
+        """A filter on all partition columns, which Spark answers by skipping folders."""
+        values = [f"coalesce(string({quoted(name)}), 'None')" for name in self.partition_by]
+        listed = ("/".join(map(str, leaf)) for leaf in leaves)
+        return among(f"concat_ws('/', {', '.join(values)})", listed)
+
     def rewrite(
         self,
         rows: DataFrame,
-        partitions: Collection[Partition],
+        leaves: Collection[Leaf],
         *,
         change_id: str | None = None,
         max_file_rows: int | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Make ``rows``, which may be computed from this dataset, the content of ``partitions``.
+        """Make ``rows``, which may be computed from this dataset, the content of ``leaves``.
 
         An overwrite drops a partition's files before it moves the new ones in, so a stop at that
         moment would lose rows that exist nowhere else. The new rows are therefore first written
@@ -158,10 +178,10 @@ class Dataset:
             staged = replace(self, path=f"{folder}/rows")
             if verify:
                 verify(staged.read())
-            filled = staged.partitions()
+            filled = set(self.leaves_of(staged.read()))
             change = {
                 "id": change_id or uuid.uuid4().hex,
-                "emptied": [value for value in partitions if value not in filled],
+                "emptied": [leaf for leaf in leaves if leaf not in filled],
                 "max_file_rows": max_file_rows,
             }
             filesystem.write_text(self.spark, f"{folder}/complete", json.dumps(change))
@@ -186,8 +206,8 @@ class Dataset:
     def _install(self, folder: str, change: dict) -> None:
         staged = replace(self, path=f"{folder}/rows")
         self._overwrite_partitions(staged.read(), change["max_file_rows"])
-        for value in change["emptied"]:
-            self.empty_partition(value)
+        for leaf in change["emptied"]:
+            self.empty_partition(*leaf)
         filesystem.write_text(self.spark, f"{self.path}/_applied/{change['id']}", "")
 
     def _no_rows(self) -> DataFrame:
@@ -212,20 +232,15 @@ class Dataset:
         return writer.partitionBy(*self.partition_by) if self.partition_by else writer
 
     def _refuse_unsafe_overwrite(self, rows: DataFrame) -> None:
-        entries = list(islice(filesystem.names_in(self.spark, self.path), _ENTRIES_INSPECTED))
-        if not entries:
+        if not filesystem.exists(self.spark, self.path):
             return
-        for name in entries:
+        for name in filesystem.names_in(self.spark, self.path):
             if not _DATASET_ENTRY.fullmatch(name):
                 raise UnsafeDestination(f"{self.path} holds {name}, which is no part of a dataset")
-        inside = _without_empty_host(filesystem.qualified(self.spark, self.path)) + "/"
-        for source in rows.inputFiles():
-            if f"{_without_empty_host(unquote(source))}/".startswith(inside):
+        for source in filesystem.source_roots(rows):
+            if filesystem.contains(self.spark, self.path, source):
                 raise UnsafeDestination(f"{self.path} contains the source {source}")
-
-
-def _without_empty_host(uri: str) -> str:
-    return uri.replace(":///", ":/", 1)
+            refuse_overlap(self.spark, self.path, source)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dataset:

@@ -6,6 +6,7 @@ ids of all messages stay in the stream's state: eight bytes of key each, on disk
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,6 +22,7 @@ from tableprep.operators.cleaning import clean
 from tableprep.operators.keys import keep_latest
 from tableprep.plans.maintenance import Combine, feed_store, fold, upsert
 from tableprep.plans.publish import yearly_store
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset
 from tableprep.spec import TableSpec
 from tableprep.streaming.runtime import Batch, Schedule
@@ -74,16 +76,33 @@ def appended_store(feed: Feed, path: str) -> Dataset:
 def append_messages(feed: Feed, destination: str, schedule: Schedule) -> StreamingQuery:
     """Append every message, cleaned, to :func:`appended_store`.
 
-    Spark's file sink logs the files of each finished batch, and readers see no others.
+    A batch adds a few well-sized files to each of its years, and the store can be compacted
+    whenever the stream is not running. Only the first batch after a start can be a replay, so it
+    alone is compared with the store, and adds just the messages that are missing.
     """
-    rows = clean(feed.messages(schedule), feed.spec, keep=[MESSAGE_ID])
-    writer = rows.writeStream.format("parquet").partitionBy(feed.spec.year)
-    return schedule.start(feed.spark, writer.options(path=destination, compression="snappy"))
+    table, is_first = appended_store(feed, destination), True
+
+    def store(batch: Batch) -> None:
+        nonlocal is_first
+        rows = batch.rows
+        if is_first:
+            table.recover()
+            least, greatest = rows.agg(F.min(MESSAGE_ID), F.max(MESSAGE_ID)).first()
+            number = F.col(MESSAGE_ID)
+            stored = table.read_or_empty().where(number.between(least, greatest) | number.isNull())
+            stored = stored.select(number.alias("_stored")).hint("merge")
+            rows = rows.join(stored, number.eqNullSafe(F.col("_stored")), "left_anti")
+        table.append(rows)
+        is_first = False
+
+    prepare = partial(clean, spec=feed.spec, keep=[MESSAGE_ID])
+    return schedule.for_each_batch(feed.messages(schedule), prepare, store)
 
 
 def current_table(feed: Feed, path: str) -> Dataset:
     extra = {MESSAGE_ID: T.LongType(), "messages": T.LongType()}
-    return yearly_store(feed.spark, path, feed.spec, **extra)
+    table = yearly_store(feed.spark, path, feed.spec, **extra)
+    return Buckets().below(table)
 
 
 def maintain_current(
@@ -92,7 +111,7 @@ def maintain_current(
     """Keep each record's latest version and number of ``messages`` in :func:`current_table`.
 
     An older message that arrives later is counted but overwrites nothing. Messages without a key
-    go to ``aside``. A batch rewrites the years it touches, so prefer few large batches.
+    go to ``aside``. A batch reads and rewrites only the buckets of its keys.
     """
     key = feed.spec.key.name
     table = current_table(feed, destination)
@@ -101,10 +120,11 @@ def maintain_current(
         return keep_latest(versions, key, MESSAGE_ID, F.sum("messages").alias("messages"))
 
     def prepare(messages: DataFrame) -> DataFrame:
-        return clean(messages, feed.spec, keep=[MESSAGE_ID]).withColumn("messages", F.lit(1))
+        rows = clean(messages, feed.spec, keep=[MESSAGE_ID]).withColumn("messages", F.lit(1))
+        return Buckets().assign(rows, key)
 
     def store(batch: Batch) -> None:
-        keyless = batch.rows.where(col(key).isNull()).drop("messages")
+        keyless = batch.rows.where(col(key).isNull()).drop("messages", Buckets().column)
         keyless = keyless.withColumn("batch", F.lit(batch.number))
         Dataset.like(keyless, aside, ["batch"]).overwrite_partitions(keyless)
         upsert(table, batch.rows.where(col(key).isNotNull()), key, latest, batch.id)

@@ -10,6 +10,7 @@ from tableprep.plans.publish import store_by_year, yearly_store
 from tableprep.plans.report import VerificationError
 from tableprep.plans.selective import publish_deduplicated
 from tableprep.queries.publishing import compact_store
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset, UnsafeDestination
 from tableprep.sources.tables import read_table
 from tests.support import (
@@ -121,6 +122,34 @@ def test_a_merge_stopped_at_the_worst_moment_loses_nothing(spark, tmp_path, monk
         assert bag(merged.select("id", "badge_year", "message_id")) == bag([*MERGED[:2], MERGED[4]])
 
 
+def test_a_one_row_merge_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    rows = [in_year(2020, id) for id in range(100)]
+    store = maintenance.store_for_merging(raw(spark, rows), str(tmp_path), BADGES, Buckets(10, 8))
+    before = data_files(tmp_path)
+    (far,) = [tmp_path / name for name in before if "=7/" in name]
+    sound = far.read_bytes()
+    far.write_bytes(bytes(len(sound)))
+    before = data_files(tmp_path)
+
+    maintenance.merge(messages(spark, (1, in_year(2020, 42, name="New"))), store.path, BADGES)
+    untouched = before.items() & data_files(tmp_path).items()
+    assert (len(before), len(untouched)) == (8, 7)
+    far.write_bytes(sound)
+    moved = messages(spark, (2, in_year(2021, 85)))
+    merged = maintenance.merge(moved, store.path, BADGES)["stored"]
+    changed = merged.where("message_id IS NOT NULL").select("id", "name", "badge_year")
+    assert set(rows_of(changed)) == {(42, "new", 2020), (85, "teacher", 2021)}
+    assert merged.count() == 100 and merged.columns == [*BADGES.clean_columns, "message_id"]
+
+
+def test_jobs_on_whole_years_refuse_a_store_with_buckets(spark, tmp_path):
+    path = maintenance.store_for_merging(raw(spark, OLD), str(tmp_path), BADGES).path
+    with pytest.raises(UnsafeDestination, match="folders of its own"):
+        maintenance.refresh(raw(spark, NEW), path, BADGES)
+    with pytest.raises(UnsafeDestination, match="folders of its own"):
+        maintenance.compact(Dataset.found_at(spark, path, [BADGES.year]))
+
+
 def test_a_merge_can_begin_a_store(spark, tmp_path):
     path = str(tmp_path / "store")
     maintenance.merge(messages(spark, *FEED), path, BADGES)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES
+from tableprep.operators.cleaning import clean
 from tableprep.plans import publish, selective
 from tableprep.plans.collect import collect
 from tableprep.plans.load import FileLoad
 from tableprep.plans.report import VerificationError
-from tableprep.sources import scratch
+from tableprep.sources import filesystem, scratch
 from tableprep.sources.parquet import Dataset, UnsafeDestination, write_parquet
 from tableprep.sources.xml import XmlDump
 from tests.support import (
@@ -82,6 +83,23 @@ def test_a_destination_that_holds_the_source_or_other_files_is_refused(spark, tm
     assert inside.count() == 3 and (tmp_path / "xml" / "a.xml").exists()
 
 
+def test_one_foreign_file_among_many_partitions_is_noticed(spark, tmp_path, monkeypatch):
+    for year in range(1500):
+        (tmp_path / f"badge_year={year}").mkdir()
+    (tmp_path / "notes.txt").write_text("keep me")
+    listed = filesystem.names_in
+    monkeypatch.setattr(filesystem, "names_in", lambda *where: sorted(listed(*where)))
+    with pytest.raises(UnsafeDestination, match="notes.txt"):
+        publish.store_by_year(raw(spark, ROWS), str(tmp_path), BADGES)
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_collecting_notices_rows_lost_in_cleaning(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tableprep.plans.collect.clean", lambda *a: clean(*a).where("id > 1"))
+    with pytest.raises(VerificationError):
+        collect({"main": raw(spark, ROWS)}, {}, str(tmp_path), BADGES)
+
+
 def test_strict_publishing_stops_before_the_store_is_touched(spark, tmp_path):
     publish.store_by_year(raw(spark, ROWS), str(tmp_path), BADGES)
     before = data_files(tmp_path)

@@ -5,13 +5,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tableprep.badges import BADGES, live
+from tableprep.plans.maintenance import compact
 from tableprep.sources import filesystem
+from tableprep.sources.buckets import Buckets
+from tableprep.sources.landing import land_lines
 from tableprep.sources.parquet import Dataset
 from tableprep.sources.xml import XmlDump
 from tableprep.streaming import feed as jobs
 from tableprep.streaming.ingest import LineIngest
 from tableprep.streaming.runtime import Schedule
-from tests.support import FEED_SCHEMA, Stopped, at, award, bag, element, rows_of, table, write_files
+from tests.support import (
+    FEED_SCHEMA,
+    Stopped,
+    at,
+    award,
+    bag,
+    data_files,
+    element,
+    rows_of,
+    table,
+    write_files,
+)
 
 RECEIVED = at("2025-01-02")
 
@@ -57,6 +71,53 @@ def test_messages_are_appended_once_however_late_a_copy_comes(spark, feed, sched
     assert spark.conf.getAll == settings
 
 
+def test_a_half_appended_batch_is_completed_and_the_store_can_be_compacted(
+    spark, feed, schedule, tmp_path, monkeypatch
+):
+    path, append = tmp_path / "store", Dataset.append
+    store = jobs.appended_store(feed, str(path))
+    deliver(feed, *[(n, award(n)) for n in range(40)])
+
+    def stop_halfway(dataset: Dataset, rows) -> None:
+        append(dataset, rows.where("message_id < 20"))
+        raise Stopped
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Dataset, "append", stop_halfway)
+        jobs.append_messages(feed, store.path, schedule).awaitTermination()
+    # A lost job also leaves the files of finished tasks that it never committed.
+    left = path / "_temporary/0/task_202501010000000000_0001_m_000000/badge_year=2020"
+    write_files(left, {"part-0.parquet": (path / next(iter(data_files(path)))).read_bytes()})
+    deliver(feed, (40, award(40)))
+    jobs.append_messages(feed, store.path, schedule).awaitTermination()
+
+    assert len(data_files(path)) == 3
+    compact(store)
+    assert len(data_files(path)) == 1
+    assert sorted(rows_of(store.read(), "message_id")) == [(n,) for n in range(41)]
+
+
+def test_a_batch_of_bursts_leaves_other_users_files_alone(spark, feed, schedule, tmp_path):
+    bursts = live.Bursts(spark, str(tmp_path / "bursts"), buckets=Buckets(10))
+    deliver(feed, *[(n, award(user=n // 2)) for n in range(100)])
+    bursts.maintain(feed, schedule).awaitTermination()
+    before = data_files(tmp_path / "bursts")
+    deliver(feed, (100, award(user=25)))
+    bursts.maintain(feed, schedule).awaitTermination()
+    assert (len(before), len(before.items() & data_files(tmp_path / "bursts").items())) == (5, 4)
+    assert rows_of(bursts.read(), "user_id", "n") == [(25, 3)]
+
+
+def test_file_names_reach_the_store_and_the_quarantine_unchanged(spark, schedule, tmp_path):
+    # Made-up lines, one of them cut off.
+    rows = [(1, "dump 1 é.xml", element(1)), (2, "dump 1 é.xml", "<row Id=")]
+    lines = table(spark, rows, "line_id bigint, file_name string, line_text string")
+    ingest = LineIngest(spark, str(tmp_path / "store"), str(tmp_path / "held"), BADGES)
+    ingest.start(land_lines(lines, str(tmp_path / "inbox")), schedule).awaitTermination()
+    assert rows_of(ingest.store.read(), "file", "id") == [("dump 1 é.xml", 1)]
+    assert rows_of(ingest.quarantine.read(), "file", "corrupt_text") == [rows[1][1:]]
+
+
 @pytest.mark.parametrize(
     ("owner", "method", "call"),
     [(Dataset, "rewrite", 2), (filesystem, "write_text", 3), (Dataset, "empty_partition", 1)],
