@@ -1,7 +1,9 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain
+from operator import or_
 from pathlib import Path
 
 import numpy as np
@@ -19,8 +21,9 @@ TOKEN = np.dtype("<u4")
 _PIECE_FIELDS = "piece int, start bigint, length bigint, ids binary"
 _BYTES_AT_ONCE = 8 << 20
 _WORDS_PER_CALL = 500
-# A text on which tokenizers that keep or merge white space give themselves away.
-_PROBE = " It's  a\ttest,\n\nof 12 34 \u0301words . In the\r\nend\v\f"
+_STOPS = b".,;:!?"
+# A text on which tokenizers that keep case or white space, or merge across words, show it.
+_PROBE = " It's  A\ttest,\n\nof 12 34 \u0301Words . In the\r\nEND: e.g. U.S.; yes!? etc...\v\f"
 
 
 def token_pieces(
@@ -55,8 +58,9 @@ def token_pieces(
 class Encoder:
     """A tokenizer that encodes each distinct word once, if white space only separates its tokens.
 
-    Words repeat so much that this saves most of the work. Each worker remembers the first
-    ``remembered`` distinct words it meets, which include the common ones.
+    Words repeat so much that this saves most of the work, and more still if the tokenizer also
+    ignores case and parts words from punctuation. Each worker remembers the first ``remembered``
+    distinct words it meets, which include the common ones.
     """
 
     def __init__(self, definition: str, remembered: int = 1_500_000) -> None:
@@ -70,7 +74,7 @@ class Encoder:
         if not self._by_words:
             lists = [self._ids_of(text.as_py()) for text in texts]
             return np.fromiter(chain(*lists), TOKEN), np.cumsum([len(ids) for ids in lists])
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_simplified(texts) if self._simplify else texts)
         ids = self._look_up(words.flatten().cast(pa.string()))
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[words.offsets.to_numpy()[1:]]
 
@@ -83,6 +87,7 @@ class Encoder:
         self._ids = pa.array([], pa.list_(pa.uint32()))
         by_words = self._encode_words(_PROBE.split()).flatten().to_pylist()
         self._by_words = by_words == self._ids_of(_PROBE)
+        self._simplify = by_words == self._ids_of(_simplified(pa.array([_PROBE]))[0].as_py())
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -105,6 +110,24 @@ class Encoder:
         return pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
 
 
+def _simplified(texts: pa.Array) -> pa.Array:
+    """The texts with small ASCII letters, and a space between such a letter and a stop.
+
+    A capital stays if a character beyond ASCII follows, since an accent may combine with only one
+    of its cases.
+    """
+    texts = texts.cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, 8 * texts.offset)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    is_letter = ((data | 32) - ord("a") < 26)[:-1]
+    data[:-1] |= (is_letter & (data[1:] < 128)).view(np.uint8) * np.uint8(32)
+    is_stop = reduce(or_, (data[1:] == stop for stop in _STOPS))
+    cuts = np.flatnonzero(is_letter & is_stop) + 1
+    offsets = offsets - offsets[0]
+    parts = (offsets + np.searchsorted(cuts, offsets), np.insert(data, cuts, ord(" ")))
+    return pa.Array.from_buffers(texts.type, len(texts), [None, *map(pa.py_buffer, parts)])
+
+
 def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows with a few megabytes of text, which bounds the memory for their words."""
     sizes = pc.binary_length(batch["text"]).to_numpy()

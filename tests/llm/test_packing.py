@@ -81,6 +81,7 @@ def test_remembering_words_does_not_change_the_ids(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     pick = random.Random(2)
     pieces = [" ", "\n", "\xa0", "\x1c", "\x85", "e", "\u0301", "'s", "Σ", "İ", "1", ".", "ab"]
+    pieces += ["J", "\u030c", "E", ",", "!", "'", "@", "[", "`", "{", "Z"]
     encoder, whole = tokens.Encoder(Path(path).read_text("utf-8"), remembered=50), tokenizer(path)
     for _ in range(5):
         texts = ["".join(pick.choices(pieces, k=pick.randint(0, 30))) for _ in range(200)]
