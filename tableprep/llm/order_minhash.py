@@ -7,8 +7,9 @@ so agreement falls with edit distance, where plain MinHash sees only sets (Març
 and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
 Ranking every item for every slot would cost their product. Instead each item tours the slots in an
-order of its own, one per round, and a slot ranks items by the round in which they arrive. Only the
-rounds that fill the slots are played, so a long text costs one round.
+order of its own, one per round, and a slot ranks items by when they arrive. Play stops once slots
+have had a dozen arrivals on average, which for a long text is early in the first round. About one
+slot in ten thousand is still short then, and hashes the items it has.
 
 Everything is a column expression of built-in functions, and nothing is shuffled. To sort plain
 integers, an item's position is kept in the low bits of the number that ranks it.
@@ -23,6 +24,7 @@ from tableprep.llm.frames import constant, let, text_of
 
 _POSITION_BITS = 27
 _POSITION = 2**_POSITION_BITS - 1
+_GREATEST = 2**63 - 1
 _DIGITS_PER_SLOT = 8
 
 
@@ -60,50 +62,70 @@ class OrderMinHash:
             units = F.array_remove(F.split(text, r"\s+"), "")
 
         def windows(hashes: Column) -> Column:
-            starts = F.sequence(F.lit(1), F.greatest(F.size(hashes) - self.k + 1, F.lit(1)))
-            seed = F.lit(self.seed)
-            return F.transform(starts, lambda at: F.xxhash64(seed, F.slice(hashes, at, self.k)))
+            def kmer(start: Column) -> Column:
+                rest = [F.get(hashes, start + offset) for offset in range(1, self.k)]
+                return F.xxhash64(F.lit(self.seed), F.get(hashes, start), *rest)
+
+            last = F.greatest(F.size(hashes) - self.k, F.lit(0))
+            return F.transform(F.sequence(F.lit(0), last), kmer)
 
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), windows)
 
     @property
-    def _slot_shift(self) -> int:
-        return 63 - (self.slots - 1).bit_length()
+    def _slot_bits(self) -> int:
+        return (self.slots - 1).bit_length()
 
-    def _slot(self, arrival: Column) -> Column:
-        return F.shiftright(arrival, self._slot_shift)
+    @property
+    def _slot_shift(self) -> int:
+        return 63 - self._slot_bits
 
     def _arrivals(self, items: Column) -> Column:
-        """Sorted numbers that hold, from the top: slot, round, a random rank and the position."""
-        round_shift = self._slot_shift - (self.slots - 1).bit_length()
-        rank_bits = (2**round_shift - 1) & ~_POSITION
-
-        def arrival(item: Column, turn: Column) -> Column:
-            # An odd stride visits every slot once, since their number is a power of two.
-            stride = F.shiftrightunsigned(item, 48).bitwiseOR(1)
-            slot = (F.shiftrightunsigned(item, 56) + turn * stride).bitwiseAND(self.slots - 1)
-            rank = F.xxhash64(_without_position(item), turn).bitwiseAND(rank_bits)
-            tour = F.shiftleft(slot, self._slot_shift).bitwiseOR(F.shiftleft(turn, round_shift))
-            return tour.bitwiseOR(rank).bitwiseOR(item.bitwiseAND(_POSITION))
+        """Sorted numbers that hold, from the top: slot, round, a random rank and the position.
+
+        An item's own top bits are its first slot, and the bits that will hold the round are its
+        stride. An odd stride visits every slot once, since their number is a power of two.
+        """
+        round_shift = self._slot_shift - self._slot_bits
+        round_field = (self.slots - 1) << round_shift
+
+        def first(item: Column) -> Column:
+            return item.bitwiseAND(_GREATEST & ~round_field)
+
+        def tour(item: Column, turn: Column) -> Column:
+            stride = item.bitwiseAND(round_field).bitwiseOR(1 << round_shift)
+            detour = F.shiftleft(stride * turn, self._slot_bits).bitwiseAND(_GREATEST)
+            return first(item).bitwiseXOR(detour).bitwiseOR(F.shiftleft(turn, round_shift))
 
         def play(items: Column) -> Column:
             expected_per_slot = 2 * self.tuple_size + 8
-            rounds = F.ceil(self.slots * expected_per_slot / F.size(items))
-            turns = F.sequence(F.lit(0), F.least(rounds, F.lit(self.slots)) - 1)
-            return F.flatten(
-                F.transform(turns, lambda turn: F.transform(items, lambda x: arrival(x, turn)))
-            )
+            rounds = F.least(self.slots * expected_per_slot / F.size(items), F.lit(self.slots))
+
+            def ranked_below(limit: Column) -> Column:
+                return F.filter(items, lambda item: item.bitwiseAND(2**round_shift - 1) < limit)
+
+            def play_round(turn: Column) -> Column:
+                part = let(F.ceil((rounds - turn) * float(2**round_shift)), ranked_below)
+                due = F.when(rounds - turn >= 1, items).otherwise(part)
+                later = F.transform(due, lambda item: tour(item, turn))
+                return F.when(turn == 0, F.transform(due, first)).otherwise(later)
+
+            turns = F.sequence(F.lit(0), F.ceil(rounds) - 1)
+            return F.flatten(F.transform(turns, play_round))
 
         # Blanks arrive last in every slot, so each has a full tuple however short the text is.
         ends = [((slot + 1) << self._slot_shift) - 1 for slot in range(self.slots)]
-        return F.sort_array(F.concat(let(items, play), constant(ends * self.tuple_size, "bigint")))
+        blanks = constant(sorted(ends * self.tuple_size), "bigint")
+        return F.sort_array(F.concat(let(items, play), blanks))
 
     def _first_arrivals(self, arrivals: Column) -> Column:
-        def is_early(arrival: Column, index: Column) -> Column:
-            before = index - self.tuple_size
-            return (before < 0) | (self._slot(F.get(arrivals, before)) != self._slot(arrival))
+        def early(predecessors: Column) -> Column:
+            def in_other_slot(arrival: Column, index: Column) -> Column:
+                difference = arrival.bitwiseXOR(F.get(predecessors, index))
+                return F.shiftright(difference, self._slot_shift) != 0
 
-        return F.filter(arrivals, is_early)
+            return F.filter(arrivals, in_other_slot)
+
+        return let(F.concat(constant([-1] * self.tuple_size, "bigint"), arrivals), early)
 
     def _in_text_order(self, chosen: Column) -> Column:
         slot_and_position = ((self.slots - 1) << self._slot_shift) | _POSITION
@@ -126,31 +148,32 @@ def _without_position(item: Column) -> Column:
 
 
 def _numbered(kmers: Column) -> Column:
-    """For each k-mer a hash of it and of its occurrence number, above its position."""
+    """For each k-mer a hash of it and of its occurrence number, above its position.
+
+    A first occurrence keeps the k-mer's hash, so a text without repeats needs no sorting.
+    """
 
     def located(value: Column, position: Column) -> Column:
         return _without_position(value).bitwiseOR(position.cast("bigint").bitwiseAND(_POSITION))
 
-    def renumber(item: Column, occurrence: Column) -> Column:
-        return located(F.xxhash64(_without_position(item), occurrence), item)
+    def number_repeats(grouped: Column) -> Column:
+        def renumber(item: Column, index: Column) -> Column:
+            def repeats_at(distance: Column) -> Column:
+                return F.get(grouped, index - distance).bitwiseXOR(item).between(0, _POSITION)
 
-    def by_runs(grouped: Column) -> Column:
-        def kmer_at(index: Column) -> Column:
-            return _without_position(F.get(grouped, index))
+            def reach(distance: Column, step: Column) -> Column:
+                return F.when(repeats_at(distance + step), distance + step).otherwise(distance)
 
-        def runs(edges: Column) -> Column:
-            count = F.size(edges) - 1
-            return F.zip_with(
-                F.slice(edges, 1, count),
-                F.slice(edges, 2, count),
-                lambda start, end: F.transform(F.slice(grouped, start + 1, end - start), renumber),
-            )
+            powers = F.sequence(F.log2(index).cast("int"), F.lit(0))
+            steps = F.transform(powers, lambda power: F.call_function("shiftleft", F.lit(1), power))
+            numbered = F.xxhash64(_without_position(item), F.aggregate(steps, F.lit(0), reach))
+            return F.when(repeats_at(F.lit(1)), located(numbered, item)).otherwise(item)
 
-        indexes = F.sequence(F.lit(0), F.size(grouped))
-        edges = F.filter(indexes, lambda at: ~kmer_at(at).eqNullSafe(kmer_at(at - 1)))
-        return F.flatten(let(edges, runs))
+        return F.transform(grouped, renumber)
 
-    return let(F.sort_array(F.transform(kmers, located)), by_runs)
+    items = F.transform(kmers, located)
+    has_repeats = F.size(F.array_distinct(kmers)) < F.size(kmers)
+    return F.when(has_repeats, let(F.sort_array(items), number_repeats)).otherwise(items)
 
 
 def with_fingerprints(

@@ -33,11 +33,11 @@ def by_definition(text, k=5, slots=64):
     kmers = [spark_hash((0, 4), *words[i : i + k]) for i in range(max(len(words) - k + 1, 1))]
     ranked, seen = [[] for _ in range(slots)], Counter()
     for position, kmer in enumerate(kmers):
-        item = spark_hash((kmer & high, 8), (seen[kmer], 4))
+        item = spark_hash((kmer & high, 8), (seen[kmer], 4)) if seen[kmer] else kmer
         seen[kmer] += 1
+        first_slot, stride, rank = item >> 57, item >> 51 | 1, item & (2**51 - 1) & high
         for turn in range(slots):
-            rank = spark_hash((item & high, 8), (turn, 8)) & (2**51 - 1) & high
-            ranked[((item >> 56) + turn * (item >> 48 | 1)) % slots].append((turn, rank, position))
+            ranked[(first_slot ^ turn * stride) % slots].append((turn, rank, position))
     tuples = [sorted(entry[2] for entry in sorted(entries)[:2]) for entries in ranked]
     digests = [spark_hash((n, 4), *[(kmers[p], 8) for p in t]) for n, t in enumerate(tuples)]
     return "".join(f"{digest >> 32:08x}" for digest in digests)
@@ -53,7 +53,8 @@ def likenesses(spark, pairs, settings=OrderMinHash()):
 def test_fingerprints_equal_ranking_every_item_in_every_slot(spark):
     texts = [None, "one", "a b c d e f", "a " * 40, "a b c " * 90, prose(1, 30), prose(2, 1500)]
     found = with_fingerprints(documents(spark, list(enumerate(texts))))
-    assert dict(rows_of(found, "text", "fingerprint")) == dict(zip(texts, map(by_definition, texts)))
+    expected = {text: by_definition(text) for text in texts}
+    assert dict(rows_of(found, "text", "fingerprint")) == expected
 
 
 def test_likeness_falls_with_the_number_of_edits_anywhere_in_the_text(spark):
