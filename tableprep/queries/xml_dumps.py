@@ -9,6 +9,7 @@ from tableprep.badges import BADGES, spec
 from tableprep.operators.discovery import infer_attributes
 from tableprep.operators.keys import repeated_contents
 from tableprep.plans.collect import collect
+from tableprep.plans.dumps import load_typed
 from tableprep.plans.load import FileLoad
 from tableprep.plans.profile import profile_xml
 from tableprep.plans.publish import publish_xml, yearly_store
@@ -46,6 +47,12 @@ def xml_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_file_id(xml.read_xml(spark, xml_document_dump(spark, data_dir), skip_damaged=True))
 
 
+def xml_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the files' records with inferred types, and describe each column as read back."""
+    dump = xml_document_dump(spark, data_dir)
+    return load_typed(spark, dump, scratch_path(spark, "store"))["columns"]
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that repeat an earlier file's body, and whose records a load would store again."""
     files = read_table(spark, data_dir, "badge_xml_files")

@@ -16,10 +16,27 @@ from tableprep.functions.convert import convert
 from tableprep.operators.discovery import infer_attributes
 from tableprep.sources.scratch import materialize
 from tableprep.sources.settings import session_settings
-from tableprep.sources.xml_parsing import CORRUPT, MARKUP, RECORD, document_entries, line_entries
+from tableprep.sources.xml_parsing import (
+    CORRUPT,
+    MARKUP,
+    RECORD,
+    document_entries,
+    in_parts,
+    line_entries,
+)
 from tableprep.spec import Field
 
-__all__ = ["CORRUPT", "MARKUP", "RECORD", "XmlDump", "read_xml", "records", "rejects"]
+__all__ = [
+    "CORRUPT",
+    "LABELLED_LINES",
+    "MARKUP",
+    "RECORD",
+    "XmlDump",
+    "inferred_columns",
+    "read_xml",
+    "records",
+    "rejects",
+]
 
 LABELLED_LINES = "~"
 
@@ -34,13 +51,13 @@ class XmlDump:
 
     Attributes:
         path: A file, a folder or a glob pattern.
-        layout: With ``documents``, each file is judged as a whole and parsed by one task,
-            whatever its line breaks. With ``lines``, each record is on a line of its own, files
-            are split between tasks, and a damaged line costs no other record.
+        layout: With ``documents``, each file is judged as a whole, whatever its size and line
+            breaks. With ``lines``, each record is on a line of its own, and a damaged line costs
+            no other record.
         row_tag: The name of the record element.
         encoding: Overrides what the documents declare. Lines are always UTF-8.
-        stream_above: Larger documents are not loaded whole but streamed by their task, through
-            Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure).
+        part_bytes: A larger document is not loaded whole. Tasks stream parts of this size from
+            it, through Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure).
 
     A file is known by its path, unless it lies in a folder ``file=<name>``. It then has that
     name, which lets a large file of lines arrive in several parts. In the folder ``file=~``,
@@ -51,7 +68,7 @@ class XmlDump:
     layout: Literal["documents", "lines"] = "documents"
     row_tag: str = "row"
     encoding: str | None = None
-    stream_above: int = 64 * 2**20
+    part_bytes: int = 64 * 2**20
 
     def __post_init__(self) -> None:
         if self.layout not in ("documents", "lines"):
@@ -62,7 +79,7 @@ class XmlDump:
     ) -> DataFrame:
         """The unparsed dump, or only its files at ``paths``, as a batch or a stream.
 
-        It has ``file``, and ``line_text`` or else a document's ``body`` or ``location``.
+        It has ``file``, and ``line_text`` or else a document's ``body`` or where to find it.
         """
         source = self.path if paths is None else [_GLOB.sub(r"\\\g<0>", path) for path in paths]
         if self.layout == "lines":
@@ -75,10 +92,15 @@ class XmlDump:
                 F.when(is_labelled, rest).otherwise(line).alias("line_text"),
             )
         files = _binary_files(reader, source)
-        name, is_large = _file_name().alias("file"), F.col("length") > self.stream_above
+        name, is_large = _file_name().alias("file"), F.col("length") > self.part_bytes
         loaded = files.where(~is_large).select(name, F.col("content").alias("body"))
-        located = files.where(is_large).select(name, F.col("_metadata.file_path").alias("location"))
-        return loaded.unionByName(located, allowMissingColumns=True)
+        location = F.col("_metadata.file_path").alias("location")
+        large = files.where(is_large).select(name, location, "length")
+        if not large.isStreaming:
+            if not large.count():
+                return loaded
+            large = in_parts(large, self.part_bytes, self.row_tag, self.encoding)
+        return loaded.unionByName(large.drop("length"), allowMissingColumns=True)
 
     def read(self, spark: SparkSession, paths: Sequence[str] | None = None) -> DataFrame:
         """:meth:`load` as a batch."""
@@ -140,10 +162,14 @@ def read_xml(spark: SparkSession, dump: XmlDump, skip_damaged: bool = False) ->
     if not skip_damaged and (damaged := rejects(entries).first()):
         raise ValueError(f"{damaged.file} is damaged: {damaged.problem}")
     rows = records(entries)
-    types = sorted(infer_attributes(rows).select("attribute", "inferred_type").collect())
     columns, taken = [], ["file"]
-    for attribute, kind in types:
+    for attribute, value in inferred_columns(rows).items():
         taken.append(unused_name(f"_{attribute}", taken))
-        value = convert(F.col("attributes")[attribute], T.StringType(), kind)
         columns.append(value.alias(taken[-1]))
     return rows.select("file", *columns)
+
+
+def inferred_columns(rows: DataFrame) -> dict[str, Column]:
+    """Each attribute of records parsed without fields, in the type that all its values have."""
+    types = sorted(infer_attributes(rows).select("attribute", "inferred_type").collect())
+    return {name: convert(F.col("attributes")[name], T.StringType(), kind) for name, kind in types}

@@ -18,21 +18,20 @@ the raw column of each field
 import io
 import re
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
-from typing import BinaryIO
 from xml.parsers import expat
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tableprep.functions.columns import cols
+from tableprep.sources.xml_parts import open_document, pages, part_pages
 from tableprep.spec import Field
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -46,6 +45,8 @@ Element = tuple[str, dict[str, str]]
 
 _WHITE_SPACE = b" \t\r\n"
 _PAGE_BYTES = 8 * 2**20
+_SOURCE = {"body": "binary", "location": "string", "part": "array<bigint>"}
+_PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
 
 # An attribute value that needs no decoding and holds no control character, which XML forbids or
 # rewrites. Java tests characters that are listed singly in one table lookup, unlike a range.
@@ -67,18 +68,19 @@ def document_entries(
 
     Bytes are decoded as the document declares, unless ``encoding`` says otherwise. Where a column
     ``location`` has a URI, the task streams the document from there instead, a page at a time, so
-    its memory does not depend on the document's size.
+    its memory does not depend on the document's size. If :func:`in_parts` has added a ``part``, it
+    reads only that.
     """
     if isinstance(documents.schema["body"].dataType, T.StringType):
         encoding = "utf-8"
-    if "location" not in documents.columns:
-        documents = documents.withColumn("location", F.lit(None).cast("string"))
-    carried = [field for field in documents.schema if field.name not in ("body", "location")]
+    absent = {name: kind for name, kind in _SOURCE.items() if name not in documents.columns}
+    documents = documents.withColumns({n: F.lit(None).cast(kind) for n, kind in absent.items()})
+    carried = [field for field in documents.schema if field.name not in _SOURCE]
     attributes = _attributes_type(fields)
     schema = T.StructType([*carried]).add("kind", "string").add("problem", "string")
     parse = partial(_parse_documents, to_arrow_type(attributes), row_tag, encoding)
     entries = documents.select(
-        F.col("body").cast("binary"), "location", *cols(field.name for field in carried)
+        F.col("body").cast("binary"), "location", "part", *cols(field.name for field in carried)
     ).mapInArrow(parse, schema.add("attributes", attributes))
     if fields is None:
         return entries
@@ -86,6 +88,37 @@ def document_entries(
     return entries.withColumns(values).drop("attributes")
 
 
+def in_parts(located: DataFrame, part_bytes: int, row_tag: str, encoding: str | None) -> DataFrame:
+    """Divide documents, each a ``file`` with a ``location`` and a ``length``, between tasks.
+
+    Each row gets a ``part``: the range of bytes in which its records begin. All parts are checked
+    in parallel first (see :mod:`~tableprep.sources.xml_parts`). A document with a part that fails
+    has a single row instead, whose part is null, and is then judged as a whole.
+    """
+    spark = located.sparkSession
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+
+    def check(locations: pa.Array, parts: pa.Array) -> pa.Array:
+        def is_sound(location: str, part: list[int]) -> bool:
+            try:
+                _check(_read(None, location, part, row_tag, encoding), encoding)
+            except _PARSE_ERRORS:
+                return False
+            return True
+
+        return pa.array(map(is_sound, locations.to_pylist(), parts.to_pylist()), pa.bool_())
+
+    start, length = F.col("start"), F.col("length")
+    starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(part_bytes))).alias("start")
+    parts = located.select("*", starts).repartition(tasks)
+    parts = parts.withColumn("part", F.array(start, F.least(start + part_bytes, length)))
+    parts = parts.withColumn("sound", F.arrow_udf(check, "boolean")("location", "part"))
+    parts = parts.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("location")))
+    part = F.when(F.col("sound"), F.col("part")).alias("part")
+    return parts.where("sound OR start = 0").select("file", "location", part).repartition(tasks)
+
+
 def line_entries(
     lines: DataFrame, fields: Sequence[Field] | None = None, row_tag: str = "row"
 ) -> DataFrame:
@@ -150,35 +183,39 @@ def _with_plain_parts(lines: DataFrame, fields: Sequence[Field], row_tag: str) -
     return matched.withColumn("_plain", F.when(is_plain, F.split(joined, "<")))
 
 
-def _open(body: bytes | None, location: str | None) -> BinaryIO:
-    if location is None:
-        return io.BytesIO(body or b"")
-    files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
-    return files.open_input_file(path)
-
-
-def _element_pages(document: BinaryIO, encoding: str | None) -> Iterator[list[Element]]:
-    """The name and attributes of every element. Damage anywhere raises before the first page.
-
-    A long document is checked in a quick pass of its own, so that only a page of its elements
-    is in memory at a time.
-    """
-    size = document.seek(0, io.SEEK_END)
-
-    def parse(parser: expat.XMLParserType) -> Iterator[None]:
-        document.seek(0)
-        for start in range(0, max(size, 1), _PAGE_BYTES):
-            parser.Parse(document.read(_PAGE_BYTES), start + _PAGE_BYTES >= size)
-            yield
-
-    if size > _PAGE_BYTES:
-        for _ in parse(expat.ParserCreate(encoding)):
-            pass
-    parser, page = expat.ParserCreate(encoding), []
-    parser.StartElementHandler = lambda *element: page.append(element)
-    for _ in parse(parser):
-        yield page
-        page = []
+def _read(
+    body: bytes | None,
+    location: str | None,
+    part: list[int] | None,
+    row_tag: str,
+    encoding: str | None,
+) -> Iterator[bytes]:
+    """A document's bytes, or those of one part of it, a page at a time."""
+    with io.BytesIO(body or b"") if location is None else open_document(location) as file:
+        if part:
+            yield from part_pages(file, *part, row_tag, encoding, _PAGE_BYTES)
+        else:
+            yield from pages(file, 0, file.seek(0, io.SEEK_END), _PAGE_BYTES)
+
+
+def _element_pages(content: Iterable[bytes], encoding: str | None) -> Iterator[list[Element]]:
+    """The name and attributes of every element, in a list for each page of the document."""
+    parser, elements = expat.ParserCreate(encoding), []
+    parser.StartElementHandler = lambda *element: elements.append(element)
+    for page in content:
+        parser.Parse(page, False)
+        yield elements
+        elements = []
+    parser.Parse(b"", True)
+    yield elements
+
+
+def _check(content: Iterable[bytes], encoding: str | None) -> None:
+    """Raise unless the document is well-formed. Without handlers this is a quick pass."""
+    parser = expat.ParserCreate(encoding)
+    for page in content:
+        parser.Parse(page, False)
+    parser.Parse(b"", True)
 
 
 def _parse_documents(
@@ -188,7 +225,7 @@ def _parse_documents(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        carried = batch.drop_columns(["body", "location"])
+        carried = batch.drop_columns(list(_SOURCE))
         names = [*carried.schema.names, "kind", "problem", "attributes"]
 
         def entries(row: int, kind: str, problem: str | None, records: list) -> pa.RecordBatch:
@@ -197,19 +234,26 @@ def _parse_documents(
             columns += [pa.repeat(pa.scalar(text, pa.string()), size) for text in (kind, problem)]
             return pa.record_batch([*columns, pa.array(records, attributes_type)], names)
 
-        for row, (body, location) in enumerate(zip(batch["body"], batch["location"])):
-            with _open(body.as_py(), location.as_py()) as document:
-                pages = _element_pages(document, encoding)
-                try:
-                    first_page = next(pages)
-                except (expat.ExpatError, LookupError, ValueError) as error:
-                    yield entries(row, CORRUPT, str(error), [None])
-                    continue
+        for row, source in enumerate(zip(*[batch[name] for name in _SOURCE])):
+            body, location, part = (value.as_py() for value in source)
+            content = partial(_read, body, location, part, row_tag, encoding)
+            found = _element_pages(content(), encoding)
+            # Damage must show before any record. A part is already checked, a short document is
+            # parsed at once, and a long one is checked first so that it can be parsed by the page.
+            try:
+                if location is None and len(body or b"") <= _PAGE_BYTES:
+                    found = list(found)
+                elif part is None:
+                    _check(content(), encoding)
+            except _PARSE_ERRORS as error:
+                yield entries(row, CORRUPT, str(error), [None])
+                continue
+            if part is None or part[0] == 0:
                 yield entries(row, MARKUP, None, [None])
-                for page in chain([first_page], pages):
-                    records = [attributes for name, attributes in page if name == row_tag]
-                    if records:
-                        yield entries(row, RECORD, None, records)
+            for elements in found:
+                records = [attributes for name, attributes in elements if name == row_tag]
+                if records:
+                    yield entries(row, RECORD, None, records)
 
 
 def _line_parser(verdict_type: pa.DataType, row_tag: str):
@@ -220,7 +264,7 @@ def _line_parser(verdict_type: pa.DataType, row_tag: str):
         if not element.startswith(opening):
             return {"problem": "other markup before the record"}
         try:
-            (name, attributes), *inner = chain(*_element_pages(io.BytesIO(element), "utf-8"))
+            (name, attributes), *inner = chain(*_element_pages([element], "utf-8"))
         except expat.ExpatError as error:
             return {"problem": str(error)}
         if name != row_tag or element.endswith((b"-->", b"?>")):

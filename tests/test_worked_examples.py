@@ -251,9 +251,9 @@ def test_a_date_is_stray_only_beyond_a_week_from_both_neighbours(answer):
 
 
 def test_hidden_characters_are_counted_once_per_row(answer):
-    names = ["a\t\tb", "a\t\tb", " c\t ", "d​e", "f g", None]
+    names = ["a\t\tb", "a\t\tb", " c\t ", "d\u200be", "f g", None]
     assert answer("hidden_characters", badges=[award(name=name) for name in names]) == bag(
-        [("U+0009", 2, 3, 1, "a\t\tb"), ("U+200B", 1, 1, 0, "d​e")]
+        [("U+0009", 2, 3, 1, "a\t\tb"), ("U+200B", 1, 1, 0, "d\u200be")]
     )
 
 

@@ -125,17 +125,33 @@ def test_files_are_decoded_as_declared_and_bad_bytes_are_damage(spark, tmp_path)
     assert xml.rejects(xml.XmlDump(source, "lines").entries(spark, BADGES.fields)).count() == 1
 
 
-def test_large_documents_are_streamed_in_pages_with_the_same_verdicts(spark, tmp_path, monkeypatch):
+def test_large_documents_are_read_in_parts_with_the_same_verdicts(spark, tmp_path, monkeypatch):
     whole = document(*[element(n, name=f"é🪁{n}") for n in range(2000)])
-    files = {"a b%.xml": whole, "cut.xml": whole[:-10], "small.xml": document(element(1))}
+    rows = "".join(map(element, range(100)))
+    divisible = {
+        "a b%.xml": whole,
+        "entities": f'<!DOCTYPE b [<!ENTITY n "x">]><b><g>{rows}</g><g>{rows}<row Name="&n;"/>'
+        "</g></b>",
+        "long gaps": f"<!--{' ' * 3000}--><b><row/>{' ' * 9000}{rows}</b>{' ' * 9000}",
+    }
+    indivisible = {
+        "comment": f"<b>{rows}<!-- {rows} -->{rows}</b>",
+        "nested": f"<b><row/><row>{rows}</row></b>",
+        "wide": f"<b>{rows}</b>".encode("utf-16"),
+        "cut off": whole[:-10],
+        "two roots": f"<b>{rows}</b><b>{rows}</b>",
+        "bad inside": f"<b>{rows}&{rows}</b>",
+    }
+    files = {**divisible, **indivisible, "small.xml": document(element(1))}
     source = write_files(tmp_path, files)
     expected = bag(xml.XmlDump(source).entries(spark, BADGES.fields))
     monkeypatch.setattr(xml_parsing, "_PAGE_BYTES", 1001)
-    dump = xml.XmlDump(source, stream_above=1000)
-    assert dump.read(spark).where("body IS NULL").count() == 2
+    dump = xml.XmlDump(source, part_bytes=2000)
+    streamed = dump.read(spark).where("body IS NULL").groupBy("file").agg(F.count("part") > 1)
+    assert bag(streamed.drop("file")) == {(True,): len(divisible), (False,): len(indivisible)}
     entries = dump.entries(spark, BADGES.fields)
     assert bag(entries) == expected
-    assert (xml.records(entries).count(), xml.rejects(entries).count()) == (2001, 1)
+    assert (xml.records(entries).count(), xml.rejects(entries).count()) == (2705, 3)
 
 
 def test_only_the_listed_files_are_read_whatever_their_names(spark, tmp_path):
