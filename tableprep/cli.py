@@ -6,13 +6,15 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.badges import live
 from tableprep.operators.cleaning import clean
-from tableprep.plans import maintenance, profile, publish, selective
+from tableprep.plans import dumps, maintenance, profile, publish, selective
+from tableprep.plans.history import History
 from tableprep.plans.load import FileLoad
 from tableprep.plans.report import Report
 from tableprep.queries.catalog import QUERIES
@@ -44,6 +46,18 @@ def run_publish(spark: SparkSession, args: Namespace) -> Report:
     )
 
 
+def run_publish_document(spark: SparkSession, args: Namespace) -> Report:
+    """Profile, clean and store one XML document of any size, unless it is damaged."""
+    dump = xml.XmlDump(args.source, row_tag=args.row_tag)
+    return dumps.publish_document(spark, dump, args.destination, args.spec, args.report)
+
+
+def run_load_typed(spark: SparkSession, args: Namespace) -> Report:
+    """Store XML files of unknown attributes as a table with inferred types."""
+    dump = xml.XmlDump(args.source, row_tag=args.row_tag)
+    return dumps.load_typed(spark, dump, args.destination, args.report)
+
+
 def run_publish_passing(spark: SparkSession, args: Namespace) -> Report:
     """Publish the rows that keep every rule, and quarantine the rest with their reasons."""
     with _raw(spark, args) as raw:
@@ -95,6 +109,14 @@ def run_merge(spark: SparkSession, args: Namespace) -> Report:
     return maintenance.merge(messages, args.destination, args.spec, report_to=args.report)
 
 
+def run_history(spark: SparkSession, args: Namespace) -> Report:
+    """Add a Parquet dump, or feed messages if it has their ids, to the history of all versions."""
+    refuse_overlap(spark, args.destination, args.source)
+    history, rows = History(spark, args.destination, args.spec), read_parquet(spark, args.source)
+    add = history.add_feed if feeds.MESSAGE_ID in rows.columns else history.add_dump
+    return add(rows, args.time, args.report)
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the fragmented years of a store into few files."""
     store = Dataset.found_at(spark, args.destination, [args.spec.year])
@@ -168,6 +190,8 @@ def parser() -> ArgumentParser:
     command = add(run_publish, "source", "destination", formats=True)
     command.add_argument("--quarantine", help="a folder for ill-formed files and corrupt lines")
     command.add_argument("--strict", action="store_true", help="stop if a value will not convert")
+    add(run_publish_document, "source", "destination")
+    add(run_load_typed, "source", "destination")
     add(run_publish_passing, "source", "destination", "quarantine", formats=True)
     add(run_dedupe, "source", "destination", formats=True)
     add(run_gate, "source", "earlier", "destination", formats=True)
@@ -177,6 +201,9 @@ def parser() -> ArgumentParser:
     command.add_argument("--files-per-batch", type=int, default=FileLoad.files_per_batch)
     command.add_argument("--max-batches", type=int, help="stop after so many; a rerun resumes")
     add(run_merge, "source", "destination")
+    add(run_history, "source", "destination").add_argument(
+        "time", type=datetime.fromisoformat, help="when the latest dump was taken, in UTC"
+    )
     add(run_compact, "destination").add_argument("--max-file-rows", type=int, default=500_000)
 
     ingest = add(run_ingest, "source", "destination", "quarantine", "checkpoint", report=False)

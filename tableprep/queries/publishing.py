@@ -1,5 +1,7 @@
 """Storing the clean table, reading it back, and moving a store from one dump to the next."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,11 +12,14 @@ from tableprep.functions.text import normalized
 from tableprep.operators import comparing, discovery, profiling
 from tableprep.operators.cleaning import clean
 from tableprep.plans import maintenance, publish, selective
+from tableprep.plans.history import History
 from tableprep.queries.inputs import awards, earlier_badges, raw_badges
 from tableprep.sources.parquet import Dataset, read_parquet, write_parquet
 from tableprep.sources.scratch import materialize, scratch_path
 from tableprep.sources.tables import read_table
 
+EARLIER_DUMP_TAKEN, DUMP_TAKEN = datetime(2023, 4, 1), datetime(2025, 1, 1)
+
 
 def parquet_write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean table by year and return all of it as read back."""
@@ -119,6 +124,15 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge(messages, store.path, BADGES)["stored"]
 
 
+def award_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep every version of every award through both dumps and the feed; return that history."""
+    history = History(spark, _new_store(spark), BADGES)
+    history.add_dump(earlier_badges(spark, data_dir), EARLIER_DUMP_TAKEN)
+    history.add_dump(raw_badges(spark, data_dir), DUMP_TAKEN)
+    history.add_feed(read_table(spark, data_dir, "badge_feed"), not_before=DUMP_TAKEN)
+    return history.read()
+
+
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed quarter by quarter, compact the store, and measure each year."""
     feed = read_table(spark, data_dir, "badge_feed")

@@ -38,6 +38,11 @@ def test_incremental_commands_catch_up_and_end(spark, tmp_path):
     table(spark, [(1, at("2025-01-01"), *award())] * 2, FEED_SCHEMA).write.parquet(feed)
     loaded, ingested, current, *others = (str(tmp_path / name) for name in "abcdef")
     main(["load", source, loaded])
+    for command in ("publish-document", "load-typed"):
+        main([command, source, str(tmp_path / command)])
+        assert spark.read.parquet(str(tmp_path / command)).count() == 2
+    main(["history", feed, str(tmp_path / "history"), "2025-01-01"])
+    assert spark.read.parquet(str(tmp_path / "history")).count() == 1
     main(["ingest", source, ingested, *others[:2]])
     main(["follow", "current", feed, current, others[2]])
     assert [spark.read.parquet(path).count() for path in (loaded, ingested, current)] == [2, 2, 1]
