@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.badges import activity, affinity, rankings
-from tableprep.models import anomalies, forecast, imputation, recommendations, returning, segments
+from tableprep.models import (
+    anomalies,
+    forecast,
+    imputation,
+    recommendations,
+    returning,
+    segments,
+    topics,
+)
 from tableprep.queries.inputs import awards, raw_badges
 
 # The last whole year of the dump: models learn from what came before it and are tested on it.
@@ -60,6 +68,11 @@ def next_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.next_badges(awards(spark, data_dir))
 
 
+def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every tag in a topic with the tags that the same users earn badges in."""
+    return topics.find_topics(awards(spark, data_dir))["tags"]
+
+
 def impute_badge_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted classes for the rows that lack a valid one, and for a held-out test."""
     return imputation.impute_classes(raw_badges(spark, data_dir))["predictions"]

@@ -15,6 +15,7 @@ from tableprep.models.imputation import impute_classes
 from tableprep.models.recommendations import recommend
 from tableprep.models.returning import predict_return
 from tableprep.models.segments import segment_users
+from tableprep.models.topics import find_topics
 from tableprep.queries import inputs
 from tests.support import at, award, bag, cleaned, raw, rows_of
 
@@ -183,6 +184,46 @@ def test_seasons_are_learnt_from_years_long_past(spark):
     assert december_over_june(2019) < 1.1 and december_over_june(2009) > 1.9
 
 
+@pytest.mark.parametrize("tolerance", [0.001, 0.02])
+def test_no_move_or_merge_improves_the_topics(awards, tolerance):
+    report = find_topics(awards, tolerance)
+    tagged = awards.where("tag_based AND user_id >= 0 AND name IS NOT NULL")
+    baskets = defaultdict(set)
+    for user, name in rows_of(tagged, "user_id", "name"):
+        baskets[user].add(name)
+    holders = Counter(name for names in baskets.values() for name in names)
+    tags = sorted(holders)
+    links = np.zeros((len(tags), len(tags)))
+    for names in baskets.values():
+        places = [tags.index(name) for name in names]
+        links[np.ix_(places, places)] += 1 / max(len(names) - 1, 1)
+    np.fill_diagonal(links, 0)
+    links /= links.sum()
+    surplus = links - np.outer(links.sum(axis=0), links.sum(axis=0))
+
+    found = {tag: rest for tag, *rest in rows_of(report["tags"], "tag", "holders", "topic")}
+    assert {tag: count for tag, (count, _) in found.items()} == holders
+    names, topic = np.unique([found[tag][1] for tag in tags], return_inverse=True)
+    member = np.eye(len(names))[topic]
+    between = member.T @ surplus @ member
+    towards = (surplus - np.diag(np.diag(surplus))) @ member
+    ((score, baseline),) = rows_of(report["modularity"])
+    assert score == pytest.approx(np.trace(between)) and score >= baseline
+    assert 2 * (between - np.diag(np.diag(between))).max() <= tolerance
+    assert 2 * (towards - (towards * member).sum(axis=1, keepdims=True)).max() <= tolerance
+    for name, size, leading in rows_of(report["topics"]):
+        own = sorted((tag for tag in tags if found[tag][1] == name), key=lambda t: -holders[t])
+        assert (name, size, leading) == (own[0], len(own), own[:5])
+
+
+def test_two_circles_of_users_make_two_topics_and_a_lone_tag_its_own(spark):
+    held = {1: "abc", 2: "bc", 3: "xyz", 4: "xyz", 5: "cz", 6: "q", -1: "aq"}
+    rows = [award(user=user, name=name, tag=True) for user, names in held.items() for name in names]
+    report = find_topics(cleaned(spark, [*rows, *rows, award(user=6, name="a")]))
+    assert dict(rows_of(report["tags"], "tag", "topic")) == dict(zip("abcxyzq", "ccczzzq"))
+    assert rows_of(report["modularity"])[0][0] == pytest.approx(11 / 13 - (6**2 + 7**2) / 13**2)
+
+
 def test_the_forecast_beats_last_year_and_uses_only_the_past(awards, past):
     months = forecast_awards(awards, 2024).toPandas()
     errors = months[["forecast", "year_before"]].sub(months["actual"], axis=0).abs().sum()
