@@ -123,7 +123,9 @@ class _Page:
                 self._parts.append(" ")
                 self._after_break = True
             return
-        if name in _PAGE or (name not in _BLOCKS and source.endswith("/") and name != "a"):
+        # An anchor without an address is no link, and old pages often leave it open.
+        is_skipped = "href" not in source.lower() if name == "a" else source.endswith("/")
+        if name in _PAGE or (is_skipped and name not in _BLOCKS):
             return
         if name in _BLOCKS:
             self.end_block()

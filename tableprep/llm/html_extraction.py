@@ -35,6 +35,7 @@ _FURNITURE_WORDS = frozenset(
 # Classes with these beginnings describe a state or a topic, as in "has-sidebar" and "tag-search".
 _DESCRIPTIVE = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؛؟।]")
+_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]+header\b")
 _WORD = re.compile(r"[a-z]+")
 
 _NEIGHBOUR_WEIGHT = 0.2
@@ -43,6 +44,7 @@ _ARTICLE_BONUS = 4.0
 _TITLE_BONUS = 2.0
 _DECAY_PER_STEP = 0.5
 _MOST_LINKED = 0.6
+_LONGEST_FORM = 1000
 
 
 @dataclass(eq=False, slots=True)
@@ -177,8 +179,9 @@ def _name(element: Element) -> str:
 def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
     """The elements that the markup declares to be no part of the article, with all inside them.
 
-    A form or a labelled element that holds the title and most of the text only wraps the page. The
-    headings in an article's own header belong to the article.
+    A label does not count against an element that holds the title and is an article or most of the
+    page, and a form around most of a long page only wraps it. The headings in an article's own
+    header belong to the article.
     """
     chars, titled = Counter(), set()
     for block in blocks:
@@ -194,16 +197,26 @@ def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
         if parent in furniture:
             if not (element.tag in HEADINGS and parent in article_headers):
                 furniture.add(element)
+        elif _is_article_header(element):
+            furniture.add(element)
+            article_headers.add(element)
         elif element.tag in _FURNITURE_TAGS:
             furniture.add(element)
-            if element.tag == "header" and parent.tag in ("article", "main", "section"):
-                article_headers.add(element)
         elif element.tag == "form" or _has_furniture_label(element):
-            if not (element in titled and 2 * chars[element] > chars[elements[0]]):
+            is_most = 2 * chars[element] > chars[elements[0]]
+            holds_article = element in titled and (is_most or element.tag in ("article", "main"))
+            wraps_page = element.tag == "form" and is_most and chars[element] > _LONGEST_FORM
+            if not (holds_article or wraps_page):
                 furniture.add(element)
     return furniture
 
 
+def _is_article_header(element: Element) -> bool:
+    if element.tag == "header" and element.parent.tag in ("article", "main", "section"):
+        return True
+    return element.tag not in HEADINGS and _ARTICLE_HEADER.search(element.labels[0]) is not None
+
+
 def _has_furniture_label(element: Element) -> bool:
     if element.tag in HEADINGS:
         return False

@@ -33,6 +33,9 @@ PAGES = {
     "wrapped in a form": f"<form><div>{MENU}</div><div class=m><h1>Title</h1>{BODY}</div></form>",
     "own header": f"<article><header><h1>Title</h1><p>By Ann, today.</header>{BODY}"
     f"<form><label>Mail</label>{NOTE}<button>Go</button></form></article>",
+    "misleading labels": f'<a name=top><article class="post comments-open"><div class=post-header>'
+    f"<h1>Title</h1><p>By Ann, today.</div>{BODY}</article><div id=comments>{REMARKS}</div>",
+    "form, no title": f"<form><div>{MENU}</div><div class=m><h2>Title</h2>{BODY}</div></form>",
     "no end tags": f"<nav>{MENU}</nav><article><h1>Title<p><b>{'<br><p>'.join(ARTICLE)}",
 }
 
