@@ -74,7 +74,8 @@ def replicate(
     starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(_COPIES_PER_BLOCK)))
     blocks = rows.withColumn("first", F.explode(starts))
     if not rates.where(F.col("rate") > _COPIES_PER_BLOCK).isEmpty():
-        blocks = blocks.repartition("draw", "first")
+        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "draw", "first")
     numbers = F.sequence("first", F.least(F.col("first") + _COPIES_PER_BLOCK - 1, last))
     mixed = unwrapped(
         blocks.withColumn("copy", F.explode(numbers)),
