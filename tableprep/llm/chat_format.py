@@ -121,8 +121,8 @@ def messages_from_rows(
 
     A part spans ``turns_per_part`` turn numbers, so a huge conversation is never held whole; its
     formatted parts, joined in order, are its formatted text. Null roles and texts are empty. Null
-    turns come last, in a null part; equal turns are all kept, ordered by role and text. Rows with a
-    null key form one conversation.
+    turns come last, in a null part; equal turns are all kept in one part, by role and text. Rows
+    with a null key form one conversation.
     """
     number = col(turn).cast("bigint")
     message = F.struct(

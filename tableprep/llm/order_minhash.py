@@ -7,8 +7,8 @@ so agreement falls with edit distance, where plain MinHash sees only sets (Març
 and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
 Ranking every item for every slot would cost their product. Instead each item tours the slots in an
-order of its own, one per round, and a slot ranks items by when they arrive. Play stops once slots
-have had a dozen arrivals on average, which for a long text is early in the first round. About one
+order of its own, one per turn, and a slot ranks items by when they arrive. Play stops once slots
+have had a dozen arrivals on average, which for a long text is early in the first turn. About one
 slot in ten thousand is still short then, and hashes the items it has.
 
 Everything is a column expression of built-in functions, and nothing is shuffled. To sort plain
@@ -80,37 +80,37 @@ class OrderMinHash:
         return 63 - self._slot_bits
 
     def _arrivals(self, items: Column) -> Column:
-        """Sorted numbers that hold, from the top: slot, round, a random rank and the position.
+        """Sorted numbers that hold, from the top: slot, turn, a random rank and the position.
 
-        An item's own top bits are its first slot, and the bits that will hold the round are its
+        An item's own top bits are its first slot, and the bits that will hold the turn are its
         stride. An odd stride visits every slot once, since their number is a power of two.
         """
-        round_shift = self._slot_shift - self._slot_bits
-        round_field = (self.slots - 1) << round_shift
+        turn_shift = self._slot_shift - self._slot_bits
+        turn_field = (self.slots - 1) << turn_shift
 
         def first(item: Column) -> Column:
-            return item.bitwiseAND(_GREATEST & ~round_field)
+            return item.bitwiseAND(_GREATEST & ~turn_field)
 
         def tour(item: Column, turn: Column) -> Column:
-            stride = item.bitwiseAND(round_field).bitwiseOR(1 << round_shift)
+            stride = item.bitwiseAND(turn_field).bitwiseOR(1 << turn_shift)
             detour = F.shiftleft(stride * turn, self._slot_bits).bitwiseAND(_GREATEST)
-            return first(item).bitwiseXOR(detour).bitwiseOR(F.shiftleft(turn, round_shift))
+            return first(item).bitwiseXOR(detour).bitwiseOR(F.shiftleft(turn, turn_shift))
 
         def play(items: Column) -> Column:
             expected_per_slot = 2 * self.tuple_size + 8
-            rounds = F.least(self.slots * expected_per_slot / F.size(items), F.lit(self.slots))
+            horizon = F.least(self.slots * expected_per_slot / F.size(items), F.lit(self.slots))
 
             def ranked_below(limit: Column) -> Column:
-                return F.filter(items, lambda item: item.bitwiseAND(2**round_shift - 1) < limit)
+                return F.filter(items, lambda item: item.bitwiseAND(2**turn_shift - 1) < limit)
 
-            def play_round(turn: Column) -> Column:
-                part = let(F.ceil((rounds - turn) * float(2**round_shift)), ranked_below)
-                due = F.when(rounds - turn >= 1, items).otherwise(part)
+            def play_turn(turn: Column) -> Column:
+                part = let(F.ceil((horizon - turn) * float(2**turn_shift)), ranked_below)
+                due = F.when(horizon - turn >= 1, items).otherwise(part)
                 later = F.transform(due, lambda item: tour(item, turn))
                 return F.when(turn == 0, F.transform(due, first)).otherwise(later)
 
-            turns = F.sequence(F.lit(0), F.ceil(rounds) - 1)
-            return F.flatten(F.transform(turns, play_round))
+            turns = F.sequence(F.lit(0), F.ceil(horizon) - 1)
+            return F.flatten(F.transform(turns, play_turn))
 
         # Blanks arrive last in every slot, so each has a full tuple however short the text is.
         ends = [((slot + 1) << self._slot_shift) - 1 for slot in range(self.slots)]
