@@ -2,7 +2,7 @@
 
 import json
 import pickle
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
@@ -77,7 +77,7 @@ def uniform(*seeds: Column) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / 2.0**52
 
 
-def constant(values: Sequence, element: str) -> Column:
+def constant(values: Iterable, element: str) -> Column:
     """An array literal that crosses to the JVM in one call, however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element}>")
 
