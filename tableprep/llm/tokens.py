@@ -49,6 +49,7 @@ def token_pieces(
         for batch in chain.from_iterable(map(_slices, batches)):
             ids, ends = encoder.value.encode(batch["text"])
             yield _pieces(batch["doc_id"], ids, ends, capacity, end_id)
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(col(key).alias("doc_id"), F.make_valid_utf8(text_of(text)).alias("text"))
     schema = T.StructType([rows.schema["doc_id"], *T.StructType.fromDDL(_PIECE_FIELDS)])
