@@ -49,14 +49,18 @@ def with_next(df: DataFrame, order: Sequence[str]) -> DataFrame:
 def with_total_before(df: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
     """Add the sum of ``weight`` over all earlier rows, under the terms of :func:`with_next`."""
     ranged, _ = _in_ranges(df.withColumn("_weight", weight), order)
-    per_range = ranged.groupBy("_range").agg(F.sum("_weight").alias("_weight"))
+    # Only the first range can be empty, since every other begins with its fence.
+    weights = ranged.select("_range", "_weight").union(df.sparkSession.sql("SELECT 0, 0"))
+    per_range = weights.groupBy("_range").agg(F.sum("_weight").alias("_weight"))
     earlier_ranges = F.sum("_weight").over(Window.orderBy("_range")) - F.col("_weight")
-    # One row per range, of which there are at most twice _MAX_RANGES.
-    offsets = F.broadcast(per_range.select("_range", earlier_ranges.alias("_offset")))
+    # One entry per range, of which there are at most twice _MAX_RANGES. They are looked up, not
+    # joined, because the optimizer expands a join key through every step of the binary search.
+    entries = per_range.select(F.struct("_range", earlier_ranges.alias("offset")).alias("entry"))
+    offsets = entries.agg(F.sort_array(F.collect_list("entry"))["offset"]).scalar()
     within = Window.partitionBy("_range").orderBy(*cols(order))
-    before = F.col("_offset") + F.sum("_weight").over(within) - F.col("_weight")
-    totalled = ranged.join(offsets, "_range").withColumn(name, before)
-    return totalled.select(*cols(df.columns), name)
+    totalled = ranged.withColumn("_within", F.sum("_weight").over(within) - F.col("_weight"))
+    before = F.get(offsets, F.col("_range")) + F.col("_within")
+    return totalled.select(*cols(df.columns), before.alias(name))
 
 
 def gaps(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:

@@ -1,6 +1,7 @@
 """The operators that spread a large group over tasks, against brute force."""
 
 import random
+import time
 from collections import Counter
 from itertools import accumulate, combinations, pairwise
 
@@ -11,6 +12,7 @@ from tableprep.operators import clustering, itemsets, ordering
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import split_by_repeats
 from tableprep.sources.scratch import materialize
+from tableprep.sources.settings import session_settings
 from tableprep.streaming.feed import thin_out_copies
 from tests.support import bag, plan_of, rows_of, table
 
@@ -144,3 +146,11 @@ def test_frequent_sets_equal_counting_every_combination(spark, monkeypatch, sets
     )
     assert bag(found) == bag((subset, n) for subset, n in counts.items() if n >= 12)
     assert any(len(subset) == 4 and n >= 12 for subset, n in counts.items())
+
+
+def test_running_totals_are_planned_quickly_for_a_large_cluster(spark):
+    rows = materialize(spark.range(100_000))
+    started = time.perf_counter()
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "4000"}):
+        plan_of(ordering.with_total_before(rows, ["id"], F.lit(1), "before").groupBy().sum())
+    assert time.perf_counter() - started < 30
