@@ -24,7 +24,6 @@ def test_cleaning_needs_no_shuffle_and_no_python(plan, name):
     [
         "quality_by_year",
         "null_profile",
-        "candidate_keys",
         "column_dependencies",
         "monthly_awards",
         "approx_frequent_values",
@@ -34,6 +33,13 @@ def test_many_measures_share_one_scan(plan, name):
     assert plan(name).count("FileScan") == 1
 
 
+def test_only_subsets_without_a_nearly_unique_column_are_grouped_over_all_rows(plan):
+    branches = re.split(r"Expand (?=\[\[)", plan("candidate_keys"))[1:]
+    copies_per_row = [each.split("]]")[0].count("], [") + 1 for each in branches]
+    is_pruned = ["LeftSemi" in each for each in branches]
+    assert dict(zip(copies_per_row, is_pruned)) == {8: True, 4: True, 3: False}
+
+
 def test_filters_and_columns_reach_the_scan(plan):
     assert "EqualTo(_userid,-1)" in plan("system_user_badges")
     assert "ReadSchema: struct<_id:bigint>" in plan("duplicate_ids")
