@@ -8,9 +8,11 @@ real, and the document is well-formed too; if one is not, the document has to be
 
 import io
 import re
+import string
 import sys
 from collections.abc import Iterator
 from typing import BinaryIO
+from urllib.parse import quote
 from xml.parsers import expat
 
 from pyarrow import fs
@@ -26,7 +28,9 @@ class NotDivisible(ValueError):
 
 
 def open_document(location: str) -> BinaryIO:
-    files, path = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", location))
+    """Open a file by Spark's URI for it, in which letters beyond ASCII are not yet encoded."""
+    uri = quote(re.sub("^s3[an]:", "s3:", location), safe=string.punctuation)
+    files, path = fs.FileSystem.from_uri(uri)
     return files.open_input_file(path)
 
 

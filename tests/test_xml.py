@@ -161,6 +161,11 @@ def test_only_the_listed_files_are_read_whatever_their_names(spark, tmp_path):
         assert rows_of(dump.read(spark, [path]), "file") == [(file,)]
 
 
+def test_a_large_document_is_read_whatever_its_name(spark, tmp_path):
+    source = write_files(tmp_path, {"b é%20 [1].xml": document(*map(element, range(20)))})
+    assert xml.records(xml.XmlDump(source, part_bytes=500).entries(spark)).count() == 20
+
+
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_landed_lines_keep_their_text_and_name_under_any_partitioning(spark, tmp_path, partitions):
     names = ["a.xml", "dump 1 é.xml", "", "~", "x/y+%20" * 100]
