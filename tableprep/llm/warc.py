@@ -1,13 +1,12 @@
 """Web archives: writing pages as WARC files, and salvaging what damaged files still hold.
 
-All bytes pass through Spark's own writers and readers. So archives can lie in any store that Spark
-reaches, and a task that is lost or repeated leaves no partial file behind.
+Archives are written by Spark's own writer, so a task that is lost or repeated leaves no partial
+file behind. They are read in parallel, a file to a task, and may be of any size.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
-from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,11 +16,12 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tableprep.functions.columns import col
-from tableprep.llm import warc_format
+from tableprep.llm import paged_bytes, warc_format
 from tableprep.llm.frames import text_of, unwrapped, wrapped
 from tableprep.operators.joins import lookup
 from tableprep.sources import filesystem
 from tableprep.sources.scratch import materialize, temporary_tables
+from tableprep.sources.xml_parts import open_document
 
 _ENTRY = (
     "file string, start bigint, end bigint, damage string, record_type string, record_id string, "
@@ -33,7 +33,8 @@ _URL_SAFE = "-._~:/?#[]@!$&'()*+,;=%"
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
-_ROWS_PER_BATCH = 256
+_ROWS_PER_BATCH, _BYTES_PER_BATCH = 256, 16 << 20
+LOADED_BYTES = 128 << 20
 
 
 def write_archives(
@@ -83,33 +84,43 @@ def write_archives(
     filesystem.change_suffix(pages.sparkSession, path, ".txt", ".warc.gz")
 
 
-def scan_archives(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+def scan_archives(
+    spark: SparkSession, path: str, payloads: bool = True, loaded_bytes: int = LOADED_BYTES
+) -> DataFrame:
     """A row per record and per quarantined gap of the plain or gzipped WARC files at ``path``.
 
     Each has its ``file`` and the bytes from ``start`` to ``end``. A gap has the failed check as
     ``damage`` and nothing else. A record has no damage, and its ``payload`` unless ``payloads`` is
-    false; the size and digest of a revisit's payload come from :func:`resolve_revisits`. Files are
-    read in parallel, each whole by one task, so they must fit in its memory and be under 2 GB.
+    false; the size and digest of a revisit's payload come from :func:`resolve_revisits`.
+
+    Spark loads files of up to ``loaded_bytes``, from any store that it reaches. A task pages through
+    a larger one by Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure), with equal results.
     """
     schema = T.StructType.fromDDL(_ENTRY)
     arrow_schema = to_arrow_schema(schema)
 
-    def salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                entries = (_entry(file, x, payloads) for x in warc_format.scan(content.as_py()))
-                while some := list(islice(entries, _ROWS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
+            for file, location, content in zip(*batch.columns):
+                for found in _scan_file(location.as_py(), content.as_py()):
+                    yield _entry(file.as_py(), found, payloads)
+
+    def salvage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _in_batches(entries(batches)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("path", "content").mapInArrow(salvage, schema)
+    files, location = spark.read.format("binaryFile").load(path), F.col("_metadata.file_path")
+    is_small = F.col("length") <= loaded_bytes
+    small = files.where(is_small).select("path", location, "content")
+    large = files.where(~is_small).select("path", location, F.lit(None).cast("binary"))
+    return small.union(large).mapInArrow(salvage, schema)
 
 
 def read_archives(
-    spark: SparkSession, path: str, payloads: bool = True
+    spark: SparkSession, path: str, payloads: bool = True, loaded_bytes: int = LOADED_BYTES
 ) -> tuple[DataFrame, DataFrame]:
-    """The records that can be recovered and the log of gaps, from one scan of the files."""
-    entries = materialize(scan_archives(spark, path, payloads))
+    """The records that can be recovered and the log of gaps, from one :func:`scan_archives`."""
+    entries = materialize(scan_archives(spark, path, payloads, loaded_bytes))
     damaged = F.col("damage").isNotNull()
     gaps = entries.where(damaged).select("file", "start", "end", "damage")
     return entries.where(~damaged).drop("damage"), gaps
@@ -179,6 +190,29 @@ def _without_last_zero(member: bytes) -> bytes:
     return (member + warc_format.gzip_member(b"") if member[-1] else member)[:-1]
 
 
+def _scan_file(
+    location: str, content: bytes | None
+) -> Iterator[warc_format.Record | warc_format.Gap]:
+    if content is not None:
+        yield from warc_format.scan(content)
+    else:
+        with open_document(location) as file:
+            yield from warc_format.scan(paged_bytes.of_file(file))
+
+
+def _in_batches(entries: Iterable[dict]) -> Iterator[list[dict]]:
+    """Runs of entries that are short enough to hold, however large their payloads are."""
+    batch, size = [], 0
+    for entry in entries:
+        batch.append(entry)
+        size += len(entry.get("payload") or b"")
+        if len(batch) == _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
+
+
 def _entry(file: str, found: warc_format.Record | warc_format.Gap, with_payload: bool) -> dict:
     place = {"file": file, "start": found.start, "end": found.end}
     if isinstance(found, warc_format.Gap):

@@ -6,6 +6,9 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import chain, islice
+
+from tableprep.llm.paged_bytes import GZIP_WINDOW, Paged, of_gzip_member
 
 # Fixed strings of the WARC and gzip formats.
 VERSION_LINE = b"WARC/1.1\r\n"
@@ -17,8 +20,8 @@ _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _VERSION = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _CANDIDATE = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _FIELD = re.compile(rb"([!#-'*+\-.0-9A-Z^-z|~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
-_GZIP_WINDOW = 31
-_FIRST_CHUNK, _LARGEST_CHUNK = 1 << 13, 1 << 20
+_HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/)")
+_SEARCH_BYTES, _LONGEST_MARKER = 1 << 12, 16
 
 
 @dataclass(frozen=True)
@@ -60,27 +63,27 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 
 
 def gzip_member(content: bytes, level: int = 3) -> bytes:
-    deflater = zlib.compressobj(level, wbits=_GZIP_WINDOW)
+    deflater = zlib.compressobj(level, wbits=GZIP_WINDOW)
     return deflater.compress(content) + deflater.flush()
 
 
-def scan(data: bytes, inflated: bool = False) -> Iterator[Record | Gap]:
+def scan(data: bytes | Paged, inflated: bool = False) -> Iterator[Record | Gap]:
     """The records of a plain or gzipped archive and the gaps between them, in file order.
 
     After a failed check the scan moves on to the next gzip member or version line from which a
-    valid record can be read. Every byte of the file lies in a record or a gap.
+    valid record can be read. Every byte of the file lies in a record or a gap. With paged
+    ``data``, memory follows the largest record, not the size of the file or of a gzip member.
     """
     position, gap = 0, None
     while position < len(data):
         try:
-            if not inflated and data.startswith(_GZIP_MAGIC, position):
+            if not inflated and _holds(data, position, _GZIP_MAGIC):
                 found, end = _read_member(data, position)
             else:
                 record = _read_record(data, position)
                 found, end = [record], record.end
         except _Damaged as damage:
-            candidate = (_VERSION if inflated else _CANDIDATE).search(data, position + 1)
-            end = candidate.start() if candidate else len(data)
+            end = _find(data, position + 1, _VERSION if inflated else _CANDIDATE)
             gap = replace(gap, end=end) if gap else Gap(position, end, str(damage))
         else:
             if gap:
@@ -92,54 +95,61 @@ def scan(data: bytes, inflated: bool = False) -> Iterator[Record | Gap]:
         yield gap
 
 
-def _read_member(data: bytes, start: int) -> tuple[Iterator[Record | Gap], int]:
+def _holds(data: bytes | Paged, position: int, marker: bytes) -> bool:
+    return data[position : position + len(marker)] == marker
+
+
+def _find(data: bytes | Paged, start: int, marker: re.Pattern) -> int:
+    """Where ``marker`` next begins, or the end of the data."""
+    for position in range(start, len(data), _SEARCH_BYTES):
+        found = marker.search(data[position : position + _SEARCH_BYTES + _LONGEST_MARKER])
+        if found and found.start() < _SEARCH_BYTES:
+            return position + found.start()
+    return len(data)
+
+
+def _read_member(data: bytes | Paged, start: int) -> tuple[Iterator[Record | Gap], int]:
     """What a gzip member holds, and where it ends. One member may hold many records."""
-    inflater, parts, end, chunk = zlib.decompressobj(_GZIP_WINDOW), [], start, _FIRST_CHUNK
-    try:
-        while not inflater.eof and end < len(data):
-            parts.append(inflater.decompress(data[end : end + chunk]))
-            end, chunk = min(end + chunk, len(data)), min(2 * chunk, _LARGEST_CHUNK)
-    except zlib.error:
-        reason = "corrupt gzip member"
-    else:
-        reason = None if inflater.eof else "truncated gzip member"
-    content = scan(b"".join(parts), inflated=True)
-    if reason:
+    inflated, end, damage = of_gzip_member(data, start)
+    content = scan(inflated, inflated=True)
+    if damage:
         # Without the member's checksum, only a record's own digest can vouch for it.
-        content = [x for x in content if isinstance(x, Record) and "warc-block-digest" in x.fields]
-        if len(content) < 2:
-            raise _Damaged(reason)
-        following = _CANDIDATE.search(data, start + 1)
-        end = following.start() if following else len(data)
-        content.append(Gap(start, end, reason))
-    else:
-        end -= len(inflater.unused_data)
+        vouched = (x for x in content if isinstance(x, Record) and "warc-block-digest" in x.fields)
+        first = list(islice(vouched, 2))
+        if len(first) < 2:
+            raise _Damaged(damage)
+        end = _find(data, start + 1, _CANDIDATE)
+        content = chain(first, vouched, [Gap(start, end, damage)])
     return (replace(each, start=start, end=end) for each in content), end
 
 
-def _read_record(data: bytes, start: int) -> Record:
-    version = _VERSION.match(data, start)
+def _read_record(data: bytes | Paged, start: int) -> Record:
+    version = _VERSION.match(data[start : start + _LONGEST_MARKER])
     if not version:
         raise _Damaged("no version line")
-    fields, position = {}, version.end()
-    while line := _FIELD.match(data, position):
+    header_end = _find(data, start, _HEADER_END)
+    if not _holds(data, header_end, _BLANK_LINE):
+        raise _Damaged("malformed header")
+    header, fields, position = data[start : header_end + 2], {}, version.end()
+    while line := _FIELD.match(header, position):
         name = line[1].decode().lower()
         # A second type means that this header was cut off and has run into the next one.
         if name in _MANDATORY and name in fields:
             raise _Damaged("malformed header")
         fields[name] = b" ".join(line[2].split()).decode(errors="replace")
         position = line.end()
-    if not data.startswith(b"\r\n", position):
+    if position < len(header):
         raise _Damaged("malformed header")
     if not all(name in fields for name in _MANDATORY):
         raise _Damaged("missing mandatory field")
     if not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
         raise _Damaged("wrong content length")
-    block_end = position + 2 + int(fields["content-length"])
-    if not data.startswith(_BLANK_LINE, block_end):
+    block_start = header_end + len(_BLANK_LINE)
+    block_end = block_start + int(fields["content-length"])
+    if not _holds(data, block_end, _BLANK_LINE):
         raise _Damaged("wrong content length")
 
-    payload = block = data[position + 2 : block_end]
+    payload = block = data[block_start:block_end]
     if not _matches(fields.get("warc-block-digest"), block):
         raise _Damaged("wrong block digest")
     if fields.get("content-type", "").startswith("application/http"):

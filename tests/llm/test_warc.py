@@ -1,12 +1,15 @@
 import base64
 import gzip
 import hashlib
+import io
+import tracemalloc
+from unittest.mock import patch
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tableprep.llm import warc
+from tableprep.llm import paged_bytes, warc
 from tableprep.llm.warc_format import Gap, Record, gzip_member, record_bytes, scan
 from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, rows_of, table, write_files
@@ -72,6 +75,42 @@ def test_a_record_inside_a_payload_is_payload_and_whole_file_gzip_is_salvaged():
     assert payloads(recovered) == PAYLOADS[:5] and gap.reason == "truncated gzip member"
 
 
+@settings(deadline=None)
+@given(st.integers(300, 900), st.integers(0, 6000), st.integers(0, 300))
+def test_the_size_of_pages_changes_no_record_or_gap(page_bytes, place, lost):
+    plain = b"".join(map(record, PAYLOADS))
+    sound = gzip_member(plain) + plain + gzip_member(record(b"last"))
+    # The missing stretch is made up for the test.
+    data = sound[:place] + sound[place + lost :]
+    with patch.object(paged_bytes, "PAGE_BYTES", page_bytes):
+        paged = list(scan(paged_bytes.of_file(io.BytesIO(data))))
+    if place >= len(gzip_member(plain)) or not lost:
+        assert paged == list(scan(data))
+    # Before the damage in a member, smaller pages can only recover more.
+    assert set(payloads(scan(data))) <= set(payloads(paged)) <= {*PAYLOADS, b"last"}
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip_member])
+def test_memory_does_not_follow_the_size_of_a_file_or_member(pack, monkeypatch):
+    monkeypatch.setattr(paged_bytes, "PAGE_BYTES", 1 << 20)
+    file = io.BytesIO(pack(record(b"x" * 100_000) * 600))
+    tracemalloc.start()
+    found = sum(isinstance(each, Record) for each in scan(paged_bytes.of_file(file)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == 600 and peak < 10 << 20
+
+
+def test_large_files_are_paged_and_give_the_same_entries(spark, tmp_path):
+    members = [gzip_member(record(each)) for each in PAYLOADS]
+    # The noise is made up for the test.
+    files = {"a 1 é%.warc.gz": b"noise".join(members), "b.warc": record(b"small")}
+    folder = write_files(tmp_path, files)
+    loaded = bag(warc.scan_archives(spark, folder))
+    assert loaded.total() == 12
+    assert bag(warc.scan_archives(spark, folder, loaded_bytes=500)) == loaded
+
+
 def test_pages_survive_the_round_trip_with_repeats_as_revisits(spark, tmp_path, no_broadcasts):
     forged, huge = "\r\n\r\nWARC/1.1\r\n\x00é😀", "x" * (17 << 20)
     rows = [(n, f"http://a/{n}", "hot") for n in range(300)]
