@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,8 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tableprep.functions.columns import col
 from tableprep.llm.chat_layouts import LAYOUTS, Layout, Turn, canonical_turns
 from tableprep.llm.frames import text_of, with_fields
+from tableprep.operators.joins import lookups
+from tableprep.sources.scratch import materialize
 
 _RENDERED = "struct<formatted: string, loss_spans: array<struct<start: bigint, end: bigint>>>"
+_MESSAGE_ORDER = ["conv_id", "part", "turn", "role", "content"]
+_PIECES_PER_RANGE = 2**30
 _ESCAPED = re.compile(r"\\(\\?)")
 
 
@@ -112,24 +116,62 @@ def format_chats(
 def messages_from_rows(
     rows: DataFrame,
     turns_per_part: int = 256,
+    most_messages: int = 1024,
     key: str = "conv_id",
     turn: str = "turn",
     role: str = "role",
     text: str = "text",
 ) -> DataFrame:
-    """Gather a table with a row per turn into ``conv_id``, ``part`` and its ``messages``.
+    """Gather a table with a row per turn into ``conv_id``, ``part``, ``piece`` and ``messages``.
 
-    A part spans ``turns_per_part`` turn numbers, so a huge conversation is never held whole; its
-    formatted parts, joined in order, are its formatted text. Null roles and texts are empty. Null
-    turns come last, in a null part; equal turns are all kept in one part, by role and text. Rows
-    with a null key form one conversation.
+    A part spans ``turns_per_part`` turn numbers. Where ties give it over ``most_messages`` rows, it
+    comes in several pieces. So a huge conversation is never held whole, and its formatted rows,
+    joined in the order of part and piece, are its formatted text. Null roles and texts are empty.
+    Null turns come last, in a null part; equal turns are all kept, in the order of role and text.
+    Rows with a null key form one conversation.
     """
+    if min(turns_per_part, most_messages) < 1:
+        raise ValueError("turns_per_part and most_messages must be positive")
     number = col(turn).cast("bigint")
-    message = F.struct(
-        number.alias("turn"), text_of(role).alias("role"), text_of(text).alias("content")
-    )
-    part = F.call_function("div", number, F.lit(turns_per_part))
-    in_order = F.sort_array(F.collect_list(message))
+    turns = rows.select(
+        col(key).alias("conv_id"),
+        _whole_quotient(number, turns_per_part).alias("part"),
+        number.alias("turn"),
+        text_of(role).alias("role"),
+        text_of(text).alias("content"),
+    ).withColumn("group", F.xxhash64("conv_id", "part"))
+    sizes = turns.groupBy("group").count()
+    crowded = materialize(sizes.where(F.col("count") > most_messages).select("group"))
+    first_piece = F.lit(0).cast("bigint")
+    if crowded.isEmpty():
+        return _gathered(turns.withColumn("piece", first_piece))
+    sparse, dense = lookups(turns, crowded, ["group"], ["left_anti", "left_semi"])
+    whole = _gathered(sparse.withColumn("piece", first_piece))
+    return whole.union(_gathered(_in_pieces(dense, most_messages)))
+
+
+def _in_pieces(turns: DataFrame, size: int) -> DataFrame:
+    """Cut the ordered turns into ranges, and each range into a ``piece`` per ``size`` turns.
+
+    Copies of a turn travel as one row with a count, until the pieces that they span are dealt out.
+    """
+    ranges = turns.groupBy(_MESSAGE_ORDER).count().repartitionByRange(*_MESSAGE_ORDER)
+    # Once written, the numbers of the ranges are fixed.
+    ranges = materialize(ranges.withColumn("range", F.spark_partition_id().cast("bigint")))
+    within = F.sum("count").over(Window.partitionBy("range").orderBy(*_MESSAGE_ORDER))
+    placed = ranges.withColumn("end", F.col("range") * _PIECES_PER_RANGE * size + within)
+    first, end, piece = F.col("end") - F.col("count"), F.col("end"), F.col("piece")
+    spanned = F.sequence(_whole_quotient(first, size), _whole_quotient(end - 1, size))
+    dealt = placed.withColumn("piece", F.explode(spanned)).repartition("conv_id", "part", "piece")
+    copies = F.least(end, (piece + 1) * size) - F.greatest(first, piece * size)
+    return dealt.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+
+
+def _gathered(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "content")))
     messages = F.transform(in_order, lambda each: each.dropFields("turn"))
-    parts = rows.groupBy(col(key).alias("conv_id"), part.alias("part"))
-    return parts.agg(messages.alias("messages"))
+    return turns.groupBy("conv_id", "part", "piece").agg(messages.alias("messages"))
+
+
+def _whole_quotient(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
