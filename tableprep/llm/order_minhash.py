@@ -8,8 +8,8 @@ and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
 Ranking every item for every slot would cost their product. Instead each item tours the slots in an
 order of its own, one per turn, and a slot ranks items by when they arrive. Play stops once slots
-have had a dozen arrivals on average, which for a long text is early in the first turn. About one
-slot in ten thousand is still short then, and hashes the items it has.
+have had a dozen arrivals on average, which for a long text is early in the first turn. The rare text
+that still has a short slot then is played for longer, so the result is that of ranking every item.
 
 Everything is a column expression of built-in functions, and nothing is shuffled. To sort plain
 integers, an item's position is kept in the low bits of the number that ranks it.
@@ -34,6 +34,7 @@ class OrderMinHash:
 
     ``k`` units make a k-mer, and a text with fewer is a single k-mer. Units are words, or
     ``characters`` for scripts without spaces. ``slots`` is a power of two up to 256.
+    ``spare_arrivals`` lengthens the first play, which changes the work but never the fingerprint.
     """
 
     k: int = 5
@@ -41,16 +42,19 @@ class OrderMinHash:
     slots: int = 64
     characters: bool = False
     seed: int = 0
+    spare_arrivals: int = 8
 
     def __post_init__(self) -> None:
         if min(self.k, self.tuple_size) < 1 or self.slots not in [2**n for n in range(1, 9)]:
             raise ValueError("k and tuple_size must be positive, and slots a power of two to 256")
+        if self.spare_arrivals < 0:
+            raise ValueError("spare_arrivals must not be negative")
 
     def fingerprint(self, text: Column) -> Column:
         """Eight hexadecimal digits per slot. Null, empty and blank texts share one fingerprint."""
 
         def signature(kmers: Column) -> Column:
-            chosen = let(self._arrivals(_numbered(kmers)), self._first_arrivals)
+            chosen = let(_numbered(kmers), self._winners)
             return let(self._in_text_order(chosen), lambda places: self._tuples(places, kmers))
 
         return let(self._kmers(F.coalesce(text, F.lit(""))), signature)
@@ -79,7 +83,23 @@ class OrderMinHash:
     def _slot_shift(self) -> int:
         return 63 - self._slot_bits
 
-    def _arrivals(self, items: Column) -> Column:
+    def _winners(self, items: Column) -> Column:
+        """The first arrivals in every slot, from the shortest play that leaves no slot short."""
+        nothing = F.array().cast("array<bigint>")
+        first_play = 2 * self.tuple_size + self.spare_arrivals
+
+        def attempt(found: Column, per_slot: Column) -> Column:
+            def if_final(chosen: Column) -> Column:
+                is_short = F.exists(chosen, lambda x: x.bitwiseAND(_POSITION) == _POSITION)
+                return F.when((per_slot < F.size(items)) & is_short, nothing).otherwise(chosen)
+
+            chosen = let(self._arrivals(items, per_slot), self._first_arrivals)
+            return F.when(F.size(found) > 0, found).otherwise(let(chosen, if_final))
+
+        plays = constant([first_play, 4 * first_play, 2**31], "bigint")
+        return F.aggregate(plays, nothing, attempt)
+
+    def _arrivals(self, items: Column, per_slot: Column) -> Column:
         """Sorted numbers that hold, from the top: slot, turn, a random rank and the position.
 
         An item's own top bits are its first slot, and the bits that will hold the turn are its
@@ -97,8 +117,7 @@ class OrderMinHash:
             return first(item).bitwiseXOR(detour).bitwiseOR(F.shiftleft(turn, turn_shift))
 
         def play(items: Column) -> Column:
-            expected_per_slot = 2 * self.tuple_size + 8
-            horizon = F.least(self.slots * expected_per_slot / F.size(items), F.lit(self.slots))
+            horizon = F.least(self.slots * per_slot / F.size(items), F.lit(self.slots))
 
             def ranked_below(limit: Column) -> Column:
                 return F.filter(items, lambda item: item.bitwiseAND(2**turn_shift - 1) < limit)

@@ -50,9 +50,11 @@ def likenesses(spark, pairs, settings=OrderMinHash()):
     return [value for _, value in sorted(rows_of(compared))]
 
 
-def test_fingerprints_equal_ranking_every_item_in_every_slot(spark):
+@pytest.mark.parametrize("spare_arrivals", [8, 0])
+def test_fingerprints_equal_ranking_every_item_in_every_slot(spark, spare_arrivals):
     texts = [None, "one", "a b c d e f", "a " * 40, "a b c " * 90, prose(1, 30), prose(2, 1500)]
-    found = with_fingerprints(documents(spark, list(enumerate(texts))))
+    settings = OrderMinHash(spare_arrivals=spare_arrivals)
+    found = with_fingerprints(documents(spark, list(enumerate(texts))), settings=settings)
     expected = {text: by_definition(text) for text in texts}
     assert dict(rows_of(found, "text", "fingerprint")) == expected
 
