@@ -1,10 +1,10 @@
 """Group tags into topics by the users who earn badges in several of them."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.badges.affinity import holdings
+from tableprep.operators import communities
 from tableprep.operators.clustering import connected_components
 from tableprep.operators.joins import lookup
 from tableprep.operators.ordering import first_rows_per_group
@@ -28,28 +28,25 @@ def find_topics(
     every tag to its strongest partner. Topics have at least its modularity, and neither merging two
     nor moving one tag gains more than ``tolerance``.
 
-    Moving a tag gains at most four times its share of all link weight. So Spark keeps the few tags
-    that can matter apart and bundles the others within their baseline groups, which leaves at most
-    ``12 / tolerance`` nodes for any number of tags. Louvain's method then groups those.
+    The search starts from single tags, and again from the baseline if it ends below that.
 
     ``tags`` has each tag's holders and topic, ``topics`` their sizes and leading tags, and
     ``modularity`` the score beside the baseline's, null if there is no link.
     """
     with temporary_tables(awards.sparkSession) as keep:
         held = keep(holdings(awards.where("tag_based")).toDF("owner", "tag"))
-        links = keep(_links(held, keep))
-        strongest = links.groupBy("tag").agg(
-            F.sum("weight").alias("degree"),
-            F.min(F.struct(-F.col("weight"), "other"))["other"].alias("partner"),
-        )
-        strongest = keep(strongest)
-        baseline = connected_components(strongest.select("tag", "partner")).toDF("tag", "baseline")
-        linked = keep(strongest.join(baseline, "tag"))
-        all_weight = float(linked.agg(F.sum("degree")).first()[0] or 1)
-        linked = keep(_grouped(links, linked, all_weight, tolerance, keep))
+        links = keep(_links(held, keep).toDF("node", "other", "weight"))
+        partner = F.min_by("other", F.struct(-F.col("weight"), "other"))
+        strongest = keep(links.groupBy("node").agg(partner.alias("partner")))
+        joined = connected_components(strongest).toDF("node", "group")
+        baseline = communities.measure(links, joined, keep)
+        singles = communities.measure(links, strongest.withColumn("group", F.col("node")), keep)
+        best = communities.improve(links, singles, tolerance, keep)
+        if best.modularity is not None and best.modularity < baseline.modularity:
+            best = communities.improve(links, baseline, tolerance, keep)
 
         tags = held.groupBy("tag").agg(F.count("*").alias("holders"))
-        tags = tags.join(linked.select("tag", "group"), "tag", "left")
+        tags = tags.join(best.labels.toDF("tag", "group"), "tag", "left")
         tags = keep(tags.withColumn("group", F.coalesce("group", "tag")))
         order = [F.desc("holders"), F.col("tag")]
         leading = first_rows_per_group(tags, ["group"], order, _LEADING_TAGS)
@@ -59,7 +56,7 @@ def find_topics(
         topics = keep(topics.withColumn("topic", F.col("leading_tags")[0]))
         result = materialize(lookup(tags, topics.select("group", "topic"), ["group"]).drop("group"))
 
-        scores = [_modularity(links, linked, by, all_weight) for by in ("group", "baseline")]
+        scores = [best.modularity, baseline.modularity]
         report = Report(
             modularity=local_table(awards.sparkSession, [scores], "topics double, baseline double"),
             topics=topics.select("topic", "tags", "leading_tags"),
@@ -81,86 +78,3 @@ def _links(held: DataFrame, keep: Keep) -> DataFrame:
     pairs = left.join(right.hint("merge"), ["owner", "share"]).where("tag != other")
     weight = F.greatest(F.round(_UNIT / (F.col("k") - 1)), F.lit(1)).cast("decimal(20,0)")
     return pairs.groupBy("tag", "other").agg(F.sum(weight).cast("double").alias("weight"))
-
-
-def _grouped(
-    links: DataFrame, linked: DataFrame, all_weight: float, tolerance: float, keep: Keep
-) -> DataFrame:
-    """Add each linked tag's ``group``, which is named after one of its members."""
-    matters = F.col("degree") >= tolerance / 4 * all_weight
-    large = keep(linked.groupBy("baseline").agg(F.sum("degree").alias("degree")).where(matters))
-    heavy = keep(linked.where(matters).selectExpr("tag AS partner", "true AS near"))
-    tags = lookup(linked, large.select("baseline"), ["baseline"], "inner")
-    tags = lookup(tags, heavy, ["partner"])
-    bundle = (
-        F.when(matters, F.concat(F.lit("tag "), "tag"))
-        .when(F.col("near"), F.concat(F.lit("near "), "partner"))
-        .otherwise(F.concat(F.lit("rest "), "baseline"))
-    )
-    tags = keep(tags.select("tag", "degree", "baseline", bundle.alias("bundle")))
-    nodes = tags.groupBy("bundle").agg(F.min("tag"), F.sum("degree"), F.min("baseline")).collect()
-    if not nodes:
-        return linked.withColumn("group", F.col("baseline"))
-    bundles, members, degrees, baselines = zip(*sorted(nodes))
-    numbers = local_table(links.sparkSession, enumerate(bundles), "n int, bundle string")
-    numbers = keep(tags.join(F.broadcast(numbers), "bundle").select("tag", "n"))
-    edges = lookup(links, numbers.toDF("tag", "source"), ["tag"], "inner")
-    edges = lookup(edges, numbers.toDF("other", "target"), ["other"], "inner")
-    edges = edges.groupBy("source", "target").agg(F.sum("weight") / all_weight).toArrow()
-    edges = edges.sort_by([("source", "ascending"), ("target", "ascending")])
-    graph = (*[column.to_numpy() for column in edges.columns], np.array(degrees) / all_weight)
-
-    starts = (np.unique(baselines, return_inverse=True)[1], np.arange(len(nodes)))
-    best = max((_louvain(*graph, start) for start in starts), key=lambda x: _score(*graph, x))
-    _, first, group = np.unique(best, return_index=True, return_inverse=True)
-    named = [(n, members[first[each]]) for n, each in enumerate(group)]
-    named = F.broadcast(local_table(links.sparkSession, named, "n int, group string"))
-    grouped = linked.join(numbers.join(named, "n").drop("n"), "tag", "left")
-    return grouped.withColumn("group", F.coalesce("group", "baseline"))
-
-
-def _modularity(links: DataFrame, linked: DataFrame, by: str, all_weight: float) -> float | None:
-    labels = linked.select("tag", by)
-    ends = lookup(links, labels.toDF("tag", "ours"), ["tag"])
-    ends = lookup(ends, labels.toDF("other", "theirs"), ["other"])
-    share = F.col("weight") / all_weight
-    inside = F.sum(F.when(F.col("ours") == F.col("theirs"), share).otherwise(0))
-    groups = ends.groupBy("ours").agg((inside - F.sum(share) ** 2).alias("score"))
-    return groups.agg(F.sum("score")).first()[0]
-
-
-def _score(source, target, weight, degree, group) -> float:
-    return weight[group[source] == group[target]].sum() - (np.bincount(group, degree) ** 2).sum()
-
-
-def _louvain(source, target, weight, degree, group) -> np.ndarray:
-    """Move single nodes, then whole groups, until neither helps (Blondel and others, 2008).
-
-    Edges are sorted by source and listed in both directions; weights are shares of their total.
-    """
-    while True:
-        group = np.unique(_move(source, target, weight, degree, group), return_inverse=True)[1]
-        count = group.max() + 1
-        pairs, pair = np.unique(group[source] * count + group[target], return_inverse=True)
-        between = (pairs // count, pairs % count, np.bincount(pair, weight))
-        merged = _move(*between, np.bincount(group, degree), np.arange(count))
-        if len(set(merged)) == count:
-            return group
-        group = merged[group]
-
-
-def _move(source, target, weight, degree, group) -> np.ndarray:
-    """Put each node in the group that suits it best, even an empty one, until none moves."""
-    group, size = group.copy(), len(degree)
-    totals, starts = np.bincount(group, degree, size), np.searchsorted(source, np.arange(size + 1))
-    weight, moved = np.where(source == target, 0, weight), True
-    while moved:
-        moved = False
-        for node in range(size):
-            own, edges = group[node], slice(starts[node], starts[node + 1])
-            totals[own] -= degree[node]
-            gains = np.bincount(group[target[edges]], weight[edges], size) - degree[node] * totals
-            if gains.max() > gains[own] + 1e-12:
-                group[node], moved = gains.argmax(), True
-            totals[group[node]] += degree[node]
-    return group
