@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from tableprep.badges.affinity import holdings
 from tableprep.operators.joins import lookup
 from tableprep.operators.ordering import first_rows_per_group, with_total_before
+from tableprep.operators.pairs import pair_weights
 from tableprep.plans.report import Report
 from tableprep.sources.scratch import Keep, materialize, temporary_tables
 
-# A larger basket is dealt into hands of about this size, so pairs grow in step with holdings.
-_HAND = 32
+# A larger basket's pairs weigh less in proportion, so a user's say grows in step with holdings.
+_FULL_WEIGHT_SIZE = 32
+# Weights are whole numbers, so that they add up alike in any order.
+_FULL_WEIGHT = 2**15
 # A link must stand this many standard errors above chance, and add this much probability.
 _ERRORS, _LEAST_GAIN = 2, 0.002
 _PRIOR_PAIRS = 20
@@ -57,22 +60,37 @@ def recommend(awards: DataFrame, year: int, k: int = 5, report_to: str | None =
 def _links(held: DataFrame, keep: Keep) -> DataFrame:
     """By how much holding the name ``number`` raises the chance that another holding is ``other``.
 
-    The gains from one name sum to less than 1, so the least gain keeps the table sparse.
+    Every pair of every basket counts, with its owner's weight. The gains from one name sum to
+    less than 1, so the least gain keeps the table sparse. Large baskets spread that sum over more
+    partners, so the least gain is scaled by the mean weight of the name's pairs.
     """
-    hand = F.pmod(F.xxhash64("owner", "number"), F.ceil(F.col("size") / _HAND))
-    hands = held.groupBy("owner", hand).agg(F.collect_list("number").alias("hand"))
-    members = hands.select(F.explode("hand").alias("number"), "hand")
-    together = members.select("number", F.explode("hand").alias("other")).where("number != other")
-    pairs = keep(together.groupBy("number", "other").agg(F.count("*").alias("n")))
-    margins = keep(pairs.groupBy("number").agg(F.sum("n").alias("from_pairs")))
-    (all_pairs,) = margins.agg(F.sum("from_pairs")).first()
+    weight = F.least(F.ceil(_FULL_WEIGHT * _FULL_WEIGHT_SIZE / F.col("size")), F.lit(_FULL_WEIGHT))
+    held = held.where("size > 1").withColumn("weight", weight)
+    own_pairs = (F.col("weight") * (F.col("size") - 1)).cast("decimal(28, 0)")
+    margins = held.groupBy("number").agg(
+        F.count("*").alias("holders"),
+        F.sum(own_pairs).alias("total"),
+        F.sum(own_pairs * F.col("weight")).alias("weighted"),
+    )
+    margins = keep(margins)
+    (all_pairs,) = margins.agg(F.sum("total").cast("double") / _FULL_WEIGHT).first()
+    # With m holders a pair stands at most sqrt(m) standard errors above zero, whatever they weigh.
+    margins = margins.where(F.col("holders") > _ERRORS**2).select(
+        "number",
+        (F.col("total").cast("double") / _FULL_WEIGHT).alias("from_pairs"),
+        (F.col("weighted").cast("double") / F.col("total") / _FULL_WEIGHT).alias("mean_weight"),
+    )
+    linkable = lookup(held, margins.select("number"), ["number"], "left_semi")
+    pairs = keep(pair_weights(linkable, keep))
+    pairs = pairs.union(pairs.select("other", "number", "weight", "squares"))
 
     pairs = lookup(pairs, margins, ["number"])
-    pairs = lookup(pairs, margins.toDF("other", "to_pairs"), ["other"])
-    by_chance = F.col("from_pairs") / float(all_pairs or 1) * F.col("to_pairs")
-    surplus = F.col("n") - by_chance - _ERRORS * F.sqrt("n")
+    pairs = lookup(pairs, margins.drop("mean_weight").toDF("other", "to_pairs"), ["other"])
+    by_chance = F.col("from_pairs") / (all_pairs or 1.0) * F.col("to_pairs")
+    surplus = (F.col("weight") - _ERRORS * F.sqrt("squares")) / _FULL_WEIGHT - by_chance
     gain = surplus / (F.col("from_pairs") + _PRIOR_PAIRS)
-    return pairs.where(gain >= _LEAST_GAIN).select("number", "other", gain.alias("gain"))
+    linked = pairs.where(gain >= _LEAST_GAIN * F.col("mean_weight"))
+    return linked.select("number", "other", gain.alias("gain"))
 
 
 def _candidates(held: DataFrame, users: DataFrame, links: DataFrame, k: int) -> DataFrame:

@@ -8,7 +8,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from tableprep.operators import clustering, itemsets, ordering
+from tableprep.operators import clustering, itemsets, ordering, pairs
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import split_by_repeats
 from tableprep.sources.scratch import materialize
@@ -148,6 +148,22 @@ def test_frequent_sets_equal_counting_every_combination(spark, monkeypatch, sets
     assert any(len(subset) == 4 and n >= 12 for subset, n in counts.items())
 
 
+def test_pair_weights_equal_summing_every_pair_of_every_basket(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "_ITEMS_PER_BLOCK", 8)
+    monkeypatch.setattr(pairs, "_PAIRS_PER_CHUNK", 100)
+    rng = random.Random(3)
+    held, weights, squares = [], Counter(), Counter()
+    for owner, size in enumerate([1, 2, 8, 9, 60, *rng.choices(range(1, 20), k=100)]):
+        basket, weight = rng.sample(range(60), size), rng.randrange(1, 1000)
+        held += [(owner, number, size, weight) for number in basket]
+        for pair in combinations(sorted(basket), 2):
+            weights[pair] += weight
+            squares[pair] += weight**2
+    held = table(spark, held, "owner long, number long, size long, weight long")
+    found = pairs.pair_weights(held, materialize)
+    assert bag(found) == bag((*pair, weights[pair], squares[pair]) for pair in weights)
+
+
 def test_running_totals_are_planned_quickly_for_a_large_cluster(spark):
     rows = materialize(spark.range(100_000))
     started = time.perf_counter()

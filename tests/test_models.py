@@ -172,6 +172,18 @@ def test_the_rarest_of_many_names_wins_through_co_occurrence(spark):
     assert found[0] == (6000, 1, "lamp") and found[5:] == [(7000, 1, "moth"), (7000, 2, "lamp")]
 
 
+@pytest.mark.parametrize("size", [320, 700])
+def test_names_held_together_only_by_heavy_users_are_linked(spark, size):
+    others = spark.range(220 * (size - 2)).selectExpr(
+        f"id DIV {size - 2} AS user_id", f"concat('n', id % {55 * size}) AS name"
+    )
+    held = [(user, name) for user in range(20) for name in ("moth", "lamp")] + [(1000, "moth")]
+    held += [(2000 + n, f"common{n % 5}") for n in range(150)]
+    rows = others.union(spark.createDataFrame(held)).withColumn("badge_year", F.lit(2020))
+    suggestions = recommend(rows, 2024)["suggestions"]
+    assert rows_of(suggestions.where("user_id = 1000 AND place = 1"), "name") == [("lamp",)]
+
+
 def test_seasons_are_learnt_from_years_long_past(spark):
     def december_over_june(first_year: int) -> float:
         days = pd.date_range(f"{first_year}-01-01", "2023-12-31").to_pydatetime()
