@@ -5,9 +5,9 @@ owners in numpy and passes on one total per combination.
 """
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.operators.joins import lookup
-from tableprep.sources.scratch import materialize, temporary_tables
+from tableprep.sources.scratch import Keep, materialize, temporary_tables
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEMS_PER_CHUNK = 2_000_000
 _ROWS_PER_BATCH = 100_000
+_COUNTS = "items array<string>, holders bigint"
 
 
 def frequent_sets(
@@ -34,75 +35,129 @@ def frequent_sets(
     Returns ``items`` in ascending order and their ``holders``.
 
     Sets grow by one item per pass, since only a frequent set can begin a larger one (Agrawal
-    and Srikant's Apriori). Tasks are sent those beginnings a page at a time, so memory is
-    bounded however many there are.
+    and Srikant's Apriori). Those beginnings stay on the cluster, where they meet the baskets
+    that hold their first item. A task reads them a page at a time, so memory is bounded however
+    many there are.
     """
     is_frequent = F.col("holders") >= min_holders
     singles = holdings.groupBy("item").agg(F.count("*").alias("holders")).where(is_frequent)
     singles = materialize(singles)
     levels = [singles.select(F.array("item").alias("items"), "holders")]
+
+    def add_level(counts: DataFrame) -> None:
+        totals = counts.groupBy("items").agg(F.sum("holders").alias("holders"))
+        levels.append(materialize(totals.where(is_frequent)))
+
     with temporary_tables(holdings.sparkSession) as keep:
         # A basket holds frequent items only, which bounds it however much its owner holds.
         frequent = lookup(holdings, singles.select("item"), ["item"], "left_semi")
-        baskets = frequent.groupBy("owner").agg(F.collect_list("item").alias("basket"))
-        baskets = keep(baskets.where(F.size("basket") > 1).select("basket"))
-        while len(levels) < max_size and (found := levels[-1].count()):
-            pages = -(-found // sets_per_page)
-            page = F.pmod(F.xxhash64("items"), F.lit(pages))
-            extended = []
-            for number in range(pages):
-                beginnings = levels[-1].where(page == number).select("items").toArrow()
-                counts = count_extensions(baskets, beginnings["items"].to_pylist())
-                extended.append(materialize(counts.where(is_frequent)))
-            levels.append(reduce(DataFrame.union, extended))
+        basket = F.sort_array(F.collect_list("item")).alias("basket")
+        baskets = keep(frequent.groupBy("owner").agg(basket).where(F.size("basket") > 1))
+        if max_size > 1:
+            add_level(baskets.select("basket").mapInArrow(_count_pairs, _COUNTS))
+        if max_size > 2:
+            tails, shares = _tails(baskets, levels[-1], keep)
+            while len(levels) < max_size and not levels[-1].isEmpty():
+                count = partial(_count_extensions, len(levels), sets_per_page)
+                add_level(_side_by_side(tails, shares, levels[-1]).mapInArrow(count, _COUNTS))
     return reduce(DataFrame.union, levels)
 
 
-def count_extensions(baskets: DataFrame, beginnings: Sequence[Sequence[str]]) -> DataFrame:
-    """The ``holders`` of every set of ``items`` made of a beginning and one greater item.
+def _tails(baskets: DataFrame, pairs: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
+    """Each basket from every item on that begins a frequent pair, and each such item's ``shares``.
 
-    ``baskets`` has one array of distinct items, ``basket``, per owner. The beginnings are equally
-    long and each is in ascending order.
+    The tails of one ``first`` item are dealt into shares of about a chunk at most, so that a
+    common item is spread over many tasks.
     """
-    count = partial(_count_extensions, sorted(map(tuple, beginnings)))
-    partial_counts = baskets.select(F.sort_array("basket").alias("basket")).mapInArrow(
-        count, "items array<string>, holders bigint"
-    )
-    return partial_counts.groupBy("items").agg(F.sum("holders").alias("holders"))
+    starts = baskets.select("owner", "basket", F.posexplode("basket").alias("at", "first"))
+    items = F.slice("basket", F.col("at") + 1, F.size("basket") - F.col("at")).alias("items")
+    tails = starts.select("owner", "first", items).where(F.size("items") > 2)
+    sizes = keep(tails.groupBy("first").agg(F.sum(F.size("items")).alias("size")))
+    partitions = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_partition = (sizes.agg(F.sum("size")).first()[0] or 1) / partitions
+    wanted = F.ceil(F.col("size") / min(per_partition, _ITEMS_PER_CHUNK)).alias("shares")
+    firsts = pairs.select(F.col("items")[0].alias("first")).distinct()
+    shares = keep(sizes.join(firsts, "first", "left_semi").select("first", wanted))
+    share = F.pmod(F.xxhash64("owner"), F.col("shares")).alias("share")
+    return lookup(tails, shares, ["first"], "inner").select("first", share, "items"), shares
+
+
+def _side_by_side(tails: DataFrame, shares: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every share of tails, followed in its task by the sets that have the same first item."""
+    sets = sets.select(F.col("items")[0].alias("first"), "items")
+    share = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    sets = lookup(sets, shares, ["first"], "inner").select("first", share, "items", F.lit(True))
+    rows = tails.withColumn("is_set", F.lit(False)).union(sets)
+    order = ["first", "share", "is_set", F.when(F.col("is_set"), F.col("items"))]
+    return rows.repartition("first", "share").sortWithinPartitions(*order)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for baskets in _chunks(batches):
+        yield from _extend(baskets, zip(pc.unique(baskets.flatten()).to_pylist()), 1)
 
 
 def _count_extensions(
-    beginnings: list[tuple[str, ...]], batches: Iterator[pa.RecordBatch]
+    length: int, sets_per_page: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for baskets in _chunks(batches):
-        encoded = pc.dictionary_encode(baskets.flatten())
-        code_of = {item: code for code, item in enumerate(encoded.dictionary.to_pylist())}
-        codes = encoded.indices.to_numpy()
-        sizes = pc.list_value_length(baskets).to_numpy()
-        basket_ends = np.repeat(np.cumsum(sizes), sizes)
-
-        def after(positions: np.ndarray) -> np.ndarray:
-            """The positions that follow each of these within its basket."""
-            lengths = basket_ends[positions] - positions - 1
-            starts = positions + 1 - (np.cumsum(lengths) - lengths)
-            return np.repeat(starts, lengths) + np.arange(lengths.sum())
-
-        def extensions(family: list, path: list[int], positions: np.ndarray) -> Iterator:
-            """``positions`` are those that follow ``path`` in the baskets that hold it."""
-            if len(path) == len(family[0]):
-                items, holders = np.unique(codes[positions], return_counts=True)
-                yield np.column_stack([np.tile(path, (len(items), 1)), items]), holders
-                return
-            positions = positions[np.argsort(codes[positions], kind="stable")]
-            ordered = codes[positions]
-            for item, branch in groupby(family, key=lambda items: items[len(path)]):
-                code = ordered.dtype.type(code_of.get(item, -1))
-                start, end = np.searchsorted(ordered, (code, code + 1))
-                if end > start:
-                    yield from extensions(list(branch), [*path, code], after(positions[start:end]))
-
-        found = extensions(beginnings, [], np.arange(len(codes))) if beginnings else iter(())
-        yield from _as_batches(found, encoded.dictionary)
+    for _, runs in groupby(_runs(batches), key=lambda run: run[0]):
+        tails = []
+        for is_set, part in groupby(runs, key=lambda run: run[1]):
+            arrays = (items for _, _, items in part)
+            if not is_set:
+                tails = list(arrays)
+            elif tails:
+                pages = (
+                    items.slice(start, sets_per_page).to_pylist()
+                    for items in arrays
+                    for start in range(0, len(items), sets_per_page)
+                )
+                yield from _extend(pa.concat_arrays(tails), chain.from_iterable(pages), length)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, bool, pa.ListArray]]:
+    """The share, kind and ``items`` of each stretch of rows that agree in share and kind."""
+    for batch in filter(len, batches):
+        keys = [batch.column(name) for name in ("first", "share", "is_set")]
+        changes = reduce(pc.or_, (pc.not_equal(key[1:], key[:-1]) for key in keys))
+        starts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        for start, end in pairwise([0, *starts.tolist(), len(batch)]):
+            first, share, is_set = (key[start].as_py() for key in keys)
+            yield (first, share), is_set, batch.column("items")[start:end]
+
+
+def _extend(baskets: pa.ListArray, beginnings: Iterable, length: int) -> Iterator[pa.RecordBatch]:
+    """How many baskets hold each set made of a beginning and one greater item.
+
+    Baskets and beginnings are each in ascending order, and every beginning has ``length`` items.
+    """
+    encoded = pc.dictionary_encode(baskets.flatten())
+    code_of = {item: code for code, item in enumerate(encoded.dictionary.to_pylist())}
+    codes = encoded.indices.to_numpy()
+    sizes = pc.list_value_length(baskets).to_numpy()
+    basket_ends = np.repeat(np.cumsum(sizes), sizes)
+
+    def after(positions: np.ndarray) -> np.ndarray:
+        """The positions that follow each of these within its basket."""
+        lengths = basket_ends[positions] - positions - 1
+        starts = positions + 1 - (np.cumsum(lengths) - lengths)
+        return np.repeat(starts, lengths) + np.arange(lengths.sum())
+
+    def extensions(family: Iterable, path: list[int], positions: np.ndarray) -> Iterator:
+        """``positions`` are those that follow ``path`` in the baskets that hold it."""
+        if len(path) == length:
+            items, holders = np.unique(codes[positions], return_counts=True)
+            yield np.column_stack([np.tile(path, (len(items), 1)), items]), holders
+            return
+        positions = positions[np.argsort(codes[positions], kind="stable")]
+        ordered = codes[positions]
+        for item, branch in groupby(family, key=lambda items: items[len(path)]):
+            code = ordered.dtype.type(code_of.get(item, -1))
+            start, end = np.searchsorted(ordered, (code, code + 1))
+            if end > start:
+                yield from extensions(branch, [*path, code], after(positions[start:end]))
+
+    yield from _as_batches(extensions(beginnings, [], np.arange(len(codes))), encoded.dictionary)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:

@@ -148,6 +148,18 @@ def test_frequent_sets_equal_counting_every_combination(spark, monkeypatch, sets
     assert any(len(subset) == 4 and n >= 12 for subset, n in counts.items())
 
 
+def test_frequent_sets_stay_on_the_cluster_and_take_one_pass_per_size(spark, monkeypatch):
+    held = table(spark, [(n, x) for n in range(3) for x in "abcde"], "owner long, item string")
+    frame, passes = type(held), []
+    map_in_arrow = frame.mapInArrow
+    with monkeypatch.context() as patch:
+        patch.setattr(frame, "toArrow", lambda _: pytest.fail("sets left the cluster"))
+        patch.setattr(frame, "mapInArrow", lambda *args: passes.append(1) or map_in_arrow(*args))
+        found = itemsets.frequent_sets(held, 3, 3, sets_per_page=2)
+    assert bag(found) == bag((s, 3) for size in (1, 2, 3) for s in combinations("abcde", size))
+    assert len(passes) == 2
+
+
 def test_pair_weights_equal_summing_every_pair_of_every_basket(spark, monkeypatch):
     monkeypatch.setattr(pairs, "_ITEMS_PER_BLOCK", 8)
     monkeypatch.setattr(pairs, "_PAIRS_PER_CHUNK", 100)
