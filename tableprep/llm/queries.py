@@ -1,6 +1,8 @@
 """The corpus operators with their production settings, on a folder of ``<table>.parquet``.
 
-``documents`` has doc_id, text, lang, source and n_chars; ``pages`` has page_id, url and html.
+``documents`` has doc_id, text, lang, source and n_chars; ``pages`` has page_id, url and html;
+``embeddings`` has vec_id and embedding. The ``_SQL`` constants state results independently, for
+DuckDB with these tables as views.
 """
 
 import os
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tableprep.llm import (
     html_extraction,
+    infilling,
     language,
     mixing,
     packing,
@@ -17,6 +20,7 @@ from tableprep.llm import (
     sharding,
     simhash,
     tokens,
+    vector_search,
     warc,
 )
 from tableprep.llm.frames import text_of
@@ -27,6 +31,50 @@ SHARDS = 24
 SEQUENCE_TOKENS = 2048
 MIX_TEMPERATURE = 2.0
 TOKENIZER_FILE = "word_bpe_49k.json"
+QUERY_EVERY, NEIGHBOURS = 50, 5
+
+INFILLED_DOCUMENTS_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole,
+        regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units, len(units) AS n,
+        [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS a,
+        greatest(h[1] % (n + 1), h[2] % (n + 1)) AS b,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), spans AS (
+    SELECT *, coalesce(array_to_string(units[1:a], ''), '') AS head,
+        coalesce(array_to_string(units[a + 1:b], ''), '') AS middle,
+        coalesce(array_to_string(units[b + 1:n], ''), '') AS tail
+    FROM cut
+)
+SELECT doc_id, n, form,
+    CASE WHEN form <> 'plain' THEN length(head) END AS prefix_chars,
+    CASE WHEN form <> 'plain' THEN length(middle) END AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+        ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM spans
+"""
+
+NEAREST_VECTORS_SQL = """
+WITH usable AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE)::BIGINT FOR x IN embedding] AS v FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id,
+        coalesce(list_sum([p[1] * p[2] FOR p IN list_zip(q.v, c.v)]), 0)::BIGINT AS score
+    FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id, score
+FROM scored QUALIFY rank <= 5
+"""
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -104,3 +152,24 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         raise OSError(f"{gap.file} is damaged from byte {gap.start}: {gap.damage}")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return warc.resolve_revisits(records).select(*columns)
+
+
+def infilled_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cuts of every document for infilling, and digests of its output and of that restored."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return infilling.fill_in_middle(docs).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantised inner product."""
+    vectors = vector_search.quantised(read_table(spark, sf_dir, "embeddings"))
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return vector_search.top_k(vector_search.build_index(vectors), queries, NEIGHBOURS)

@@ -2,7 +2,9 @@
 
 import random
 import re
+from pathlib import Path
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import table
@@ -60,3 +62,11 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
 def has_clashing_columns_intact(result: DataFrame) -> bool:
     found = result.toArrow()
     return all(set(found[name].to_pylist()) == {"mine"} for name in CLASHING)
+
+
+def by_sql(statement: str, folder: str | Path) -> list[tuple]:
+    """What DuckDB makes of a statement on the sample tables in ``folder``."""
+    with duckdb.connect() as connection:
+        for file in Path(folder).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
+        return connection.sql(statement).fetchall()
