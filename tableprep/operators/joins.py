@@ -63,13 +63,24 @@ def _hot_values(rows: DataFrame, value: Column) -> list:
 
 
 def _size_in_memory(table: DataFrame) -> int:
-    size = F.lit(_BYTES_PER_FIELD * (len(table.columns) + 1))
-    for field in table.schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType):
-            size += F.coalesce(F.octet_length(col(field.name)), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"cannot bound the size of the nested column {field.name}")
-    return table.agg(total(size)).first()[0]
+    sizes = (_size_of(col(field.name), field.dataType) for field in table.schema)
+    return table.agg(total(sum(sizes, F.lit(_BYTES_PER_FIELD)))).first()[0]
+
+
+def _size_of(value: Column, data_type: T.DataType) -> Column:
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(data_type, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(data_type, T.StructType):
+        content = sum((_size_of(value[field.name], field.dataType) for field in data_type), nothing)
+    elif isinstance(data_type, T.ArrayType):
+        inner = data_type.elementType
+        content = F.aggregate(value, nothing, lambda size, each: size + _size_of(each, inner))
+    elif isinstance(data_type, T.AtomicType):
+        return F.lit(_BYTES_PER_FIELD)
+    else:
+        raise TypeError(f"cannot bound the size of a {data_type.simpleString()}")
+    return F.coalesce(content, nothing) + _BYTES_PER_FIELD
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
