@@ -5,17 +5,24 @@ what is new and stops, so every result has come through several batches and rest
 """
 
 from collections.abc import Callable
+from dataclasses import replace
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.badges import BADGES, live
-from tableprep.sources.landing import deliveries, land_lines
+from tableprep.plans.report import Report
+from tableprep.sources.landing import deliveries, deliveries_in_order, land_lines
 from tableprep.sources.scratch import scratch_path
 from tableprep.sources.tables import read_table
 from tableprep.streaming import feed as jobs
+from tableprep.streaming.corrections import Corrections
 from tableprep.streaming.ingest import LineIngest
 from tableprep.streaming.runtime import Schedule
+from tableprep.streaming.silences import Silences
+
+Job = TypeVar("Job", Corrections, Silences)
 
 _DELIVERIES = 3
 # A partition of the state has a fixed cost in every batch, and should not grow without bound.
@@ -63,6 +70,19 @@ def stream_award_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return bursts.read()
 
 
+def stream_pair_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each correction with the message that it corrects, and list those that came too late."""
+    corrections, schedule = _replay_in_order(spark, data_dir, Corrections)
+    Report(account=corrections.account(schedule)).save()
+    return corrections.outcomes()
+
+
+def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raise an alarm when a badge does not arrive for over a week, and close it when it returns."""
+    silences, _ = _replay_in_order(spark, data_dir, Silences)
+    return silences.alarms()
+
+
 def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the dump of lines as its parts land, and account for every line of each file."""
     lines = read_table(spark, data_dir, "badge_xml_lines")
@@ -78,12 +98,27 @@ def stream_xml_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay(
     spark: SparkSession, data_dir: str, start: Callable[[jobs.Feed, Schedule], StreamingQuery]
 ) -> jobs.Feed:
-    archive = read_table(spark, data_dir, "badge_feed")
-    messages, cores = archive.count(), spark.sparkContext.defaultParallelism
-    partitions = max(min(cores, messages // _FEWEST_MESSAGES), messages // _MOST_MESSAGES, 1)
-    feed = jobs.Feed(spark, scratch_path(spark, "inbox"), BADGES)
-    schedule = Schedule(scratch_path(spark, "progress"), state_partitions=partitions)
+    archive, feed, schedule = _archived_feed(spark, data_dir)
     for delivery in deliveries(archive, _DELIVERIES):
         delivery.write.mode("append").parquet(feed.path)
         start(feed, schedule).awaitTermination()
     return feed
+
+
+def _replay_in_order(spark: SparkSession, data_dir: str, kind: type[Job]) -> tuple[Job, Schedule]:
+    """Replay the feed as it was received. A delivery's files have no order, so it is one batch."""
+    archive, feed, schedule = _archived_feed(spark, data_dir)
+    job, schedule = kind(feed, scratch_path(spark, "log")), replace(schedule, max_batch_bytes=2**62)
+    for delivery in deliveries_in_order(archive, _DELIVERIES, jobs.RECEIVED_AT):
+        delivery.write.mode("append").parquet(feed.path)
+        job.start(schedule).awaitTermination()
+    return job, schedule
+
+
+def _archived_feed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, jobs.Feed, Schedule]:
+    """The archive, an empty feed to replay it into, and a schedule that suits its size."""
+    archive = read_table(spark, data_dir, "badge_feed")
+    messages, cores = archive.count(), spark.sparkContext.defaultParallelism
+    partitions = max(min(cores, messages // _FEWEST_MESSAGES), messages // _MOST_MESSAGES, 1)
+    feed = jobs.Feed(spark, scratch_path(spark, "inbox"), BADGES)
+    return archive, feed, Schedule(scratch_path(spark, "progress"), state_partitions=partitions)

@@ -5,6 +5,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.functions.columns import col
+from tableprep.functions.times import to_micros
 from tableprep.sources.xml import LABELLED_LINES, XmlDump
 
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
@@ -48,3 +50,14 @@ def deliveries(table: DataFrame, count: int) -> Iterator[DataFrame]:
     delivery = F.pmod(F.xxhash64("_metadata.file_name", "_metadata.row_index"), F.lit(count))
     for number in range(count):
         yield table.where(delivery == number)
+
+
+def deliveries_in_order(table: DataFrame, count: int, time: str) -> Iterator[DataFrame]:
+    """Cut all rows of a table into ``count`` deliveries of about equal size, by rising ``time``."""
+    micros = to_micros(col(time))
+    shares = [number / count for number in range(1, count + 1)]
+    (ends,) = table.agg(F.percentile_approx(micros, shares)).first()
+    passed = (F.when(micros > end, 1).otherwise(0) for end in (ends or [])[:-1])
+    delivery = sum(passed, F.lit(0))
+    for number in range(count):
+        yield table.where(delivery == number)

@@ -6,6 +6,7 @@ ids of all messages stay in the stream's state: eight bytes of key each, on disk
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableprep.functions.columns import col, cols
-from tableprep.functions.times import day_of
+from tableprep.functions.times import day_of, to_micros
 from tableprep.operators.checks import count_violations
 from tableprep.operators.cleaning import clean
 from tableprep.operators.keys import keep_latest
@@ -29,6 +30,7 @@ from tableprep.streaming.runtime import Batch, Schedule
 
 MESSAGE_ID = "message_id"
 RECEIVED_AT = "received_at"
+ARRIVAL = "arrival"
 
 
 @dataclass(frozen=True)
@@ -48,10 +50,24 @@ class Feed:
         envelope = T.StructType().add(MESSAGE_ID, "long").add(RECEIVED_AT, "timestamp_ntz")
         return T.StructType([*envelope, *self.spec.raw_schema])
 
+    def deliveries(self, schedule: Schedule) -> DataFrame:
+        """The stream of messages, with some of their copies."""
+        delivered = schedule.reader(self.spark).schema(self.schema).parquet(self.path)
+        return thin_out_copies(delivered, MESSAGE_ID)
+
     def messages(self, schedule: Schedule) -> DataFrame:
         """The stream of first deliveries."""
-        deliveries = schedule.reader(self.spark).schema(self.schema).parquet(self.path)
-        return thin_out_copies(deliveries, MESSAGE_ID).dropDuplicates([MESSAGE_ID])
+        return self.deliveries(schedule).dropDuplicates([MESSAGE_ID])
+
+
+def with_watermark(deliveries: DataFrame, delay: timedelta) -> DataFrame:
+    """Add ``arrival``, under a watermark that passes only what is over ``delay`` behind the newest.
+
+    Watermarks count milliseconds from 1970, so earlier messages are taken to arrive just after it.
+    """
+    arrival = F.timestamp_micros(F.greatest(to_micros(F.col(RECEIVED_AT)), F.lit(1000)))
+    millis = delay // timedelta(milliseconds=1) + 1
+    return deliveries.withColumn(ARRIVAL, arrival).withWatermark(ARRIVAL, f"{millis} milliseconds")
 
 
 def thin_out_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -47,6 +47,11 @@ class Schedule:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         return spark.readStream.option("maxBytesPerTrigger", self.max_batch_bytes)
 
+    def state(self, spark: SparkSession, after_batch: int | None = None) -> DataFrame:
+        """Each ``key`` and ``value`` that the stream holds, by default after its last batch."""
+        options = {} if after_batch is None else {"batchId": after_batch}
+        return spark.read.format("statestore").load(self.checkpoint, **options)
+
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a stream. Unless the session says otherwise, its state is on disk, in RocksDB."""
         settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}

@@ -1,5 +1,4 @@
 from datetime import timedelta
-from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,6 +22,7 @@ from tests.support import (
     data_files,
     element,
     rows_of,
+    stop_after,
     table,
     write_files,
 )
@@ -46,18 +46,6 @@ def deliver(feed: jobs.Feed, *numbered: tuple[int, tuple]) -> None:
     rows.coalesce(1).write.mode("append").parquet(feed.path)
 
 
-def stop_after(monkeypatch, owner: object, method: str, call: int) -> None:
-    """Let the method do its work, and lose the application as its ``call``-th call returns."""
-    work, calls = getattr(owner, method), count(1)
-
-    def stopping(*args, **kwargs):
-        work(*args, **kwargs)
-        if next(calls) == call:
-            raise Stopped
-
-    monkeypatch.setattr(owner, method, stopping)
-
-
 def test_messages_are_appended_once_however_late_a_copy_comes(spark, feed, schedule, tmp_path):
     store, settings = str(tmp_path / "store"), spark.conf.getAll
     deliver(feed, (1, award(date="2099-01-01")), (1, award(date="2099-01-01")))
