@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tableprep.functions.columns import col, cols
+from tableprep.functions.columns import col, cols, unused_name
 from tableprep.operators.cleaning import clean
+from tableprep.operators.intervals import point_in_time_join
 from tableprep.operators.joins import lookup
 from tableprep.plans.report import Report
-from tableprep.sources.buckets import Buckets
-from tableprep.sources.parquet import Dataset
-from tableprep.sources.scratch import temporary_tables
+from tableprep.sources import filesystem
+from tableprep.sources.parquet import Dataset, UnsafeDestination
+from tableprep.sources.scratch import Keep, materialize, temporary_tables
 from tableprep.spec import TableSpec
 
 _PERIOD = T.StructType(
@@ -32,24 +33,30 @@ class History:
     """A store with a row per version and unbroken period of being current.
 
     A version is a clean row. Its period runs from ``valid_from`` up to ``valid_to``, which is null
-    while it lasts, and ``message_id`` is the message that began it, null for a dump. Deliveries are
-    added in the order they were made, and adding the latest again changes nothing. Rows lie in
-    buckets of keys, and a feed rewrites only the buckets of its own.
+    while it lasts, and ``message_id`` is the message that began it, null for a dump.
+
+    Each dump stores the periods that have ended since the one before, which are never written
+    again, and those that are open. Messages are only appended to a log, and are applied to the open
+    periods on reading, until the next dump. A delivery therefore costs its own size, and how the
+    feed is divided into deliveries makes no difference. Adding the latest delivery again changes
+    nothing.
     """
 
     spark: SparkSession
     path: str
     spec: TableSpec
-    buckets: Buckets = Buckets()
-
-    @property
-    def store(self) -> Dataset:
-        version = [field for field in self.spec.clean_schema if field.name != self.spec.year]
-        schema = T.StructType([*version, *_PERIOD])
-        return self.buckets.below(Dataset(self.spark, self.path, schema))
 
-    def read(self) -> DataFrame:
-        return self.store.read_or_empty().drop(self.buckets.column)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """All periods, or only those of the keys in the one column of ``keys``."""
+        dumps = len(self._dump_times())
+        ended = self._stored.read_or_empty().where(f"dump <= {dumps} AND is_open = 0")
+        tables = [self._periods(ended), *self._since_dump(dumps)]
+        if keys is not None:
+            wanted = materialize(keys.toDF("key").distinct())
+            tables = [lookup(table, wanted, ["key"], "left_semi") for table in tables]
+        ended, opened, messages = tables
+        periods = ended.unionByName(_continued(opened, messages, materialize))
+        return periods.select("version.*", *_PERIOD.names)
 
     def as_of(self, moment: datetime) -> DataFrame:
         """The versions that were current at ``moment``."""
@@ -57,52 +64,100 @@ class History:
         current = (F.col("valid_from") <= time) & (end.isNull() | (end > time))
         return self.read().where(current).drop(*_PERIOD.names)
 
+    def versions_at(
+        self, rows: DataFrame, key: str, time: str, just_before: bool = False
+    ) -> DataFrame:
+        """Give each row of any table the versions of its ``key`` that were current at its ``time``.
+
+        Adds the version's other columns and ``valid_from``, on the terms of
+        :func:`~tableprep.operators.intervals.point_in_time_join`. With ``just_before``, changes at
+        the very time are not yet seen.
+        """
+        periods = self.read(rows.select(col(key))).drop("message_id")
+        names = [key if n == self.spec.key.name else unused_name(n, [key]) for n in periods.columns]
+        periods = materialize(periods.toDF(*names))
+        found = point_in_time_join(rows, periods, key, time, just_before, *names[-2:])
+        return found.select(*cols(found.columns[:-1]))
+
     def add_dump(self, raw: DataFrame, taken: datetime, report_to: str | None = None) -> Report:
         """Make exactly the dump's distinct versions current. Rows without a key are ``keyless``."""
-        self.store.recover()
-        rows, report = self._keyed(clean(raw, self.spec), report_to)
-        stored, time = self._periods(self.read()), _literal(taken)
-        if not stored.where(F.greatest("valid_from", "valid_to") > time).isEmpty():
+        earlier, time = self._dump_times(), _literal(taken)
+        opened, messages = self._since_dump(len(earlier))
+        has_later_messages = not messages.where(F.col("arrived") > time).isEmpty()
+        if has_later_messages or max(earlier, default=taken) > taken:
             raise ValueError(f"the history already goes beyond {taken}")
-        is_open = F.col("valid_to").isNull()
-        offered = rows.select("key", "version", F.lit(True).alias("offered"))
-        versions = stored.where(is_open).unionByName(offered, allowMissingColumns=True)
-        periods = versions.groupBy("key", "version").agg(
-            F.coalesce(F.max("valid_from"), time).alias("valid_from"),
-            F.when(F.count("offered") == 0, time).alias("valid_to"),
-            F.max("message_id").alias("message_id"),
-        )
-        self._write(stored.where(~is_open).unionByName(periods))
+        rows, report = self._keyed(clean(raw, self.spec), report_to)
+        is_open, number = F.col("valid_to").isNull(), len(earlier) + 1
+        with temporary_tables(self.spark) as keep:
+            stored = _continued(opened, messages, keep)
+            offered = rows.select("key", "version", F.lit(True).alias("offered"))
+            versions = stored.where(is_open).unionByName(offered, allowMissingColumns=True)
+            periods = versions.groupBy("key", "version").agg(
+                F.coalesce(F.max("valid_from"), time).alias("valid_from"),
+                F.when(F.count("offered") == 0, time).alias("valid_to"),
+                F.max("message_id").alias("message_id"),
+            )
+            periods = stored.where(~is_open).unionByName(periods)
+            flat = periods.select("version.*", *_PERIOD.names, is_open.cast("int").alias("is_open"))
+            writer = flat.write.partitionBy("is_open").option("partitionOverwriteMode", "static")
+            writer.parquet(f"{self._stored.path}/dump={number}", "overwrite", compression="snappy")
+        # The dump counts from here on, so a stop before this leaves the history as it was.
+        filesystem.write_text(self.spark, f"{self.path}/dumps/{number}", taken.isoformat())
+        self._stored.empty_partition(number - 1, 1)
         return report
 
     def add_feed(
         self, messages: DataFrame, not_before: datetime, report_to: str | None = None
     ) -> Report:
-        """Apply raw records with a ``message_id`` and a ``received_at``, once each and in order.
+        """Add raw records with a ``message_id`` and a ``received_at``, once each and in order.
 
         A message makes its version the only current one of its key, at the key's greatest time of
-        arrival so far but not before ``not_before``. Messages without a key are ``keyless``.
+        arrival so far, but not before ``not_before`` or the latest dump. Messages without a key are
+        ``keyless``.
         """
-        self.store.recover()
+        dumps, number = self._dump_times(), F.col("message_id")
         cleaned = clean(messages, self.spec, keep=["message_id", "received_at"])
         rows, report = self._keyed(cleaned, report_to)
-        with temporary_tables(self.spark) as keep:
-            arrivals = rows.groupBy("key", "message_id", "version")
-            rows = keep(arrivals.agg(F.max("received_at").alias("received_at")))
-            leaves = self.store.leaves_of(self.buckets.assign(rows, "key"))
-            stored = self._periods(self.store.read_or_empty().where(self.store.in_leaves(leaves)))
-            reached = stored.groupBy("key").agg(
-                F.max("message_id").alias("applied"),
-                F.max(F.greatest("valid_from", "valid_to")).alias("reached"),
-            )
-            fresh = lookup(rows, keep(reached), ["key"]).where(
-                F.col("applied").isNull() | (F.col("message_id") > F.col("applied"))
-            )
-            arrived = F.greatest("received_at", "reached", _literal(not_before))
-            runs = keep(_runs(keep(fresh.withColumn("arrived", arrived))))
-            self._write(_continued(stored, runs))
+        least, greatest = rows.agg(F.min(number), F.max(number)).first()
+        logged = self._log.read_or_empty().where(number.between(least, greatest)).select(number)
+        arrived = F.greatest(F.max("received_at"), _literal(max([not_before, *dumps])))
+        once = rows.groupBy(number, "version").agg(arrived.alias("arrived"))
+        fresh = once.join(logged.hint("merge"), "message_id", "left_anti")
+        self._log.append(fresh.select("*", "version.*", F.lit(len(dumps)).alias("dump")))
         return report
 
+    @property
+    def _stored(self) -> Dataset:
+        return self._table("periods", _PERIOD, "dump", "is_open")
+
+    @property
+    def _log(self) -> Dataset:
+        """The messages, by the number of the dump that they follow."""
+        arrival = T.StructType().add("message_id", "long").add("arrived", "timestamp_ntz")
+        return self._table("messages", arrival, "dump")
+
+    def _table(self, name: str, beside_version: T.StructType, *folders: str) -> Dataset:
+        version = [field for field in self.spec.clean_schema if field.name != self.spec.year]
+        numbers = [T.StructField(folder, T.IntegerType()) for folder in folders]
+        schema = T.StructType([*version, *beside_version, *numbers])
+        return Dataset(self.spark, f"{self.path}/{name}", schema, folders)
+
+    def _dump_times(self) -> list[datetime]:
+        for name in filesystem.names_in(self.spark, self.path):
+            if name not in ("dumps", "periods", "messages") and name[0] not in "_.":
+                raise UnsafeDestination(f"{self.path} holds {name}, which is no part of a history")
+        folder = f"{self.path}/dumps"
+        numbers = filter(str.isdigit, filesystem.names_in(self.spark, folder))
+        texts = (filesystem.read_text(self.spark, f"{folder}/{number}") for number in numbers)
+        return sorted(map(datetime.fromisoformat, texts))
+
+    def _since_dump(self, number: int) -> tuple[DataFrame, DataFrame]:
+        """The periods that a dump left open, and the messages that followed it."""
+        opened = self._stored.read_or_empty().where(f"dump = {number} AND is_open = 1")
+        logged = self._log.read_or_empty().where(f"dump = {number}")
+        key = col(self.spec.key.name).alias("key")
+        return self._periods(opened), logged.select(key, self._version(), "message_id", "arrived")
+
     def _keyed(self, cleaned: DataFrame, report_to: str | None) -> tuple[DataFrame, Report]:
         key = col(self.spec.key.name)
         report = Report(keyless=cleaned.where(key.isNull())).save(report_to)
@@ -117,11 +172,6 @@ class History:
     def _periods(self, stored: DataFrame) -> DataFrame:
         return stored.select(col(self.spec.key.name).alias("key"), self._version(), *_PERIOD.names)
 
-    def _write(self, periods: DataFrame) -> None:
-        """Replace the buckets that ``periods`` fall into. A history never loses one."""
-        rows = periods.select("version.*", *_PERIOD.names)
-        self.store.rewrite(self.buckets.assign(rows, self.spec.key.name), leaves=())
-
 
 def _literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
@@ -141,17 +191,19 @@ def _runs(messages: DataFrame) -> DataFrame:
     return _with_extremes(changes, {"valid_to": F.col("valid_from")}, later=True)
 
 
-def _continued(stored: DataFrame, runs: DataFrame) -> DataFrame:
-    """The stored periods and the new ones. A first run that restates a version prolongs it."""
-    is_open = F.col("valid_to").isNull()
+def _continued(opened: DataFrame, messages: DataFrame, keep: Keep) -> DataFrame:
+    """Open periods as messages leave them, and the new ones. Restating a version prolongs it."""
+    if messages.isEmpty():
+        return opened
+    runs = keep(_runs(messages))
     firsts = runs.where("first").select("key", F.struct("version", "valid_from", "valid_to"))
-    current = stored.where(is_open).join(firsts.toDF("key", "run").hint("merge"), "key", "left")
+    current = lookup(opened, firsts.toDF("key", "run"), ["key"])
     restated = F.col("run.version") == F.col("version")
     end = F.when(restated, F.col("run.valid_to")).otherwise(F.col("run.valid_from"))
-    known = stored.where(is_open).select("version", F.lit(True).alias("first"))
-    begun = runs.join(known.hint("merge"), ["version", "first"], "left_anti").drop("first")
-    ended = current.withColumn("valid_to", end).drop("run")
-    return stored.where(~is_open).unionByName(ended).unionByName(begun)
+    prolonged = current.where(restated).select("key")
+    begun = runs.where("first").join(prolonged.hint("merge"), "key", "left_anti")
+    begun = begun.unionByName(runs.where("NOT first")).drop("first")
+    return current.withColumn("valid_to", end).drop("run").unionByName(begun)
 
 
 def _with_extremes(rows: DataFrame, values: Mapping[str, Column], later: bool) -> DataFrame:

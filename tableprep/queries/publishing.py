@@ -126,11 +126,17 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def award_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of every award through both dumps and the feed; return that history."""
-    history = History(spark, _new_store(spark), BADGES)
-    history.add_dump(earlier_badges(spark, data_dir), EARLIER_DUMP_TAKEN)
-    history.add_dump(raw_badges(spark, data_dir), DUMP_TAKEN)
-    history.add_feed(read_table(spark, data_dir, "badge_feed"), not_before=DUMP_TAKEN)
-    return history.read()
+    return _whole_history(spark, data_dir).read()
+
+
+def versions_at_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message of the feed with the versions of its award that held just before it arrived."""
+    key = F.col(BADGES.key.raw).alias(BADGES.key.name)
+    messages = read_table(spark, data_dir, "badge_feed").select("message_id", key, "received_at")
+    messages = materialize(messages.dropna(subset=BADGES.key.name).distinct())
+    history = _whole_history(spark, data_dir)
+    found = history.versions_at(messages, BADGES.key.name, "received_at", just_before=True)
+    return found.drop("received_at")
 
 
 def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,6 +168,14 @@ def profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparing.drift(earlier_badges(spark, data_dir), raw_badges(spark, data_dir), columns)
 
 
+def _whole_history(spark: SparkSession, data_dir: str) -> History:
+    history = History(spark, _new_store(spark), BADGES)
+    history.add_dump(earlier_badges(spark, data_dir), EARLIER_DUMP_TAKEN)
+    history.add_dump(raw_badges(spark, data_dir), DUMP_TAKEN)
+    history.add_feed(read_table(spark, data_dir, "badge_feed"), not_before=DUMP_TAKEN)
+    return history
+
+
 def _new_store(spark: SparkSession) -> str:
     return scratch_path(spark, "store")
 

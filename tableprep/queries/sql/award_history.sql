@@ -1,21 +1 @@
-WITH stated AS (
-    SELECT id, {id: id, user_id: user_id, name: name, date: date, badge_class: badge_class,
-            tag_based: tag_based} AS version, message_id,
-        CASE dump WHEN 'prev' THEN TIMESTAMP '2023-04-01' ELSE greatest(TIMESTAMP '2025-01-01',
-            max(received_at) OVER (PARTITION BY id, dump ORDER BY message_id)) END AS moment,
-        CASE dump WHEN 'prev' THEN 1 WHEN 'new' THEN 2
-            ELSE 2 + dense_rank() OVER (PARTITION BY id, dump ORDER BY message_id) END AS step
-    FROM judged WHERE id IS NOT NULL
-), steps AS (
-    SELECT id, step, moment, message_id FROM stated
-    UNION SELECT id, 2, TIMESTAMP '2025-01-01', NULL FROM stated
-), periods AS (
-    SELECT id, version, min(step) AS first_step, max(step) AS last_step
-    FROM (
-        SELECT *, step - dense_rank() OVER (PARTITION BY id, version ORDER BY step) AS run FROM stated
-    ) GROUP BY id, version, run
-)
-SELECT unnest(version), began.moment AS valid_from, ended.moment AS valid_to, began.message_id
-FROM periods
-JOIN steps began ON began.id = periods.id AND began.step = first_step
-LEFT JOIN steps ended ON ended.id = periods.id AND ended.step = last_step + 1
+SELECT * FROM version_periods

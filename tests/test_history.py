@@ -2,7 +2,8 @@ import pytest
 
 from tableprep.badges import BADGES
 from tableprep.plans.history import History
-from tests.support import FEED_SCHEMA, at, award, bag, raw, table
+from tableprep.sources import filesystem
+from tests.support import FEED_SCHEMA, Stopped, at, award, bag, data_files, raw, stop, table
 
 FIRST, SECOND = at("2023-04-01"), at("2025-01-01")
 EARLIER = [award(1, name="a"), award(1, name=" A"), award(2, name="a"), award(3, name=None)]
@@ -54,3 +55,52 @@ def test_periods_follow_dumps_and_messages_and_repeats_change_nothing(spark, tmp
     assert names_at("2025-03-01") == bag([(1, "b"), (2, "a"), (3, None)])
     with pytest.raises(ValueError, match="already goes beyond"):
         history.add_dump(raw(spark, LATER), SECOND)
+
+
+@pytest.fixture
+def history(spark, tmp_path):
+    history = History(spark, str(tmp_path), BADGES)
+    history.add_dump(raw(spark, EARLIER), FIRST)
+    history.add_dump(raw(spark, LATER), SECOND)
+    return history
+
+
+@pytest.mark.parametrize("parts", [(FEED[:2], FEED[2:]), (FEED[3:], FEED[2:3], FEED[:2])])
+def test_deliveries_in_any_division_and_order_only_add_files(spark, tmp_path, history, parts):
+    for part in parts:
+        before = data_files(tmp_path)
+        history.add_feed(messages(spark, part), SECOND)
+        assert before.items() < data_files(tmp_path).items()
+    assert periods(history) == bag(PERIODS)
+
+
+def test_a_later_dump_settles_the_feed_even_after_a_stop(spark, tmp_path, history, monkeypatch):
+    history.add_feed(messages(spark, FEED), SECOND)
+    ended = {name: time for name, time in data_files(tmp_path).items() if "is_open=0" in name}
+    third = at("2026-01-01")
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(filesystem, "write_text", stop)
+        history.add_dump(raw(spark, []), third)
+    assert periods(history) == bag(PERIODS)
+
+    history.add_dump(raw(spark, [award(1, name="b"), award(3, name=None)]), third)
+    history.add_feed(messages(spark, FEED), third)
+    assert periods(history) == bag([*PERIODS[:5], (2, "a", SECOND, third, 20), PERIODS[6]])
+    assert ended and ended.items() <= data_files(tmp_path).items()
+
+
+def test_any_table_of_keys_and_times_gets_its_versions(spark, history):
+    history.add_feed(messages(spark, FEED), SECOND)
+    asked = [(1, at("2025-02-01")), (1, at("2025-03-01")), (2, at("2023-04-01")), (9, SECOND)]
+    rows = table(spark, asked, "name bigint, valid_to timestamp_ntz")
+
+    def found(just_before):
+        versions = history.versions_at(rows, "name", "valid_to", just_before)
+        return bag(versions.select("name", "name_", "valid_from"))
+
+    assert found(False) == bag(
+        [(1, "b", SECOND), (1, "b", at("2025-03-01")), (2, "a", FIRST), (9, None, None)]
+    )
+    assert found(True) == bag(
+        [(1, "a", FIRST), (1, "b", SECOND), (1, "b", SECOND), (2, None, None), (9, None, None)]
+    )
