@@ -1,4 +1,4 @@
-"""Which badges go together, and which follow one another."""
+"""Which badges go together or follow one another, and which accounts hold the same ones."""
 
 from fractions import Fraction
 from math import ceil
@@ -11,6 +11,8 @@ from tableprep.operators.itemsets import frequent_sets
 from tableprep.operators.joins import lookup
 from tableprep.operators.ordering import first_rows_per_group, with_next
 from tableprep.operators.profiling import group_sizes
+from tableprep.operators.sequences import frequent_sequences
+from tableprep.operators.similarity import similar_groups
 from tableprep.sources.scratch import materialize, temporary_tables
 
 
@@ -73,6 +75,32 @@ def next_badges(awards: DataFrame, k: int = 3) -> DataFrame:
     return top.join(totals, "name").select("name", "place", "next_name", "n", share)
 
 
+def frequent_paths(
+    awards: DataFrame, min_users: int = 10, min_support: Fraction = Fraction(1, 100)
+) -> DataFrame:
+    """The lists of two or more names that enough users earn in order, whatever lies between.
+
+    Awards of the same instant make no step. ``support`` is a share of the users with a dated name.
+    """
+    dated = awards.where(has_user()).select("user_id", "name", "date").dropna()
+    with temporary_tables(awards.sparkSession) as keep:
+        events = keep(dated.distinct().toDF("owner", "item", "time"))
+        users = events.select("owner").distinct().count()
+        paths = frequent_sequences(events, max(min_users, ceil(min_support * users)))
+    return paths.where(F.size("items") > 1).select(
+        F.col("items").alias("names"),
+        F.size("items").alias("entries"),
+        "followers",
+        (F.col("followers") / max(users, 1)).alias("support"),
+    )
+
+
+def similar_accounts(awards: DataFrame, threshold: Fraction = Fraction(7, 10)) -> DataFrame:
+    """Groups of users linked by sharing ``threshold`` of the names that either of two holds."""
+    groups = similar_groups(holdings(awards), threshold)
+    return groups.withColumnsRenamed({"owner": "user_id", "size": "names"})
+
+
 def _frequent(
     awards: DataFrame, max_size: int, min_users: int, min_support: Fraction
 ) -> tuple[DataFrame, int]:

@@ -63,6 +63,15 @@ def with_total_before(df: DataFrame, order: Sequence[str], weight: Column, name:
     return totalled.select(*cols(df.columns), before.alias(name))
 
 
+def with_range(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Cut the order into ranges of about equal size, and add each row's rising range number.
+
+    Rows that tie share a range. ``df`` is read more than once, so it should be a written table.
+    """
+    ranged, _ = _in_ranges(df, order)
+    return ranged.withColumnRenamed("_range", name)
+
+
 def gaps(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The runs of integers unused between neighbouring values of ``column``, per ``by``.
 

@@ -68,6 +68,16 @@ def next_badge(spark: SparkSession, data_dir: str) -> DataFrame:
     return affinity.next_badges(awards(spark, data_dir))
 
 
+def frequent_award_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ordered paths of badges, of any length, that at least 1% of the users follow."""
+    return affinity.frequent_paths(awards(spark, data_dir))
+
+
+def similar_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of accounts whose sets of badges are nearly equal, each with a representative."""
+    return affinity.similar_accounts(awards(spark, data_dir))
+
+
 def tag_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag in a topic with the tags that the same users earn badges in."""
     return topics.find_topics(awards(spark, data_dir))["tags"]
