@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import as_rows, col, cols, row_hash, total
 from tableprep.functions.times import from_micros, month_of, to_micros
+from tableprep.operators.joins import lookup
 
 # 2^15 HyperLogLog registers: a standard error of 0.6%, and exact counts for small sets.
 _LOG_REGISTERS = 15
@@ -15,6 +16,9 @@ _QUANTILE_SKETCH_SIZE = 16_384
 # Counters per frequent-items sketch and listed value: counts are off by under a tenth of the
 # share that makes a value frequent.
 _COUNTERS_PER_ITEM = 100
+# A theta sketch of 2^16 hashes: exact up to that many values, and beyond it a standard error of
+# 0.4% of the union for the union and less for any part of it.
+_LOG_THETA_ENTRIES = 16
 
 
 def distinct_sketch(value: Column) -> Column:
@@ -102,3 +106,44 @@ def approx_frequent_values(df: DataFrame, columns: Sequence[str], share: float =
     items = sketched.select("column_name", F.inline("top"), "present")
     frequent = items.where(F.col("count") >= 0.75 * share * F.col("present"))
     return frequent.withColumnRenamed("count", "approx_n")
+
+
+def set_sketches(df: DataFrame, by: str, value: str) -> DataFrame:
+    """Per group, its rows ``n`` and a theta ``sketch`` of at most 1 MB of its distinct values.
+
+    Such a sketch keeps the smallest hashes themselves, so unlike HyperLogLog it can be intersected
+    and subtracted. Rows with a null group or value are left out.
+    """
+    known = df.where(col(by).isNotNull() & col(value).isNotNull())
+    sketch = F.theta_sketch_agg(row_hash([col(value)]), _LOG_THETA_ENTRIES)
+    return known.groupBy(col(by)).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+
+
+def merge_set_sketches(sketches: DataFrame, by: str) -> DataFrame:
+    """Unite :func:`set_sketches`, to add a delivery to stored ones or to make years of months."""
+    united = F.theta_union_agg("sketch", _LOG_THETA_ENTRIES)
+    return sketches.groupBy(col(by)).agg(total("n").alias("n"), united.alias("sketch"))
+
+
+def set_overlaps(sketches: DataFrame, by: str) -> DataFrame:
+    """For every two groups of written :func:`set_sketches`, estimates of the values they share.
+
+    ``<by>_a`` is the lesser group. Values are in ``both``, are ``lost`` from it or ``gained`` by
+    the other, and are in ``either``. The pairs are listed from the groups' names alone.
+    """
+    a, b = f"{by}_a", f"{by}_b"
+    later = Window.orderBy(col(by)).rowsBetween(1, Window.unboundedFollowing)
+    groups = sketches.select(col(by).alias(a), F.collect_list(col(by)).over(later).alias("later"))
+    pairs = groups.select(col(a), F.explode("later").alias(b))
+    pairs = pairs.repartition(sketches.sparkSession.sparkContext.defaultParallelism)
+    for name, side in [(a, "a"), (b, "b")]:
+        own = sketches.select(col(by), "n", "sketch").toDF(name, f"rows_{side}", f"sketch_{side}")
+        pairs = lookup(pairs, own, [name], "inner")
+    parts = {
+        "both": F.theta_intersection("sketch_a", "sketch_b"),
+        "lost": F.theta_difference("sketch_a", "sketch_b"),
+        "gained": F.theta_difference("sketch_b", "sketch_a"),
+        "either": F.theta_union("sketch_a", "sketch_b", _LOG_THETA_ENTRIES + 1),
+    }
+    estimates = [F.theta_sketch_estimate(part).alias(f"approx_{n}") for n, part in parts.items()]
+    return pairs.select(col(a), col(b), "rows_a", "rows_b", *estimates)

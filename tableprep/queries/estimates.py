@@ -23,6 +23,14 @@ def approx_users_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_by_period(stored).withColumnRenamed("approx_distinct", "approx_users")
 
 
+def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of each year's users, then estimate whom two years share, lose and gain."""
+    dated = awards(spark, data_dir).withColumnRenamed(BADGES.year, "year")
+    yearly = sketches.set_sketches(dated, "year", "user_id")
+    stored = write_parquet(yearly, scratch_path(spark, "sketches")).read()
+    return sketches.set_overlaps(stored, "year")
+
+
 def approx_date_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the date per class: a range check that stray dates cannot distort."""
     classed = awards(spark, data_dir).where(spec.has_class())

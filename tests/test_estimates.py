@@ -2,14 +2,18 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
+from functools import reduce
+from itertools import combinations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.operators import sketches
 from tableprep.operators.sampling import stratified_sample
+from tableprep.queries.estimates import approx_audience_overlap
 from tableprep.sources.scratch import materialize
 from tests.support import at, bag, rows_of, table
 
@@ -106,3 +110,36 @@ def test_copies_are_as_likely_to_be_drawn_as_other_rows(spark):
     copies_drawn = stratified_sample(df, ["stratum"], 10).where("value = 29").count()
     deviation = (strata * 10 * 0.3 * 0.7) ** 0.5
     assert abs(copies_drawn - strata * 3) < 4 * deviation
+
+
+def overlap(first, second):
+    first, second = set(first), set(second)
+    return [len(part) for part in (first & second, first - second, second - first, first | second)]
+
+
+def test_overlaps_of_large_audiences_come_from_bounded_sketches(spark, tmp_path):
+    spans = {1: (0, 900_000), 2: (700_000, 1_200_000), 3: (899_990, 900_010), 4: (-9, -6)}
+    years = [spark.range(*span).withColumn("year", F.lit(year)) for year, span in spans.items()]
+    rows = reduce(DataFrame.union, years)
+    halves = [sketches.set_sketches(rows.where(f"id % 3 != {n}"), "year", "id") for n in (0, 1)]
+    sketches.merge_set_sketches(halves[0].union(halves[1]), "year").write.parquet(f"{tmp_path}/s")
+    stored = spark.read.parquet(f"{tmp_path}/s")
+    assert stored.agg(F.max(F.length("sketch"))).first()[0] <= 2**20
+
+    found = rows_of(sketches.set_overlaps(stored, "year"))
+    assert sorted(row[:2] for row in found) == list(combinations(spans, 2))
+    for a, b, _, _, *estimates in found:
+        exact = overlap(range(*spans[a]), range(*spans[b]))
+        assert estimates == pytest.approx(exact, abs=0.01 * exact[3])
+
+
+def test_small_audiences_overlap_exactly(spark, data_root):
+    folder, audiences = f"{data_root}/sf0.001", defaultdict(list)
+    dump = spark.read.parquet(f"{folder}/badges.parquet")
+    for user, date in rows_of(dump.select("_userid", "_date").dropna()):
+        audiences[date.year].append(user)
+    wanted = []
+    for a, b in combinations(sorted(audiences), 2):
+        first, second = audiences[a], audiences[b]
+        wanted.append((a, b, len(first), len(second), *overlap(first, second)))
+    assert sorted(rows_of(approx_audience_overlap(spark, folder))) == wanted
