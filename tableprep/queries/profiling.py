@@ -8,11 +8,18 @@ from pyspark.sql import functions as F
 
 from tableprep.badges import BADGES, spec
 from tableprep.operators import checks, cleaning, discovery, keys, profiling, suggestions
+from tableprep.operators.references import inclusions, likely_foreign_keys
 from tableprep.plans import profile
+from tableprep.plans.json_load import JsonStore
 from tableprep.queries.inputs import awards, earlier_badges, raw_badges
+from tableprep.sources.scratch import scratch_path
 from tableprep.sources.tables import read_table, spread
 from tableprep.spec import Rule
 
+RELATED_TABLES = (
+    "badges badges_prev badge_feed customer orders lineitem part supplier nation region".split()
+)
+
 
 def profile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight numbers that say how dirty the dump is."""
@@ -222,6 +229,22 @@ def suggest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return suggestions.try_checks(proposed, trusted, raw_badges(spark, data_dir))
 
 
+def discover_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of ten tables whose values nearly all lie in another, and the orphans of each."""
+    return inclusions({name: read_table(spark, data_dir, name) for name in RELATED_TABLES})
+
+
+def suggest_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those inclusions that look like real references rather than chance, with their evidence."""
+    return likely_foreign_keys(discover_foreign_keys(spark, data_dir))
+
+
+def json_discover_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every value of the events' JSON, and report each nested path's types and presence."""
+    store = JsonStore(spark, scratch_path(spark, "store"))
+    return store.load(read_table(spark, data_dir, "events"), "props", key="event_id")["paths"]
+
+
 def _tally(spark: SparkSession, data_dir: str, *rules: Rule) -> DataFrame:
     return checks.count_violations(raw_badges(spark, data_dir), rules).drop("rows")
 

@@ -129,9 +129,12 @@ def write_awkward_tables(folder: Path) -> None:
         "value": pa.string(),
     }
     write("lineitem", items, pa.schema(columns))
-    write(
-        "events", [(None, None)] * 3, pa.schema({"position": pa.int32(), "ts": pa.timestamp("us")})
-    )
+    events = [(None, None, 1, props) for props in (None, "{", '{"a": [1, null]}')]
+    columns = {"position": pa.int32(), "ts": pa.timestamp("us"), "event_id": pa.int64()}
+    write("events", events, pa.schema({**columns, "props": pa.string()}))
+    for size, name in enumerate(["region", "nation", "supplier", "part", "customer", "orders"]):
+        keyed = [(n % 17, NAMES[n % len(NAMES)]) for n in range(6 * size)]
+        write(name, keyed, pa.schema({"key": pa.int8(), "label": pa.string()}))
     documents = [(n, *rng.choices(NAMES, k=3)) for n in range(80)]
     columns = {
         "doc_id": pa.int64(),
