@@ -1,23 +1,25 @@
-"""Whole jobs on an XML dump: one vast document, or files whose attributes nobody has declared."""
+"""Whole jobs on an XML dump: one vast document, or files whose shape nobody has declared."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tableprep.functions import text
-from tableprep.functions.columns import as_rows, col, total
+from tableprep.functions.columns import as_rows, col, cols, total, unused_name
 from tableprep.functions.convert import type_name
 from tableprep.operators.discovery import describe_schema
 from tableprep.plans.profile import profile
-from tableprep.plans.publish import publish
+from tableprep.plans.publish import publish, raise_damaged, refuse_unreadable
 from tableprep.plans.report import Report, VerificationError
 from tableprep.sources import xml
 from tableprep.sources.local import local_table
 from tableprep.sources.parquet import read_parquet, refuse_overlap, write_parquet
 from tableprep.sources.scratch import temporary_tables
 from tableprep.sources.settings import session_settings
+from tableprep.sources.xml_nesting import child_columns
 from tableprep.spec import TableSpec
 
+_ROWS_SCHEMA = "records bigint, stored_rows bigint, matches boolean"
 _COLUMNS_SCHEMA = (
     "attribute string, stored_type string, stored_rows bigint, null_count bigint, "
     "distinct_values bigint, min_integer bigint, max_integer bigint, min_time timestamp_ntz, "
@@ -25,10 +27,6 @@ _COLUMNS_SCHEMA = (
 )
 
 
-class DamagedDump(ValueError):
-    """A dump that has to be sound throughout is not."""
-
-
 def publish_document(
     spark: SparkSession,
     dump: xml.XmlDump | str,
@@ -40,17 +38,15 @@ def publish_document(
 
     The report has the sections of :func:`~tableprep.plans.publish.publish`, and those of
     :func:`~tableprep.plans.profile.profile` with ``profile_`` before their names. If the document
-    is damaged, cut off or empty, ``rejects`` is saved and :class:`DamagedDump` raised before the
+    is damaged, cut off or empty, ``rejects`` is saved and ``DamagedDump`` raised before the
     destination is touched.
     """
     dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
     refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
     with temporary_tables(spark) as keep:
         entries = keep(dump.entries(spark, spec.fields))
-        damaged = xml.rejects(entries).take(5)
-        if damaged or entries.isEmpty():
-            Report(rejects=xml.rejects(entries)).save(report_to)
-            raise DamagedDump(f"nothing was published from {dump.path}: {damaged or 'it is empty'}")
+        if not xml.rejects(entries).isEmpty() or entries.isEmpty():
+            raise_damaged(entries, destination, report_to)
         raw = xml.records(entries).drop("file")
         profiled = profile(raw, spec, report_to=report_to and f"{report_to}/profile")
         report = publish(raw, destination, spec, report_to=report_to)
@@ -64,26 +60,31 @@ def load_typed(
 
     Each attribute becomes a column named by an underscore and the attribute. If two differ only in
     case, readers need ``spark.sql.caseSensitive``; if there is none, each record's file is stored.
-    ``rejects`` lists what is damaged. ``schema``, ``rows`` and ``columns``, which has a row per
-    attribute with its nulls, distinct values and extremes, describe the store as read back.
+    Child elements follow as nested texts. ``rejects`` lists what is damaged. ``schema``, ``rows``
+    and ``columns``, which has a row per attribute with its nulls, distinct values and extremes,
+    describe the store as read back.
     """
     dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
     refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
     with temporary_tables(spark) as keep:
         entries = keep(dump.entries(spark))
+        refuse_unreadable(entries, destination, report_to)
         records = xml.records(entries)
-        columns = xml.inferred_columns(records)
+        columns = {f"_{name}": value for name, value in xml.inferred_columns(records).items()}
+        values = dict(columns) or {"file": F.col("file")}
+        for name, child in child_columns(records):
+            values[unused_name(name, values)] = child
         differ_in_case = len({name.lower() for name in columns}) < len(columns)
         settings = {"spark.sql.caseSensitive": "true"} if differ_in_case else {}
         with session_settings(spark, settings):
-            values = [value.alias(f"_{name}") for name, value in columns.items()]
-            write_parquet(records.select(*values or ["file"]), destination)
+            write_parquet(records.select(*values.values()).toDF(*values), destination)
             stored = read_parquet(spark, destination)
+            flat = stored.select(*cols(columns))
             parsed, kept = records.count(), stored.count()
             report = Report(
                 schema=describe_schema(stored),
                 rows=local_table(spark, [(parsed, kept)], "records bigint, stored_rows bigint"),
-                columns=_describe(stored) if columns else local_table(spark, [], _COLUMNS_SCHEMA),
+                columns=_describe(flat) if columns else local_table(spark, [], _COLUMNS_SCHEMA),
             ).fetch()
         report = Report(report, rejects=xml.rejects(entries)).save(report_to)
     if parsed != kept:
@@ -91,6 +92,36 @@ def load_typed(
     return report
 
 
+def publish_nested(
+    spark: SparkSession, dump: xml.XmlDump | str, destination: str, report_to: str | None = None
+) -> Report:
+    """Replace ``destination`` with a nested row per record: its file, attributes and children.
+
+    Every value stays the text that it was (see :mod:`~tableprep.sources.xml_nesting`). ``rejects``
+    lists the files that are ill-formed or will not decompress, and nothing is stored from them. If
+    no file is readable, that list is saved and ``DamagedDump`` raised before the destination is
+    touched. ``schema`` and ``rows`` describe the store as read back.
+    """
+    dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
+    refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
+    with temporary_tables(spark) as keep:
+        entries = keep(dump.entries(spark))
+        kinds = dict(entries.groupBy("kind").count().collect())
+        if kinds.keys() <= {xml.CORRUPT}:
+            raise_damaged(entries, destination, report_to)
+        refuse_unreadable(entries, destination, report_to)
+        write_parquet(xml.as_table(xml.records(entries)), destination)
+        stored = read_parquet(spark, destination)
+        parsed, kept = kinds.get(xml.RECORD, 0), stored.count()
+        report = Report(
+            schema=describe_schema(stored),
+            rows=local_table(spark, [(parsed, kept, parsed == kept)], _ROWS_SCHEMA),
+            rejects=xml.rejects(entries),
+        ).save(report_to)
+    report.require_matches("rows")
+    return report
+
+
 def _describe(stored: DataFrame) -> DataFrame:
     """Exact figures for every column from one scan, in which equal cells are merged early."""
 

@@ -1,6 +1,7 @@
 """The cleaner: standardise a raw table, store it by year and verify what was stored."""
 
 from collections import Counter
+from typing import NoReturn
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tableprep.operators.comparing import compare_counts
 from tableprep.operators.discovery import describe_schema
 from tableprep.plans.profile import COUNTS_SCHEMA
 from tableprep.plans.report import Report, concurrently
-from tableprep.sources import xml
+from tableprep.sources import filesystem, xml
 from tableprep.sources.local import local_table
 from tableprep.sources.parquet import Dataset, read_parquet, refuse_overlap, write_parquet
 from tableprep.sources.scratch import temporary_tables
@@ -25,6 +26,30 @@ _SHOWN_PER_NOTICE = 5
 _STORED_SCHEMA = "column_name string, expected_type string, stored_type string, matches boolean"
 
 
+class DamagedDump(ValueError):
+    """Too little of a dump can be read for it to replace a store."""
+
+
+def refuse_unreadable(entries: DataFrame, destination: str, report_to: str | None = None) -> None:
+    """Keep a dump that gave no record from emptying a store: save its ``rejects`` and raise.
+
+    Only well-formed documents can show that a dump is meant to be empty.
+    """
+    spark = entries.sparkSession
+    if not filesystem.exists(spark, destination) or not xml.records(entries).isEmpty():
+        return
+    is_documents = "corrupt_text" not in entries.columns
+    if is_documents and not entries.isEmpty() and xml.rejects(entries).isEmpty():
+        return
+    if not spark.read.schema(T.StructType()).parquet(destination).isEmpty():
+        raise_damaged(entries, destination, report_to)
+
+
+def raise_damaged(entries: DataFrame, destination: str, report_to: str | None) -> NoReturn:
+    rejects = Report(rejects=xml.rejects(entries)).save(report_to)["rejects"]
+    raise DamagedDump(f"{destination} was left as it was: {rejects.take(5) or 'the dump is empty'}")
+
+
 def yearly_store(spark: SparkSession, path: str, spec: TableSpec, **extra: T.DataType) -> Dataset:
     """The dataset of clean rows in one folder per year, with any ``extra`` columns."""
     fields = [T.StructField(name, data_type) for name, data_type in extra.items()]
@@ -98,7 +123,8 @@ def publish_xml(
     """:func:`publish` the records of a dump, which is first parsed and typed, once and in full.
 
     Ill-formed files and corrupt lines are listed in ``rejects``, which is stored at
-    ``quarantine`` if that is given. ``reconciliation`` holds both outputs against the input.
+    ``quarantine`` if that is given. ``reconciliation`` holds both outputs against the input. A dump
+    with nothing readable raises :class:`DamagedDump` rather than replace a store that has rows.
     """
     refuse_overlap(spark, destination, dump.path)
     if quarantine:
@@ -106,6 +132,7 @@ def publish_xml(
     with temporary_tables(spark) as keep:
         entries = with_presence(dump.entries(spark, spec.fields), spec.fields)
         entries = keep(typed(entries, spec.fields))
+        refuse_unreadable(entries, destination, report_to)
 
         def store() -> Report:
             return publish(xml.records(entries), destination, spec, on_error, report_to)

@@ -14,7 +14,7 @@ from tableprep.operators.comparing import compare_counts, reconcile_counts
 from tableprep.operators.joins import lookup
 from tableprep.operators.keys import keep_most_complete
 from tableprep.operators.profiling import group_sizes, row_count
-from tableprep.plans.publish import store_by_year, yearly_store
+from tableprep.plans.publish import refuse_unreadable, store_by_year, yearly_store
 from tableprep.plans.report import Report, concurrently
 from tableprep.sources import xml
 from tableprep.sources.parquet import refuse_overlap, write_parquet
@@ -122,6 +122,7 @@ def publish_flawless_files(
     """
     with temporary_tables(entries.sparkSession) as keep:
         entries = keep(entries)
+        refuse_unreadable(entries, destination, report_to)
         bad_values = sum(flag.cast("int") for flag in invalid_flags(entries, spec.fields).values())
         is_sound = F.count_if(F.col("kind") == xml.CORRUPT) == 0
         files = entries.groupBy("file").agg(

@@ -1,7 +1,7 @@
 """Record-oriented XML dumps in files: one element per record, one attribute per column."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Literal
@@ -16,6 +16,7 @@ from tableprep.functions.convert import convert
 from tableprep.operators.discovery import infer_attributes
 from tableprep.sources.scratch import materialize
 from tableprep.sources.settings import session_settings
+from tableprep.sources.xml_nesting import child_columns
 from tableprep.sources.xml_parsing import (
     CORRUPT,
     MARKUP,
@@ -32,6 +33,7 @@ __all__ = [
     "MARKUP",
     "RECORD",
     "XmlDump",
+    "as_table",
     "inferred_columns",
     "read_xml",
     "records",
@@ -50,7 +52,8 @@ class XmlDump:
     """Where a dump lies and how it is laid out.
 
     Attributes:
-        path: A file, a folder or a glob pattern.
+        path: A file, a folder or a glob pattern. Plain, gzip and bzip2 files may be mixed. A
+            compressed document is streamed by one task; files of lines need their usual suffix.
         layout: With ``documents``, each file is judged as a whole, whatever its size and line
             breaks. With ``lines``, each record is on a line of its own, and a damaged line costs
             no other record.
@@ -152,21 +155,34 @@ def rejects(entries: DataFrame) -> DataFrame:
 
 
 def read_xml(spark: SparkSession, dump: XmlDump, skip_damaged: bool = False) -> DataFrame:
-    """An unknown dump as a typed table: ``file``, then a ``_``-prefixed column per attribute.
+    """An unknown dump as a typed table: ``file``, ``_``-prefixed attributes, and children.
 
-    Columns are in order of name, and each has the type that all its values can be read as. Texts
-    keep their white space. A damaged file or line, even one cut off between two records, raises
-    an error unless ``skip_damaged`` is set. The dump is parsed once.
+    Columns are in order of name, and each attribute has the type that all its values can be read
+    as. Child elements are nested texts (see :mod:`~tableprep.sources.xml_nesting`). Texts keep
+    their white space. A damaged file or line, even one cut off between two records, raises an error
+    unless ``skip_damaged`` is set. The dump is parsed once.
     """
     entries = materialize(dump.entries(spark))
     if not skip_damaged and (damaged := rejects(entries).first()):
         raise ValueError(f"{damaged.file} is damaged: {damaged.problem}")
     rows = records(entries)
+    return as_table(rows, inferred_columns(rows))
+
+
+def as_table(rows: DataFrame, attributes: Mapping[str, Column] | None = None) -> DataFrame:
+    """Written records parsed without fields, with a column for each attribute and kind of child.
+
+    ``attributes`` are text unless given. Names that differ only in case get underscores appended.
+    """
+    if attributes is None:
+        names = rows.select(F.explode(F.map_keys("attributes"))).distinct().collect()
+        attributes = {name: F.col("attributes")[name] for (name,) in sorted(names)}
     columns, taken = [], ["file"]
-    for attribute, value in inferred_columns(rows).items():
-        taken.append(unused_name(f"_{attribute}", taken))
-        columns.append(value.alias(taken[-1]))
-    return rows.select("file", *columns)
+    prefixed = [(f"_{name}", value) for name, value in attributes.items()]
+    for name, value in prefixed + child_columns(rows):
+        taken.append(unused_name(name, taken))
+        columns.append(value)
+    return rows.select("file", *columns).toDF(*taken)
 
 
 def inferred_columns(rows: DataFrame) -> dict[str, Column]:

@@ -12,7 +12,8 @@ Every entry has these columns, after those of the input:
     Why a corrupt entry is corrupt.
 the raw column of each field
     Its attribute as XML defines it: decoded, spaces kept, null if absent. Without fields there
-    is instead one map, ``attributes``, of everything the record has.
+    is instead one map of all ``attributes``, and the record's ``children`` and their ``shape`` for
+    :mod:`~tableprep.sources.xml_nesting`.
 """
 
 import io
@@ -20,7 +21,7 @@ import re
 import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import chain, islice
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -31,7 +32,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from tableprep.functions.columns import cols
-from tableprep.sources.xml_parts import open_document, pages, part_pages
+from tableprep.sources.xml_nesting import record_pages
+from tableprep.sources.xml_parts import open_document, part_pages, whole_pages
 from tableprep.spec import Field
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -46,6 +48,7 @@ Element = tuple[str, dict[str, str]]
 _WHITE_SPACE = b" \t\r\n"
 _PAGE_BYTES = 8 * 2**20
 _SOURCE = {"body": "binary", "location": "string", "part": "array<bigint>"}
+_UNDECLARED = "attributes map<string, string>, children string, shape string"
 _PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
 
 # An attribute value that needs no decoding and holds no control character, which XML forbids or
@@ -66,26 +69,26 @@ def document_entries(
     empty, and one record per element named ``row_tag``. Any other gives one corrupt entry and
     no record, not even from before the damage. Nothing is shuffled.
 
-    Bytes are decoded as the document declares, unless ``encoding`` says otherwise. Where a column
-    ``location`` has a URI, the task streams the document from there instead, a page at a time, so
-    its memory does not depend on the document's size. If :func:`in_parts` has added a ``part``, it
-    reads only that.
+    Bytes may be gzip or bzip2, and are decoded as the document declares unless ``encoding`` says
+    otherwise. Where a column ``location`` has a URI, the task streams the document from there
+    instead, a page at a time, so its memory does not depend on the document's size. If
+    :func:`in_parts` has added a ``part``, it reads only that.
     """
     if isinstance(documents.schema["body"].dataType, T.StringType):
         encoding = "utf-8"
     absent = {name: kind for name, kind in _SOURCE.items() if name not in documents.columns}
     documents = documents.withColumns({n: F.lit(None).cast(kind) for n, kind in absent.items()})
     carried = [field for field in documents.schema if field.name not in _SOURCE]
-    attributes = _attributes_type(fields)
+    record = _record_type(fields)
     schema = T.StructType([*carried]).add("kind", "string").add("problem", "string")
-    parse = partial(_parse_documents, to_arrow_type(attributes), row_tag, encoding)
+    parse = partial(_parse_documents, to_arrow_type(record), fields is None, row_tag, encoding)
     entries = documents.select(
         F.col("body").cast("binary"), "location", "part", *cols(field.name for field in carried)
-    ).mapInArrow(parse, schema.add("attributes", attributes))
+    ).mapInArrow(parse, schema.add("record", record))
     if fields is None:
-        return entries
-    values = {field.raw: F.col("attributes")[field.attribute] for field in fields}
-    return entries.withColumns(values).drop("attributes")
+        return entries.select("*", "record.*").drop("record")
+    values = {field.raw: F.col("record")[field.attribute] for field in fields}
+    return entries.withColumns(values).drop("record")
 
 
 def in_parts(located: DataFrame, part_bytes: int, row_tag: str, encoding: str | None) -> DataFrame:
@@ -112,7 +115,7 @@ def in_parts(located: DataFrame, part_bytes: int, row_tag: str, encoding: str |
     start, length = F.col("start"), F.col("length")
     starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(part_bytes))).alias("start")
     parts = located.select("*", starts).repartition(tasks)
-    parts = parts.withColumn("part", F.array(start, F.least(start + part_bytes, length)))
+    parts = parts.withColumn("part", F.array(start, start + part_bytes))
     parts = parts.withColumn("sound", F.arrow_udf(check, "boolean")("location", "part"))
     parts = parts.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("location")))
     part = F.when(F.col("sound"), F.col("part")).alias("part")
@@ -133,9 +136,9 @@ def line_entries(
     to expat.
     """
     line = F.col("line_text")
-    attributes = _attributes_type(fields)
-    verdict = T.StructType().add("attributes", attributes).add("problem", "string")
-    parse = F.arrow_udf(_line_parser(to_arrow_type(verdict), row_tag), verdict)
+    record = _record_type(fields)
+    verdict = T.StructType().add("record", record).add("problem", "string")
+    parse = F.arrow_udf(_line_parser(to_arrow_type(verdict), fields is None, row_tag), verdict)
 
     plain, parsed = F.col("_plain"), F.col("_parsed")
     is_candidate = line.contains(f"<{row_tag}")
@@ -150,16 +153,16 @@ def line_entries(
         "corrupt_text": F.when(is_corrupt, line),
     }
     if fields is None:
-        columns["attributes"] = parsed["attributes"]
+        columns |= {name: parsed["record"][name] for name in record.names}
     for position, field in enumerate(fields or ()):
         value = F.when(plain[position] != "", F.substring(plain[position], 2, 2**31 - 1))
-        columns[field.raw] = F.coalesce(value, parsed["attributes"][field.attribute])
+        columns[field.raw] = F.coalesce(value, parsed["record"][field.attribute])
     return entries.withColumns(columns).drop("line_text", "_plain", "_parsed")
 
 
-def _attributes_type(fields: Sequence[Field] | None) -> T.DataType:
+def _record_type(fields: Sequence[Field] | None) -> T.StructType:
     if fields is None:
-        return T.MapType(T.StringType(), T.StringType())
+        return T.StructType.fromDDL(_UNDECLARED)
     return T.StructType([T.StructField(field.attribute, T.StringType()) for field in fields])
 
 
@@ -195,7 +198,7 @@ def _read(
         if part:
             yield from part_pages(file, *part, row_tag, encoding, _PAGE_BYTES)
         else:
-            yield from pages(file, 0, file.seek(0, io.SEEK_END), _PAGE_BYTES)
+            yield from whole_pages(file, _PAGE_BYTES)
 
 
 def _element_pages(content: Iterable[bytes], encoding: str | None) -> Iterator[list[Element]]:
@@ -210,6 +213,13 @@ def _element_pages(content: Iterable[bytes], encoding: str | None) -> Iterator[l
     yield elements
 
 
+def _attribute_pages(
+    content: Iterable[bytes], encoding: str | None, row_tag: str
+) -> Iterator[list[dict]]:
+    for elements in _element_pages(content, encoding):
+        yield [attributes for name, attributes in elements if name == row_tag]
+
+
 def _check(content: Iterable[bytes], encoding: str | None) -> None:
     """Raise unless the document is well-formed. Without handlers this is a quick pass."""
     parser = expat.ParserCreate(encoding)
@@ -219,11 +229,13 @@ def _check(content: Iterable[bytes], encoding: str | None) -> None:
 
 
 def _parse_documents(
-    attributes_type: pa.DataType,
+    record_type: pa.DataType,
+    nested: bool,
     row_tag: str,
     encoding: str | None,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
+    parse = record_pages if nested else _attribute_pages
     for batch in batches:
         carried = batch.drop_columns(list(_SOURCE))
         names = [*carried.schema.names, "kind", "problem", "attributes"]
@@ -232,31 +244,32 @@ def _parse_documents(
             size = len(records)
             columns = [pa.repeat(column[row], size) for column in carried.columns]
             columns += [pa.repeat(pa.scalar(text, pa.string()), size) for text in (kind, problem)]
-            return pa.record_batch([*columns, pa.array(records, attributes_type)], names)
+            return pa.record_batch([*columns, pa.array(records, record_type)], names)
 
         for row, source in enumerate(zip(*[batch[name] for name in _SOURCE])):
             body, location, part = (value.as_py() for value in source)
             content = partial(_read, body, location, part, row_tag, encoding)
-            found = _element_pages(content(), encoding)
+            found = parse(content(), encoding, row_tag)
             # Damage must show before any record. A part is already checked, a short document is
             # parsed at once, and a long one is checked first so that it can be parsed by the page.
             try:
-                if location is None and len(body or b"") <= _PAGE_BYTES:
-                    found = list(found)
-                elif part is None:
-                    _check(content(), encoding)
+                if part is None:
+                    rest = content()
+                    beginning = list(islice(rest, 2))
+                    if len(beginning) < 2:
+                        found = list(parse(beginning, encoding, row_tag))
+                    else:
+                        _check(chain(beginning, rest), encoding)
             except _PARSE_ERRORS as error:
                 yield entries(row, CORRUPT, str(error), [None])
                 continue
             if part is None or part[0] == 0:
                 yield entries(row, MARKUP, None, [None])
-            for elements in found:
-                records = [attributes for name, attributes in elements if name == row_tag]
-                if records:
-                    yield entries(row, RECORD, None, records)
+            for records in filter(None, found):
+                yield entries(row, RECORD, None, records)
 
 
-def _line_parser(verdict_type: pa.DataType, row_tag: str):
+def _line_parser(verdict_type: pa.DataType, nested: bool, row_tag: str):
     opening = f"<{row_tag}".encode()
 
     def verdict(line: bytes) -> dict:
@@ -271,7 +284,9 @@ def _line_parser(verdict_type: pa.DataType, row_tag: str):
             return {"problem": "other markup beside the record"}
         if any(inner_name == row_tag for inner_name, _ in inner):
             return {"problem": "another record inside the record"}
-        return {"attributes": attributes}
+        if nested and not element.endswith(b"/>"):
+            return {"record": next(chain(*record_pages([element], "utf-8", row_tag)))}
+        return {"record": {"attributes": attributes} if nested else attributes}
 
     def parse_lines(lines: pa.Array) -> pa.Array:
         verdicts = pa.array([verdict(line) for line in lines.drop_null().to_pylist()], verdict_type)

@@ -6,10 +6,13 @@ another element, the part before it is ill-formed. So if every part is well-form
 real, and the document is well-formed too; if one is not, the document has to be judged as a whole.
 """
 
+import bz2
+import gzip
 import io
 import re
 import string
 import sys
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
@@ -21,6 +24,9 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEARCH_BYTES = 2**16
+# The bytes with which gzip and bzip2 files begin, and what Python says of damaged bzip2.
+_OPENERS = {b"\x1f\x8b\x08": gzip.open, b"BZh": bz2.open}
+_DAMAGED_BZIP2 = "Invalid data stream"
 
 
 class NotDivisible(ValueError):
@@ -41,20 +47,39 @@ def pages(file: BinaryIO, start: int, end: int, size: int) -> Iterator[bytes]:
         yield file.read(min(size, end - position))
 
 
+def whole_pages(file: BinaryIO, size: int) -> Iterator[bytes]:
+    """All of a file, decompressed if it is gzip or bzip2, whatever its name.
+
+    Damaged content is a ``ValueError``. A failure of the storage stays an ``OSError``, so that the
+    task is retried instead of the file being rejected.
+    """
+    opener = _OPENERS.get(file.read(3))
+    file.seek(0)
+    content = opener(file) if opener else file
+    try:
+        while page := content.read(size):
+            yield page
+    except (EOFError, zlib.error, OSError) as error:
+        is_damage = isinstance(error, EOFError | zlib.error | gzip.BadGzipFile)
+        if is_damage or str(error) == _DAMAGED_BZIP2:
+            raise ValueError(f"will not decompress: {error}") from error
+        raise
+
+
 def part_pages(
     file: BinaryIO, start: int, end: int, row_tag: str, encoding: str | None, size: int
 ) -> Iterator[bytes]:
     """A document of the records that begin from byte ``start`` up to byte ``end`` of ``file``."""
     opening = re.compile(b"<" + re.escape(row_tag.encode()) + rb"[ \t\r\n/>]")
     length = file.seek(0, io.SEEK_END)
-    head, tail = _frame(file, opening, row_tag, encoding)
-    first = _next_record(file, opening, max(start, len(head)), end) if start else 0
+    head, tail = _frame(file, opening, row_tag, encoding, min(end - start + _SEARCH_BYTES, length))
+    first = _next_record(file, opening, max(start, head), min(end, length)) if start else 0
     if start:
-        yield head
+        yield from pages(file, 0, head, size)
     if first is None:
         yield tail
         return
-    last = _next_record(file, opening, max(end, len(head)), length)
+    last = _next_record(file, opening, max(end, head), length)
     yield from pages(file, first, length if last is None else last, size)
     if last is not None:
         yield tail
@@ -70,12 +95,13 @@ def _next_record(file: BinaryIO, opening: re.Pattern, start: int, end: int) -> i
 
 
 def _frame(
-    file: BinaryIO, opening: re.Pattern, row_tag: str, encoding: str | None
-) -> tuple[bytes, bytes]:
-    """The bytes before the first record, and the end tags of the elements that are open there."""
-    file.seek(0)
-    beginning, parser = file.read(_SEARCH_BYTES), expat.ParserCreate(encoding)
-    enclosing, found = [], []
+    file: BinaryIO, opening: re.Pattern, row_tag: str, encoding: str | None, limit: int
+) -> tuple[int, bytes]:
+    """The number of bytes before the first record, and the end tags of the elements open there.
+
+    Every part repeats the head, so one that is longer than a part, the ``limit``, is of no use.
+    """
+    parser, enclosing, found = expat.ParserCreate(encoding), [], []
 
     def start_element(name: str, _attributes: dict) -> None:
         if name == row_tag and not found:
@@ -84,8 +110,11 @@ def _frame(
 
     parser.StartElementHandler = start_element
     parser.EndElementHandler = lambda _name: enclosing.pop()
-    parser.Parse(beginning, False)
+    for page in pages(file, 0, limit, _SEARCH_BYTES):
+        parser.Parse(page, False)
+        if found:
+            break
     position, names = found[0] if found else (0, [])
-    if not names or not opening.match(beginning, position):
+    if not names or _next_record(file, opening, position, position + 1) is None:
         raise NotDivisible
-    return beginning[:position], "".join(f"</{name}>" for name in names).encode("ascii")
+    return position, "".join(f"</{name}>" for name in names).encode("ascii")

@@ -1,11 +1,15 @@
 """Whole jobs on XML dumps. All XML here, sound or damaged, is made up for the tests."""
 
+import bz2
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 
 from tableprep.badges import BADGES
-from tableprep.plans.dumps import DamagedDump, load_typed, publish_document
-from tableprep.plans.publish import yearly_store
+from tableprep.plans.dumps import load_typed, publish_document, publish_nested
+from tableprep.plans.publish import DamagedDump, publish_xml, yearly_store
+from tableprep.plans.selective import publish_flawless_files
 from tableprep.sources.xml import XmlDump
 from tests.support import at, bag, data_files, document, element, rows_of, write_files
 
@@ -53,3 +57,72 @@ def test_an_unknown_dump_is_stored_with_the_types_that_all_values_allow(spark, t
     assert pq.read_table(tmp_path / "store").column_names == ["_At", "_N", "_a.b", "_n"]
     assert rows_of(report["rows"]) == [(4, 4)] and report["rejects"].count() == 1
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_nested_records_keep_every_attribute_child_and_text(spark, tmp_path):
+    first = """<b><row Id="1" id="lower">
+        <Award UserId="7"> <Name lang="en"> a&#13;<![CDATA[<b>]]><!-- c -->z </Name> </Award>
+        <Award/><Award><Name/><Note> </Note></Award>
+        <award>other</award><file>mine</file><x:y.z/>
+    </row></b>"""
+    second = "<b><g><row>one<i>two</i>three<row Id='inner'/></row></g></b>"
+    files = {"1.gz": gzip.compress(first.encode()), "2.bz2": bz2.compress(second.encode())}
+    files |= {"3": "<b/>", "4": "<b><row Lost='1'><Lost/></row>"}
+    report = publish_nested(spark, write_files(tmp_path / "in", files), str(tmp_path / "store"))
+
+    stored = pq.read_table(tmp_path / "store").to_pylist()
+    present = [{k: v for k, v in row.items() if v is not None} for row in stored]
+    assert sorted(({**row, "file": row["file"][-4:]} for row in present), key=len) == [
+        {"file": ".bz2", "_Id": "inner"},
+        {"file": ".bz2", "_VALUE": ["one", "three"], "i": "two"},
+        {
+            "file": "1.gz",
+            "_Id": "1",
+            "_id_": "lower",
+            "Award": [
+                {"_UserId": "7", "Name": {"_VALUE": " a\r<b>z ", "_lang": "en"}, "Note": None},
+                {"_UserId": None, "Name": None, "Note": None},
+                {"_UserId": None, "Name": {"_VALUE": None, "_lang": None}, "Note": " "},
+            ],
+            "award_": "other",
+            "file_": "mine",
+            "x:y.z": "",
+        },
+    ]
+    assert rows_of(report["rows"]) == [(3, 3, True)] and report["rejects"].count() == 1
+
+
+def test_very_deep_elements_are_kept_as_text_beside_typed_attributes(spark, tmp_path):
+    files = {"a": f"<b><row Id='1'>{'<d>' * 40}core{'</d>' * 40}</row></b>"}
+    report = load_typed(spark, write_files(tmp_path / "in", files), str(tmp_path / "store"))
+    (row,) = pq.read_table(tmp_path / "store").to_pylist()
+    assert row["_Id"] == 1 and "core" in str(row["d"]) and report["columns"].count() == 1
+
+
+def test_no_job_empties_a_store_for_a_dump_that_it_cannot_read(spark, tmp_path):
+    store, packed = tmp_path / "store", gzip.compress(document(element(1), element(2)).encode())
+    files = {"sound/a.gz": packed, "bad/a": packed[:-9], "none/a": "", "empty/a": document()}
+    files |= {"mixed/a": document(), "mixed/b": "<b><row/>"}
+    for name, content in files.items():
+        write_files((tmp_path / name).parent, {(tmp_path / name).name: content})
+    publish_xml(spark, XmlDump(f"{tmp_path}/sound"), str(store), BADGES)
+    before = data_files(store)
+
+    def strictly(dump):
+        return publish_flawless_files(dump.entries(spark, BADGES.fields), str(store), BADGES)
+
+    jobs = [
+        lambda dump: publish_xml(spark, dump, str(store), BADGES),
+        lambda dump: publish_xml(spark, XmlDump(dump.path, "lines"), str(store), BADGES),
+        lambda dump: load_typed(spark, dump, str(store)),
+        lambda dump: publish_nested(spark, dump, str(store)),
+        strictly,
+    ]
+    for job in jobs:
+        for folder in ("bad", "none", "mixed"):
+            with pytest.raises(DamagedDump, match="left as it was"):
+                job(XmlDump(f"{tmp_path}/{folder}"))
+    assert data_files(store) == before and spark.read.parquet(str(store)).count() == 2
+
+    publish_xml(spark, XmlDump(f"{tmp_path}/empty"), str(store), BADGES)
+    assert yearly_store(spark, str(store), BADGES).read().count() == 0

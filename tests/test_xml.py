@@ -1,5 +1,8 @@
 """All XML here, sound or damaged, is made up for the tests."""
 
+import bz2
+import gzip
+import io
 import random
 
 import pytest
@@ -9,6 +12,7 @@ from tableprep.badges import BADGES
 from tableprep.sources import xml, xml_parsing
 from tableprep.sources.landing import land_documents, land_lines
 from tableprep.sources.xml_parsing import document_entries, line_entries
+from tableprep.sources.xml_parts import whole_pages
 from tests.support import at, bag, document, element, rows_of, table, write_files
 
 SOUND_DOCUMENTS = {
@@ -205,3 +209,49 @@ def test_exploring_a_damaged_file_raises(spark, tmp_path, damaged):
     with pytest.raises(ValueError, match="a.xml is damaged"):
         xml.read_xml(spark, dump)
     assert rows_of(xml.read_xml(spark, dump, skip_damaged=True), "_Id") == [(9,)]
+
+
+@pytest.mark.parametrize("part_bytes", [2**20, 40], ids=["loaded", "streamed"])
+def test_compressed_documents_give_all_their_rows_or_none(spark, tmp_path, monkeypatch, part_bytes):
+    monkeypatch.setattr(xml_parsing, "_PAGE_BYTES", 5000)
+    plain = document(*[element(n, name=f"é{n}") for n in range(200)]).encode()
+    sound, damaged = {}, {}
+    for suffix, pack in [("gz", gzip.compress), ("bz2", bz2.compress)]:
+        packed = sound[f"a.xml.{suffix}"] = pack(plain)
+        sound[f"two {suffix}"] = pack(plain[:99]) + pack(plain[99:])
+        damaged[f"cut.{suffix}"], damaged[f"ill-formed.{suffix}"] = packed[:-2], pack(plain[:-1])
+        damaged[f"checksum.{suffix}"] = packed[:-4] + bytes(4)
+    dump = xml.XmlDump(write_files(tmp_path, sound | damaged), part_bytes=part_bytes)
+    entries = dump.entries(spark, BADGES.fields)
+    found = rows_of(entries, F.url_decode(F.substring_index("file", "/", -1)), "kind", "_name")
+    records = [(name, "record", f"é{n}") for name in sound for n in range(200)]
+    verdicts = [(name, "markup" if name in sound else "corrupt", None) for name in sound | damaged]
+    assert bag(found) == bag(records + verdicts)
+
+
+def test_a_failure_of_the_storage_is_not_taken_for_damage():
+    class Failing(io.BytesIO):
+        def read(self, size=-1):
+            if size > 3:
+                raise OSError("the connection was lost")
+            return super().read(size)
+
+    for pack in (gzip.compress, bz2.compress):
+        with pytest.raises(OSError, match="connection"):
+            list(whole_pages(Failing(pack(b"<b/>")), 100))
+
+
+def test_a_document_with_a_long_prologue_is_still_divided(spark, tmp_path):
+    text = f"<!--{' ' * 70_000}--><b>{''.join(map(element, range(2000)))}</b>"
+    dump = xml.XmlDump(write_files(tmp_path, {"a.xml": text}), part_bytes=100_000)
+    assert dump.read(spark).where("part IS NOT NULL").count() == 3
+    assert xml.records(dump.entries(spark, BADGES.fields)).count() == 2000
+
+
+@pytest.mark.parametrize("layout", ["documents", "lines"])
+def test_exploring_a_compressed_dump_keeps_child_elements(spark, tmp_path, layout):
+    text = document('<row Id="1"><Name> x </Name><T>1</T><T>2</T></row>', '<row Id="2"> </row>')
+    source = write_files(tmp_path, {"a.xml.gz": gzip.compress(text.encode())})
+    explored = xml.read_xml(spark, xml.XmlDump(source, layout)).drop("file")
+    assert explored.columns == ["_Id", "Name", "T"]
+    assert rows_of(explored) == [(1, " x ", ["1", "2"]), (2, None, None)]
