@@ -13,17 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tableprep.badges import live
 from tableprep.operators.cleaning import clean
+from tableprep.operators.references import inclusions, likely_foreign_keys
 from tableprep.plans import dumps, maintenance, profile, publish, selective
 from tableprep.plans.history import History
+from tableprep.plans.json_load import JsonStore
 from tableprep.plans.load import FileLoad
 from tableprep.plans.report import Report
 from tableprep.queries.catalog import QUERIES
 from tableprep.sources import xml
 from tableprep.sources.parquet import Dataset, read_parquet, refuse_overlap, write_parquet
-from tableprep.sources.scratch import temporary_tables
+from tableprep.sources.scratch import materialize, temporary_tables
 from tableprep.streaming import feed as feeds
+from tableprep.streaming.corrections import Corrections
 from tableprep.streaming.ingest import LineIngest
 from tableprep.streaming.runtime import Schedule
+from tableprep.streaming.silences import Silences
 
 Command = Callable[[SparkSession, Namespace], Report | None]
 
@@ -58,6 +62,25 @@ def run_load_typed(spark: SparkSession, args: Namespace) -> Report:
     return dumps.load_typed(spark, dump, args.destination, args.report)
 
 
+def run_publish_nested(spark: SparkSession, args: Namespace) -> Report:
+    """Store plain or compressed XML files as a nested table, with every attribute and child."""
+    dump = xml.XmlDump(args.source, row_tag=args.row_tag)
+    return dumps.publish_nested(spark, dump, args.destination, args.report)
+
+
+def run_load_json(spark: SparkSession, args: Namespace) -> Report:
+    """Store every value of a Parquet table's JSON column, and report its paths and schema."""
+    store = JsonStore(spark, args.destination)
+    return store.load(read_parquet(spark, args.source), args.column, args.key, args.report)
+
+
+def run_references(spark: SparkSession, args: Namespace) -> Report:
+    """Find which columns of some Parquet tables refer to which, and count the orphans."""
+    paths = dict(table.split("=", 1) for table in args.tables)
+    found = materialize(inclusions({n: read_parquet(spark, path) for n, path in paths.items()}))
+    return Report(inclusions=found, foreign_keys=likely_foreign_keys(found)).save(args.report)
+
+
 def run_publish_passing(spark: SparkSession, args: Namespace) -> Report:
     """Publish the rows that keep every rule, and quarantine the rest with their reasons."""
     with _raw(spark, args) as raw:
@@ -117,6 +140,14 @@ def run_history(spark: SparkSession, args: Namespace) -> Report:
     return add(rows, args.time, args.report)
 
 
+def run_versions(spark: SparkSession, args: Namespace) -> None:
+    """Store a Parquet table of keys and times with the versions that a history has for them."""
+    refuse_overlap(spark, args.destination, args.source, args.history)
+    history, rows = History(spark, args.history, args.spec), read_parquet(spark, args.source)
+    found = history.versions_at(rows, args.key, args.time, args.just_before)
+    write_parquet(found, args.destination)
+
+
 def run_compact(spark: SparkSession, args: Namespace) -> Report:
     """Rewrite the fragmented years of a store into few files."""
     store = Dataset.found_at(spark, args.destination, [args.spec.year])
@@ -141,6 +172,8 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
         "checks": lambda: feeds.maintain_daily_checks(feed, path, schedule),
         "daily-awards": lambda: live.maintain_daily_awards(feed, path, schedule),
         "bursts": lambda: live.Bursts(spark, path).maintain(feed, schedule),
+        "corrections": lambda: Corrections(feed, path).start(schedule),
+        "silences": lambda: Silences(feed, path).start(schedule),
     }
     starters[args.table]().awaitTermination()
 
@@ -192,6 +225,9 @@ def parser() -> ArgumentParser:
     command.add_argument("--strict", action="store_true", help="stop if a value will not convert")
     add(run_publish_document, "source", "destination")
     add(run_load_typed, "source", "destination")
+    add(run_publish_nested, "source", "destination")
+    add(run_load_json, "source", "column", "key", "destination")
+    add(run_references).add_argument("tables", nargs="+", metavar="name=path")
     add(run_publish_passing, "source", "destination", "quarantine", formats=True)
     add(run_dedupe, "source", "destination", formats=True)
     add(run_gate, "source", "earlier", "destination", formats=True)
@@ -204,13 +240,15 @@ def parser() -> ArgumentParser:
     add(run_history, "source", "destination").add_argument(
         "time", type=datetime.fromisoformat, help="when the latest dump was taken, in UTC"
     )
+    add(run_versions, "history", "source", "key", "time", "destination", report=False).add_argument(
+        "--just-before", action="store_true", help="leave out changes made at the very time"
+    )
     add(run_compact, "destination").add_argument("--max-file-rows", type=int, default=500_000)
 
     ingest = add(run_ingest, "source", "destination", "quarantine", "checkpoint", report=False)
     follow = add(run_follow, report=False)
-    follow.add_argument(
-        "table", choices=("messages", "current", "checks", "daily-awards", "bursts")
-    )
+    followed = "messages current checks daily-awards bursts corrections silences".split()
+    follow.add_argument("table", choices=followed)
     for path in ("source", "destination", "checkpoint"):
         follow.add_argument(path)
     for command in (ingest, follow):

@@ -38,16 +38,29 @@ def test_incremental_commands_catch_up_and_end(spark, tmp_path):
     table(spark, [(1, at("2025-01-01"), *award())] * 2, FEED_SCHEMA).write.parquet(feed)
     loaded, ingested, current, *others = (str(tmp_path / name) for name in "abcdef")
     main(["load", source, loaded])
-    for command in ("publish-document", "load-typed"):
+    for command in ("publish-document", "load-typed", "publish-nested"):
         main([command, source, str(tmp_path / command)])
         assert spark.read.parquet(str(tmp_path / command)).count() == 2
     main(["history", feed, str(tmp_path / "history"), "2025-01-01"])
-    assert spark.read.parquet(str(tmp_path / "history")).count() == 1
+    versions = str(tmp_path / "versions")
+    main(["versions", str(tmp_path / "history"), feed, "_id", "received_at", versions])
+    assert bag(spark.read.parquet(versions).select("name")) == {("teacher",): 2}
     main(["ingest", source, ingested, *others[:2]])
     main(["follow", "current", feed, current, others[2]])
     assert [spark.read.parquet(path).count() for path in (loaded, ingested, current)] == [2, 2, 1]
 
 
+def test_unknown_tables_are_explored(spark, tmp_path, capsys):
+    users, posts = str(tmp_path / "users"), str(tmp_path / "posts")
+    table(spark, [(1, '{"tags": ["a"]}')], "id int, about string").write.parquet(users)
+    table(spark, [(1,), (1,)], "user_id bigint").write.parquet(posts)
+    main(["load-json", users, "about", "id", str(tmp_path / "values")])
+    assert "$.tags[]" in capsys.readouterr().out
+    main(["references", f"user={users}", f"post={posts}", "--report", str(tmp_path / "report")])
+    found = spark.read.parquet(str(tmp_path / "report" / "foreign_keys"))
+    assert bag(found.select("child_column", "parent_table")) == {("user_id", "user"): 1}
+
+
 def test_a_query_can_be_stored(spark, data_root, tmp_path):
     main(["query", "top_names", f"{data_root}/sf0.001", "--output", str(tmp_path)])
     assert spark.read.parquet(str(tmp_path)).count() == 20
