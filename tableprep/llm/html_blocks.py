@@ -21,6 +21,11 @@ LAYOUT_ELEMENTS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("script style title textarea iframe noscript noembed noframes".split())
 _NOT_TEXT = frozenset("template svg canvas object audio video select button label".split())
+_CONTROLS = frozenset("input select textarea button".split())
+# Words in the classes of adverts.
+ADVERT_WORDS = frozenset(
+    "ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored".split()
+)
 _PAGE = frozenset("html head body".split())
 # The open elements that a start tag ends; any block also ends a paragraph or heading.
 _ENDS = {
@@ -51,6 +56,7 @@ class Element:
     tag: str
     parent: "Element | None"
     labels: tuple[str, str, str] = ("", "", "")
+    has_controls: bool = False
 
 
 @dataclass(slots=True)
@@ -64,7 +70,7 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The elements of a page, parents first, and its blocks of text, both in page order.
 
     References are decoded and white space, which includes a single ``<br>``, becomes one space.
-    Scripts, styles, comments, form controls and hidden elements give no text.
+    Scripts, styles, comments, form controls, inline adverts and hidden elements give no text.
     """
     page, position = _Page(), 0
     while found := _MARKUP.search(html, position):
@@ -75,6 +81,8 @@ def parse(html: str) -> tuple[list[Element], list[Block]]:
         if not name:
             continue
         name = name.lower()
+        if name in _CONTROLS and not closing:
+            page.add_control(attributes)
         if closing:
             page.end(name)
         elif name not in _RAW_TEXT:
@@ -109,6 +117,9 @@ class _Page:
             self._link_chars += len(text.strip())
         self._after_break = self._after_break and text.isspace()
 
+    def add_control(self, source: str) -> None:
+        self._open[-1][1].has_controls |= _attributes(source).get("type") != "hidden"
+
     def end_block(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
@@ -141,6 +152,8 @@ class _Page:
             labels = tuple(attributes.get(label, "") for label in ("class", "id", "role"))
             element = Element(name, element, labels)
             self.elements.append(element)
+        elif "class" in attributes:
+            hidden = hidden or not ADVERT_WORDS.isdisjoint(re.split("[^a-z]", attributes["class"]))
         self._open.append((name, element, hidden or name in _NOT_TEXT or _hides(attributes)))
         self._open_counts[name] += 1
 

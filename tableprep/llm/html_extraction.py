@@ -7,8 +7,9 @@ over many holders (Wu, Li, Hu and Wu, "Web news extraction via path ratios", 201
 1. Text length and punctuation are summed per root-to-leaf path and divided by its holders.
 2. The ratios are smoothed over nearby paths, which carries headings, lists and short lines along
    with the paragraphs around them.
-3. They are fused into one score, together with what the markup says about the path.
-4. Paths that score a set share of the best one, or more, are content.
+3. They are fused into one score, of which the markup's evidence and the share of links are terms.
+4. The best path marks the content's container, and all paths inside it inherit its ratios.
+5. Paths that score a set share of the best one, or more, are content.
 """
 
 import re
@@ -22,29 +23,20 @@ from pyspark.sql import functions as F
 
 from tableprep.llm.frames import per_text
 from tableprep.llm.html_blocks import HEADINGS, TEXT_ELEMENTS, Block, Element, parse
+from tableprep.llm.html_evidence import weigh_markup
 
-# Elements, and words in classes, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("nav menu header footer aside dialog".split())
-_FURNITURE_WORDS = frozenset(
-    "nav navbar navigation menu breadcrumb breadcrumbs pagination masthead banner header footer "
-    "contentinfo copyright sidebar aside complementary widget related recommended share sharing "
-    "social cookie cookies consent gdpr notice alert dialog modal popup newsletter subscribe "
-    "signup login search ad ads adv advert adverts advertisement adsbygoogle sponsor sponsored "
-    "promo comment comments commentlist reply replies respond discussion disqus".split()
-)
-# Classes with these beginnings describe a state or a topic, as in "has-sidebar" and "tag-search".
-_DESCRIPTIVE = ("has-", "no-", "with-", "is-", "tag-", "category-")
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؛؟।]")
-_ARTICLE_HEADER = re.compile(r"\b(?:article|entry|post|story)[-_]+header\b")
 _WORD = re.compile(r"[a-z]+")
 
 _NEIGHBOUR_WEIGHT = 0.2
 _NEIGHBOUR_WEIGHT_IN_ARTICLE = 0.35
-_ARTICLE_BONUS = 4.0
 _TITLE_BONUS = 2.0
 _DECAY_PER_STEP = 0.5
 _MOST_LINKED = 0.6
-_LONGEST_FORM = 1000
+# Paths of links are sources where they stand in the content, and menus elsewhere.
+_SOURCES_WEIGHT, _MENU_WEIGHT = 0.5, 1e-6
+# A single character scores more than this, unless there is evidence against it.
+_LEAST_SCORE = 0.01
 
 
 @dataclass(eq=False, slots=True)
@@ -53,8 +45,10 @@ class _Path:
 
     parent: "_Path | None"
     tag: str
-    furniture: bool = False
-    in_article: bool = False
+    # The product of the markup's evidence on all steps.
+    weight: float = 1.0
+    # The path of the nearest article or main element.
+    article: "_Path | None" = None
     # The path of the nearest layout element. Paths with one frame are at distance zero.
     frame: "_Path" = None
     chars: int = 0
@@ -80,8 +74,8 @@ def main_text(html: str, threshold: float = 0.3) -> str:
     elements, blocks = parse(html)
     path_of = _aggregate(elements, blocks)
     scores = _scores(list(dict.fromkeys(path_of.values())))
-    least = threshold * max(scores.values(), default=0)
-    content = {path for path, score in scores.items() if score > 0 and score >= least}
+    least = max(threshold * max(scores.values(), default=0), _LEAST_SCORE)
+    content = {path for path, score in scores.items() if score >= least}
     return "\n\n".join(block.text for block in blocks if path_of[block.element] in content)
 
 
@@ -90,17 +84,17 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
     root = _Path(None, "body")
     root.frame = root
     path_of, holder_of, paths = {elements[0]: root}, {elements[0]: elements[0]}, {}
-    furniture = _furniture(elements, blocks)
+    weights = weigh_markup(elements, blocks)
     # Table cells that hold blocks lay out the page; other cells are data within the text.
     layout_cells = {each.parent for each in elements[1:] if each.parent.tag == "td"}
     for element in elements[1:]:
         tag, parent = element.tag, path_of[element.parent]
-        is_text = tag in TEXT_ELEMENTS or (tag == "section" and parent.in_article)
+        is_text = tag in TEXT_ELEMENTS or (tag == "section" and parent.article is not None)
         is_text = is_text and element not in layout_cells
-        step = (parent, tag, is_text, "" if is_text else _name(element), element in furniture)
+        step = (parent, tag, is_text, "" if is_text else _name(element), weights[element])
         if step not in paths:
-            in_article = parent.in_article or tag in ("article", "main") or "main" in element.labels
-            path = paths[step] = _Path(parent, tag, element in furniture, in_article)
+            path = paths[step] = _Path(parent, tag, parent.weight * weights[element])
+            path.article = path if weights[element] > 1 else parent.article
             path.frame = parent.frame if is_text else path
         path_of[element] = paths[step]
         holder_of[element] = holder_of[element.parent] if is_text else element
@@ -115,36 +109,56 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 
 def _scores(paths: list[_Path]) -> dict[_Path, float]:
     """The fused score of each path that has text. ``paths`` lists parents before children."""
-    candidates = [path for path in paths if path.chars and not path.furniture]
+    candidates = [path for path in paths if path.chars]
+    if not candidates:
+        return {}
+    frames = [path for path in paths if path.frame is path]
+    ratios = _fused_ratios(candidates, frames)
+
+    def evidence(path: _Path, links_weight: float) -> float:
+        is_linked = path.link_chars > _MOST_LINKED * path.chars and path.tag not in HEADINGS
+        return path.weight * (links_weight if is_linked else 1)
+
+    best = max(candidates, key=lambda path: ratios[path.frame] * evidence(path, _MENU_WEIGHT))
+    container, distance = best.article or best.frame, _distances(best.frame, frames)
+    # The body holds everything, so lying inside it says nothing.
+    inside = {container} - {paths[0]}
+    for path in paths:
+        if path.parent in inside:
+            inside.add(path)
+
+    def score(path: _Path) -> float:
+        if path in inside:
+            is_cited = path.article is not None or path.frame is container
+            links_weight = _SOURCES_WEIGHT if is_cited else _MENU_WEIGHT
+            return ratios[best.frame] * min(evidence(path, links_weight), best.weight)
+        is_near = distance[path.frame] <= 3 and bool(path.article) == bool(best.article)
+        if path.tag == "h1" and is_near:
+            return ratios[best.frame] * best.weight * min(path.weight, 1)
+        decay = _DECAY_PER_STEP ** max(distance[path.frame] - 1, 0)
+        return ratios[path.frame] * decay * evidence(path, _MENU_WEIGHT)
+
+    is_content = ratios[best.frame] * evidence(best, _MENU_WEIGHT) >= _LEAST_SCORE
+    return {path: score(path) for path in candidates} if is_content else {}
+
+
+def _fused_ratios(candidates: list[_Path], frames: list[_Path]) -> dict[_Path, float]:
+    """For each frame, the geometric mean of its smoothed ratios of text and of punctuation."""
     text, punctuation = Counter(), Counter()
     for path in candidates:
-        text[path.frame] += (path.chars - path.link_chars) / len(path.holders)
-        punctuation[path.frame] += path.punctuation / len(path.holders)
-    frames = [path for path in paths if path.frame is path]
+        share = _trust(path, path.frame) / len(path.holders)
+        text[path.frame] += share * max(path.chars - path.link_chars, 1)
+        punctuation[path.frame] += share * path.punctuation
     text, punctuation = _smoothed(text, frames), _smoothed(punctuation, frames)
     titled = {path.frame for path in candidates if path.tag == "h1"}
 
-    def fused(path: _Path) -> float:
-        frame = path.frame
+    def fused(frame: _Path) -> float:
         near_title = frame in titled or (frame.parent is not None and frame.parent.frame in titled)
-        bonus = (_ARTICLE_BONUS if path.in_article else 1) * (_TITLE_BONUS if near_title else 1)
         # Text counts as a little punctuation, for articles that have none.
-        return bonus * sqrt(text[frame] * (punctuation[frame] + text[frame] / 200))
-
-    scores = {
-        path: fused(path)
-        for path in candidates
-        if path.link_chars <= _MOST_LINKED * path.chars or path.tag in HEADINGS
-    }
-    if not scores:
-        return scores
-    best = max(scores, key=scores.get)
-    distance = _distances(best.frame, frames)
-    for path in scores:
-        scores[path] *= _DECAY_PER_STEP ** max(distance[path.frame] - 1, 0)
-        if path.tag == "h1" and distance[path.frame] <= 3 and path.in_article == best.in_article:
-            scores[path] = scores[best]
-    return scores
+        ratio = sqrt(text[frame] * (punctuation[frame] + text[frame] / 200))
+        return ratio * _TITLE_BONUS if near_title else ratio
+
+    return {path.frame: fused(path.frame) for path in candidates}
 
 
 def _smoothed(ratios: Counter, frames: list[_Path]) -> Counter:
@@ -152,12 +166,17 @@ def _smoothed(ratios: Counter, frames: list[_Path]) -> Counter:
     smoothed = Counter(ratios)
     for frame in frames[1:]:
         above = frame.parent.frame
-        weight = _NEIGHBOUR_WEIGHT_IN_ARTICLE if above.in_article else _NEIGHBOUR_WEIGHT
-        smoothed[frame] += weight * ratios[above]
-        smoothed[above] += weight * ratios[frame]
+        weight = _NEIGHBOUR_WEIGHT_IN_ARTICLE if above.article else _NEIGHBOUR_WEIGHT
+        smoothed[frame] += weight * ratios[above] * _trust(above, frame)
+        smoothed[above] += weight * ratios[frame] * _trust(frame, above)
     return smoothed
 
 
+def _trust(lender: _Path, borrower: _Path) -> float:
+    """How much of a path's ratios count for a neighbour that has better evidence."""
+    return lender.weight / borrower.weight if lender.weight < borrower.weight else 1.0
+
+
 def _distances(origin: _Path, frames: list[_Path]) -> dict[_Path, int]:
     """The number of steps from ``origin`` to each frame, up and then down the tree."""
     distance = {origin: 0}
@@ -174,55 +193,3 @@ def _name(element: Element) -> str:
     """The first class or else the id, without the digits that number repeated elements."""
     names = element.labels[0].split() or [element.labels[1]]
     return "-".join(_WORD.findall(names[0]))
-
-
-def _furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The elements that the markup declares to be no part of the article, with all inside them.
-
-    A label does not count against an element that holds the title and is an article or most of the
-    page, and a form around most of a long page only wraps it. The headings in an article's own
-    header belong to the article.
-    """
-    chars, titled = Counter(), set()
-    for block in blocks:
-        chars[block.element] += len(block.text)
-    for element in reversed(elements[1:]):
-        chars[element.parent] += chars[element]
-        if element in titled or element.tag in ("h1", "main"):
-            titled.add(element.parent)
-
-    furniture, article_headers = set(), set()
-    for element in elements[1:]:
-        parent = element.parent
-        if parent in furniture:
-            if not (element.tag in HEADINGS and parent in article_headers):
-                furniture.add(element)
-        elif _is_article_header(element):
-            furniture.add(element)
-            article_headers.add(element)
-        elif element.tag in _FURNITURE_TAGS:
-            furniture.add(element)
-        elif element.tag == "form" or _has_furniture_label(element):
-            is_most = 2 * chars[element] > chars[elements[0]]
-            holds_article = element in titled and (is_most or element.tag in ("article", "main"))
-            wraps_page = element.tag == "form" and is_most and chars[element] > _LONGEST_FORM
-            if not (holds_article or wraps_page):
-                furniture.add(element)
-    return furniture
-
-
-def _is_article_header(element: Element) -> bool:
-    if element.tag == "header" and element.parent.tag in ("article", "main", "section"):
-        return True
-    return element.tag not in HEADINGS and _ARTICLE_HEADER.search(element.labels[0]) is not None
-
-
-def _has_furniture_label(element: Element) -> bool:
-    if element.tag in HEADINGS:
-        return False
-    labels = " ".join(element.labels).split()
-    return any(
-        not _FURNITURE_WORDS.isdisjoint(_WORD.findall(label))
-        for label in labels
-        if not label.startswith(_DESCRIPTIVE)
-    )

@@ -1,6 +1,9 @@
 import html
+import random
 import re
 import time
+from collections import defaultdict
+from xml.etree import ElementTree
 
 import pytest
 from hypothesis import given
@@ -31,11 +34,20 @@ PAGES = {
     "title apart": f"<div class=top>{NOTE}</div><div class=w><h1>Title</h1><div class=t>{BODY}",
     "table": f"<table><tr><td class=l>{MENU}<td class=m><h1>Title</h1>{BODY}<td class=r>{NOTE}",
     "wrapped in a form": f"<form><div>{MENU}</div><div class=m><h1>Title</h1>{BODY}</div></form>",
-    "own header": f"<article><header><h1>Title</h1><p>By Ann, today.</header>{BODY}"
+    "own header": f"<article><header><h1>Title</h1><p class=byline>By Ann, today.</header>{BODY}"
     f"<form><label>Mail</label>{NOTE}<button>Go</button></form></article>",
     "misleading labels": f'<a name=top><article class="post comments-open"><div class=post-header>'
-    f"<h1>Title</h1><p>By Ann, today.</div>{BODY}</article><div id=comments>{REMARKS}</div>",
+    f"<h1>Title</h1><p class=byline>By Ann, today.</div>{BODY}</article>"
+    f"<div id=comments>{REMARKS}</div>",
     "form, no title": f"<form><div>{MENU}</div><div class=m><h2>Title</h2>{BODY}</div></form>",
+    "nested comments": f"<article><h1>Title</h1>{BODY}<div>{f'<article>{BODY * 3}</article>' * 2}",
+    "sibling comments": f"<article><h1>Title</h1>{BODY}</article><article>{BODY * 3}</article>",
+    "adverts": f"<article><h1>Title</h1><ins class=adsbygoogle>Buy, now.</ins>{BODY}"
+    f"<div class=related-posts>{NOTE}</div><div id=related-reading>{MENU}</div></article>",
+    "teaser": f"<div class=a><h1>Title</h1>{BODY}</div><div class=b><article>{NOTE}</article>",
+    "main": f"<main><div class=a><p>Title</div><div class=b>{BODY}</div></main><div>{NOTE * 99}",
+    "form with a search box": f"<form><div id=nav>{MENU}</div><input><div><h2>Title</h2>{BODY}",
+    "wrapping article": f"<article><article><h2>Title</h2>{BODY}</article></article>",
     "no end tags": f"<nav>{MENU}</nav><article><h1>Title<p><b>{'<br><p>'.join(ARTICLE)}",
 }
 
@@ -54,6 +66,68 @@ def test_short_blocks_of_an_article_stay_in_page_order():
     assert main_text(page).split("\n\n") == expected
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div><div><p>{}</p></div></div>",
+        "<div class=a><div class=b><pre>{}</pre></div></div>",
+        "<div><div><table><tr><td>{}</table></div></div>",
+        "<div class=lead><p>{}</div>",
+        "<section id=related-work><p>{}</section>",
+        "<div id=binary-search><p>{}</div>",
+        "<section id=header-files><p>{}</section>",
+        "<ul><li><a href=x>{}</a></ul>",
+        "<div><p><a href=x>{}</a></div>",
+        "<header><p>{}</header>",
+    ],
+)
+def test_every_part_of_an_article_stays_without_evidence_against_it(part):
+    page = f"<div>{MENU}</div><article>{part.format('Kept')}{BODY}</article><div>{NOTE}</div>"
+    assert main_text(page).split("\n\n") == ["Kept", *ARTICLE]
+
+
+@pytest.mark.parametrize("length", [1, 990, 1001, 50_000])
+def test_forms_and_articles_are_told_apart_at_any_length(length):
+    text = "x" * length
+    assert main_text(f"<form><input><article><p>{text}</article></form>") == text
+    assert main_text(f"<form><input type=hidden><div><p>{text}</div></form>") == text
+    assert main_text(f"<div><p>Short.</div><form><p>{text}<p><input name=mail></form>") == "Short."
+    assert main_text(f"<article>Hi</article><div><p>{text}, {text}.</div>") == "Hi"
+
+
+def by_plain_ratios(page):
+    """The paragraphs on the path with most text and punctuation for each element that holds it."""
+    texts, holders = defaultdict(list), defaultdict(set)
+
+    def visit(element, path):
+        for child in element:
+            step = (*path, child.tag, child.get("class"))
+            visit(child, step)
+            if child.text:
+                texts[step].append(child.text)
+                holders[step].add(element)
+
+    def ratio(path):
+        whole = "".join(texts[path])
+        return len(whole) * len(re.findall("[.,]", whole)) / len(holders[path]) ** 2
+
+    visit(ElementTree.fromstring(page), ())
+    return texts[max(texts, key=ratio)]
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_without_any_labels_the_ratios_alone_decide(seed):
+    pick = random.Random(seed)
+    remarks = "".join(f"<div><p>{prose(n, 12)}.</p></div>" for n in range(pick.randint(1, 40)))
+    parts = [BODY * pick.randint(1, 3), remarks, NOTE, NOTE]
+    pick.shuffle(parts)
+    for number, name in enumerate("abcd"):
+        for _ in range(pick.randint(1, 4)):
+            parts[number] = f'<div class="{name}">{parts[number]}</div>'
+    page = f"<body>{''.join(parts)}</body>"
+    assert main_text(page).split("\n\n") == by_plain_ratios(page)
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = (
         '<title>T</title><style>p{}</style><script>var t="</p><p>no";</script><!-- <p>no</p> -->'
