@@ -3,6 +3,7 @@
 import copy
 import io
 import zlib
+from bisect import bisect_left
 from collections.abc import Callable
 from functools import lru_cache
 from typing import BinaryIO
@@ -41,10 +42,10 @@ def of_gzip_member(data: bytes | Paged, start: int) -> tuple[bytes | Paged, int,
     A member of several pages is inflated once for that verdict. The inflater's state is noted
     before each page, so that any page can be inflated again when it is read.
     """
-    inflater = _Inflater(data, start)
+    inflater = Inflater(data, start)
     content = inflater.read_page()
     if len(content) == PAGE_BYTES:
-        states, length = [_Inflater(data, start)], PAGE_BYTES
+        states, length = [Inflater(data, start)], PAGE_BYTES
         while length == len(states) * PAGE_BYTES:
             states.append(inflater.fork())
             length += len(inflater.read_page())
@@ -52,25 +53,34 @@ def of_gzip_member(data: bytes | Paged, start: int) -> tuple[bytes | Paged, int,
     return content, inflater.position, inflater.damage
 
 
-class _Inflater:
+class Inflater:
     """A gzip member that has been read up to byte ``position`` of ``data``."""
 
     def __init__(self, data: bytes | Paged, position: int) -> None:
         self.position, self.damage = position, None
         self._data, self._state = data, zlib.decompressobj(GZIP_WINDOW)
 
-    def fork(self) -> "_Inflater":
+    def fork(self) -> "Inflater":
         twin = copy.copy(self)
         twin._state = self._state.copy()
         return twin
 
     def read_page(self) -> bytes:
-        parts, room, chunk, state = [], PAGE_BYTES, _FIRST_CHUNK, self._state
+        return self._read(PAGE_BYTES)
+
+    def skip(self, length: int) -> None:
+        for done in range(0, length, _LARGEST_CHUNK):
+            self._read(min(length - done, _LARGEST_CHUNK))
+
+    def _read(self, room: int) -> bytes:
+        parts, chunk, state = [], _FIRST_CHUNK, self._state
         while room and not state.eof and not self.damage:
             packed = self._data[self.position : self.position + chunk]
+            before = state.copy()
             try:
                 parts.append(state.decompress(packed, room))
             except zlib.error:
+                parts.append(_up_to_the_error(before.copy, packed, room))
                 self.damage = "corrupt gzip member"
                 break
             if not (packed or parts[-1] or state.eof):
@@ -79,3 +89,17 @@ class _Inflater:
             self.position += len(packed) - len(unread)
             room, chunk = room - len(parts[-1]), min(2 * chunk, _LARGEST_CHUNK)
         return b"".join(parts)
+
+
+def _up_to_the_error(rewound: Callable, packed: bytes, room: int) -> bytes:
+    """All that ``packed`` inflates to before it fails. zlib drops the output of a failed call."""
+
+    def inflated(length: int, limit: int) -> bytes | None:
+        try:
+            return rewound().decompress(packed[:length], limit) if limit else b""
+        except zlib.error:
+            return None
+
+    length = bisect_left(range(1, len(packed) + 1), True, key=lambda n: inflated(n, room) is None)
+    limit = bisect_left(range(1, room + 1), True, key=lambda n: inflated(length + 1, n) is None)
+    return max(inflated(length, room) or b"", inflated(length + 1, limit), key=len)

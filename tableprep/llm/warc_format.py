@@ -6,9 +6,8 @@ import zlib
 from base64 import b32encode
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
-from itertools import chain, islice
 
-from tableprep.llm.paged_bytes import GZIP_WINDOW, Paged, of_gzip_member
+from tableprep.llm.paged_bytes import GZIP_WINDOW, Inflater, Paged, of_gzip_member
 
 # Fixed strings of the WARC and gzip formats.
 VERSION_LINE = b"WARC/1.1\r\n"
@@ -21,6 +20,7 @@ _VERSION = re.compile(rb"WARC/\d\.\d{1,2}\r\n")
 _CANDIDATE = re.compile(_GZIP_MAGIC + b"|" + _VERSION.pattern)
 _FIELD = re.compile(rb"([!#-'*+\-.0-9A-Z^-z|~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/)")
+_DIGEST = re.compile("(md5|sha-?(?:1|256|512)):(.*)", re.IGNORECASE)
 _SEARCH_BYTES, _LONGEST_MARKER = 1 << 12, 16
 
 
@@ -28,7 +28,8 @@ _SEARCH_BYTES, _LONGEST_MARKER = 1 << 12, 16
 class Record:
     """A record that passed every check. Field names are in lower case.
 
-    ``start`` and ``end`` bound its bytes in the file, or those of the gzip member that holds it.
+    ``start`` and ``end`` bound its bytes in the file, or those of the gzip member that holds it if
+    that is sound.
     """
 
     start: int
@@ -74,27 +75,43 @@ def scan(data: bytes | Paged, inflated: bool = False) -> Iterator[Record | Gap]:
     valid record can be read. Every byte of the file lies in a record or a gap. With paged
     ``data``, memory follows the largest record, not the size of the file or of a gzip member.
     """
-    position, gap = 0, None
-    while position < len(data):
-        try:
-            if not inflated and _holds(data, position, _GZIP_MAGIC):
-                found, end = _read_member(data, position)
-            else:
-                record = _read_record(data, position)
-                found, end = [record], record.end
-        except _Damaged as damage:
-            end = _find(data, position + 1, _VERSION if inflated else _CANDIDATE)
-            gap = replace(gap, end=end) if gap else Gap(position, end, str(damage))
-        else:
-            if gap:
-                yield gap
-            gap = None
-            yield from found
-        position = end
+    gap = None
+    for found in _entries(data, inflated):
+        if isinstance(found, Gap):
+            gap = replace(gap, end=found.end) if gap else found
+            continue
+        if gap:
+            yield gap
+        gap = None
+        yield found
     if gap:
         yield gap
 
 
+def _entries(data: bytes | Paged, inflated: bool) -> Iterator[Record | Gap]:
+    position = 0
+    while position < len(data):
+        start = position
+        try:
+            if inflated or not _holds(data, start, _GZIP_MAGIC):
+                record = _read_record(data, start)
+                position = record.end
+                yield record
+                continue
+            content, end, damage = of_gzip_member(data, start)
+            if damage:
+                for found in _salvaged(data, start, content):
+                    position = found.end
+                    yield found
+                raise _Damaged(damage)
+            position = end
+            yield from (replace(each, start=start, end=end) for each in scan(content, True))
+        except _Damaged as failure:
+            end = _find(data, max(position, start + 1), _VERSION if inflated else _CANDIDATE)
+            yield Gap(position, end, str(failure))
+            position = end
+
+
 def _holds(data: bytes | Paged, position: int, marker: bytes) -> bool:
     return data[position : position + len(marker)] == marker
 
@@ -108,19 +125,33 @@ def _find(data: bytes | Paged, start: int, marker: re.Pattern) -> int:
     return len(data)
 
 
-def _read_member(data: bytes | Paged, start: int) -> tuple[Iterator[Record | Gap], int]:
-    """What a gzip member holds, and where it ends. One member may hold many records."""
-    inflated, end, damage = of_gzip_member(data, start)
-    content = scan(inflated, inflated=True)
-    if damage:
-        # Without the member's checksum, only a record's own digest can vouch for it.
-        vouched = (x for x in content if isinstance(x, Record) and "warc-block-digest" in x.fields)
-        first = list(islice(vouched, 2))
-        if len(first) < 2:
-            raise _Damaged(damage)
-        end = _find(data, start + 1, _CANDIDATE)
-        content = chain(first, vouched, [Gap(start, end, damage)])
-    return (replace(each, start=start, end=end) for each in content), end
+def _salvaged(data: bytes | Paged, start: int, content: bytes | Paged) -> Iterator[Record | Gap]:
+    """The records of a damaged gzip member and the gaps before them, by their compressed bytes.
+
+    Without the member's checksum, only a record's own digest can vouch for it.
+    """
+    inflater, passed, reached, reason = Inflater(data, start), 0, start, None
+
+    def advance(offset: int) -> int:
+        nonlocal passed
+        # Stopping a byte short keeps zlib from running on into the damage.
+        inflater.skip(offset - 1 - passed)
+        passed, near = offset - 1, max(inflater.position - _LONGEST_MARKER, start + 1)
+        # A member that was cut off may have borrowed its last bits from the next.
+        following = data[near : inflater.position + len(_GZIP_MAGIC)].find(_GZIP_MAGIC)
+        return max(inflater.position if following < 0 else near + following, reached)
+
+    for found in scan(content, inflated=True):
+        if isinstance(found, Gap) or not _DIGEST.match(found.fields.get("warc-block-digest", "")):
+            reason = reason or getattr(found, "reason", "no digest in a damaged gzip member")
+            continue
+        if reason:
+            gap = Gap(reached, advance(found.start), reason)
+            reached, reason = gap.end, None
+            yield gap
+        record = replace(found, start=reached, end=advance(found.end))
+        reached = record.end
+        yield record
 
 
 def _read_record(data: bytes | Paged, start: int) -> Record:
@@ -162,10 +193,9 @@ def _read_record(data: bytes | Paged, start: int) -> Record:
 
 def _matches(stated: str | None, content: bytes) -> bool:
     """Whether a digest in base 32 or 16 fits; one that is absent or of an unknown kind does."""
-    algorithm, _, value = (stated or "").partition(":")
-    algorithm = algorithm.lower().replace("-", "")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if not (known := _DIGEST.fullmatch(stated or "")):
         return True
+    algorithm, value = known[1].lower().replace("-", ""), known[2]
     digest = hashlib.new(algorithm, content).digest()
     in_base_32 = b32encode(digest).decode().lower().rstrip("=")
     return value.lower().rstrip("=") in (in_base_32, digest.hex())

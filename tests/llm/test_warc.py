@@ -57,7 +57,7 @@ def test_damage_to_one_record_costs_no_other(zipped, victim, place, kind):
         (record(b"abc").replace(b"WARC-Date", b"Date"), "missing mandatory field"),
         (record(b"abc").replace(b"WARC-Date:", b"WARC-Date"), "malformed header"),
         (record(b"abc", **{"WARC-Payload-Digest": "sha1:AAAA"}), "wrong payload digest"),
-        (gzip_member(record(b"abc"))[:-8] + bytes(8), "corrupt gzip member"),
+        (gzip_member(record(b"abc"))[:10] + b"\xff" * 8, "corrupt gzip member"),
     ],
 )
 def test_a_gap_has_its_exact_bytes_and_reason(damaged, reason):
@@ -84,10 +84,21 @@ def test_the_size_of_pages_changes_no_record_or_gap(page_bytes, place, lost):
     data = sound[:place] + sound[place + lost :]
     with patch.object(paged_bytes, "PAGE_BYTES", page_bytes):
         paged = list(scan(paged_bytes.of_file(io.BytesIO(data))))
-    if place >= len(gzip_member(plain)) or not lost:
-        assert paged == list(scan(data))
-    # Before the damage in a member, smaller pages can only recover more.
-    assert set(payloads(scan(data))) <= set(payloads(paged)) <= {*PAYLOADS, b"last"}
+    assert paged == list(scan(data)) and set(payloads(paged)) <= {*PAYLOADS, b"last"}
+
+
+@pytest.mark.parametrize("level", [0, 3])
+@pytest.mark.parametrize("count", [1, 2, 6, 600])
+def test_a_damaged_member_gives_every_sound_record_and_a_gap_for_the_rest(count, level):
+    texts, last = [prose(n, 40).encode() for n in range(count)], gzip_member(record(b"last"))
+    member = gzip_member(b"".join(map(record, texts)), level)
+    # The wrong checksum and the cut are made up for the test.
+    for damaged, sound in [(member[:-8] + bytes(8), texts), (member[:-40], texts[:-1])]:
+        found = list(scan(damaged + last))
+        (gap,) = (each for each in found if isinstance(each, Gap))
+        assert payloads(found) == [*sound, b"last"]
+        assert [each.start for each in found[1:]] == [each.end for each in found[:-1]]
+        assert gap.end == len(damaged) and gap.end - gap.start < (16 if sound == texts else 500)
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip_member])
