@@ -7,9 +7,10 @@ determines a place in that plan.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import accumulate
+from itertools import accumulate, count
+from math import gcd
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import cols
@@ -25,16 +26,19 @@ _PLAN = (
 )
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, capacity: int = 2048, seed: int = 0, copy: Column | None = None
+) -> DataFrame:
     """Add to each row of :func:`~tableprep.llm.tokens.token_pieces` its place in a sequence.
 
     ``sequence_id`` runs from 0 and ``offset`` is gapless from 0 within a sequence. Pieces of equal
-    length take their places in an order that ``seed`` shuffles. Repeated rows each get a place, and
-    neighbours in that order go to different sequences where their pattern has several. A ``length``
-    that is null or not from 1 to ``capacity`` is an error.
+    length take their places in an order that ``seed`` shuffles, and the sequences of each pattern
+    are spread evenly over the ids. Repeated rows each get a place; if ``copy`` tells them apart,
+    they are shuffled independently. A ``length`` that is null or not from 1 to ``capacity`` is an
+    error.
     """
     length = F.col("length").cast("bigint")
-    draw = F.xxhash64(F.lit(seed), *cols(["doc_id", "piece"]))
+    draw = F.xxhash64(F.lit(seed), *cols(["doc_id", "piece"]), F.lit(copy))
     serial = F.monotonically_increasing_id()
     rows = materialize(wrapped(pieces, length=length, draw=draw, serial=serial))
     valid_length = F.when(length.between(1, capacity), length)
@@ -44,12 +48,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, seed: int = 0) -> DataF
 
     ranked = _ranked(rows, sum(histogram.values()))
     # The plan has a few rows per distinct length, so the capacity bounds it.
-    plan = F.broadcast(local_table(pieces.sparkSession, _places(histogram, capacity), _PLAN))
+    places = list(_places(histogram, capacity))
+    sequences = max((first + bins for *_, first, bins, _ in places), default=1)
+    plan = F.broadcast(local_table(pieces.sparkSession, places, _PLAN))
     nth, bins = F.col("rank") - F.col("first_rank"), F.col("bins")
     placed = ranked.join(plan, "length").where((nth >= 0) & (nth < F.col("places")))
     return unwrapped(
         placed,
-        sequence_id=F.col("first_sequence") + nth % bins,
+        sequence_id=_scattered(F.col("first_sequence") + nth % bins, sequences),
         offset=F.col("at") + F.call_function("div", nth, bins) * length,
     )
 
@@ -69,11 +75,17 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return sequences.withColumns({"ids": ids, "boundaries": boundaries}).drop("members")
 
 
-def _ranked(rows: DataFrame, count: int) -> DataFrame:
+def _scattered(number: Column, total: int) -> Column:
+    """Permute the numbers below ``total`` in strides of its golden section, to part neighbours."""
+    stride = next(n for n in count(round(total * (5**0.5 - 1) / 2)) if gcd(n, total) == 1)
+    return (number.cast("decimal(19)") * stride % total).cast("bigint")
+
+
+def _ranked(rows: DataFrame, total: int) -> DataFrame:
     """Number the rows in ``_ORDER`` from 0, in ranges small enough that no length fills a task."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(_RANGES_PER_PARTITION * partitions, count // _ROWS_PER_RANGE)
-    sample = rows.where(uniform(F.col("serial")) * count < wanted).select(*_ORDER)
+    wanted = max(_RANGES_PER_PARTITION * partitions, total // _ROWS_PER_RANGE)
+    sample = rows.where(uniform(F.col("serial")) * total < wanted).select(*_ORDER)
     splitters = [row.asDict() for row in sorted(sample.collect())]
     element = "struct<length: bigint, draw: bigint, serial: bigint>"
     ranged = rows.withColumn("range", range_of(F.struct(*_ORDER), splitters, element))
