@@ -3,8 +3,13 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. Every result is written to the shared folder before the
 next stage reads it, so a lost executor costs only some tasks of one stage.
+
+In every stage a null text is empty, texts of any length are read whole, and an empty table gives an
+empty one. Extra columns pass unchanged up to packing, whatever their names.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,18 +19,26 @@ from tableprep.llm.queries import MIX_TEMPERATURE, SEQUENCE_TOKENS, tokenizer_pa
 from tableprep.sources.scratch import materialize
 from tableprep.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the standard policy accepts. Null and empty texts are too short and go."""
+    """Keep what the standard policy accepts. Empty texts go, and repeated rows fare alike."""
     return quality.keep_accepted(docs, quality.STANDARD)
 
 
 def filter_by_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep texts that are clearly in one of the languages that the labelled documents teach.
 
-    A document needs no label of its own. Texts without a letter go, as do all if none is labelled.
+    A document needs no label of its own. Texts without a letter go, as do those that tie between
+    languages, and repeated rows fare alike. If no document is labelled there is nothing to judge
+    by: all texts with a letter stay, and a warning says so.
     """
-    return language.keep_identified(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        logger.warning("no document has a language label, so none is rejected for its language")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,16 +47,25 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin large sources and repeat small ones, then shuffle. Copies keep their document's id."""
+    """Thin large sources and repeat small ones, then shuffle. Copies keep their document's id.
+
+    Null is a source like any other. Rows with equal ids get equally many copies within a source,
+    and a row with a null id draws by its content.
+    """
     rows = wrapped(docs, doc_id=F.col("doc_id"), source=F.col("source"))
     rates = mixing.repetition_rates(docs, temperature=MIX_TEMPERATURE)
     return unwrapped(mixing.replicate(rows, rates))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per piece of each row of ``docs``, with its token ids and its place in a sequence."""
+    """A row per piece of each row of ``docs``, with its token ids and its place in a sequence.
+
+    Null ids are kept, and an empty text is the end token alone. Pieces of equal length are placed
+    in random order. Copies draw by their place in the mix, so they stay apart.
+    """
     pieces = tokens.token_pieces(docs, tokenizer_path(), SEQUENCE_TOKENS)
-    return packing.pack_pieces(pieces, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    packed = packing.pack_pieces(pieces, SEQUENCE_TOKENS, copy=F.monotonically_increasing_id())
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
