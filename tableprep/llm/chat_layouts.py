@@ -1,9 +1,10 @@
 """Chat records of many JSON layouts, turned into canonical turns.
 
-A record's fingerprint is a hash of the set of its nested field paths, such as ``messages[].role``.
-Records of one dataset share a fingerprint, so a layout is chosen once per fingerprint, and
-:func:`layout_census` shows which shapes occur and which still lack a layout. Layouts are data: a
-new dataset needs a declaration, not code.
+A record's fingerprint is a hash of the set of its nested field paths, such as ``messages[].role``,
+and of which of them hold plain values rather than lists or objects. Records of one dataset share a
+fingerprint, so a layout is chosen once per fingerprint, and :func:`layout_census` shows which
+shapes occur and which still lack a layout. Layouts are data: a new dataset needs a declaration, not
+code.
 """
 
 import hashlib
@@ -15,13 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import col
-from tableprep.llm.frames import per_text, with_fields
+from tableprep.llm.frames import per_text, unwrapped, wrapped
 
 _CANONICAL = (
-    "struct<schema_fingerprint: string, layout: string, "
+    "struct<schema_fingerprint: string, layout: string, unmapped: array<string>, "
     "turns: array<struct<role: string, text: string>>>"
 )
 _REMEMBERED_FINGERPRINTS = 10_000
+_PLAIN_VALUE = "="
 
 Turn = dict[str, str]
 
@@ -40,6 +42,9 @@ class Single:
     def required(self) -> set[str]:
         return set() if self.optional else {self.paths[0]}
 
+    def reads(self, path: str) -> bool:
+        return path.removesuffix("[]") in self.paths
+
     def turns(self, record: object) -> Iterator[Turn]:
         text = "\n\n".join(filter(None, (_text(record, path) for path in self.paths)))
         if text or not self.optional:
@@ -51,21 +56,30 @@ class Listed:
     """A turn for each item at ``items``, whose speaker is renamed by ``roles``.
 
     An item's text is all that it holds at ``texts``, which lets plain and multi-part messages mix.
+    What it holds at ``calls``, such as calls of tools, follows as a line of JSON each.
     """
 
     items: str
     role: str
     texts: tuple[str, ...]
     roles: Mapping[str, str] = field(default_factory=dict)
+    calls: tuple[str, ...] = ()
 
     def required(self) -> set[str]:
         return {f"{self.items}.{self.role}", f"{self.items}.{self.texts[0]}"}
 
+    def reads(self, path: str) -> bool:
+        inner = path.removeprefix(f"{self.items}.")
+        is_call = any(f"{inner}.".startswith((f"{call}.", f"{call}[")) for call in self.calls)
+        return inner != path and (is_call or inner.removesuffix("[]") in (self.role, *self.texts))
+
     def turns(self, record: object) -> Iterator[Turn]:
         for item in _values(record, self.items):
             role = _text(item, self.role)
             text = "".join(_text(item, path) for path in self.texts)
-            yield {"role": self.roles.get(role, role), "text": text}
+            calls = [json.dumps(call) for at in self.calls for call in _values(item, at) if call]
+            whole = "\n".join(filter(None, [text, *calls]))
+            yield {"role": self.roles.get(role, role), "text": whole}
 
 
 @dataclass(frozen=True)
@@ -79,18 +93,27 @@ class Layout:
         return set().union(*[part.required() for part in self.parts])
 
 
+def _messages(items: str) -> Listed:
+    calls = ("tool_calls[]", "function_call")
+    return Listed(items, "role", ("content", "content[].text"), calls=calls)
+
+
 _SYSTEM = Single("system", ("system",), optional=True)
+_PROMPT, _COMPLETION = Single("user", ("prompt",)), Single("assistant", ("completion",))
 _SPEAKERS = {"human": "user", "gpt": "assistant", "model": "assistant"}
 # The layouts in which instruction and chat datasets are commonly published.
 LAYOUTS = (
-    Layout("messages", (_SYSTEM, Listed("messages[]", "role", ("content", "content[].text")))),
+    Layout("messages", (_SYSTEM, _messages("messages[]"))),
     Layout("speakers", (_SYSTEM, Listed("conversations[]", "from", ("value",), _SPEAKERS))),
     Layout("parts", (_SYSTEM, Listed("contents[]", "role", ("parts[].text",), _SPEAKERS))),
     Layout(
         "instruction",
         (_SYSTEM, Single("user", ("instruction", "input")), Single("assistant", ("output",))),
     ),
-    Layout("prompt", (_SYSTEM, Single("user", ("prompt",)), Single("assistant", ("completion",)))),
+    Layout("prompt", (_SYSTEM, _PROMPT, _COMPLETION)),
+    Layout("prompt messages", (_SYSTEM, _messages("prompt[]"), _COMPLETION)),
+    Layout("completion messages", (_SYSTEM, _PROMPT, _messages("completion[]"))),
+    Layout("message lists", (_SYSTEM, _messages("prompt[]"), _messages("completion[]"))),
     Layout("question", (_SYSTEM, Single("user", ("question",)), Single("assistant", ("answer",)))),
 )
 
@@ -101,10 +124,12 @@ def canonical_turns(
     """Add the ``schema_fingerprint``, ``layout`` and ``turns`` of each record, in JSON or nested.
 
     Of the layouts that apply, the one that requires most paths wins, then the first. A null or
-    missing role or text is empty. No row is dropped: where no layout applies, the layout and turns
-    are null, and a record that is null or not JSON has no fingerprint either.
+    missing role or text is empty, and a list of texts is joined. ``unmapped`` lists the paths of
+    the values that the layout does not read, so that no content is lost unseen. No row is dropped:
+    where no layout applies, the layout and turns are null, and a record that is null or not JSON
+    has no fingerprint either.
     """
-    by_fingerprint: dict[str, Layout | None] = {}
+    by_fingerprint: dict[str, tuple[Layout | None, list[str]]] = {}
 
     def convert(text: str) -> dict:
         try:
@@ -116,22 +141,34 @@ def canonical_turns(
         if fingerprint not in by_fingerprint:
             if len(by_fingerprint) >= _REMEMBERED_FINGERPRINTS:
                 by_fingerprint.clear()
-            fitting = [layout for layout in layouts if layout.required() <= paths]
-            best = max(fitting, key=lambda layout: len(layout.required()), default=None)
-            by_fingerprint[fingerprint] = best
-        if not (layout := by_fingerprint[fingerprint]):
-            return {"schema_fingerprint": fingerprint}
+            by_fingerprint[fingerprint] = _select(layouts, paths)
+        layout, unmapped = by_fingerprint[fingerprint]
+        found = {"schema_fingerprint": fingerprint, "unmapped": unmapped}
+        if not layout:
+            return found
         turns = [turn for part in layout.parts for turn in part.turns(parsed)]
-        return {"schema_fingerprint": fingerprint, "layout": layout.name, "turns": turns}
+        return {**found, "layout": layout.name, "turns": turns}
 
+    source = col(record)
     if records.schema[record].dataType.typeName() in ("struct", "map"):
-        records = records.withColumn(record, F.to_json(col(record), {"ignoreNullFields": "false"}))
-    return with_fields(records, per_text(convert, record, _CANONICAL))
+        source = F.to_json(source, {"ignoreNullFields": "false"})
+    both = wrapped(records, json=source).withColumn("new", per_text(convert, "json", _CANONICAL))
+    return unwrapped(both, **{name: F.col("new")[name] for name in both.select("new.*").columns})
 
 
 def layout_census(canonical: DataFrame) -> DataFrame:
-    """The number of ``records`` of each fingerprint, with the layout it selected, if any."""
-    return canonical.groupBy("schema_fingerprint", "layout").agg(F.count("*").alias("records"))
+    """The number of ``records`` of each fingerprint, with its layout and what that leaves out."""
+    shapes = canonical.groupBy("schema_fingerprint", "layout", "unmapped")
+    return shapes.agg(F.count("*").alias("records"))
+
+
+def _select(layouts: Sequence[Layout], paths: set[str]) -> tuple[Layout | None, list[str]]:
+    """The best layout for a fingerprint's paths, and those of its values that are left unread."""
+    fitting = [layout for layout in layouts if layout.required() <= paths]
+    best = max(fitting, key=lambda layout: len(layout.required()), default=None)
+    values = (path[:-1] for path in sorted(paths) if path.endswith(_PLAIN_VALUE))
+    unread = (at for at in values if not (best and any(part.reads(at) for part in best.parts)))
+    return best, [path.encode(errors="replace").decode() for path in unread]
 
 
 def _paths(value: object, path: str = "") -> Iterator[str]:
@@ -144,6 +181,8 @@ def _paths(value: object, path: str = "") -> Iterator[str]:
     elif isinstance(value, list):
         for inner in value:
             yield from _paths(inner, f"{path}[]")
+    else:
+        yield path + _PLAIN_VALUE
 
 
 def _fingerprint(paths: set[str]) -> str:
@@ -161,6 +200,6 @@ def _values(record: object, path: str) -> list:
 
 def _text(record: object, path: str) -> str:
     """The texts and numbers at a path. JSON can spell half of a surrogate pair, which becomes ?."""
-    values = _values(record, path)
+    values = _values(record, path) + _values(record, f"{path}[]")
     text = "".join(str(each) for each in values if isinstance(each, str | int | float))
     return text.encode(errors="replace").decode()
