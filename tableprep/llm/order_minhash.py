@@ -8,8 +8,9 @@ and Kingsford, "Locality-sensitive hashing for the edit distance", 2019).
 
 Ranking every item for every slot would cost their product. Instead each item tours the slots in an
 order of its own, one per turn, and a slot ranks items by when they arrive. Play stops once slots
-have had a dozen arrivals on average, which for a long text is early in the first turn. The rare text
-that still has a short slot then is played for longer, so the result is that of ranking every item.
+have had a dozen arrivals on average, which for a long text is early in the first turn. The rare
+text that still has a short slot then is played for longer, so the result is that of ranking every
+item.
 
 Everything is a column expression of built-in functions, and nothing is shuffled. To sort plain
 integers, an item's position is kept in the low bits of the number that ranks it.
@@ -26,14 +27,21 @@ _POSITION_BITS = 27
 _POSITION = 2**_POSITION_BITS - 1
 _GREATEST = 2**63 - 1
 _DIGITS_PER_SLOT = 8
+# Scripts without spaces between words: Thai, Lao, Myanmar, Khmer, kana and Han. The first range
+# only lets most other characters be passed over at once.
+_UNSPACED = (
+    r"[\x{E00}-\x{3FFFF}&&[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{20000}-\x{3FFFF}]]"
+)
 
 
 @dataclass(frozen=True)
 class OrderMinHash:
     """The settings of a fingerprint; only fingerprints of equal settings can be compared.
 
-    ``k`` units make a k-mer, and a text with fewer is a single k-mer. Units are words, or
-    ``characters`` for scripts without spaces. ``slots`` is a power of two up to 256.
+    ``k`` units make a k-mer, and a text with fewer is a single k-mer. Units are words, and
+    single characters in scripts without spaces or, with ``characters``, everywhere. A text of 2^27
+    units or more is an error. ``slots`` is a power of two up to 256.
     ``spare_arrivals`` lengthens the first play, which changes the work but never the fingerprint.
     """
 
@@ -63,7 +71,7 @@ class OrderMinHash:
         if self.characters:
             units = F.split(text, "")
         else:
-            units = F.array_remove(F.split(text, r"\s+"), "")
+            units = F.array_remove(F.split(F.regexp_replace(text, _UNSPACED, " $0 "), r"\s+"), "")
 
         def windows(hashes: Column) -> Column:
             def kmer(start: Column) -> Column:
@@ -71,6 +79,8 @@ class OrderMinHash:
                 return F.xxhash64(F.lit(self.seed), F.get(hashes, start), *rest)
 
             last = F.greatest(F.size(hashes) - self.k, F.lit(0))
+            too_long = F.raise_error("a text has too many units for their positions to be kept")
+            last = F.when(last < _POSITION, last).otherwise(too_long)
             return F.transform(F.sequence(F.lit(0), last), kmer)
 
         return let(F.transform(units, lambda unit: F.xxhash64(unit)), windows)

@@ -5,6 +5,7 @@ import re
 from pathlib import Path
 
 import duckdb
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import table
@@ -64,6 +65,15 @@ def has_clashing_columns_intact(result: DataFrame) -> bool:
     return all(set(found[name].to_pylist()) == {"mine"} for name in CLASHING)
 
 
+def spark_hash(*values):
+    """Spark's xxhash64, of values given as (number, bytes wide) or as text."""
+    seed = 42
+    for value in values:
+        data = value.encode() if isinstance(value, str) else value[0].to_bytes(value[1], "little")
+        seed = xxhash.xxh64_intdigest(data, seed)
+    return seed
+
+
 def by_sql(statement: str, folder: str | Path) -> list[tuple]:
     """What DuckDB makes of a statement on the sample tables in ``folder``."""
     with duckdb.connect() as connection:

@@ -3,30 +3,24 @@ from collections import Counter
 from statistics import mean
 
 import pytest
-import xxhash
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tableprep.llm import order_minhash
 from tableprep.llm.order_minhash import OrderMinHash, likeness, with_fingerprints
+from tableprep.llm.sensitivity import edit_sensitivity
 from tests.llm.corpus import (
     ODD_ROWS,
     documents,
     has_clashing_columns_intact,
     prose,
+    spark_hash,
     with_clashing_columns,
     words_of,
 )
 from tests.support import plan_of, rows_of, table
 
 
-def spark_hash(*values):
-    """Spark's xxhash64, of values given as (number, bytes wide) or as text."""
-    seed = 42
-    for value in values:
-        data = value.encode() if isinstance(value, str) else value[0].to_bytes(value[1], "little")
-        seed = xxhash.xxh64_intdigest(data, seed)
-    return seed
-
-
 def by_definition(text, k=5, slots=64):
     """Rank every occurrence-numbered k-mer in every slot, and hash each slot's first two."""
     words, high = [(spark_hash(word), 8) for word in words_of(text)], ~(2**27 - 1)
@@ -94,3 +88,28 @@ def test_odd_rows_get_fingerprints_without_python_or_a_shuffle(spark):
     plan = plan_of(with_fingerprints(spark.range(3).selectExpr("string(id) AS text")))
     assert not any(word in plan for word in ("Python", "Exchange"))
     assert with_fingerprints(documents(spark, [])).count() == 0
+
+
+def test_texts_without_spaces_are_read_by_the_character(spark):
+    text = "".join(map(chr, random.Random(1).choices(range(0x4E00, 0x9000), k=2000)))
+    cut, spaced = likenesses(spark, [(text, text[:900] + text[901:]), (text, " ".join(text))])
+    assert cut > 0.9 and spaced == 1
+
+
+def test_a_text_beyond_the_last_position_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(order_minhash, "_POSITION", 2**5 - 1)
+    with pytest.raises(PySparkException, match="too many units"):
+        with_fingerprints(documents(spark, [(1, prose(1, 40))])).collect()
+
+
+@pytest.mark.parametrize("count", [0, 1, 300])
+def test_each_document_is_compared_with_its_edit_and_with_the_next(spark, count):
+    keys = [2**63 - 1, *range(1000, 0, -3)][:count] + [None] * (count > 1)
+    texts = [prose(n // 2, 9) for n in range(len(keys))]
+    found = edit_sensitivity(documents(spark, list(zip(keys, texts))), lambda _, other: other)
+    following = texts[1:] + texts[:1]
+    columns = ["doc_id", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    assert set(rows_of(found, *columns)) == {
+        (key, by_definition(a), by_definition(b), a == b, a == b)
+        for key, a, b in zip(keys, texts, following)
+    }
