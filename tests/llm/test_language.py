@@ -1,4 +1,9 @@
+import math
+import re
+import zlib
+from collections import Counter
 from itertools import combinations
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -75,3 +80,71 @@ def test_held_out_accuracy_on_the_sample_documents(spark, data_root):
     labelled = held_out.join(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id")
     pairs = rows_of(labelled, "lang", "lang_pred")
     assert sum(truth == predicted for truth, predicted in pairs) >= 0.98 * len(pairs) > 250
+
+
+def ngram_counts(text):
+    letters = b" ".join(re.findall(rb"[a-z\x80-\xff]+", text.lower().encode()))
+    padded = b" " + letters + b"   "
+    ngrams = (padded[at : at + n] for at in range(len(padded) - 3) for n in (2, 3, 4))
+    return Counter(int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 15 for ngram in ngrams)
+
+
+def plain_predictor(texts, code):
+    """Naive Bayes for each bit and loss-weighted decoding, one number at a time."""
+    counts = [sum(map(ngram_counts, own), Counter()) for own in texts]
+    seen = set().union(*counts)
+    shares = [{b: own[b] / total for b in seen} for own in counts for total in [own.total()]]
+    classifiers = []
+    for bits in zip(*code):
+        ones, others = ([s for s, bit in zip(shares, bits) if bit == side] for side in (1, -1))
+
+        def smoothed(side, b):
+            return 0.95 * fmean(s[b] for s in side) + 0.05 * fmean(s[b] for s in shares)
+
+        odds = {b: math.log(smoothed(ones, b) / smoothed(others, b)) for b in seen}
+        above = min(sum(s[b] * odds[b] for b in seen) for s in ones)
+        below = max(sum(s[b] * odds[b] for b in seen) for s in others)
+        classifiers.append({b: (2 * odds[b] - above - below) / (above - below) for b in seen})
+
+    def margins(text):
+        found = ngram_counts(text)
+        known = sum(n for b, n in found.items() if b in seen)
+        votes = (sum(n * each.get(b, 0) for b, n in found.items()) for each in classifiers)
+        return [max(-known, min(vote, known)) / (found.total() + 6) for vote in votes]
+
+    def loss(word, own, text):
+        right = [[bit * margin > 0 for bit, margin in zip(word, margins(each))] for each in own]
+        hits = [1 + sum(column) for column in zip(*right)]
+        return fmean([math.exp(-bit * margin) for bit, margin in zip(word, margins(text))], hits)
+
+    def predict(text):
+        odds = [math.exp(-4 * loss(word, own, text)) for word, own in zip(code, texts)]
+        return odds.index(max(odds)), max(odds) / sum(odds)
+
+    return predict
+
+
+def test_training_and_decoding_equal_a_plain_version(spark):
+    names = sorted(SYLLABLES)
+    texts = [[prose(n, 1 + 3 * n, name) for n in range(8)] for name in names]
+    rows = [(0, text, name) for name, own in zip(names, texts) for text in own]
+    asked = [(0, f"{prose(50, 4, a)}, {prose(51, 3, b)}!") for a in names for b in names]
+    found = language.identify(documents(spark, asked), language.train(documents(spark, rows)))
+    predict = plain_predictor(texts, language.codewords(len(names)).tolist())
+    for text, name, score in rows_of(found, "text", "lang_pred", "score"):
+        assert (names.index(name), score) == pytest.approx(predict(text), abs=1e-4)
+
+
+def test_an_exact_tie_goes_to_the_first_language():
+    tied = language.LanguageModel(("a", "b"), language.codewords(2), None, np.ones((2, 1)))
+    assert tied.decode(np.zeros(1)) == ("a", 0.5, 0.0)
+
+
+def test_held_out_labels_are_never_learned(spark, tmp_path):
+    is_held_out = {n: zlib.crc32(str(n).encode()) % 3 == 1 for n in range(60)}
+    labels = {n: "de" if held_out else "en" for n, held_out in is_held_out.items()}
+    rows = [(n, prose(n, 40, label), label) for n, label in labels.items()]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.language_predictions(spark, str(tmp_path))
+    assert dict(rows_of(found, "doc_id", "held_out")) == is_held_out
+    assert set(rows_of(found, "lang_pred")) == {("en",)}

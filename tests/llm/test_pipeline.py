@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import corpus_pipeline
 from tests.llm.corpus import (
@@ -46,3 +46,21 @@ def test_the_sample_corpus_fills_its_sequences(spark, data_root):
     packed = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     lengths = [n for _, n in rows_of(packed.groupBy("sequence_id").sum("length"))]
     assert max(lengths) <= 2048 and sum(lengths) > 0.97 * 2048 * (len(lengths) - 1)
+
+
+def test_an_unlabelled_corpus_is_kept_with_a_warning(spark, caplog):
+    docs = documents(spark, [(1, prose(1), None), (2, "123", None), (3, None, None)])
+    assert rows_of(corpus_pipeline.filter_by_language(spark, docs, ""), "doc_id") == [(1,)]
+    assert "no document has a language label" in caplog.text
+
+
+def test_copies_share_or_neighbour_a_sequence_no_more_often_than_by_chance(spark):
+    rows = [(n, "the " * (500 + 11 * (n % 3))) for n in range(2000)]
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, rows * 2), "")
+    places = defaultdict(list)
+    for key, sequence in rows_of(packed, "doc_id", "sequence_id"):
+        places[key].append(sequence)
+    sequences = 1 + max(map(max, places.values()))
+    distances = Counter(abs(first - second) for first, second in places.values())
+    by_chance = 3 * len(rows) / sequences
+    assert distances[0] + distances[1] < 3 * by_chance > max(distances.values())

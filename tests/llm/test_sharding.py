@@ -1,9 +1,11 @@
 import random
+import zlib
 from collections import Counter, defaultdict
 
+import xxhash
 from pyspark.sql import functions as F
 
-from tableprep.llm import sharding
+from tableprep.llm import queries, sharding
 from tests.llm.corpus import ODD_ROWS, documents, has_clashing_columns_intact, with_clashing_columns
 from tests.support import bag, rows_of, table
 
@@ -69,3 +71,28 @@ def test_odd_documents_are_written_to_their_shards_in_slot_order(spark, tmp_path
     assert rows_of(stored.where("doc_id IS NULL"), "shard")[0] == (0,)
     first_slots = stored.select("_metadata.file_path", F.col("slot") - F.col("_metadata.row_index"))
     assert first_slots.distinct().count() == len(stored.inputFiles())
+
+
+def test_null_and_non_positive_sizes_count_as_one(spark):
+    rows = [(n, n, [None, 0, -9, 1][n // 30]) for n in range(120)]
+    assert sorted(rows_of(shard(spark, rows), "id", "shard")) == [(n, n // 20) for n in range(120)]
+
+
+def test_sample_documents_are_placed_as_by_sorting_and_cutting_them_all(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = rows_of(spark.read.parquet(f"{folder}/documents.parquet"), "doc_id", "text")
+    texts = {key: text.encode() for key, text in docs}
+
+    def place(key):
+        hashed = (texts[key], key.to_bytes(8, "little", signed=True))
+        return [xxhash.xxh64_intdigest(each, 42) ^ 2**63 for each in hashed]
+
+    found = queries.document_shards(spark, folder)
+    placed = sorted(rows_of(found, "shard", "slot", "doc_id", "size", "text_crc32", "law"))
+    order = sorted(texts, key=place)
+    wanted = [(key, len(texts[key]) + 8, zlib.crc32(texts[key]), "bytes") for key in order]
+    assert [row[2:] for row in placed] == wanted
+    mean, passed = sum(row[1] for row in wanted) / 24, 0
+    for number, _, _, size, _, _ in placed:
+        assert number - 0.005 <= (passed + size / 2) / mean <= number + 1.005
+        passed += size
