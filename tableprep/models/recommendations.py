@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tableprep.badges.affinity import holdings
 from tableprep.operators.joins import lookup
 from tableprep.operators.ordering import first_rows_per_group, with_total_before
-from tableprep.operators.pairs import pair_weights
+from tableprep.operators.pairs import both_ways, pair_weights
 from tableprep.plans.report import Report
 from tableprep.sources.scratch import Keep, materialize, temporary_tables
 
@@ -58,7 +58,7 @@ def recommend(awards: DataFrame, year: int, k: int = 5, report_to: str | None =
 
 
 def _links(held: DataFrame, keep: Keep) -> DataFrame:
-    """By how much holding the name ``number`` raises the chance that another holding is ``other``.
+    """Per name ``number``, its ``partners``: each ``other`` name with the ``gain`` in its chance.
 
     Every pair of every basket counts, with its owner's weight. The gains from one name sum to
     less than 1, so the least gain keeps the table sparse. Large baskets spread that sum over more
@@ -81,16 +81,17 @@ def _links(held: DataFrame, keep: Keep) -> DataFrame:
         (F.col("weighted").cast("double") / F.col("total") / _FULL_WEIGHT).alias("mean_weight"),
     )
     linkable = lookup(held, margins.select("number"), ["number"], "left_semi")
-    pairs = keep(pair_weights(linkable, keep))
-    pairs = pairs.union(pairs.select("other", "number", "weight", "squares"))
+    # Most pairs do not even stand clear of zero, and are dropped before they are written.
+    assured = (F.col("weight") - _ERRORS * F.sqrt("squares")) / _FULL_WEIGHT
+    pairs = both_ways(keep(pair_weights(linkable, keep).where(assured > 0)))
 
     pairs = lookup(pairs, margins, ["number"])
     pairs = lookup(pairs, margins.drop("mean_weight").toDF("other", "to_pairs"), ["other"])
     by_chance = F.col("from_pairs") / (all_pairs or 1.0) * F.col("to_pairs")
-    surplus = (F.col("weight") - _ERRORS * F.sqrt("squares")) / _FULL_WEIGHT - by_chance
-    gain = surplus / (F.col("from_pairs") + _PRIOR_PAIRS)
+    gain = (assured - by_chance) / (F.col("from_pairs") + _PRIOR_PAIRS)
     linked = pairs.where(gain >= _LEAST_GAIN * F.col("mean_weight"))
-    return linked.select("number", "other", gain.alias("gain"))
+    partners = F.collect_list(F.struct("other", gain.alias("gain")))
+    return linked.groupBy("number").agg(partners.alias("partners"))
 
 
 def _candidates(held: DataFrame, users: DataFrame, links: DataFrame, k: int) -> DataFrame:
@@ -100,7 +101,8 @@ def _candidates(held: DataFrame, users: DataFrame, links: DataFrame, k: int) ->
     to add the first numbers, ``k`` more of them than the user holds.
     """
     evidence = F.round(_EVIDENCE_WEIGHT * _UNIT * F.col("gain") / F.sqrt("size")).cast("bigint")
-    linked = held.join(links, "number").select("owner", "other", evidence, F.lit(False))
+    linked = lookup(held, links, ["number"], "inner").select("owner", "size", F.inline("partners"))
+    linked = linked.select("owner", "other", evidence, F.lit(False))
     first_numbers = F.explode(F.sequence(F.lit(0), F.col("size") + k - 1))
     commonest = users.select("owner", first_numbers, F.lit(0), F.lit(False))
     own = held.select("owner", "number", F.lit(0), F.lit(True))

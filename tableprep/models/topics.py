@@ -7,7 +7,8 @@ from tableprep.badges.affinity import holdings
 from tableprep.operators import communities
 from tableprep.operators.clustering import connected_components
 from tableprep.operators.joins import lookup
-from tableprep.operators.ordering import first_rows_per_group
+from tableprep.operators.ordering import first_rows_per_group, with_total_before
+from tableprep.operators.pairs import both_ways, pair_weights
 from tableprep.plans.report import Report
 from tableprep.sources.local import local_table
 from tableprep.sources.scratch import Keep, materialize, temporary_tables
@@ -15,7 +16,6 @@ from tableprep.sources.scratch import Keep, materialize, temporary_tables
 # Weights are whole multiples of one over this number, which every count up to 22 divides. So they
 # add up alike in any order, and ties are real.
 _UNIT = 232_792_560
-_PARTNERS_PER_TASK = 256
 _LEADING_TAGS = 5
 
 
@@ -35,7 +35,10 @@ def find_topics(
     """
     with temporary_tables(awards.sparkSession) as keep:
         held = keep(holdings(awards.where("tag_based")).toDF("owner", "tag"))
-        links = keep(_links(held, keep).toDF("node", "other", "weight"))
+        # Tags are numbered in their order, so ties between numbers fall as those between names.
+        tags = keep(held.groupBy("tag").agg(F.count("*").alias("holders")))
+        tags = keep(with_total_before(tags, ["tag"], F.lit(1), "number"))
+        links = keep(_links(lookup(held, tags.drop("holders"), ["tag"]), keep))
         partner = F.min_by("other", F.struct(-F.col("weight"), "other"))
         strongest = keep(links.groupBy("node").agg(partner.alias("partner")))
         joined = connected_components(strongest).toDF("node", "group")
@@ -45,9 +48,8 @@ def find_topics(
         if best.modularity is not None and best.modularity < baseline.modularity:
             best = communities.improve(links, baseline, tolerance, keep)
 
-        tags = held.groupBy("tag").agg(F.count("*").alias("holders"))
-        tags = tags.join(best.labels.toDF("tag", "group"), "tag", "left")
-        tags = keep(tags.withColumn("group", F.coalesce("group", "tag")))
+        tags = tags.join(best.labels.toDF("number", "group"), "number", "left")
+        tags = keep(tags.select("tag", "holders", F.coalesce("group", "number").alias("group")))
         order = [F.desc("holders"), F.col("tag")]
         leading = first_rows_per_group(tags, ["group"], order, _LEADING_TAGS)
         names = F.sort_array(F.collect_list(F.struct("place", "tag")))["tag"]
@@ -65,16 +67,9 @@ def find_topics(
 
 
 def _links(held: DataFrame, keep: Keep) -> DataFrame:
-    """The ``weight`` between each ``tag`` and ``other``, in both directions.
-
-    The pairs of a user with many tags are made by many tasks.
-    """
-    sizes = keep(held.groupBy("owner").agg(F.count("*").alias("k")).where("k > 1"))
-    held = lookup(held, sizes, ["owner"], "inner")
-    shares = F.ceil(F.col("k") / _PARTNERS_PER_TASK)
-    left = held.withColumn("share", F.pmod(F.xxhash64("tag"), shares))
-    every_share = F.explode(F.sequence(F.lit(0), shares - 1)).alias("share")
-    right = held.select("owner", F.col("tag").alias("other"), every_share)
-    pairs = left.join(right.hint("merge"), ["owner", "share"]).where("tag != other")
-    weight = F.greatest(F.round(_UNIT / (F.col("k") - 1)), F.lit(1)).cast("decimal(20,0)")
-    return pairs.groupBy("tag", "other").agg(F.sum(weight).cast("double").alias("weight"))
+    """The ``weight`` between each ``node`` and ``other``, in both directions."""
+    sizes = keep(held.groupBy("owner").agg(F.count("*").alias("size")).where("size > 1"))
+    weight = F.greatest(F.round(_UNIT / (F.col("size") - 1)), F.lit(1)).cast("bigint")
+    weighted = lookup(held, sizes, ["owner"], "inner").withColumn("weight", weight)
+    pairs = pair_weights(weighted, keep, squares=False)
+    return both_ways(pairs).withColumnRenamed("number", "node")

@@ -22,12 +22,12 @@ _ITEMS_PER_BLOCK = 256
 _PAIRS_PER_CHUNK = 1_000_000
 
 
-def pair_weights(held: DataFrame, keep: Keep) -> DataFrame:
+def pair_weights(held: DataFrame, keep: Keep, squares: bool = True) -> DataFrame:
     """For items ``number`` < ``other``, the sums of their co-holders' ``weight`` and ``squares``.
 
     ``held`` has distinct ``owner`` and ``number``, with the owner's whole ``weight`` and the
     ``size`` of the basket. A large basket is cut into blocks and every block meets every other, so
-    all its pairs are counted, by many tasks.
+    all its pairs are counted, by many tasks. Without ``squares``, weights may be up to 2^40.
     """
     block = F.pmod(F.xxhash64("number"), F.ceil(F.col("size") / _ITEMS_PER_BLOCK)).alias("block")
     blocks = held.groupBy("owner", "size", "weight", block).agg(F.collect_list("number").alias("a"))
@@ -41,9 +41,15 @@ def pair_weights(held: DataFrame, keep: Keep) -> DataFrame:
         partial(_sum_pairs, _PAIRS_PER_CHUNK),
         "number bigint, other bigint, weight bigint, squares bigint",
     )
-    return sums.groupBy("number", "other").agg(
-        F.sum("weight").alias("weight"), F.sum("squares").alias("squares")
-    )
+    names = ["weight", "squares"] if squares else ["weight"]
+    totals = [F.sum(F.col(name).cast("decimal(19)")).cast("double").alias(name) for name in names]
+    return sums.groupBy("number", "other").agg(*totals)
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each of :func:`pair_weights` from either of its items, without computing them twice."""
+    ways = "inline(array(struct(number, other), struct(other AS number, number AS other)))"
+    return pairs.selectExpr(ways, *pairs.drop("number", "other").columns)
 
 
 def _sum_pairs(pairs_per_chunk: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
