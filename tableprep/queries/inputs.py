@@ -32,6 +32,6 @@ def xml_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(files.select(F.col("file_id").alias("file"), "body"))
 
 
-def xml_document_dump(spark: SparkSession, data_dir: str) -> XmlDump:
+def xml_document_dump(spark: SparkSession, data_dir: str, named: bool = True) -> XmlDump:
     """The archived XML files, laid out as files again."""
-    return land_documents(xml_documents(spark, data_dir), scratch_path(spark, "dump"))
+    return land_documents(xml_documents(spark, data_dir), scratch_path(spark, "dump"), named)

@@ -49,7 +49,7 @@ def xml_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def xml_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the files' records with inferred types, and describe each column as read back."""
-    dump = xml_document_dump(spark, data_dir)
+    dump = xml_document_dump(spark, data_dir, named=False)
     return load_typed(spark, dump, scratch_path(spark, "store"))["columns"]
 
 
@@ -65,7 +65,7 @@ def profile_xml_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     The checks for nulls are left out, as the ``nulls`` section has them, and so is the one for
     placeholders, which the cleaner reports.
     """
-    counts = profile_xml(spark, xml_document_dump(spark, data_dir), BADGES)["counts"]
+    counts = profile_xml(spark, xml_document_dump(spark, data_dir, named=False), BADGES)["counts"]
     elsewhere = (spec.NULL_DATE, spec.NULL_USER, spec.NULL_NAME, spec.PLACEHOLDER_NAME)
     return counts.where(~F.col("item").isin([rule.tally for rule in elsewhere]))
 
@@ -73,7 +73,7 @@ def profile_xml_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_xml_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole cleaner on the files and return the dataset it stored."""
     destination = scratch_path(spark, "store")
-    publish_xml(spark, xml_document_dump(spark, data_dir), destination, BADGES)
+    publish_xml(spark, xml_document_dump(spark, data_dir, named=False), destination, BADGES)
     return yearly_store(spark, destination, BADGES).read()
 
 

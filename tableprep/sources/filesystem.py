@@ -22,14 +22,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return files.makeQualified(hadoop_path).toString()
 
 
-def source_roots(df: DataFrame) -> Iterator[str]:
-    """The paths that were given to the file readers behind ``df``, not the files below them."""
+def _file_indexes(df: DataFrame) -> Iterator:
+    """The listings that the file readers behind ``df`` have made."""
     leaves = df._jdf.queryExecution().analyzed().collectLeaves().iterator()
     while leaves.hasNext():
         leaf = leaves.next()
         relation = leaf.relation() if leaf.nodeName() == "LogicalRelation" else None
         if relation and relation.getClass().getSimpleName() == "HadoopFsRelation":
-            yield from relation.location().rootPaths().mkString("\0").split("\0")
+            yield relation.location()
+
+
+def source_roots(df: DataFrame) -> Iterator[str]:
+    """The paths that were given to the file readers behind ``df``, not the files below them."""
+    for index in _file_indexes(df):
+        yield from index.rootPaths().mkString("\0").split("\0")
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of all files behind ``df``, which takes no job."""
+    return sum(index.sizeInBytes() for index in _file_indexes(df))
 
 
 def contains(spark: SparkSession, folder: str, path: str) -> bool:

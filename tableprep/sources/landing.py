@@ -13,12 +13,17 @@ _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
-def land_documents(documents: DataFrame, folder: str) -> XmlDump:
+def land_documents(documents: DataFrame, folder: str, named: bool = True) -> XmlDump:
     """Write the ``body`` of each row as a file of its own, named by the unique integer ``file``.
 
-    A line feed ends each file, so that Spark sees even one whose body is empty.
+    A line feed ends each file, so that Spark sees even one whose body is empty. A name takes a
+    folder per file, which is spared if the files need not be ``named``.
     """
-    documents.select(F.col("file").cast("bigint"), "body").write.partitionBy("file").text(folder)
+    if named:
+        writer = documents.select(F.col("file").cast("bigint"), "body").write.partitionBy("file")
+    else:
+        writer = documents.select("body").write.option("maxRecordsPerFile", 1)
+    writer.text(folder)
     return XmlDump(folder, encoding="utf-8")
 
 

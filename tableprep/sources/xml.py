@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tableprep.functions.columns import unused_name
 from tableprep.functions.convert import convert
 from tableprep.operators.discovery import infer_attributes
+from tableprep.sources.filesystem import source_bytes
 from tableprep.sources.scratch import materialize
 from tableprep.sources.settings import session_settings
 from tableprep.sources.xml_nesting import child_columns
@@ -100,7 +101,7 @@ class XmlDump:
         location = F.col("_metadata.file_path").alias("location")
         large = files.where(is_large).select(name, location, "length")
         if not large.isStreaming:
-            if not large.count():
+            if source_bytes(files) <= self.part_bytes or not large.count():
                 return loaded
             large = in_parts(large, self.part_bytes, self.row_tag, self.encoding)
         return loaded.unionByName(large.drop("length"), allowMissingColumns=True)
