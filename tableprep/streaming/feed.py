@@ -1,7 +1,8 @@
 """Jobs on a live feed of raw records that is delivered at least once.
 
 A message counts once, however late a copy of it arrives. That rules out a watermark, so the
-ids of all messages stay in the stream's state: eight bytes of key each, on disk.
+ids of all messages stay in the stream's state: eight bytes of key each, on disk. Jobs that can rely
+on the order of arrival use :func:`with_watermark` instead.
 """
 
 from collections.abc import Iterator
