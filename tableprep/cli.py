@@ -19,6 +19,7 @@ from tableprep.plans.history import History
 from tableprep.plans.json_load import JsonStore
 from tableprep.plans.load import FileLoad
 from tableprep.plans.report import Report
+from tableprep.plans.revising import NO_BACKLOG, Backlog, CorrectedStore
 from tableprep.queries.catalog import QUERIES
 from tableprep.sources import xml
 from tableprep.sources.parquet import Dataset, read_parquet, refuse_overlap, write_parquet
@@ -129,9 +130,18 @@ def run_load(spark: SparkSession, args: Namespace) -> Report:
 def run_merge(spark: SparkSession, args: Namespace) -> Report:
     """Upsert a Parquet table of feed messages into a store."""
     messages = read_parquet(spark, args.source)
+    if args.defer:
+        store = CorrectedStore(spark, args.destination, args.spec)
+        return store.add(messages, report_to=args.report)
     return maintenance.merge(messages, args.destination, args.spec, report_to=args.report)
 
 
+def run_settle(spark: SparkSession, args: Namespace) -> None:
+    """Write the changes that 'merge' or 'follow current' deferred into the store's own folders."""
+    open_table = feeds.current_table if args.table == "current" else CorrectedStore
+    open_table(spark, args.destination, args.spec).settle()
+
+
 def run_history(spark: SparkSession, args: Namespace) -> Report:
     """Add a Parquet dump, or feed messages if it has their ids, to the history of all versions."""
     refuse_overlap(spark, args.destination, args.source)
@@ -166,9 +176,10 @@ def run_follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from a folder in which Parquet files of feed messages arrive."""
     feed, path = feeds.Feed(spark, args.source, args.spec), args.destination
     schedule = Schedule(args.checkpoint, args.interval)
+    aside, backlog = f"{path}/_keyless", Backlog() if args.defer else NO_BACKLOG
     starters = {
         "messages": lambda: feeds.append_messages(feed, path, schedule),
-        "current": lambda: feeds.maintain_current(feed, path, f"{path}/_keyless", schedule),
+        "current": lambda: feeds.maintain_current(feed, path, aside, schedule, backlog),
         "checks": lambda: feeds.maintain_daily_checks(feed, path, schedule),
         "daily-awards": lambda: live.maintain_daily_awards(feed, path, schedule),
         "bursts": lambda: live.Bursts(spark, path).maintain(feed, schedule),
@@ -236,7 +247,10 @@ def parser() -> ArgumentParser:
     command = add(run_load, "source", "destination", report=False)
     command.add_argument("--files-per-batch", type=int, default=FileLoad.files_per_batch)
     command.add_argument("--max-batches", type=int, help="stop after so many; a rerun resumes")
-    add(run_merge, "source", "destination")
+    merge = add(run_merge, "source", "destination")
+    command = add(run_settle, report=False)
+    command.add_argument("table", choices=("merged", "current"))
+    command.add_argument("destination")
     add(run_history, "source", "destination").add_argument(
         "time", type=datetime.fromisoformat, help="when the latest dump was taken, in UTC"
     )
@@ -253,6 +267,10 @@ def parser() -> ArgumentParser:
         follow.add_argument(path)
     for command in (ingest, follow):
         command.add_argument("--interval", help="such as '5 minutes'; without it, catch up and end")
+    for command in (merge, follow):
+        command.add_argument(
+            "--defer", action="store_true", help="append upserts, and settle them when many wait"
+        )
 
     command = add(run_query, report=False)
     command.formatter_class = argparse.RawDescriptionHelpFormatter

@@ -16,6 +16,7 @@ from tableprep.plans.publish import yearly_store
 from tableprep.plans.report import Report, VerificationError
 from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset
+from tableprep.sources.revisions import Revisions
 from tableprep.sources.scratch import temporary_tables
 from tableprep.spec import TableSpec
 
@@ -39,6 +40,7 @@ def refresh(
     store = yearly_store(raw.sparkSession, destination, spec)
     store.require_no_deeper_folders()
     store.recover()
+    Revisions(store).require_settled()
     rows = clean(raw, spec)
     found = Report(
         stored=fingerprints(store.read_or_empty(), spec.year), wanted=fingerprints(rows, spec.year)
@@ -90,7 +92,8 @@ def merge(
     nothing. Messages without a key are set aside in ``keyless``.
 
     A new store is laid out as by :func:`store_for_merging`. In one that has only years, every
-    year is searched for the keys and those that change are rewritten whole.
+    year is searched for the keys and those that change are rewritten whole. For frequent or
+    scattered batches, :class:`~tableprep.plans.revising.CorrectedStore` puts the rewriting off.
     """
     key = spec.key.name
     store = feed_store(messages.sparkSession, destination, spec, version)
@@ -99,6 +102,7 @@ def merge(
     if buckets := Buckets.of(store):
         store, rows = buckets.below(store), buckets.assign(rows, key)
     store.require_no_other_columns()
+    Revisions(store).require_settled()
     store.declare_schema()
     latest = partial(keep_latest, key=key, version=version)
     upsert(store, rows.where(col(key).isNotNull()), key, latest)

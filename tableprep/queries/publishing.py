@@ -13,6 +13,7 @@ from tableprep.operators import comparing, discovery, profiling
 from tableprep.operators.cleaning import clean
 from tableprep.plans import maintenance, publish, selective
 from tableprep.plans.history import History
+from tableprep.plans.revising import CorrectedStore
 from tableprep.queries.inputs import awards, earlier_badges, raw_badges
 from tableprep.sources.parquet import Dataset, read_parquet, write_parquet
 from tableprep.sources.scratch import materialize, scratch_path
@@ -124,6 +125,15 @@ def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge(messages, store.path, BADGES)["stored"]
 
 
+def append_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to a store quarter by quarter, rewriting no stored file; return its rows now."""
+    store = CorrectedStore(spark, _stored(raw_badges(spark, data_dir)).path, BADGES)
+    feed = read_table(spark, data_dir, "badge_feed")
+    for quarter in (1, 2, 3, 4):
+        store.add(feed.where(F.quarter("received_at") == quarter))
+    return store.read()
+
+
 def award_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every version of every award through both dumps and the feed; return that history."""
     return _whole_history(spark, data_dir).read()

@@ -42,11 +42,10 @@ def stream_publish_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the current version of every award, and return that table."""
     table, aside = scratch_path(spark, "store"), scratch_path(spark, "keyless")
-    feed = _replay(
-        spark, data_dir, lambda f, schedule: jobs.maintain_current(f, table, aside, schedule)
-    )
-    current = jobs.current_table(feed, table).read_or_empty()
-    return current.select(*BADGES.clean_columns, jobs.MESSAGE_ID, "messages")
+    _replay(spark, data_dir, lambda f, schedule: jobs.maintain_current(f, table, aside, schedule))
+    current = jobs.current_table(spark, table, BADGES)
+    current.settle()
+    return current.read().select(*BADGES.clean_columns, jobs.MESSAGE_ID, "messages")
 
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ from tableprep.functions.times import day_of, to_micros
 from tableprep.operators.checks import count_violations
 from tableprep.operators.cleaning import clean
 from tableprep.operators.keys import keep_latest
-from tableprep.plans.maintenance import Combine, feed_store, fold, upsert
+from tableprep.plans.maintenance import Combine, feed_store, fold
 from tableprep.plans.publish import yearly_store
+from tableprep.plans.revising import Backlog, RevisedTable
 from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset
 from tableprep.spec import TableSpec
@@ -116,25 +117,27 @@ def append_messages(feed: Feed, destination: str, schedule: Schedule) -> Streami
     return schedule.for_each_batch(feed.messages(schedule), prepare, store)
 
 
-def current_table(feed: Feed, path: str) -> Dataset:
-    extra = {MESSAGE_ID: T.LongType(), "messages": T.LongType()}
-    table = yearly_store(feed.spark, path, feed.spec, **extra)
-    return Buckets().below(table)
+def current_table(spark: SparkSession, path: str, spec: TableSpec) -> RevisedTable:
+    """Each record's latest version, and its number of ``messages``."""
+    key, extra = spec.key.name, {MESSAGE_ID: T.LongType(), "messages": T.LongType()}
+
+    def latest(versions: DataFrame) -> DataFrame:
+        return keep_latest(versions, key, MESSAGE_ID, F.sum("messages").alias("messages"))
+
+    return RevisedTable(Buckets().below(yearly_store(spark, path, spec, **extra)), key, latest)
 
 
 def maintain_current(
-    feed: Feed, destination: str, aside: str, schedule: Schedule
+    feed: Feed, destination: str, aside: str, schedule: Schedule, backlog: Backlog = Backlog()
 ) -> StreamingQuery:
-    """Keep each record's latest version and number of ``messages`` in :func:`current_table`.
+    """Upsert every batch of the feed into :func:`current_table`.
 
     An older message that arrives later is counted but overwrites nothing. Messages without a key
-    go to ``aside``. A batch reads and rewrites only the buckets of its keys.
+    go to ``aside``. A batch appends a row for each of its keys, and stored files are rewritten only
+    when the appended rows exceed ``backlog``.
     """
     key = feed.spec.key.name
-    table = current_table(feed, destination)
-
-    def latest(versions: DataFrame) -> DataFrame:
-        return keep_latest(versions, key, MESSAGE_ID, F.sum("messages").alias("messages"))
+    table = current_table(feed.spark, destination, feed.spec)
 
     def prepare(messages: DataFrame) -> DataFrame:
         rows = clean(messages, feed.spec, keep=[MESSAGE_ID]).withColumn("messages", F.lit(1))
@@ -144,7 +147,7 @@ def maintain_current(
         keyless = batch.rows.where(col(key).isNull()).drop("messages", Buckets().column)
         keyless = keyless.withColumn("batch", F.lit(batch.number))
         Dataset.like(keyless, aside, ["batch"]).overwrite_partitions(keyless)
-        upsert(table, batch.rows.where(col(key).isNotNull()), key, latest, batch.id)
+        table.revise(batch.rows.where(col(key).isNotNull()), batch.id, backlog)
 
     return schedule.for_each_batch(feed.messages(schedule), prepare, store)
 

@@ -5,10 +5,12 @@ from pyspark.errors import StreamingQueryException
 
 from tableprep.badges import BADGES, live
 from tableprep.plans.maintenance import compact
+from tableprep.plans.revising import NO_BACKLOG, Backlog
 from tableprep.sources import filesystem
 from tableprep.sources.buckets import Buckets
 from tableprep.sources.landing import land_lines
 from tableprep.sources.parquet import Dataset
+from tableprep.sources.revisions import Revisions
 from tableprep.sources.xml import XmlDump
 from tableprep.streaming import feed as jobs
 from tableprep.streaming.ingest import LineIngest
@@ -107,12 +109,16 @@ def test_file_names_reach_the_store_and_the_quarantine_unchanged(spark, schedule
 
 
 @pytest.mark.parametrize(
-    ("owner", "method", "call"),
-    [(Dataset, "rewrite", 2), (filesystem, "write_text", 3), (Dataset, "empty_partition", 1)],
-    ids=["after applying", "after staging", "while installing"],
+    ("owner", "method", "call", "backlog"),
+    [
+        pytest.param(Dataset, "rewrite", 2, NO_BACKLOG, id="after applying"),
+        pytest.param(filesystem, "write_text", 5, NO_BACKLOG, id="after staging"),
+        pytest.param(Dataset, "empty_partition", 1, NO_BACKLOG, id="while installing"),
+        pytest.param(Revisions, "append", 2, Backlog(), id="after appending"),
+    ],
 )
 def test_a_replayed_upsert_changes_nothing(
-    spark, feed, schedule, tmp_path, monkeypatch, owner, method, call
+    spark, feed, schedule, tmp_path, monkeypatch, owner, method, call, backlog
 ):
     paths = str(tmp_path / "current"), str(tmp_path / "aside")
     deliver(feed, (5, award(1, date="2019-01-01")), (2, award(2)))
@@ -121,10 +127,10 @@ def test_a_replayed_upsert_changes_nothing(
     )
     stop_after(monkeypatch, owner, method, call)
     with pytest.raises(StreamingQueryException):
-        jobs.maintain_current(feed, *paths, schedule).awaitTermination()
-    jobs.maintain_current(feed, *paths, schedule).awaitTermination()
+        jobs.maintain_current(feed, *paths, schedule, backlog).awaitTermination()
+    jobs.maintain_current(feed, *paths, schedule, backlog).awaitTermination()
 
-    current = jobs.current_table(feed, paths[0]).read()
+    current = jobs.current_table(spark, paths[0], BADGES).read()
     assert bag(current.select("id", "name", "badge_year", "message_id", "messages")) == bag(
         [(1, None, 2020, 6, 2), (2, "teacher", 2020, 2, 2)]
     )
