@@ -42,11 +42,12 @@ def find_topics(
         partner = F.min_by("other", F.struct(-F.col("weight"), "other"))
         strongest = keep(links.groupBy("node").agg(partner.alias("partner")))
         joined = connected_components(strongest).toDF("node", "group")
-        baseline = communities.measure(links, joined, keep)
-        singles = communities.measure(links, strongest.withColumn("group", F.col("node")), keep)
-        best = communities.improve(links, singles, tolerance, keep)
+        graph = communities.Graph.of(links, keep)
+        baseline = communities.measure(graph, joined)
+        singles = communities.measure(graph, strongest.withColumn("group", F.col("node")))
+        best = communities.improve(singles, tolerance)
         if best.modularity is not None and best.modularity < baseline.modularity:
-            best = communities.improve(links, baseline, tolerance, keep)
+            best = communities.improve(baseline, tolerance)
 
         tags = tags.join(best.labels.toDF("number", "group"), "number", "left")
         tags = keep(tags.select("tag", "holders", F.coalesce("group", "number").alias("group")))

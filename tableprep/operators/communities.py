@@ -5,18 +5,41 @@ or merge every group, at once, as parallel forms of Louvain's method do (Lu, Hal
 Kalyanaraman, "Parallel heuristics for scalable community detection", 2015). Such steps can undo each
 other, so a careful proposal takes only steps that share no group, whose gains add up exactly.
 
-A round is a few joins and sums over written tables. Only its score comes to the application.
+Merges are tried on the contracted graph, which has a node per group, and so read no link. A round
+is a few joins and sums over written tables. Only its score comes to the application.
 """
 
-from dataclasses import dataclass
-from itertools import cycle
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableprep.operators.joins import fits_broadcast, lookup
 from tableprep.sources.scratch import Keep
 
 
+@dataclass(frozen=True)
+class Graph:
+    """``links`` is a written table of numbers ``node`` and ``other`` with a ``weight``, both ways."""
+
+    links: DataFrame
+    keep: Keep
+    has_few_nodes: bool
+
+    @classmethod
+    def of(cls, links: DataFrame, keep: Keep) -> "Graph":
+        """The graph of ``links`` without loops. Its nodes are measured once, for all later joins."""
+        widest = links.groupBy("node").agg(F.col("node").alias("group"), F.sum("weight"))
+        return cls(links, keep, fits_broadcast(widest))
+
+    def attach(self, rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+        """Join a ``table`` of at most a row per node. A hub's or huge group's rows stay spread."""
+        if self.has_few_nodes:
+            return rows.join(F.broadcast(table), on, how)
+        return lookup(rows, self.keep(table), [on], how)
+
+
 @dataclass(frozen=True)
 class Grouping:
     """The ``group`` of each linked ``node``, with the sums from which gains are computed.
@@ -25,6 +48,7 @@ class Grouping:
     group, and ``totals`` each ``group``'s ``total`` weight. ``modularity`` is None without links.
     """
 
+    graph: Graph
     labels: DataFrame
     towards: DataFrame
     totals: DataFrame
@@ -32,25 +56,26 @@ class Grouping:
     modularity: float | None
 
 
-def measure(links: DataFrame, labels: DataFrame, keep: Keep) -> Grouping:
-    """Score ``labels`` (``node``, ``group``) on ``links`` (``node``, ``other``, ``weight``).
+Proposal = Callable[[Grouping], DataFrame]
 
-    ``links`` is a written table that lists each link in both directions and has no loops.
-    """
-    labels, weight = keep(labels.select("node", "group")), F.col("weight")
-    towards = links.join(labels.toDF("other", "target"), "other").groupBy("node", "target")
-    towards = towards.agg(F.sum(weight).alias("weight"))
-    towards = keep(towards.join(labels.toDF("node", "source"), "node"))
+
+def measure(graph: Graph, labels: DataFrame) -> Grouping:
+    """Score ``labels``, which give each ``node`` of the graph a node as its ``group``."""
+    labels, weight = graph.keep(labels.select("node", "group")), F.col("weight")
+    towards = graph.attach(graph.links, labels.toDF("other", "target"), "other")
+    towards = graph.attach(towards, labels.toDF("node", "source"), "node")
+    towards = towards.groupBy("node", "source", "target").agg(F.sum(weight).alias("weight"))
+    towards = graph.keep(towards)
     totals = towards.groupBy(F.col("source").alias("group")).agg(
         F.sum(weight).alias("total"), F.sum(_if_inside(weight)).alias("inside")
     )
     sums = F.sum("total"), F.sum("inside"), F.sum(F.col("total") ** 2)
     all_weight, inside, squares = totals.agg(*sums).first()
     modularity = inside / all_weight - squares / all_weight**2 if all_weight else None
-    return Grouping(labels, towards, totals.drop("inside"), all_weight or 0.0, modularity)
+    return Grouping(graph, labels, towards, totals.drop("inside"), all_weight or 0.0, modularity)
 
 
-def improve(links: DataFrame, grouping: Grouping, tolerance: float, keep: Keep) -> Grouping:
+def improve(grouping: Grouping, tolerance: float) -> Grouping:
     """Regroup until neither moving a node nor merging two groups gains over ``tolerance``.
 
     Every round that is kept gains at least half of that, so their number is bounded for a graph of
@@ -58,38 +83,64 @@ def improve(links: DataFrame, grouping: Grouping, tolerance: float, keep: Keep)
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
-    proposals = (_all_moves, _all_merges, _separate_steps)
-    turns, failures = cycle(proposals), 0
-    propose = next(turns)
-    while grouping.modularity is not None and failures < len(proposals):
-        trial = measure(links, propose(grouping), keep)
-        if trial.modularity > grouping.modularity + tolerance / 2:
-            grouping, failures = trial, 0
-        else:
-            propose, failures = next(turns), failures + 1
+    while grouping.modularity is not None:
+        bold = _merged(_repeated(_all_moves, grouping, tolerance), tolerance)
+        grouping = _repeated(_separate_steps, bold, tolerance)
+        # The separate steps include the best single one, so if they fail no step is left.
+        if grouping is bold:
+            break
     return grouping
 
 
+def _repeated(propose: Proposal, grouping: Grouping, tolerance: float) -> Grouping:
+    """Follow a proposal for as long as it gains."""
+    while True:
+        trial = measure(grouping.graph, propose(grouping))
+        if trial.modularity <= grouping.modularity + tolerance / 2:
+            return grouping
+        grouping = trial
+
+
+def _merged(grouping: Grouping, tolerance: float) -> Grouping:
+    """Merge on the contracted graph, where a group's inner links are a loop and scores are equal."""
+    graph, between = grouping.graph, grouping.graph.keep(_between_groups(grouping))
+    totals = between.groupBy(F.col("source").alias("group")).agg(F.sum("weight").alias("total"))
+    contracted = replace(
+        grouping,
+        graph=replace(graph, links=between.toDF("node", "other", "weight")),
+        labels=totals.select(F.col("group").alias("node"), "group"),
+        towards=between.withColumn("node", F.col("source")),
+        totals=totals,
+    )
+    merged = _repeated(_all_merges, contracted, tolerance)
+    if merged is contracted:
+        return grouping
+    renames = merged.labels.toDF("group", "target")
+    return measure(graph, _relabelled(graph, grouping.labels, renames, "group"))
+
+
 def _all_moves(grouping: Grouping) -> DataFrame:
     """A node that is alone moves only to a heavier group, so two do not just trade places."""
     allowed = _moves(grouping).where((F.col("degree") < F.col("source_total")) | _is_upward())
-    return _relabelled(grouping.labels, _best(allowed, "node"), "node")
+    return _relabelled(grouping.graph, grouping.labels, _best(allowed, "node"), "node")
 
 
 def _all_merges(grouping: Grouping) -> DataFrame:
-    best = _best(_merges(grouping), "source")
-    return _relabelled(grouping.labels, best.withColumnRenamed("source", "group"), "group")
+    best = _best(_merges(grouping), "source").withColumnRenamed("source", "group")
+    return _relabelled(grouping.graph, grouping.labels, best, "group")
 
 
 def _separate_steps(grouping: Grouping) -> DataFrame:
     """Each move or merge that is the best step for both of its groups; the best of all is one."""
+    graph = grouping.graph
     steps = _moves(grouping).unionByName(_merges(grouping), allowMissingColumns=True)
     step = F.struct((-F.col("gain")).alias("loss"), "source", "target", "node")
     ends = steps.select(F.explode(F.array("source", "target")).alias("end"), step.alias("step"))
     favourites = ends.groupBy("end").agg(F.min("step").alias("step"))
-    agreed = favourites.groupBy("step").count().where("count = 2").select("step.*")
+    agreed = graph.keep(favourites.groupBy("step").count().where("count = 2").select("step.*"))
     merges = agreed.where(F.col("node").isNull()).withColumnRenamed("source", "group")
-    return _relabelled(_relabelled(grouping.labels, merges, "group"), agreed, "node")
+    merged = _relabelled(graph, grouping.labels, merges, "group")
+    return _relabelled(graph, merged, agreed.dropna(subset="node"), "node")
 
 
 def _moves(grouping: Grouping) -> DataFrame:
@@ -98,26 +149,30 @@ def _moves(grouping: Grouping) -> DataFrame:
     nodes = grouping.towards.groupBy("node").agg(
         F.sum(weight).alias("degree"), F.sum(_if_inside(weight)).alias("own")
     )
-    moves = _with_totals(grouping.towards.where("source != target").join(nodes, "node"), grouping)
+    outward = grouping.graph.attach(grouping.towards.where("source != target"), nodes, "node")
+    moves = _with_totals(outward, grouping)
     crowding = degree * (F.col("target_total") - F.col("source_total") + degree)
     return _gaining(moves, weight - F.col("own") - crowding / grouping.all_weight)
 
 
 def _merges(grouping: Grouping) -> DataFrame:
     """The merges that gain, each listed once: from the lighter group to the heavier."""
-    between = grouping.towards.where("source != target").groupBy("source", "target")
-    merges = _with_totals(between.agg(F.sum("weight").alias("weight")), grouping)
+    merges = _with_totals(_between_groups(grouping).where("source != target"), grouping)
     expected = F.col("source_total") * F.col("target_total") / grouping.all_weight
     return _gaining(merges.where(_is_upward()), F.col("weight") - expected)
 
 
+def _between_groups(grouping: Grouping) -> DataFrame:
+    return grouping.towards.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+
+
 def _gaining(steps: DataFrame, gain: Column) -> DataFrame:
     return steps.withColumn("gain", gain).where("gain > 0")
 
 
 def _with_totals(steps: DataFrame, grouping: Grouping) -> DataFrame:
     for end in ("source", "target"):
-        steps = steps.join(grouping.totals.toDF(end, f"{end}_total"), end)
+        steps = grouping.graph.attach(steps, grouping.totals.toDF(end, f"{end}_total"), end)
     return steps
 
 
@@ -137,6 +192,6 @@ def _best(steps: DataFrame, by: str) -> DataFrame:
     return steps.groupBy(by).agg(target.alias("target"))
 
 
-def _relabelled(labels: DataFrame, steps: DataFrame, on: str) -> DataFrame:
-    joined = labels.join(steps.select(on, "target"), on, "left")
+def _relabelled(graph: Graph, labels: DataFrame, steps: DataFrame, on: str) -> DataFrame:
+    joined = graph.attach(labels, steps.select(on, "target"), on, "left")
     return joined.select("node", F.coalesce("target", "group").alias("group"))

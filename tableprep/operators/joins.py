@@ -32,7 +32,7 @@ def lookups(
 ) -> list[DataFrame]:
     """Several kinds of :func:`lookup` between the same tables, which are measured only once."""
     on = list(on)
-    if _fits_broadcast(table):
+    if fits_broadcast(table):
         return [rows.join(F.broadcast(table), on, how) for how in kinds]
 
     key = row_hash([col(name).cast(rows.schema[name].dataType) for name in on])
@@ -50,7 +50,8 @@ def lookups(
     ]
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the rows, measured by a job, are within the session's limit for broadcasts."""
     return _size_in_memory(table) <= _broadcast_limit(table.sparkSession)
 
 
