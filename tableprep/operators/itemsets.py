@@ -23,7 +23,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ITEMS_PER_CHUNK = 2_000_000
 _ROWS_PER_BATCH = 100_000
-_COUNTS = "items array<string>, holders bigint"
+_COUNTS = "items array<bigint>, holders bigint"
 
 
 def frequent_sets(
@@ -37,12 +37,14 @@ def frequent_sets(
     Sets grow by one item per pass, since only a frequent set can begin a larger one (Agrawal
     and Srikant's Apriori). Those beginnings stay on the cluster, where they meet the baskets
     that hold their first item. A task reads them a page at a time, so memory is bounded however
-    many there are.
+    many there are. Items travel as numbers, so the length of their texts costs nothing.
     """
     is_frequent = F.col("holders") >= min_holders
     singles = holdings.groupBy("item").agg(F.count("*").alias("holders")).where(is_frequent)
-    singles = materialize(singles)
-    levels = [singles.select(F.array("item").alias("items"), "holders")]
+    # Once written, the numbers are fixed. Any order of the items serves for growing sets.
+    singles = materialize(singles.withColumn("number", F.monotonically_increasing_id()))
+    numbers = singles.drop("holders")
+    levels = [singles.select(F.array("number").alias("items"), "holders")]
 
     def add_level(counts: DataFrame) -> None:
         totals = counts.groupBy("items").agg(F.sum("holders").alias("holders"))
@@ -50,8 +52,8 @@ def frequent_sets(
 
     with temporary_tables(holdings.sparkSession) as keep:
         # A basket holds frequent items only, which bounds it however much its owner holds.
-        frequent = lookup(holdings, singles.select("item"), ["item"], "left_semi")
-        basket = F.sort_array(F.collect_list("item")).alias("basket")
+        frequent = lookup(holdings, numbers, ["item"], "inner")
+        basket = F.sort_array(F.collect_list("number")).alias("basket")
         baskets = keep(frequent.groupBy("owner").agg(basket).where(F.size("basket") > 1))
         if max_size > 1:
             add_level(baskets.select("basket").mapInArrow(_count_pairs, _COUNTS))
@@ -60,7 +62,13 @@ def frequent_sets(
             while len(levels) < max_size and not levels[-1].isEmpty():
                 count = partial(_count_extensions, len(levels), sets_per_page)
                 add_level(_side_by_side(tails, shares, levels[-1]).mapInArrow(count, _COUNTS))
-    return reduce(DataFrame.union, levels)
+    return _as_texts(reduce(DataFrame.union, levels), numbers)
+
+
+def _as_texts(sets: DataFrame, numbers: DataFrame) -> DataFrame:
+    members = sets.select(F.col("items").alias("set"), "holders", F.explode("items").alias("number"))
+    named = lookup(members, numbers, ["number"], "inner").groupBy("set", "holders")
+    return named.agg(F.sort_array(F.collect_list("item")).alias("items")).select("items", "holders")
 
 
 def _tails(baskets: DataFrame, pairs: DataFrame, keep: Keep) -> tuple[DataFrame, DataFrame]:
