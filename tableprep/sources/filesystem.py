@@ -5,10 +5,13 @@ They go through Hadoop's file system layer, so a path can be anything Spark can
 
 import uuid
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_CONCURRENT_RENAMES = 32
+
 
 def _resolve(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path in its terms."""
@@ -89,13 +92,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
-    """Rename the files that a Spark writer has just put in ``folder`` for what they hold."""
+    """Rename the files that a Spark writer has just put in ``folder`` for what they hold.
+
+    On an object store a rename is a copy, so many are under way at a time.
+    """
     files, parent = _resolve(spark, folder)
-    for name in list(names_in(spark, folder)):
-        if name.endswith(old):
-            renamed = parent.suffix(f"/{name.removesuffix(old)}{new}")
-            if not files.rename(parent.suffix(f"/{name}"), renamed):
-                raise OSError(f"could not rename {folder}/{name}")
+
+    def rename(name: str) -> None:
+        renamed = parent.suffix(f"/{name.removesuffix(old)}{new}")
+        if not files.rename(parent.suffix(f"/{name}"), renamed):
+            raise OSError(f"could not rename {folder}/{name}")
+
+    names = [name for name in names_in(spark, folder) if name.endswith(old)]
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(rename, names))
 
 
 @contextmanager
