@@ -114,8 +114,7 @@ def _least_by_fingerprint(rows: DataFrame, value: Column, max_distance: int) ->
     components = connected_components(links).toDF("fingerprint", "component")
     members = distinct.join(components.hint("merge"), "fingerprint")
     least = members.groupBy("component").agg(F.min("own").alias("least"))
-    # Spark splits this join where one component holds many of the fingerprints.
-    linked = components.join(materialize(least).hint("merge"), "component").drop("component")
+    linked = lookup(components, materialize(least), ["component"], "inner").drop("component")
     labelled = distinct.join(linked.hint("merge"), "fingerprint", "left")
     return labelled.withColumn("least", F.least("own", "least"))
 
