@@ -2,7 +2,8 @@
 
 The whole corpus is packed as one instance. Only its histogram of lengths comes to the application,
 which plans how many sequences follow each pattern. Pieces are then ranked by length, and a rank
-determines a place in that plan.
+determines a place in that plan. Token ids take no part in that sort: they stream past a hash table
+of the places, so no task holds them.
 """
 
 from collections import Counter
@@ -46,18 +47,20 @@ def pack_pieces(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    ranked = _ranked(rows, sum(histogram.values()))
+    ranked = _ranked(rows.select(*_ORDER), sum(histogram.values()))
     # The plan has a few rows per distinct length, so the capacity bounds it.
     places = list(_places(histogram, capacity))
     sequences = max((first + bins for *_, first, bins, _ in places), default=1)
     plan = F.broadcast(local_table(pieces.sparkSession, places, _PLAN))
     nth, bins = F.col("rank") - F.col("first_rank"), F.col("bins")
     placed = ranked.join(plan, "length").where((nth >= 0) & (nth < F.col("places")))
-    return unwrapped(
-        placed,
-        sequence_id=_scattered(F.col("first_sequence") + nth % bins, sequences),
-        offset=F.col("at") + F.call_function("div", nth, bins) * length,
+    placed = placed.select(
+        "serial",
+        _scattered(F.col("first_sequence") + nth % bins, sequences).alias("sequence_id"),
+        (F.col("at") + F.call_function("div", nth, bins) * length).alias("offset"),
     )
+    packed = rows.join(placed.hint("shuffle_hash"), "serial")
+    return unwrapped(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
