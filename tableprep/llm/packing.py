@@ -8,20 +8,20 @@ of the places, so no task holds them.
 
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from itertools import accumulate, count
+from itertools import count
 from math import gcd
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import cols
 from tableprep.llm.bin_packing import plan_bins
-from tableprep.llm.frames import constant, range_of, uniform, unwrapped, wrapped
+from tableprep.llm.frames import unwrapped, wrapped
+from tableprep.operators.ordering import with_total_before
 from tableprep.sources.local import local_table
 from tableprep.sources.scratch import materialize
 
 _ORDER = ("length", "draw", "serial")
-_RANGES_PER_PARTITION, _ROWS_PER_RANGE = 8, 1_000_000
 _PLAN = (
     "length bigint, first_rank bigint, places bigint, first_sequence bigint, bins bigint, at bigint"
 )
@@ -47,7 +47,7 @@ def pack_pieces(
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
-    ranked = _ranked(rows.select(*_ORDER), sum(histogram.values()))
+    ranked = with_total_before(rows.select(*_ORDER), _ORDER, F.lit(1), "rank")
     # The plan has a few rows per distinct length, so the capacity bounds it.
     places = list(_places(histogram, capacity))
     sequences = max((first + bins for *_, first, bins, _ in places), default=1)
@@ -84,20 +84,6 @@ def _scattered(number: Column, total: int) -> Column:
     return (number.cast("decimal(19)") * stride % total).cast("bigint")
 
 
-def _ranked(rows: DataFrame, total: int) -> DataFrame:
-    """Number the rows in ``_ORDER`` from 0, in ranges small enough that no length fills a task."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    wanted = max(_RANGES_PER_PARTITION * partitions, total // _ROWS_PER_RANGE)
-    sample = rows.where(uniform(F.col("serial")) * total < wanted).select(*_ORDER)
-    splitters = [row.asDict() for row in sorted(sample.collect())]
-    element = "struct<length: bigint, draw: bigint, serial: bigint>"
-    ranged = rows.withColumn("range", range_of(F.struct(*_ORDER), splitters, element))
-    sizes = dict(ranged.groupBy("range").count().collect())
-    before = accumulate((sizes.get(number, 0) for number in range(len(splitters))), initial=0)
-    within = F.row_number().over(Window.partitionBy("range").orderBy(*_ORDER)) - 1
-    return ranged.withColumn("rank", constant(before, "bigint")[F.col("range")] + within)
-
-
 def _places(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, ...]]:
     """For each length in each pattern, the run of ranks that fills its places."""
     next_rank, shorter = Counter(), 0
