@@ -53,15 +53,16 @@ class XmlDump:
     """Where a dump lies and how it is laid out.
 
     Attributes:
-        path: A file, a folder or a glob pattern. Plain, gzip and bzip2 files may be mixed. A
-            compressed document is streamed by one task; files of lines need their usual suffix.
+        path: A file, a folder or a glob pattern. Plain, gzip and bzip2 files may be mixed.
+            Documents are known by their content; files of lines need their usual suffix.
         layout: With ``documents``, each file is judged as a whole, whatever its size and line
             breaks. With ``lines``, each record is on a line of its own, and a damaged line costs
             no other record.
         row_tag: The name of the record element.
         encoding: Overrides what the documents declare. Lines are always UTF-8.
         part_bytes: A larger document is not loaded whole. Tasks stream parts of this size from
-            it, through Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure).
+            it, through Arrow's file systems (mounted disks, HDFS, S3, GCS and Azure). Of bzip2
+            these are compressed bytes; gzip is first unpacked into the shared folder.
 
     A file is known by its path, unless it lies in a folder ``file=<name>``. It then has that
     name, which lets a large file of lines arrive in several parts. In the folder ``file=~``,

@@ -22,6 +22,7 @@ import sys
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, islice
+from urllib.parse import quote
 from xml.parsers import expat
 
 import pyarrow as pa
@@ -29,11 +30,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 
 from tableprep.functions.columns import cols
+from tableprep.sources.bzip2_blocks import is_bzip2, partial_checksum, turned
+from tableprep.sources.filesystem import qualified
+from tableprep.sources.scratch import materialize, scratch_path
 from tableprep.sources.xml_nesting import record_pages
-from tableprep.sources.xml_parts import open_document, part_pages, whole_pages
+from tableprep.sources.xml_parts import open_document, part_pages, unpack_gzip, whole_pages
 from tableprep.spec import Field
 
 # Tasks receive this module's functions whole, so executors need not have the package installed.
@@ -49,6 +53,8 @@ _WHITE_SPACE = b" \t\r\n"
 _PAGE_BYTES = 8 * 2**20
 _SOURCE = {"body": "binary", "location": "string", "part": "array<bigint>"}
 _UNDECLARED = "attributes map<string, string>, children string, shape string"
+_CHECKED = pa.struct({"sound": pa.bool_(), "blocks": pa.int64(), "share": pa.int64()})
+_UNPACKED = pa.struct({"location": pa.string(), "length": pa.int64()})
 _PARSE_ERRORS = (expat.ExpatError, LookupError, ValueError)
 
 # An attribute value that needs no decoding and holds no control character, which XML forbids or
@@ -95,29 +101,37 @@ def in_parts(located: DataFrame, part_bytes: int, row_tag: str, encoding: str |
     """Divide documents, each a ``file`` with a ``location`` and a ``length``, between tasks.
 
     Each row gets a ``part``: the range of bytes in which its records begin. All parts are checked
-    in parallel first (see :mod:`~tableprep.sources.xml_parts`). A document with a part that fails
-    has a single row instead, whose part is null, and is then judged as a whole.
+    in parallel first (see :mod:`~tableprep.sources.xml_parts`). A document with a part that fails,
+    or whose parts do not add up to its bzip2 checksum, has a single row instead, whose part is
+    null, and is then judged as a whole.
     """
     spark = located.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(tasks, spark.sparkContext.defaultParallelism)
 
     def check(locations: pa.Array, parts: pa.Array) -> pa.Array:
-        def is_sound(location: str, part: list[int]) -> bool:
+        def checked(location: str, part: list[int]) -> tuple[bool, int, int]:
             try:
                 _check(_read(None, location, part, row_tag, encoding), encoding)
             except _PARSE_ERRORS:
-                return False
-            return True
+                return False, 0, 0
+            with open_document(location) as file:
+                return True, *(partial_checksum(file, *part) if is_bzip2(file) else (0, 0))
 
-        return pa.array(map(is_sound, locations.to_pylist(), parts.to_pylist()), pa.bool_())
+        return pa.array(map(checked, locations.to_pylist(), parts.to_pylist()), _CHECKED)
 
-    start, length = F.col("start"), F.col("length")
+    start, length, blocks = F.col("start"), F.col("length"), F.col("checked.blocks")
     starts = F.explode(F.sequence(F.lit(0), length - 1, F.lit(part_bytes))).alias("start")
-    parts = located.select("*", starts).repartition(tasks)
+    parts = _unpacked(located, tasks).select("*", starts).repartition(tasks)
     parts = parts.withColumn("part", F.array(start, start + part_bytes))
-    parts = parts.withColumn("sound", F.arrow_udf(check, "boolean")("location", "part"))
-    parts = parts.withColumn("sound", F.bool_and("sound").over(Window.partitionBy("location")))
+    verdict = F.arrow_udf(check, from_arrow_type(_CHECKED)).asNondeterministic()
+    parts = parts.withColumn("checked", verdict("location", "part"))
+
+    document = Window.partitionBy("location")
+    later_blocks = F.sum(blocks).over(document.orderBy(start.desc())) - blocks
+    parts = parts.withColumn("share", turned(F.col("checked.share"), later_blocks))
+    is_sound = F.bool_and("checked.sound").over(document) & (F.bit_xor("share").over(document) == 0)
+    parts = parts.withColumn("sound", is_sound)
     part = F.when(F.col("sound"), F.col("part")).alias("part")
     return parts.where("sound OR start = 0").select("file", "location", part).repartition(tasks)
 
@@ -160,6 +174,26 @@ def line_entries(
     return entries.withColumns(columns).drop("line_text", "_plain", "_parsed")
 
 
+def _unpacked(located: DataFrame, tasks: int) -> DataFrame:
+    """Move gzip documents that would keep other cores waiting to plain files in the shared folder.
+
+    Where documents are so many that each core has its own, they are read where they lie.
+    """
+    spark = located.sparkSession
+    folder = quote(qualified(spark, scratch_path(spark, "unpacked")), safe=":/@[]")
+
+    def unpack(locations: pa.Array) -> pa.Array:
+        copies = (each and unpack_gzip(each, folder, _PAGE_BYTES) for each in locations.to_pylist())
+        return pa.array(copies, _UNPACKED)
+
+    share = located.agg(F.sum("length") / spark.sparkContext.defaultParallelism).scalar()
+    outsized = F.when(F.col("length") > share, F.col("location"))
+    copy = F.arrow_udf(unpack, from_arrow_type(_UNPACKED)).asNondeterministic()(outsized)
+    copied = located.repartition(tasks).withColumn("copy", copy)
+    moved = {name: F.coalesce(f"copy.{name}", name) for name in ("location", "length")}
+    return materialize(copied.withColumns(moved).drop("copy"))
+
+
 def _record_type(fields: Sequence[Field] | None) -> T.StructType:
     if fields is None:
         return T.StructType.fromDDL(_UNDECLARED)

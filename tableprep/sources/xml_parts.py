@@ -4,6 +4,9 @@ A part runs from one thing that looks like the start of a record to another. It
 the document's own head and the end tags that close that head. If a cut falls inside a comment or
 another element, the part before it is ill-formed. So if every part is well-formed, every cut is
 real, and the document is well-formed too; if one is not, the document has to be judged as a whole.
+
+A bzip2 document is divided where it lies, by its blocks. A gzip document can only be read from its
+start, so it is divided after one task has unpacked it, which is many times faster than parsing it.
 """
 
 import bz2
@@ -12,8 +15,10 @@ import io
 import re
 import string
 import sys
+import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 from xml.parsers import expat
@@ -21,12 +26,15 @@ from xml.parsers import expat
 from pyarrow import fs
 from pyspark import cloudpickle
 
+from tableprep.sources.bzip2_blocks import blocks_from, is_bzip2
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SEARCH_BYTES = 2**16
 # The bytes with which gzip and bzip2 files begin, and what Python says of damaged bzip2.
-_OPENERS = {b"\x1f\x8b\x08": gzip.open, b"BZh": bz2.open}
+_GZIP, _BZIP2 = b"\x1f\x8b\x08", b"BZh"
 _DAMAGED_BZIP2 = "Invalid data stream"
+_OPENERS = {_GZIP: gzip.open, _BZIP2: bz2.open}
 
 
 class NotDivisible(ValueError):
@@ -34,9 +42,7 @@ class NotDivisible(ValueError):
 
 
 def open_document(location: str) -> BinaryIO:
-    """Open a file by Spark's URI for it, in which letters beyond ASCII are not yet encoded."""
-    uri = quote(re.sub("^s3[an]:", "s3:", location), safe=string.punctuation)
-    files, path = fs.FileSystem.from_uri(uri)
+    files, path = _resolve(location)
     return files.open_input_file(path)
 
 
@@ -56,23 +62,50 @@ def whole_pages(file: BinaryIO, size: int) -> Iterator[bytes]:
     opener = _OPENERS.get(file.read(3))
     file.seek(0)
     content = opener(file) if opener else file
-    try:
+    with _damage_reported():
         while page := content.read(size):
             yield page
-    except (EOFError, zlib.error, OSError) as error:
-        is_damage = isinstance(error, EOFError | zlib.error | gzip.BadGzipFile)
-        if is_damage or str(error) == _DAMAGED_BZIP2:
-            raise ValueError(f"will not decompress: {error}") from error
-        raise
+
+
+def unpack_gzip(location: str, folder: str, size: int) -> tuple[str, int] | None:
+    """Write a gzip file's content to a new file in ``folder``, and give its location and length.
+
+    Returns None if the file is not gzip, is damaged or empty, or Arrow does not know the folder's
+    scheme. Each call has a file of its own, so a lost or repeated task harms no other.
+    """
+    with open_document(location) as file:
+        if file.read(len(_GZIP)) != _GZIP:
+            return None
+        file.seek(0)
+        name = uuid.uuid4().hex
+        try:
+            files, path = _resolve(folder)
+            files.create_dir(path)
+            with files.open_output_stream(f"{path}/{name}") as copy:
+                length = sum(map(copy.write, whole_pages(file, size)))
+        except ValueError:
+            return None
+    return (f"{folder}/{name}", length) if length else None
 
 
 def part_pages(
     file: BinaryIO, start: int, end: int, row_tag: str, encoding: str | None, size: int
 ) -> Iterator[bytes]:
-    """A document of the records that begin from byte ``start`` up to byte ``end`` of ``file``."""
+    """A document of the records that begin from byte ``start`` up to byte ``end`` of ``file``.
+
+    In a bzip2 file, these are the records that begin in the blocks that begin there.
+    """
     opening = re.compile(b"<" + re.escape(row_tag.encode()) + rb"[ \t\r\n/>]")
+    limit = end - start + _SEARCH_BYTES
+    if is_bzip2(file):
+        with _damage_reported(), bz2.open(file) as content:
+            head, tail = _frame(content, opening, row_tag, encoding, limit)
+            yield from pages(content, 0, head if start else 0, size)
+        blocks = ((position < end, block) for position, block in blocks_from(file, start))
+        yield from _own_records(blocks, opening, tail, begun=not start)
+        return
     length = file.seek(0, io.SEEK_END)
-    head, tail = _frame(file, opening, row_tag, encoding, min(end - start + _SEARCH_BYTES, length))
+    head, tail = _frame(file, opening, row_tag, encoding, min(limit, length))
     first = _next_record(file, opening, max(start, head), min(end, length)) if start else 0
     if start:
         yield from pages(file, 0, head, size)
@@ -85,6 +118,48 @@ def part_pages(
         yield tail
 
 
+def _resolve(location: str) -> tuple[fs.FileSystem, str]:
+    """Find a path by Spark's URI for it, in which letters beyond ASCII are not yet encoded."""
+    uri = quote(re.sub("^s3[an]:", "s3:", location), safe=string.punctuation)
+    return fs.FileSystem.from_uri(uri)
+
+
+@contextmanager
+def _damage_reported() -> Iterator[None]:
+    try:
+        yield
+    except (EOFError, zlib.error, OSError) as error:
+        is_damage = isinstance(error, EOFError | zlib.error | gzip.BadGzipFile)
+        if is_damage or str(error) == _DAMAGED_BZIP2:
+            raise ValueError(f"will not decompress: {error}") from error
+        raise
+
+
+def _own_records(
+    blocks: Iterable[tuple[bool, bytes]], opening: re.Pattern, tail: bytes, begun: bool
+) -> Iterator[bytes]:
+    """From the first record that begins in a part's own blocks to the first that begins later.
+
+    ``blocks`` says of each whether it is the part's own. A part that has ``begun`` needs no record
+    to start at. The end of a block waits for the next, since an opening may lie across them.
+    """
+    text, owned = b"", 0
+    for is_own, block in blocks:
+        if not (is_own or begun or owned > 0):
+            break
+        text, owned = text + block, owned + is_own * len(block)
+        if not begun and (first := opening.search(text)):
+            text, owned, begun = text[first.start() :], owned - first.start(), True
+        if begun and (last := opening.search(text, max(owned, 0))):
+            yield text[: last.start()] + tail
+            return
+        settled = max(len(text) - len(opening.pattern), 0)
+        if begun:
+            yield text[:settled]
+        text, owned = text[settled:], owned - settled
+    yield text if begun else tail
+
+
 def _next_record(file: BinaryIO, opening: re.Pattern, start: int, end: int) -> int | None:
     for position in range(start, end, _SEARCH_BYTES):
         file.seek(position)
