@@ -44,30 +44,37 @@ def compare_counts(
     return counts.withColumn("matches", F.col("expected_rows") == F.col("actual_rows"))
 
 
-def fingerprints(df: DataFrame, by: str) -> DataFrame:
+def fingerprints(df: DataFrame, *by: str) -> DataFrame:
     """Per group, its ``rows`` and a ``fingerprint`` of them that ignores their order.
 
     The fingerprint is two sums of independently seeded 64-bit row hashes. It tells different
     multisets of rows apart without shuffling any row.
     """
     sums = [F.sum(row_hash(cols(df.columns), seed).cast("decimal(20,0)")) for seed in (1, 2)]
-    return df.groupBy(col(by)).agg(
+    return df.groupBy(*cols(by)).agg(
         F.count("*").alias("rows"), F.concat_ws(":", *sums).alias("fingerprint")
     )
 
 
-def compare_fingerprints(before: DataFrame, after: DataFrame, by: str) -> DataFrame:
+def compare_fingerprints(before: DataFrame, after: DataFrame, *by: str) -> DataFrame:
     """Whether each group of :func:`fingerprints` is added, removed, kept or replaced."""
-    is_new = F.col(_IS_NEW)
+    is_new, rows = F.col(_IS_NEW), F.col("rows")
+    alike = F.min("fingerprint") == F.max("fingerprint")
+    return _actions(_stacked(before, after), by, F.when(~is_new, rows), F.when(is_new, rows), alike)
+
+
+def roll_up_actions(compared: DataFrame, *by: str) -> DataFrame:
+    """:func:`compare_fingerprints` for coarser groups, which are kept if all within them are."""
+    alike = F.bool_and(F.col("action") == "kept")
+    return _actions(compared, by, F.col("rows_before"), F.col("rows_after"), alike)
+
+
+def _actions(
+    df: DataFrame, by: Sequence[str], before: Column, after: Column, alike: Column
+) -> DataFrame:
     rows_before, rows_after = F.col("rows_before"), F.col("rows_after")
-    groups = (
-        _stacked(before, after)
-        .groupBy(col(by))
-        .agg(
-            total(F.when(~is_new, F.col("rows"))).alias("rows_before"),
-            total(F.when(is_new, F.col("rows"))).alias("rows_after"),
-            (F.min("fingerprint") == F.max("fingerprint")).alias("alike"),
-        )
+    groups = df.groupBy(*cols(by)).agg(
+        total(before).alias("rows_before"), total(after).alias("rows_after"), alike.alias("alike")
     )
     action = (
         F.when(rows_before == 0, "added")
@@ -75,7 +82,7 @@ def compare_fingerprints(before: DataFrame, after: DataFrame, by: str) -> DataFr
         .when(F.col("alike") & (rows_before == rows_after), "kept")
         .otherwise("replaced")
     )
-    return groups.select(col(by), action.alias("action"), rows_before, rows_after)
+    return groups.select(*cols(by), action.alias("action"), rows_before, rows_after)
 
 
 def diff(earlier: DataFrame, new: DataFrame, key: str) -> DataFrame:

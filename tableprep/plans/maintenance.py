@@ -1,6 +1,6 @@
-"""Keep a published store current and tidy while rewriting as few of its years as possible."""
+"""Keep a published store current and tidy while rewriting as few of its folders as possible."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 
 from tableprep.functions.columns import col, cols, total
 from tableprep.operators.cleaning import clean
-from tableprep.operators.comparing import compare_fingerprints, fingerprints
+from tableprep.operators.comparing import compare_fingerprints, fingerprints, roll_up_actions
 from tableprep.operators.joins import lookup, lookups
 from tableprep.operators.keys import keep_latest
 from tableprep.plans.publish import yearly_store
@@ -31,33 +31,36 @@ def read_years(store: Dataset, first: int, last: int) -> DataFrame:
 def refresh(
     raw: DataFrame, destination: str, spec: TableSpec, report_to: str | None = None
 ) -> Report:
-    """Bring the store up to a new dump, leaving the files of unchanged years untouched.
+    """Bring the store up to a new dump, leaving the files of unchanged folders untouched.
 
-    Years are compared by a fingerprint of their clean rows, which shuffles nothing. ``years``
-    says which were added, removed, kept or replaced. The plan is drawn from the store as it is,
-    so after a stop a rerun does what is left.
+    A folder is a year, or one of its buckets if the store has those. Folders are compared by a
+    fingerprint of their clean rows, which shuffles nothing. ``folders`` and ``years`` say which
+    were added, removed, kept or replaced. Rewritten rows no longer name a message that set them.
+    The plan is drawn from the store as it is, so after a stop a rerun does what is left.
     """
-    store = yearly_store(raw.sparkSession, destination, spec)
-    store.require_no_deeper_folders()
+    store, buckets = _as_laid_out(yearly_store(raw.sparkSession, destination, spec))
     store.recover()
     Revisions(store).require_settled()
-    rows = clean(raw, spec)
+    rows, by = clean(raw, spec), store.partition_by
+    if buckets:
+        rows = buckets.assign(rows, spec.key.name)
     found = Report(
-        stored=fingerprints(store.read_or_empty(), spec.year), wanted=fingerprints(rows, spec.year)
+        stored=fingerprints(store.read_or_empty(), *by), wanted=fingerprints(rows, *by)
     ).fetch()
-    plan = compare_fingerprints(found["stored"], found["wanted"], spec.year)
-    report = Report(years=plan).fetch().save(report_to)
+    plan = compare_fingerprints(found["stored"], found["wanted"], *by)
+    report = Report(years=roll_up_actions(plan, spec.year), folders=plan).fetch().save(report_to)
 
-    actions = dict(report["years"].select(col(spec.year), "action").collect())
-    written = [year for year, action in actions.items() if action in ("added", "replaced")]
-    removed = [year for year, action in actions.items() if action == "removed"]
+    planned = report["folders"].select("action", *cols(by)).collect()
+    written = [tuple(leaf) for action, *leaf in planned if action in ("added", "replaced")]
+    removed = [tuple(leaf) for action, *leaf in planned if action == "removed"]
     if written:
-        store.overwrite_partitions(rows.where(store.in_partitions(written)))
-    for year in removed:
-        store.empty_partition(year)
+        store.overwrite_partitions(rows.where(store.in_leaves(written)))
+    for leaf in removed:
+        store.empty_partition(*leaf)
 
-    touched = store.in_partitions(written + removed)
-    _require_same(found["wanted"].where(touched), store.read_or_empty().where(touched), spec.year)
+    if written or removed:
+        touched = store.in_leaves(written + removed)
+        _require_same(found["wanted"].where(touched), store.read_or_empty().where(touched), by)
     return report
 
 
@@ -149,15 +152,15 @@ def fold(store: Dataset, changes: DataFrame, combine: Combine, change_id: str) -
 
 
 def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None = None) -> Report:
-    """Rewrite each fragmented partition into the fewest files that ``max_file_rows`` allows.
+    """Rewrite each fragmented year or bucket into the fewest files that ``max_file_rows`` allows.
 
     A row's place in its partition follows from its file's offset and its index in that file, so
     rows are dealt into full files without a sort and a large year is written by many tasks. The
     new files are checked against the old rows before those go, and a stop loses nothing.
     ``partitions`` has the rows and files before and after.
     """
-    (by,) = store.partition_by
-    store.require_no_deeper_folders()
+    store, _ = _as_laid_out(store)
+    by = store.partition_by
     store.require_no_other_columns()
     store.recover()
     with temporary_tables(store.spark) as keep:
@@ -170,47 +173,54 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
         if touched:
             in_scope = store.in_leaves(touched)
             rows = stored.where(in_scope)
-            expected = fingerprints(rows, by)
+            expected = fingerprints(rows, *by)
             # The window runs over a partition's files, not its rows.
-            in_order = Window.partitionBy(col(by)).orderBy("_file")
+            in_order = Window.partitionBy(*cols(by)).orderBy("_file")
             offset = F.sum("rows").over(in_order) - F.col("rows")
             offsets = keep(files.where(in_scope).select("_file", offset.alias("_offset")))
             located = rows.select("*", _file_of_row(), F.col("_metadata.row_index").alias("_index"))
             target_file = F.expr(f"(_offset + _index) div {max_file_rows}")
             store.rewrite(
-                lookup(located, offsets, ["_file"], "inner").repartition(col(by), target_file),
+                lookup(located, offsets, ["_file"], "inner").repartition(*cols(by), target_file),
                 touched,
                 max_file_rows=max_file_rows,
                 verify=lambda staged: _require_same(expected, staged, by),
             )
         after = _per_partition(_files(store.read(), by), by, "after")
         measures = ["rows_before", "rows_after", "files_before", "files_after"]
-        partitions = before.unionByName(after, allowMissingColumns=True).groupBy(col(by))
+        partitions = before.unionByName(after, allowMissingColumns=True).groupBy(*cols(by))
         partitions = partitions.agg(*[total(name).alias(name) for name in measures])
         return Report(partitions=partitions).fetch().save(report_to)
 
 
+def _as_laid_out(store: Dataset) -> tuple[Dataset, Buckets | None]:
+    """``store`` with the buckets that it has. Any other folder below its years is an error."""
+    if buckets := Buckets.found_in(store):
+        return buckets.below(store), buckets
+    store.require_no_deeper_folders()
+    return store, None
+
+
 def _file_of_row() -> Column:
     return F.col("_metadata.file_path").alias("_file")
 
 
-def _files(stored: DataFrame, by: str) -> DataFrame:
-    return stored.select(col(by), _file_of_row()).groupBy(*cols([by, "_file"])).agg(
-        F.count("*").alias("rows")
-    )
+def _files(stored: DataFrame, by: Sequence[str]) -> DataFrame:
+    files = stored.select(*cols(by), _file_of_row()).groupBy(*cols([*by, "_file"]))
+    return files.agg(F.count("*").alias("rows"))
 
 
-def _per_partition(files: DataFrame, by: str, moment: str) -> DataFrame:
-    return files.groupBy(col(by)).agg(
+def _per_partition(files: DataFrame, by: Sequence[str], moment: str) -> DataFrame:
+    return files.groupBy(*cols(by)).agg(
         F.sum("rows").alias(f"rows_{moment}"),
         F.count("*").alias(f"files_{moment}"),
         F.max("rows").alias("largest"),
     )
 
 
-def _require_same(expected: DataFrame, stored: DataFrame, by: str) -> None:
+def _require_same(expected: DataFrame, stored: DataFrame, by: Sequence[str]) -> None:
     """Raise unless ``stored`` has the ``expected`` fingerprints."""
-    compared = compare_fingerprints(expected, fingerprints(stored, by), by)
+    compared = compare_fingerprints(expected, fingerprints(stored, *by), *by)
     mismatches = compared.where(F.col("action") != "kept").take(5)
     if mismatches:
         raise VerificationError(f"stored rows differ from the expected ones: {mismatches}")

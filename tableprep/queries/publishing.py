@@ -118,6 +118,14 @@ def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.refresh(raw_badges(spark, data_dir), store.path, BADGES)["years"]
 
 
+def refresh_changed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring a store that takes upserts up to the current dump, and say what each bucket needed."""
+    earlier = earlier_badges(spark, data_dir)
+    store = maintenance.store_for_merging(earlier, _new_store(spark), BADGES)
+    folders = maintenance.refresh(raw_badges(spark, data_dir), store.path, BADGES)["folders"]
+    return folders.withColumnRenamed(store.partition_by[-1], "bucket")
+
+
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed's messages into a store of the dump, and return the store."""
     store = maintenance.store_for_merging(raw_badges(spark, data_dir), _new_store(spark), BADGES)

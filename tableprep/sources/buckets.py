@@ -29,25 +29,36 @@ class Buckets:
     @classmethod
     def of(cls, store: Dataset) -> "Buckets | None":
         """The buckets below the store's years: the default if it is new, None if it has none."""
-        years = [name for name in filesystem.names_in(store.spark, store.path) if "=" in name]
-        for year in years:
-            for name in filesystem.names_in(store.spark, f"{store.path}/{year}"):
-                if found := _FOLDER.fullmatch(name):
-                    return cls(*map(int, found.groups()))
-                if name.startswith("part-"):
-                    return None
-        return cls()
+        return cls.found_in(store) if _entry_of_a_year(store) else cls()
+
+    @classmethod
+    def found_in(cls, store: Dataset) -> "Buckets | None":
+        """The buckets that the store's folders are named for, if it has any such folder."""
+        found = _FOLDER.fullmatch(_entry_of_a_year(store))
+        return found and cls(*map(int, found.groups()))
 
     @property
     def column(self) -> str:
         return f"bucket_{self.keys}_of_{self.count}"
 
     def below(self, store: Dataset) -> Dataset:
-        """``store`` with this level added to its folders."""
-        schema = T.StructType([*store.schema, T.StructField(self.column, T.IntegerType())])
-        return replace(store, schema=schema, partition_by=(*store.partition_by, self.column))
+        """``store`` with this level added to its folders, unless it has that already."""
+        others = [field for field in store.schema if field.name != self.column]
+        schema = T.StructType([*others, T.StructField(self.column, T.IntegerType())])
+        levels = dict.fromkeys([*store.partition_by, self.column])
+        return replace(store, schema=schema, partition_by=tuple(levels))
 
     def assign(self, rows: DataFrame, key: str) -> DataFrame:
         """Add the bucket of each row, which is null if its ``key`` is."""
         bucket = F.expr(f"pmod({quoted(key)} div {self.keys}, {self.count})")
         return rows.withColumn(self.column, bucket.cast("int"))
+
+
+def _entry_of_a_year(store: Dataset) -> str:
+    """The name of any bucket or data file right below a year; empty if there is none."""
+    years = [name for name in filesystem.names_in(store.spark, store.path) if "=" in name]
+    for year in years:
+        for name in filesystem.names_in(store.spark, f"{store.path}/{year}"):
+            if _FOLDER.fullmatch(name) or name.startswith("part-"):
+                return name
+    return ""

@@ -135,12 +135,6 @@ class Dataset:
         values = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
         return {None if value == _NULL_FOLDER else int(value) for value in values}
 
-    def in_partitions(self, partitions: Collection[Partition]) -> Column:
-        """A filter on the outermost partition column, which Spark answers by skipping folders."""
-        column = col(self.partition_by[0])
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
-
     def leaves_of(self, rows: DataFrame) -> list[Leaf]:
         """The folders that ``rows`` fall into."""
         return [tuple(row) for row in rows.select(*cols(self.partition_by)).distinct().collect()]

@@ -11,7 +11,7 @@ from tableprep.plans.report import VerificationError
 from tableprep.plans.selective import publish_deduplicated
 from tableprep.queries.publishing import compact_store
 from tableprep.sources.buckets import Buckets
-from tableprep.sources.parquet import Dataset, UnsafeDestination
+from tableprep.sources.parquet import Dataset, UnsafeDestination, write_parquet
 from tableprep.sources.tables import read_table
 from tests.support import (
     FEED_SCHEMA,
@@ -142,8 +142,56 @@ def test_a_one_row_merge_reads_and_rewrites_only_its_bucket(spark, tmp_path):
     assert merged.count() == 100 and merged.columns == [*BADGES.clean_columns, "message_id"]
 
 
-def test_jobs_on_whole_years_refuse_a_store_with_buckets(spark, tmp_path):
-    path = maintenance.store_for_merging(raw(spark, OLD), str(tmp_path), BADGES).path
+def test_a_refresh_rewrites_only_the_buckets_that_differ(spark, tmp_path):
+    old = [*(in_year(2020, id) for id in range(40)), in_year(2018, 1), in_year(None, None)]
+    new = [*old[:30], in_year(2020, 55), in_year(2021, -11), old[-1]]
+    store = maintenance.store_for_merging(raw(spark, old), str(tmp_path), BADGES, Buckets(10, 8))
+    maintenance.merge(messages(spark, (1, in_year(2020, 12, name="Fed"))), store.path, BADGES)
+    before = data_files(tmp_path)
+    report = maintenance.refresh(raw(spark, new), store.path, BADGES)
+
+    assert set(rows_of(report["folders"])) == {
+        (None, None, "kept", 1, 1),
+        (2018, 0, "removed", 1, 0),
+        (2020, 0, "kept", 10, 10),
+        (2020, 1, "replaced", 10, 10),
+        (2020, 2, "kept", 10, 10),
+        (2020, 3, "removed", 10, 0),
+        (2020, 5, "added", 0, 1),
+        (2021, 7, "added", 0, 1),
+    }
+    assert set(rows_of(report["years"])) == {
+        (None, "kept", 1, 1),
+        (2018, "removed", 1, 0),
+        (2020, "replaced", 40, 31),
+        (2021, "added", 0, 1),
+    }
+    assert len(before.items() & data_files(tmp_path).items()) == 3
+    assert bag(store.read().select(*BADGES.clean_columns)) == bag(cleaned(spark, new))
+    merged = maintenance.merge(messages(spark, (2, in_year(2022, 55))), store.path, BADGES)
+    assert rows_of(merged["stored"].where("id = 55"), "badge_year", "message_id") == [(2022, 2)]
+
+
+def test_compaction_keeps_a_store_s_buckets(spark, tmp_path):
+    buckets, first = Buckets(10, 8), [in_year(2020, id) for id in (1, 11, None)]
+    store = maintenance.store_for_merging(raw(spark, first), str(tmp_path), BADGES, buckets)
+    for _ in range(2):
+        more = [in_year(2020, id) for id in (12, 13, None)]
+        store.append(buckets.assign(cleaned(spark, more), "id"))
+    rows, before = bag(store.read()), data_files(tmp_path)
+    report = maintenance.compact(Dataset.found_at(spark, store.path, [BADGES.year]), 3)
+
+    assert set(rows_of(report["partitions"])) == {
+        (2020, None, 3, 3, 3, 1),
+        (2020, 0, 1, 1, 1, 1),
+        (2020, 1, 5, 5, 3, 2),
+    }
+    assert bag(store.read()) == rows
+    assert len(before.items() & data_files(tmp_path).items()) == 1
+
+
+def test_jobs_on_years_and_buckets_refuse_a_store_with_other_folders(spark, tmp_path):
+    path = write_parquet(cleaned(spark, OLD), str(tmp_path), [BADGES.year, "badge_class"]).path
     with pytest.raises(UnsafeDestination, match="folders of its own"):
         maintenance.refresh(raw(spark, NEW), path, BADGES)
     with pytest.raises(UnsafeDestination, match="folders of its own"):
