@@ -2,7 +2,8 @@
 
 Spark runs such a join by comparing every two rows of a key. Here they meet only within a *cell*: a
 key and a bin. A cell with too many rows is divided until it has few, so a busy key costs about as
-much per row as a quiet one, and is spread over many tasks.
+much per row as a quiet one, and is spread over many tasks. What time cannot divide, such as many
+rows at one instant, is dealt into *tiles*: a share of the rows and a share of the periods.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ from tableprep.sources.scratch import Keep, materialize
 
 _CELL = ["key", "bin"]
 _PROBE = ["probe", *_CELL, "earliest", "latest"]
+_SHARES = ["row_shares", "period_shares"]
 _LEAST_LONG, _GREATEST_LONG = -(2**63), 2**63 - 1
 _MOST_BINS_AT_ONCE = 4096
 
@@ -31,6 +33,7 @@ def point_in_time_join(
     start: str = "valid_from",
     end: str = "valid_to",
     crowd: int = 64,
+    tile_rows: int = 50_000,
 ) -> DataFrame:
     """Give each row the ``periods`` of its ``key`` that hold at its ``time``, or ``just_before``.
 
@@ -39,7 +42,8 @@ def point_in_time_join(
     Columns of ``periods`` get underscores appended if ``rows`` has their names.
 
     Bins are cut until none holds over ``crowd`` different times, and a period is copied to each bin
-    that it spans. Both tables are read more than once.
+    that it spans. A bin that still has over ``tile_rows`` rows or periods is spread over several
+    tasks. Neither number changes the result. Both tables are read more than once.
     """
     first, last, at, whole = F.col("first"), F.col("last"), F.col("at"), F.lit(_LEAST_LONG)
     added = [name for name in periods.columns if name != key]
@@ -55,13 +59,19 @@ def point_in_time_join(
     )
     spans = spans.toDF("period", *_CELL, "first", "last").where(first <= last)
     is_placed = F.col("key").isNotNull() & at.isNotNull()
-    placed, spans = _in_small_bins(probes.where(is_placed), spans, crowd)
-
-    # Two joins stand for one outer join, which Spark could not split where many periods overlap.
-    spans = spans.withColumnsRenamed({"key": "span_key", "bin": "span_bin"})
-    meets = F.expr("key = span_key AND bin = span_bin") & at.between(first, last)
-    met = placed.join(spans.hint("merge"), meets).select("row", "period")
-    unmet = placed.join(spans.drop("period").distinct().hint("merge"), meets, "left_anti")
+    placed, spans = _in_tiles(*_in_small_bins(probes.where(is_placed), spans, crowd, tile_rows))
+    # This tells whether any period holds, in at most a row for each different time of a bin.
+    covered = spans.groupBy(*_CELL, "row_share", F.greatest(first, "bin").alias("first"))
+    covered = covered.agg(F.max(last).alias("last"))
+
+    def meeting(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+        right = right.withColumnsRenamed({name: f"its_{name}" for name in on})
+        together = F.expr(" AND ".join(f"{name} = its_{name}" for name in on))
+        return left.join(right.hint("merge"), together & at.between(first, last), how)
+
+    tile = [*_CELL, "row_share", "period_share"]
+    met = meeting(placed, spans, tile, "inner").select("row", "period")
+    unmet = meeting(placed.where("period_share = 0"), covered, tile[:-1], "left_anti")
     unmet = unmet.select("row").union(probes.where(~is_placed).select("row"))
     names = list(rows.columns)
     for name in added:
@@ -96,8 +106,13 @@ def preceding_within(
     return found.groupBy(F.col("probe").alias(sequence)).agg(F.max("found").alias("preceding"))
 
 
-def _in_small_bins(probes: DataFrame, spans: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Divide crowded cells. A bin is a power of two long, and is named by its first instant."""
+def _in_small_bins(
+    probes: DataFrame, spans: DataFrame, crowd: int, tile_rows: int
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Divide crowded cells. A bin is a power of two long, and is named by its first instant.
+
+    Also returns the cells that stay too large, with the number of shares for each of their sides.
+    """
     low, high, shift, kept_bin = F.col("low"), F.col("high"), F.col("shift"), F.col("bin")
 
     def number(instant: Column) -> Column:
@@ -109,14 +124,22 @@ def _in_small_bins(probes: DataFrame, spans: DataFrame, crowd: int) -> tuple[Dat
     bins = F.least(4 * F.col("n") / crowd, F.lit(_MOST_BINS_AT_ONCE))
     exponent = F.greatest(F.log2((high.cast("decimal(20)") - low) / bins), F.lit(0)).cast("int")
     spanned = F.sequence(number(F.greatest("first", low)), number(F.least("last", high)))
+    is_crowded, is_row = (F.col("n") > crowd) & (low < high), F.col("is_row")
+    start_within = F.when(F.col("first") >= kept_bin, F.col("first"))
     while True:
-        starts = spans.where(F.col("first") >= kept_bin).select(*_CELL, "first")
-        cells = probes.select(*_CELL, "at").union(starts).groupBy(*_CELL)
-        cells = cells.agg(F.count("*"), F.min("at"), F.max("at")).toDF(*_CELL, "n", "low", "high")
-        crowded = cells.where((F.col("n") > crowd) & (low < high))
-        crowded = materialize(crowded.withColumn("shift", exponent))
+        times = probes.select(*_CELL, "at", F.lit(True).alias("is_row"))
+        times = times.union(spans.select(*_CELL, start_within, F.lit(False)))
+        cells = times.groupBy(*_CELL).agg(
+            F.count("at").alias("n"),
+            F.min("at").alias("low"),
+            F.max("at").alias("high"),
+            (F.floor(F.count_if(is_row) / (tile_rows + 1)) + 1).alias("row_shares"),
+            (F.floor(F.count_if(~is_row) / (tile_rows + 1)) + 1).alias("period_shares"),
+        )
+        large = materialize(cells.where(is_crowded | (F.greatest(*_SHARES) > 1)))
+        crowded = large.where(is_crowded).select(*_CELL, low, high, exponent.alias("shift"))
         if crowded.isEmpty():
-            return probes, spans
+            return probes, spans, large.select(*_CELL, *_SHARES)
         moved = lookup(probes, crowded, _CELL).withColumn("bin", name(number(F.col("at"))))
         copies = lookup(spans, crowded, _CELL).where(low.isNull() | (F.col("last") >= low))
         copies = copies.withColumn("number", F.explode_outer(F.when(shift.isNotNull(), spanned)))
@@ -125,6 +148,22 @@ def _in_small_bins(probes: DataFrame, spans: DataFrame, crowd: int) -> tuple[Dat
         spans = materialize(copies.select(*spans.columns))
 
 
+def _in_tiles(probes: DataFrame, spans: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deal each side of the ``large`` cells into its shares, and copy it to those of the other."""
+    if large.isEmpty():
+        single = {"row_share": F.lit(0), "period_share": F.lit(0)}
+        return probes.withColumns(single), spans.withColumns(single)
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        # Equal rows have to part, so they draw by their place. Once written, the draw is fixed.
+        draw = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(f"{own}s"))
+        drawn = lookup(side, large, _CELL).fillna(1, _SHARES).withColumn(own, draw)
+        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
+        return materialize(drawn.withColumn(other, every))
+
+    return dealt(probes, "row_share", "period_share"), dealt(spans, "period_share", "row_share")
+
+
 def _nearest_below(probes: DataFrame, items: DataFrame, bits: int, keep: Keep) -> DataFrame:
     """Each probe with the greatest ``place`` under its ``rank`` of an item that meets its times.
 

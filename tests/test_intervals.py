@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tableprep.operators.intervals import point_in_time_join, preceding_within
 from tableprep.sources.scratch import materialize
+from tableprep.sources.settings import session_settings
 from tests.support import at, bag, plan_of, table
 
 PERIODS = "key string, valid_from timestamp_ntz, valid_to timestamp_ntz, row int"
@@ -17,8 +18,11 @@ def seconds(count):
     return F.timestamp_add("SECOND", count, F.expr("TIMESTAMP_NTZ '2020-01-01'"))
 
 
-@pytest.mark.parametrize(("just_before", "crowd"), [(False, 1000), (True, 12)])
-def test_rows_meet_exactly_the_periods_that_hold_at_their_time(spark, just_before, crowd):
+@pytest.mark.parametrize(
+    ("just_before", "sizes"),
+    [(False, {"crowd": 1000}), (True, {"crowd": 12}), (False, {"crowd": 40, "tile_rows": 5})],
+)
+def test_rows_meet_exactly_the_periods_that_hold_at_their_time(spark, just_before, sizes):
     pick = random.Random(3)
     times = [EPOCH + n * TICK for n in range(-60, 60)] + [datetime.min, datetime.max, None]
     keys = ["hot"] * 6 + ["a", "b", "", None]
@@ -38,7 +42,7 @@ def test_rows_meet_exactly_the_periods_that_hold_at_their_time(spark, just_befor
         wanted += [(*row, *period) for period in met or [(None,) * 3]]
     asked = table(spark, rows + rows[:9], "row int, key string, `a.t` timestamp_ntz")
     stored = table(spark, periods, PERIODS)
-    found = point_in_time_join(asked, stored, "key", "a.t", just_before, crowd=crowd)
+    found = point_in_time_join(asked, stored, "key", "a.t", just_before, **sizes)
     assert found.columns == [*asked.columns, "valid_from", "valid_to", "row_"]
     assert bag(found) == bag(wanted)
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
@@ -51,6 +55,18 @@ def test_a_key_with_many_versions_is_not_joined_pair_by_pair(spark, no_broadcast
     assert bag(found.groupBy(n == F.col("id_")).count()) == {(True, 200_000): 1}
 
 
+@pytest.mark.parametrize(("n_rows", "n_periods"), [(60_000, 1), (1, 60_000), (60_000, 0)])
+def test_one_instant_of_one_key_is_spread_over_tasks(spark, n_rows, n_periods):
+    key, instant = F.lit(1), seconds(F.lit(0))
+    rows = spark.range(n_rows).select(key.alias("key"), instant.alias("t"))
+    bounds = {"key": key, "valid_from": instant, "valid_to": seconds(F.col("id") + 1)}
+    periods = spark.range(n_periods).withColumns(bounds)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = point_in_time_join(rows, periods, "key", "t", tile_rows=1000)
+        per_task = bag(found.select(F.spark_partition_id()))
+    assert per_task.total() == 60_000 and max(per_task.values()) < 20_000
+
+
 @pytest.mark.parametrize("crowd_bits", [3, 10])
 def test_the_preceding_message_is_the_greatest_earlier_one_in_reach(spark, crowd_bits):
     pick, reach = random.Random(4), 40 * TICK
