@@ -29,16 +29,21 @@ def read_years(store: Dataset, first: int, last: int) -> DataFrame:
 
 
 def refresh(
-    raw: DataFrame, destination: str, spec: TableSpec, report_to: str | None = None
+    raw: DataFrame,
+    destination: str,
+    spec: TableSpec,
+    report_to: str | None = None,
+    new_buckets: Buckets | None = None,
 ) -> Report:
     """Bring the store up to a new dump, leaving the files of unchanged folders untouched.
 
     A folder is a year, or one of its buckets if the store has those. Folders are compared by a
     fingerprint of their clean rows, which shuffles nothing. ``folders`` and ``years`` say which
     were added, removed, kept or replaced. Rewritten rows no longer name a message that set them.
-    The plan is drawn from the store as it is, so after a stop a rerun does what is left.
+    The plan is drawn from the store as it is, so after a stop a rerun does what is left. A store
+    that has no folder yet is laid out by year, and below that by ``new_buckets`` if given.
     """
-    store, buckets = _as_laid_out(yearly_store(raw.sparkSession, destination, spec))
+    store, buckets = _as_laid_out(yearly_store(raw.sparkSession, destination, spec), new_buckets)
     store.recover()
     Revisions(store).require_settled()
     rows, by = clean(raw, spec), store.partition_by
@@ -193,9 +198,10 @@ def compact(store: Dataset, max_file_rows: int = 500_000, report_to: str | None
         return Report(partitions=partitions).fetch().save(report_to)
 
 
-def _as_laid_out(store: Dataset) -> tuple[Dataset, Buckets | None]:
+def _as_laid_out(store: Dataset, if_new: Buckets | None = None) -> tuple[Dataset, Buckets | None]:
     """``store`` with the buckets that it has. Any other folder below its years is an error."""
-    if buckets := Buckets.found_in(store):
+    buckets = Buckets.found_in(store) if store.partitions() else if_new
+    if buckets:
         return buckets.below(store), buckets
     store.require_no_deeper_folders()
     return store, None

@@ -15,6 +15,7 @@ from tableprep.plans import maintenance, publish, selective
 from tableprep.plans.history import History
 from tableprep.plans.revising import CorrectedStore
 from tableprep.queries.inputs import awards, earlier_badges, raw_badges
+from tableprep.sources.buckets import Buckets
 from tableprep.sources.parquet import Dataset, read_parquet, write_parquet
 from tableprep.sources.scratch import materialize, scratch_path
 from tableprep.sources.tables import read_table
@@ -120,10 +121,10 @@ def refresh_changed_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_changed_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring a store that takes upserts up to the current dump, and say what each bucket needed."""
-    earlier = earlier_badges(spark, data_dir)
-    store = maintenance.store_for_merging(earlier, _new_store(spark), BADGES)
-    folders = maintenance.refresh(raw_badges(spark, data_dir), store.path, BADGES)["folders"]
-    return folders.withColumnRenamed(store.partition_by[-1], "bucket")
+    earlier, buckets = earlier_badges(spark, data_dir), Buckets()
+    path = maintenance.store_for_merging(earlier, _new_store(spark), BADGES, buckets).path
+    report = maintenance.refresh(raw_badges(spark, data_dir), path, BADGES, new_buckets=buckets)
+    return report["folders"].withColumnRenamed(buckets.column, "bucket")
 
 
 def merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
