@@ -67,7 +67,7 @@ def load_typed(
     dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
     refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
     with temporary_tables(spark) as keep:
-        entries = keep(dump.entries(spark))
+        entries = dump.written(dump.entries(spark), keep)
         refuse_unreadable(entries, destination, report_to)
         records = xml.records(entries)
         columns = {f"_{name}": value for name, value in xml.inferred_columns(records).items()}
@@ -105,7 +105,7 @@ def publish_nested(
     dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
     refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
     with temporary_tables(spark) as keep:
-        entries = keep(dump.entries(spark))
+        entries = dump.written(dump.entries(spark), keep)
         kinds = dict(entries.groupBy("kind").count().collect())
         if kinds.keys() <= {xml.CORRUPT}:
             raise_damaged(entries, destination, report_to)

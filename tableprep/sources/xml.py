@@ -15,7 +15,7 @@ from tableprep.functions.columns import unused_name
 from tableprep.functions.convert import convert
 from tableprep.operators.discovery import infer_attributes
 from tableprep.sources.filesystem import source_bytes
-from tableprep.sources.scratch import materialize
+from tableprep.sources.scratch import Keep, materialize
 from tableprep.sources.settings import session_settings
 from tableprep.sources.xml_nesting import child_columns
 from tableprep.sources.xml_parsing import (
@@ -46,6 +46,7 @@ LABELLED_LINES = "~"
 _GLOB = re.compile(r"[\\*?\[\]{}]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
 
 
 @dataclass(frozen=True)
@@ -127,6 +128,18 @@ class XmlDump:
     def entries(self, spark: SparkSession, fields: Sequence[Field] | None = None) -> DataFrame:
         return self.parse(self.read(spark), fields)
 
+    def written(self, entries: DataFrame, keep: Keep = materialize) -> DataFrame:
+        """Compute this dump's ``entries`` once, with ``keep``, in tasks of about equal work.
+
+        Spark sizes tasks for data that is cheap to read. Compressed documents hold many times
+        their size, so a few tasks would parse for minutes while the other cores wait.
+        """
+        spark = entries.sparkSession
+        if self.layout == "lines":
+            return keep(entries)
+        with session_settings(spark, {_TASK_BYTES: spark.conf.get(_TASK_BYTES, "8m")}):
+            return keep(entries)
+
 
 def _binary_files(reader: DataFrameReader | DataStreamReader, source: str | list[str]) -> DataFrame:
     reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
@@ -164,7 +177,7 @@ def read_xml(spark: SparkSession, dump: XmlDump, skip_damaged: bool = False) ->
     their white space. A damaged file or line, even one cut off between two records, raises an error
     unless ``skip_damaged`` is set. The dump is parsed once.
     """
-    entries = materialize(dump.entries(spark))
+    entries = dump.written(dump.entries(spark))
     if not skip_damaged and (damaged := rejects(entries).first()):
         raise ValueError(f"{damaged.file} is damaged: {damaged.problem}")
     rows = records(entries)

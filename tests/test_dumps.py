@@ -2,6 +2,8 @@
 
 import bz2
 import gzip
+import json
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +13,7 @@ from tableprep.plans.dumps import load_typed, publish_document, publish_nested
 from tableprep.plans.publish import DamagedDump, publish_xml, yearly_store
 from tableprep.plans.selective import publish_flawless_files
 from tableprep.sources.xml import XmlDump
+from tableprep.sources.xml_nesting import record_pages
 from tests.support import at, bag, data_files, document, element, rows_of, write_files
 
 
@@ -126,3 +129,25 @@ def test_no_job_empties_a_store_for_a_dump_that_it_cannot_read(spark, tmp_path):
 
     publish_xml(spark, XmlDump(f"{tmp_path}/empty"), str(store), BADGES)
     assert yearly_store(spark, str(store), BADGES).read().count() == 0
+
+
+def test_a_plain_child_is_passed_on_as_its_text_alone():
+    record = b"<row><a>x</a><b>1</b><b>2</b><c> </c></row>"
+    (parsed,) = chain(*record_pages([record], None, "row"))
+    general = {"b": [{"#": ["1"]}, {"#": ["2"]}], "c": [{"#": [" "]}]}
+    assert json.loads(parsed["children"]) == {"=a": "x", **general}
+
+
+def test_a_child_that_is_plain_in_some_records_has_one_type_in_all(spark, tmp_path):
+    files = {
+        "a": "<b><row n='1'><many>x</many><rich>y</rich><text>z</text></row></b>",
+        "b": "<b><row n='2'><many>p</many><many/><rich k='v'><in>q</in></rich><text/></row></b>",
+        "c": "<b><row n='3'><text> </text></row></b>",
+    }
+    publish_nested(spark, write_files(tmp_path / "in", files), str(tmp_path / "store"))
+    stored = pq.read_table(tmp_path / "store").sort_by("_n").select(["many", "rich", "text"])
+    assert stored.to_pylist() == [
+        {"many": ["x"], "rich": {"_VALUE": "y", "_k": None, "in": None}, "text": "z"},
+        {"many": ["p", ""], "rich": {"_VALUE": None, "_k": "v", "in": "q"}, "text": ""},
+        {"many": None, "rich": None, "text": " "},
+    ]
