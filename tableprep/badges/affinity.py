@@ -84,7 +84,7 @@ def frequent_paths(
     """
     dated = awards.where(has_user()).select("user_id", "name", "date").dropna()
     with temporary_tables(awards.sparkSession) as keep:
-        events = keep(dated.distinct().toDF("owner", "item", "time"))
+        events = keep(dated.toDF("owner", "item", "time"))
         users = events.select("owner").distinct().count()
         paths = frequent_sequences(events, max(min_users, ceil(min_support * users)))
     return paths.where(F.size("items") > 1).select(

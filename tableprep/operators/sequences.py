@@ -3,6 +3,9 @@
 Lists grow by an item at a time, by prefix projection (Pei et al., "PrefixSpan", 2001). A list's
 *projection* has a row per follower: the earliest time at which they completed it. Whatever they
 have after that time extends the list. Lists and projections stay on the cluster.
+
+Projections far outnumber events. Those of short histories therefore exist only inside tasks (see
+:mod:`~tableprep.operators.histories`), and only those of long ones are written and joined.
 """
 
 from functools import reduce
@@ -11,11 +14,15 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tableprep.operators.joins import lookup
+from tableprep.operators.histories import count_extensions, in_blocks
+from tableprep.operators.joins import lookup, lookups
 from tableprep.operators.ordering import with_range
-from tableprep.sources.scratch import materialize, temporary_tables
+from tableprep.sources.scratch import Keep, materialize, temporary_tables
 
 _PLACE = ["owner", "stretch"]
+_IS_NEXT = "completed < time AND (since IS NULL OR since <= completed)"
+_LONGEST_UNCUT = 5000
+_EVENTS_PER_BLOCK = 50_000
 
 
 def frequent_sequences(
@@ -23,9 +30,9 @@ def frequent_sequences(
 ) -> DataFrame:
     """The lists of ``items``, of any length, that have at least ``min_followers`` ``followers``.
 
-    ``events`` is a written table of distinct ``owner``, ``item`` and ``time``, without nulls. An
-    owner follows a list if they have its items at strictly rising times; an item may recur.
-    Histories are cut into stretches of time, so the longest counts in full and fills no task.
+    ``events`` is a written table of ``owner``, ``item`` and ``time``, without nulls. An owner
+    follows a list if they have its items at strictly rising times; an item may recur. Long
+    histories are cut into stretches of time, so the longest counts in full and fills no task.
     """
     with temporary_tables(events.sparkSession) as keep:
         holders = events.groupBy("item").agg(F.count_distinct("owner").alias("followers"))
@@ -34,49 +41,67 @@ def frequent_sequences(
         items = keep(items.withColumn("number", F.monotonically_increasing_id()))
         names = items.select("item", "number")
         numbered = keep(lookup(events, names, ["item"], "inner").drop("item"))
-        stretched = keep(with_range(numbered, ["owner", "time"], "stretch"))
-        ahead = keep(_steps_ahead(stretched))
-
-        single = F.array("number").alias("pattern")
-        found = [items.select(single, "followers")]
-        starts = stretched.groupBy("owner", "number").agg(F.min("time"), F.min("stretch"))
-        starts = starts.toDF("owner", "number", "time", "stretch")
-        projections = starts.select(single, *_PLACE, "time")
-        longer = F.array_append("pattern", F.col("number")).alias("longer")
-        step = F.get(F.filter("steps", lambda each: each["time"] > F.col("time")), 0).alias("step")
-        for _ in count() if max_length is None else range(1, max_length):
-            extensions = keep(projections).join(ahead, _PLACE).where("last > time")
-            counted = extensions.groupBy("pattern", "number").agg(F.count("*").alias("followers"))
-            frequent = keep(counted.where(is_frequent))
+        sizes = numbered.groupBy("owner").count()
+        busy = keep(sizes.where(F.col("count") > _LONGEST_UNCUT).select("owner"))
+        long, short = lookups(numbered, busy, ["owner"], ["left_semi", "left_anti"])
+        blocks = numbered.count() // _EVENTS_PER_BLOCK + 1
+        histories = keep(in_blocks(short, blocks))
+        steps = None if busy.isEmpty() else keep(_steps_ahead(keep(long), keep))
+
+        arrival = ["owner", F.col("target").alias("stretch"), F.col("time").alias("completed")]
+        if steps is not None:
+            firsts = steps.where("since IS NULL AND stretch = target")
+            projections = firsts.select(F.col("number").alias("prefix"), *arrival)
+        single = {"prefix": F.lit(None).cast("bigint"), "pattern": F.array("number")}
+        found = [items.withColumns({**single, "list": F.col("number")}).drop("item")]
+        for length in count(1) if max_length is None else range(1, max_length):
+            known = reduce(DataFrame.unionByName, found).withColumn("length", F.size("pattern"))
+            counts = count_extensions(histories, blocks, known, length)
+            if steps is not None:
+                extensions = keep(projections).join(steps, _PLACE).where(_IS_NEXT)
+                counts = counts.union(extensions.select("prefix", "number", F.lit(1)))
+            counted = counts.groupBy("prefix", "number").agg(F.sum("followers").alias("followers"))
+            frequent = keep(_as_lists(counted.where(is_frequent), found[-1]))
             if frequent.isEmpty():
                 break
-            found.append(frequent.select(longer, "followers"))
-            followed = lookup(extensions, frequent, ["pattern", "number"], "left_semi")
-            advanced = followed.select(longer, "owner", step)
-            projections = advanced.select(F.col("longer").alias("pattern"), "owner", "step.*")
+            found.append(frequent)
+            if steps is not None:
+                longer = frequent.select("prefix", "number", "list")
+                followed = lookup(extensions, longer, ["prefix", "number"], "inner")
+                projections = followed.select(F.col("list").alias("prefix"), *arrival)
 
-        entries = reduce(DataFrame.union, found).select("*", F.posexplode("pattern"))
+        entries = reduce(DataFrame.unionByName, found).select("pattern", "followers")
+        entries = entries.select("*", F.posexplode("pattern"))
         named = lookup(entries.withColumnRenamed("col", "number"), names, ["number"])
         in_order = F.sort_array(F.collect_list(F.struct("pos", "item")))["item"].alias("items")
         lists = named.groupBy("pattern", "followers").agg(in_order)
         return materialize(lists.select("items", "followers"))
 
 
-def _steps_ahead(events: DataFrame) -> DataFrame:
-    """Per stretch and item, its ``steps``: its times there and its first time in a later stretch.
+def _as_lists(extensions: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Give each ``prefix`` and ``number`` its ``pattern``, and a ``list`` number of its own."""
+    lists = extensions.join(shorter.select(F.col("list").alias("prefix"), "pattern"), "prefix")
+    lists = lists.withColumn("pattern", F.array_append("pattern", F.col("number")))
+    return lists.withColumn("list", F.monotonically_increasing_id())
+
+
+def _steps_ahead(events: DataFrame, keep: Keep) -> DataFrame:
+    """Each event, in every ``stretch`` from which it can be the next one of its item.
 
-    A projection thus finds every next step in the stretch that it stands in.
+    It is the next for whoever stands there before its ``time`` and not before ``since``, the item's
+    previous time, if any. The event itself lies in the stretch ``target``.
     """
-    step = F.struct("time", "stretch").alias("step")
-    firsts = events.groupBy("owner", "number", "stretch").agg(F.min("time").alias("time"))
-    since = F.coalesce(
-        F.lag("stretch").over(Window.partitionBy("owner", "number").orderBy("stretch")),
-        F.min("stretch").over(Window.partitionBy("owner")),
+    cut = with_range(events, ["owner", "time"], "stretch")
+    in_stretch = Window.partitionBy(*_PLACE, "number").orderBy("time")
+    cut = keep(cut.withColumn("since", F.lag("time").over(in_stretch)))
+    spans = cut.groupBy("owner", "number", F.col("stretch").alias("target")).agg(
+        F.min("time").alias("time"), F.max("time").alias("last")
     )
-    earlier = F.explode(F.sequence("since", F.col("stretch") - 1))
-    lent = firsts.withColumn("since", since).where("since < stretch")
-    steps = events.select("owner", "number", step, "stretch")
-    steps = steps.union(lent.select("owner", "number", step, earlier))
-    return steps.groupBy(*_PLACE, "number").agg(
-        F.sort_array(F.collect_list("step")).alias("steps"), F.max("step.time").alias("last")
+    by_item = Window.partitionBy("owner", "number").orderBy("target")
+    origin = F.coalesce(
+        F.lag("target").over(by_item), F.min("target").over(Window.partitionBy("owner"))
     )
+    spans = spans.withColumns({"since": F.lag("last").over(by_item), "origin": origin})
+    lent = spans.withColumn("stretch", F.explode(F.sequence("origin", "target")))
+    repeats = cut.where("since < time").withColumn("target", F.col("stretch"))
+    return repeats.unionByName(lent.drop("last", "origin"))

@@ -5,6 +5,7 @@ from itertools import combinations, pairwise
 from pyspark.sql import functions as F
 
 from tableprep.operators.sequences import frequent_sequences
+from tableprep.sources import scratch
 from tableprep.sources.scratch import materialize
 from tests.support import bag, table
 
@@ -41,3 +42,32 @@ def test_the_busiest_owner_counts_in_full_across_its_stretches(spark, no_broadca
     short = [(0, "first"), (1, "noise"), (2, "noise"), (3, "last")]
     wanted = every_list(list(enumerate(order))) & every_list(short)
     assert bag(frequent_sequences(materialize(events), 2)) == bag((items, 2) for items in wanted)
+
+
+def test_short_histories_write_no_table_that_outgrows_the_events(spark, monkeypatch):
+    rows = [(owner, item, at) for owner in range(200) for at, item in enumerate("abcde")]
+    events, sizes, save = materialize(table(spark, rows, EVENTS)), [], scratch.save
+
+    def measured(*arguments):
+        written = save(*arguments)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(scratch, "save", measured)
+    wanted = [(items, 200) for items in every_list(list(enumerate("abcde")))]
+    assert bag(frequent_sequences(events, 200)) == bag(wanted)
+    assert max(sizes) <= len(rows)
+
+
+def test_followers_add_up_over_blocks_and_long_histories(spark, monkeypatch):
+    monkeypatch.setattr("tableprep.operators.sequences._LONGEST_UNCUT", 7)
+    monkeypatch.setattr("tableprep.operators.sequences._EVENTS_PER_BLOCK", 40)
+    monkeypatch.setattr("tableprep.operators.histories._STEPS_AT_ONCE", 5)
+    pick = random.Random(3)
+    histories = [
+        [(pick.randrange(5), pick.choice("aaabbcde")) for _ in range(n % 12)] for n in range(120)
+    ]
+    rows = [(n, item, time) for n, history in enumerate(histories) for time, item in history]
+    counts = Counter(each for history in histories for each in every_list(history))
+    found = frequent_sequences(materialize(table(spark, rows, EVENTS)), 3)
+    assert bag(found) == bag((items, n) for items, n in counts.items() if n >= 3)
