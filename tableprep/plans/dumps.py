@@ -44,7 +44,7 @@ def publish_document(
     dump = xml.XmlDump(dump) if isinstance(dump, str) else dump
     refuse_overlap(spark, destination, dump.path, *filter(None, [report_to]))
     with temporary_tables(spark) as keep:
-        entries = keep(dump.entries(spark, spec.fields))
+        entries = dump.written(dump.entries(spark, spec.fields), keep)
         if not xml.rejects(entries).isEmpty() or entries.isEmpty():
             raise_damaged(entries, destination, report_to)
         raw = xml.records(entries).drop("file")

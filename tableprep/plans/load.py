@@ -89,7 +89,7 @@ class FileLoad:
 
     def _load(self, documents: DataFrame, batch: int, run: int) -> None:
         with temporary_tables(self.spark) as keep:
-            entries = keep(self.dump.parse(documents, self.spec.fields))
+            entries = self.dump.written(self.dump.parse(documents, self.spec.fields), keep)
             rows = clean(xml.records(entries), self.spec, keep=["file"])
             self.store.overwrite_partitions(rows.withColumn("batch", F.lit(batch)))
             files = entries.groupBy("file").agg(

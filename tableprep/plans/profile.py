@@ -87,7 +87,7 @@ def profile_xml(
 ) -> Report:
     """Profile the records of a dump, parsing it once. ``rejects`` lists what was ill-formed."""
     with temporary_tables(spark) as keep:
-        entries = keep(dump.entries(spark, spec.fields))
+        entries = dump.written(dump.entries(spark, spec.fields), keep)
         rejects, report = concurrently(
             spark,
             [

@@ -131,7 +131,7 @@ def publish_xml(
         refuse_overlap(spark, quarantine, dump.path, destination)
     with temporary_tables(spark) as keep:
         entries = with_presence(dump.entries(spark, spec.fields), spec.fields)
-        entries = keep(typed(entries, spec.fields))
+        entries = dump.written(typed(entries, spec.fields), keep)
         refuse_unreadable(entries, destination, report_to)
 
         def store() -> Report:

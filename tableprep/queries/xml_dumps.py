@@ -18,14 +18,15 @@ from tableprep.plans.selective import publish_flawless_files
 from tableprep.queries.inputs import raw_badges, xml_document_dump, xml_documents
 from tableprep.sources import xml
 from tableprep.sources.landing import land_lines
-from tableprep.sources.scratch import materialize, scratch_path
+from tableprep.sources.scratch import scratch_path
 from tableprep.sources.tables import read_table
 from tableprep.sources.xml_parsing import document_entries, line_entries
 
 
 def xml_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed files as raw text. The other files are listed in a report."""
-    entries = materialize(xml_document_dump(spark, data_dir).entries(spark, BADGES.fields))
+    dump = xml_document_dump(spark, data_dir)
+    entries = dump.written(dump.entries(spark, BADGES.fields))
     Report(rejects=xml.rejects(entries)).save()
     return _with_file_id(xml.records(entries))
 

@@ -91,6 +91,17 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    files, hadoop_path = _resolve(spark, folder)
+    files.mkdirs(hadoop_path)
+
+
+def rename(spark: SparkSession, old: str, new: str) -> None:
+    files, source = _resolve(spark, old)
+    if not files.rename(source, _resolve(spark, new)[1]):
+        raise OSError(f"could not rename {old}")
+
+
 def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
     """Rename the files that a Spark writer has just put in ``folder`` for what they hold.
 

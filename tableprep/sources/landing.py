@@ -1,16 +1,21 @@
 """Lay archived deliveries out as files again, so that the file-based jobs can run on them."""
 
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableprep.functions.columns import col
 from tableprep.functions.times import to_micros
+from tableprep.sources import filesystem
 from tableprep.sources.xml import LABELLED_LINES, XmlDump
 
 _PORTABLE_NAME = r"^[A-Za-z0-9][A-Za-z0-9._-]{0,199}\z"
 _BYTE_ORDER_MARK = "\ufeff"
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 def land_documents(documents: DataFrame, folder: str, named: bool = True) -> XmlDump:
@@ -19,14 +24,43 @@ def land_documents(documents: DataFrame, folder: str, named: bool = True) -> Xml
     A line feed ends each file, so that Spark sees even one whose body is empty. A name takes a
     folder per file, which is spared if the files need not be ``named``.
     """
-    if named:
-        writer = documents.select(F.col("file").cast("bigint"), "body").write.partitionBy("file")
+    rows = documents.select(*([F.col("file").cast("bigint")] if named else []), "body")
+    scheme, path = filesystem.qualified(rows.sparkSession, folder).split(":", 1)
+    if scheme == "file" and not filesystem.exists(rows.sparkSession, folder):
+        _write_to_mounted_disk(rows, path, named)
+    elif named:
+        rows.write.partitionBy("file").text(folder)
     else:
-        writer = documents.select("body").write.option("maxRecordsPerFile", 1)
-    writer.text(folder)
+        rows.write.option("maxRecordsPerFile", 1).text(folder)
     return XmlDump(folder, encoding="utf-8")
 
 
+def _write_to_mounted_disk(rows: DataFrame, folder: str, named: bool) -> None:
+    """Have tasks write the files themselves, each task into a hidden folder of its own.
+
+    On such a disk Hadoop may start a process for every file, checksum and folder, and it commits
+    them one by one. Here one rename shows a task's files, and those of a failed task stay hidden.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        attempt = uuid.uuid4().hex
+        own = Path(folder, f"_{attempt}")
+        own.mkdir()
+        for number, row in enumerate(row for batch in batches for row in batch.to_pylist()):
+            parent = own / f"file={row['file']}" if named else own
+            parent.mkdir(exist_ok=True)
+            (parent / f"{number}.txt").write_bytes((row["body"] or b"") + b"\n")
+        yield pa.record_batch({"attempt": [attempt]})
+
+    spark = rows.sparkSession
+    filesystem.make_folder(spark, f"file:{folder}")
+    rows = rows.withColumn("body", F.col("body").cast("binary"))
+    if named:
+        rows = rows.withColumn("file", F.coalesce(F.col("file").cast("string"), F.lit(_NO_NAME)))
+    for (attempt,) in rows.mapInArrow(write, "attempt string").collect():
+        filesystem.rename(spark, f"file:{folder}/_{attempt}", f"file:{folder}/{attempt}")
+
+
 def land_lines(lines: DataFrame, folder: str) -> XmlDump:
     """Add each ``line_text`` to the file ``file_name``, as one part per task and file.
 

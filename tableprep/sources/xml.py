@@ -46,7 +46,7 @@ LABELLED_LINES = "~"
 _GLOB = re.compile(r"[\\*?\[\]{}]")
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_TASK_BYTES = "spark.sql.files.maxPartitionBytes"
+_TASK_SIZES = {"spark.sql.files.maxPartitionBytes": "8m", "spark.sql.files.openCostInBytes": "16k"}
 
 
 @dataclass(frozen=True)
@@ -132,12 +132,14 @@ class XmlDump:
         """Compute this dump's ``entries`` once, with ``keep``, in tasks of about equal work.
 
         Spark sizes tasks for data that is cheap to read. Compressed documents hold many times
-        their size, so a few tasks would parse for minutes while the other cores wait.
+        their size, so a few tasks would parse for minutes while the other cores wait. It also
+        counts 4 MB for opening a file, which would start a task for every few small documents.
         """
         spark = entries.sparkSession
         if self.layout == "lines":
             return keep(entries)
-        with session_settings(spark, {_TASK_BYTES: spark.conf.get(_TASK_BYTES, "8m")}):
+        sizes = {name: spark.conf.get(name, size) for name, size in _TASK_SIZES.items()}
+        with session_settings(spark, sizes):
             return keep(entries)
 
 

@@ -255,3 +255,18 @@ def test_exploring_a_compressed_dump_keeps_child_elements(spark, tmp_path, layou
     explored = xml.read_xml(spark, xml.XmlDump(source, layout)).drop("file")
     assert explored.columns == ["_Id", "Name", "T"]
     assert rows_of(explored) == [(1, " x ", ["1", "2"]), (2, None, None)]
+
+
+@pytest.mark.parametrize("named", [True, False])
+def test_many_small_documents_cost_one_file_each_and_share_tasks(spark, tmp_path, named):
+    count = 80 * spark.sparkContext.defaultParallelism
+    bodies = [(n, document(element(n))) for n in range(count)]
+    archive = table(spark, bodies, "file long, body string")
+    dump = land_documents(archive, str(tmp_path / "dump"), named)
+    assert sum(path.is_file() for path in (tmp_path / "dump").rglob("*")) == count
+    # What a failed task would leave behind.
+    write_files(tmp_path / "dump" / "_attempt", {"0.txt": document(element(0))})
+
+    entries = dump.written(dump.entries(spark, BADGES.fields))
+    assert bag(xml.records(entries).select("_id")) == bag((str(n),) for n in range(count))
+    assert len(entries.inputFiles()) <= 2 * spark.sparkContext.defaultParallelism
