Seek the wanted keys in a history only once

Symptom: versions_at_arrival searched the whole store for its keys again in every step that used the selection.
Evidence: The semi-joins in History.read were lazy. On 2,014,000 badges the 2.0 million open periods were scanned four times and shuffled three times to keep those of the wanted keys.
Fix: Write the selected open periods and messages once, and apply the feed to those tables.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 910 -> 776 s, shuffle 5.02 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3366 -> 2651 s, shuffle 30.27 -> 21.97 GB, spill 8.32 -> 7.57 GB, read 20.83 -> 15.26 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 976 -> 813 s, shuffle 5.29 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -50,11 +50,13 @@ class History:
         """All periods, or only those of the keys in the one column of ``keys``."""
         dumps = len(self._dump_times())
         ended = self._stored.read_or_empty().where(f"dump <= {dumps} AND is_open = 0")
-        tables = [self._periods(ended), *self._since_dump(dumps)]
+        ended, (opened, messages) = self._periods(ended), self._since_dump(dumps)
         if keys is not None:
             wanted = materialize(keys.toDF("key").distinct())
-            tables = [lookup(table, wanted, ["key"], "left_semi") for table in tables]
-        ended, opened, messages = tables
+            ended = lookup(ended, wanted, ["key"], "left_semi")
+            # Several steps read these two, and each would otherwise search the whole store again.
+            opened = materialize(lookup(opened, wanted, ["key"], "left_semi"))
+            messages = materialize(lookup(messages, wanted, ["key"], "left_semi"))
         periods = ended.unionByName(_continued(opened, messages, materialize))
         return periods.select("version.*", *_PERIOD.names)
 

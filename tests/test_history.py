@@ -1,9 +1,23 @@
+import re
+
 import pytest
 
 from tableprep.badges import BADGES
 from tableprep.plans.history import History
 from tableprep.sources import filesystem
-from tests.support import FEED_SCHEMA, Stopped, at, award, bag, data_files, raw, stop, table
+from tableprep.sources.settings import session_settings
+from tests.support import (
+    FEED_SCHEMA,
+    Stopped,
+    at,
+    award,
+    bag,
+    data_files,
+    plan_of,
+    raw,
+    stop,
+    table,
+)
 
 FIRST, SECOND = at("2023-04-01"), at("2025-01-01")
 EARLIER = [award(1, name="a"), award(1, name=" A"), award(2, name="a"), award(3, name=None)]
@@ -38,6 +52,11 @@ def periods(history):
     return bag(history.read().select("id", "name", "valid_from", "valid_to", "message_id"))
 
 
+def scans_of_open_periods(rows):
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return len(re.findall(r"PartitionFilters: \[[^]]*is_open#\d+ = 1", plan_of(rows)))
+
+
 def test_periods_follow_dumps_and_messages_and_repeats_change_nothing(spark, tmp_path):
     history = History(spark, str(tmp_path), BADGES)
     history.add_dump(raw(spark, EARLIER), FIRST)
@@ -104,3 +123,20 @@ def test_any_table_of_keys_and_times_gets_its_versions(spark, history):
     assert found(True) == bag(
         [(1, "a", FIRST), (1, "b", SECOND), (1, "b", SECOND), (2, None, None), (9, None, None)]
     )
+
+
+def test_chosen_keys_are_not_sought_again_among_the_open_periods(spark, history, no_broadcasts):
+    history.add_feed(messages(spark, FEED), SECOND)
+    chosen = history.read(table(spark, [(2,), (2,), (3,), (9,), (None,)], "id bigint"))
+    assert scans_of_open_periods(chosen) == 0
+    found = chosen.select("id", "name", "valid_from", "valid_to", "message_id")
+    assert bag(found) == bag(PERIODS[4:])
+
+
+def test_null_repeated_and_no_rows_can_ask_for_versions(spark, history, no_broadcasts):
+    history.add_feed(messages(spark, FEED), SECOND)
+    asked = [(3, SECOND), (3, SECOND), (None, SECOND), (1, None), (None, None)]
+    rows = table(spark, asked, "id bigint, time timestamp_ntz")
+    found = history.versions_at(rows, "id", "time").select("id", "name", "valid_from")
+    assert bag(found) == {(3, None, FIRST): 2, (None, None, None): 2, (1, None, None): 1}
+    assert history.versions_at(rows.limit(0), "id", "time").isEmpty()
