Find rows with and without a period in one point-in-time join

Symptom: versions_at_arrival joined every message to the periods twice, once for the matches and once for the messages without one.
Evidence: The anti-join scanned and aggregated all periods again in two stages of its own, though it is needed only where a bin's periods are dealt over several tiles.
Fix: Use one left join, and keep the anti-join for those bins alone. Busy keys are divided into bins and tiles as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 910 -> 776 s, shuffle 5.02 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.55 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3366 -> 2651 s, shuffle 30.27 -> 21.97 GB, spill 8.32 -> 7.57 GB, read 20.83 -> 15.26 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 976 -> 813 s, shuffle 5.29 -> 3.96 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -60,9 +60,11 @@ def point_in_time_join(
     spans = spans.toDF("period", *_CELL, "first", "last").where(first <= last)
     is_placed = F.col("key").isNotNull() & at.isNotNull()
     placed, spans = _in_tiles(*_in_small_bins(probes.where(is_placed), spans, crowd, tile_rows))
-    # This tells whether any period holds, in at most a row for each different time of a bin.
-    covered = spans.groupBy(*_CELL, "row_share", F.greatest(first, "bin").alias("first"))
-    covered = covered.agg(F.max(last).alias("last"))
+    # Where a bin's periods are dealt into shares, no one tile can tell that a row meets none.
+    is_dealt = F.col("period_shares") > 1
+    # This tells whether any of them holds, in at most a row for each different time of the bin.
+    covered = spans.where(is_dealt).withColumn("first", F.greatest(first, "bin"))
+    covered = covered.groupBy(*_CELL, "row_share", "first").agg(F.max(last).alias("last"))
 
     def meeting(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
         right = right.withColumnsRenamed({name: f"its_{name}" for name in on})
@@ -70,13 +72,16 @@ def point_in_time_join(
         return left.join(right.hint("merge"), together & at.between(first, last), how)
 
     tile = [*_CELL, "row_share", "period_share"]
-    met = meeting(placed, spans, tile, "inner").select("row", "period")
-    unmet = meeting(placed.where("period_share = 0"), covered, tile[:-1], "left_anti")
+    found = meeting(placed, spans.drop(*_SHARES), tile, "left")
+    found = found.where(first.isNotNull() | ~is_dealt).select("row", "period")
+    undecided = placed.where(is_dealt).where("period_share = 0")
+    unmet = meeting(undecided, covered, tile[:-1], "left_anti")
     unmet = unmet.select("row").union(probes.where(~is_placed).select("row"))
     names = list(rows.columns)
     for name in added:
         names.append(unused_name(name, names))
-    return met.unionByName(unmet, allowMissingColumns=True).select("row.*", "period.*").toDF(*names)
+    found = found.unionByName(unmet, allowMissingColumns=True)
+    return found.select("row.*", "period.*").toDF(*names)
 
 
 def preceding_within(
@@ -151,7 +156,7 @@ def _in_small_bins(
 def _in_tiles(probes: DataFrame, spans: DataFrame, large: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Deal each side of the ``large`` cells into its shares, and copy it to those of the other."""
     if large.isEmpty():
-        single = {"row_share": F.lit(0), "period_share": F.lit(0)}
+        single = {"row_share": F.lit(0), "period_share": F.lit(0), "period_shares": F.lit(1)}
         return probes.withColumns(single), spans.withColumns(single)
 
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:

@@ -48,6 +48,24 @@ def test_rows_meet_exactly_the_periods_that_hold_at_their_time(spark, just_befor
     assert "NestedLoop" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+def test_without_tiles_one_join_finds_rows_with_and_without_periods(spark):
+    rows = table(spark, [("a", EPOCH), ("b", EPOCH)], "key string, t timestamp_ntz")
+    periods = materialize(table(spark, [("a", EPOCH, None, 1)], PERIODS))
+    found = point_in_time_join(rows, periods, "key", "t")
+    assert plan_of(found).count("SortMergeJoin") == plan_of(found).count("FileScan") == 1
+    assert bag(found.select("key", "row")) == bag([("a", 1), ("b", None)])
+
+
+@pytest.mark.parametrize("tile_rows", [2, 1000])
+def test_a_row_has_nulls_only_if_no_share_of_the_periods_holds(spark, tile_rows):
+    stored = [(key, None, EPOCH + n * TICK, n) for n in range(9) for key in ("a", None)]
+    asked = [("a", EPOCH + 7 * TICK), ("a", EPOCH + 8 * TICK), ("a", None), (None, EPOCH)]
+    rows = table(spark, [*asked, ("b", EPOCH)] * 3, "key string, t timestamp_ntz")
+    found = point_in_time_join(rows, table(spark, stored, PERIODS), "key", "t", tile_rows=tile_rows)
+    wanted = {("a", 8): 3, ("a", None): 6, (None, None): 3, ("b", None): 3}
+    assert bag(found.select("key", "row")) == wanted
+
+
 def test_a_key_with_many_versions_is_not_joined_pair_by_pair(spark, no_broadcasts):
     numbers, n = spark.range(200_000).withColumn("key", F.lit(1)), F.col("id")
     periods = numbers.withColumns({"valid_from": seconds(2 * n), "valid_to": seconds(2 * n + 2)})
