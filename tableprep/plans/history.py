@@ -156,6 +156,8 @@ class History:
     def _since_dump(self, number: int) -> tuple[DataFrame, DataFrame]:
         """The periods that a dump left open, and the messages that followed it."""
         opened = self._stored.read_or_empty().where(f"dump = {number} AND is_open = 1")
+        # Stating that they have no end spares a scan wherever only ended periods are wanted.
+        opened = opened.withColumn("valid_to", F.lit(None).cast("timestamp_ntz"))
         logged = self._log.read_or_empty().where(f"dump = {number}")
         key = col(self.spec.key.name).alias("key")
         return self._periods(opened), logged.select(key, self._version(), "message_id", "arrived")
@@ -198,14 +200,30 @@ def _continued(opened: DataFrame, messages: DataFrame, keep: Keep) -> DataFrame:
     if messages.isEmpty():
         return opened
     runs = keep(_runs(messages))
-    firsts = runs.where("first").select("key", F.struct("version", "valid_from", "valid_to"))
-    current = lookup(opened, firsts.toDF("key", "run"), ["key"])
-    restated = F.col("run.version") == F.col("version")
-    end = F.when(restated, F.col("run.valid_to")).otherwise(F.col("run.valid_from"))
-    prolonged = current.where(restated).select("key")
-    begun = runs.where("first").join(prolonged.hint("merge"), "key", "left_anti")
-    begun = begun.unionByName(runs.where("NOT first")).drop("first")
-    return current.withColumn("valid_to", end).drop("run").unionByName(begun)
+    firsts, later = runs.where("first"), runs.where("NOT first").drop("first")
+    ends = firsts.select("key", F.col("valid_from").alias("valid_to"))
+    has_key, has_end = F.col("key").isNotNull(), F.col("valid_to").isNotNull()
+    # These filters drop nothing. Spark would add them to just one of the two uses of this join,
+    # which could then not share their scans and shuffles.
+    current = lookup(opened.drop("valid_to").where(has_key), ends.where(has_end), ["key"])
+    touched = _prolonged(current.where(has_end), firsts)
+    return current.where(~has_end).unionByName(touched).unionByName(later)
+
+
+def _prolonged(ended: DataFrame, following: DataFrame) -> DataFrame:
+    """The periods of both tables, made into one where a version follows itself."""
+    period, old, new = F.struct(*_PERIOD.names), F.col("old"), F.col("new")
+    ended = ended.select("key", "version", period.alias("old"))
+    following = following.select("key", "version", period.alias("new"))
+    pairs = ended.join(following.hint("merge"), ["key", "version"], "full")
+    earliest, latest = F.coalesce(old, new), F.coalesce(new, old)
+    return pairs.select(
+        "key",
+        "version",
+        earliest["valid_from"].alias("valid_from"),
+        latest["valid_to"].alias("valid_to"),
+        earliest["message_id"].alias("message_id"),
+    )
 
 
 def _with_extremes(rows: DataFrame, values: Mapping[str, Column], later: bool) -> DataFrame:

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tableprep.badges import BADGES
 from tableprep.plans.history import History
@@ -140,3 +141,29 @@ def test_null_repeated_and_no_rows_can_ask_for_versions(spark, history, no_broad
     found = history.versions_at(rows, "id", "time").select("id", "name", "valid_from")
     assert bag(found) == {(3, None, FIRST): 2, (None, None, None): 2, (1, None, None): 1}
     assert history.versions_at(rows.limit(0), "id", "time").isEmpty()
+
+
+def test_a_dump_scans_the_open_periods_once(spark, history, monkeypatch):
+    scans, write = [], DataFrameWriter.parquet
+
+    def counting(writer, *args, **kwargs):
+        scans.append(scans_of_open_periods(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    history.add_dump(raw(spark, EARLIER), at("2026-01-01"))
+    assert sum(scans) == 1
+
+
+def test_messages_meet_the_open_periods_in_one_scan(spark, tmp_path, no_broadcasts):
+    history, day = History(spark, str(tmp_path), BADGES), at("2025-02-01")
+    blank = award(-1, None, None, None, None, None)
+    dump = [blank, blank, award(-1, name="a"), award(None), *map(award, range(3000))]
+    history.add_dump(raw(spark, dump), FIRST)
+    feed = [(1, day, *blank), (1, day, *blank), (2, day, *award(-2, name=None))]
+    history.add_feed(table(spark, feed, FEED_SCHEMA), SECOND)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert scans_of_open_periods(history.read()) == 1
+    touched = [(-1, None, FIRST, None, None), (-1, "a", FIRST, day, None), (-2, None, day, None, 2)]
+    untouched = [(id, "teacher", FIRST, None, None) for id in range(3000)]
+    assert periods(history) == bag(touched + untouched)
