@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from tableprep.functions.columns import col, cols, unused_name
 from tableprep.operators.cleaning import clean
 from tableprep.operators.intervals import point_in_time_join
-from tableprep.operators.joins import lookup
+from tableprep.operators.joins import lookup, lookups
 from tableprep.plans.report import Report
 from tableprep.sources import filesystem
 from tableprep.sources.parquet import Dataset, UnsafeDestination
@@ -26,6 +26,7 @@ _PERIOD = T.StructType(
     ]
 )
 _MESSAGES_PER_BLOCK = 2**16
+_MESSAGES_OF_QUIET_KEY = 2**10
 
 
 @dataclass(frozen=True)
@@ -181,10 +182,19 @@ def _literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
-def _runs(messages: DataFrame) -> DataFrame:
+def _all_runs(messages: DataFrame, keep: Keep) -> DataFrame:
+    """The runs of every key. Only the busy keys pay for being divided into blocks."""
+    busy = keep(messages.groupBy("key").count().where(F.col("count") > _MESSAGES_OF_QUIET_KEY))
+    if busy.isEmpty():
+        return _runs(messages, in_blocks=False)
+    of_quiet, of_busy = lookups(messages, busy, ["key"], ["left_anti", "left_semi"])
+    return _runs(of_quiet, in_blocks=False).unionByName(_runs(of_busy, in_blocks=True))
+
+
+def _runs(messages: DataFrame, in_blocks: bool) -> DataFrame:
     """A period for each message that changes its key's version, or is the key's ``first``."""
-    placed = F.struct("message_id", "version")
-    rows = _with_extremes(messages, {"previous": placed, "clock": F.col("arrived")}, later=False)
+    earlier = {"previous": F.struct("message_id", "version"), "clock": F.col("arrived")}
+    rows = _with_extremes(messages, earlier, in_blocks, later=False)
     changes = rows.where(~F.col("previous.version").eqNullSafe(F.col("version"))).select(
         "key",
         "version",
@@ -192,14 +202,14 @@ def _runs(messages: DataFrame) -> DataFrame:
         "message_id",
         F.col("previous").isNull().alias("first"),
     )
-    return _with_extremes(changes, {"valid_to": F.col("valid_from")}, later=True)
+    return _with_extremes(changes, {"valid_to": F.col("valid_from")}, in_blocks, later=True)
 
 
 def _continued(opened: DataFrame, messages: DataFrame, keep: Keep) -> DataFrame:
     """Open periods as messages leave them, and the new ones. Restating a version prolongs it."""
     if messages.isEmpty():
         return opened
-    runs = keep(_runs(messages))
+    runs = keep(_all_runs(messages, keep))
     firsts, later = runs.where("first"), runs.where("NOT first").drop("first")
     ends = firsts.select("key", F.col("valid_from").alias("valid_to"))
     has_key, has_end = F.col("key").isNotNull(), F.col("valid_to").isNotNull()
@@ -226,13 +236,20 @@ def _prolonged(ended: DataFrame, following: DataFrame) -> DataFrame:
     )
 
 
-def _with_extremes(rows: DataFrame, values: Mapping[str, Column], later: bool) -> DataFrame:
+def _with_extremes(
+    rows: DataFrame, values: Mapping[str, Column], in_blocks: bool, later: bool
+) -> DataFrame:
     """Add each value's greatest among the key's earlier messages, or least among its later ones.
 
-    Blocks of message ids are summarised first, so a busy key is spread over many tasks.
+    With ``in_blocks``, blocks of message ids are summarised first, so a busy key is spread over
+    many tasks. Rows without a message id are not returned.
     """
     extreme, combine, order = (F.min, F.least, F.desc) if later else (F.max, F.greatest, F.asc)
     others = (Window.unboundedPreceding, -1)
+    if not in_blocks:
+        whole = Window.partitionBy("key").orderBy(order("message_id")).rowsBetween(*others)
+        found = {name: extreme(value).over(whole) for name, value in values.items()}
+        return rows.withColumns(found).where(F.col("message_id").isNotNull())
     rows = rows.withColumn("block", F.expr(f"message_id div {_MESSAGES_PER_BLOCK}"))
     blocks = rows.groupBy("key", "block").agg(*[extreme(v).alias(n) for n, v in values.items()])
     across = Window.partitionBy("key").orderBy(order("block")).rowsBetween(*others)

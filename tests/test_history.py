@@ -143,16 +143,22 @@ def test_null_repeated_and_no_rows_can_ask_for_versions(spark, history, no_broad
     assert history.versions_at(rows.limit(0), "id", "time").isEmpty()
 
 
-def test_a_dump_scans_the_open_periods_once(spark, history, monkeypatch):
-    scans, write = [], DataFrameWriter.parquet
+@pytest.fixture
+def written(history, monkeypatch):
+    """The tables that are written once the history has its two dumps."""
+    tables, write = [], DataFrameWriter.parquet
 
-    def counting(writer, *args, **kwargs):
-        scans.append(scans_of_open_periods(writer._df))
+    def recording(writer, *args, **kwargs):
+        tables.append(writer._df)
         write(writer, *args, **kwargs)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return tables
+
+
+def test_a_dump_scans_the_open_periods_once(spark, history, written):
     history.add_dump(raw(spark, EARLIER), at("2026-01-01"))
-    assert sum(scans) == 1
+    assert sum(map(scans_of_open_periods, written)) == 1
 
 
 def test_messages_meet_the_open_periods_in_one_scan(spark, tmp_path, no_broadcasts):
@@ -167,3 +173,19 @@ def test_messages_meet_the_open_periods_in_one_scan(spark, tmp_path, no_broadcas
     touched = [(-1, None, FIRST, None, None), (-1, "a", FIRST, day, None), (-2, None, day, None, 2)]
     untouched = [(id, "teacher", FIRST, None, None) for id in range(3000)]
     assert periods(history) == bag(touched + untouched)
+
+
+def test_messages_of_quiet_keys_are_ordered_in_one_shuffle(spark, history, written):
+    history.add_feed(messages(spark, FEED), SECOND)
+    assert periods(history) == bag(PERIODS)
+    (plan,) = (plan for plan in map(plan_of, written) if "Window" in plan)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize("restatements", [0, 2000])
+def test_busy_and_quiet_keys_get_the_same_periods(spark, history, restatements):
+    again = [(100 + 60 * n, "2025-01-15", 1, "b") for n in range(restatements)]
+    numbered = {message[0]: message for message in again + FEED}
+    without_number = (None, "2025-02-01", 7, "x")
+    history.add_feed(messages(spark, [*numbered.values(), without_number]), SECOND)
+    assert periods(history) == bag(PERIODS)
