@@ -121,11 +121,12 @@ class History:
         dumps, number = self._dump_times(), F.col("message_id")
         cleaned = clean(messages, self.spec, keep=["message_id", "received_at"])
         rows, report = self._keyed(cleaned, report_to)
-        least, greatest = rows.agg(F.min(number), F.max(number)).first()
-        logged = self._log.read_or_empty().where(number.between(least, greatest)).select(number)
         arrived = F.greatest(F.max("received_at"), _literal(max([not_before, *dumps])))
-        once = rows.groupBy(number, "version").agg(arrived.alias("arrived"))
-        fresh = once.join(logged.hint("merge"), "message_id", "left_anti")
+        fresh = rows.groupBy(number, "version").agg(arrived.alias("arrived"))
+        if self._log.partitions():
+            least, greatest = rows.agg(F.min(number), F.max(number)).first()
+            logged = self._log.read_or_empty().where(number.between(least, greatest)).select(number)
+            fresh = fresh.join(logged.hint("merge"), "message_id", "left_anti")
         self._log.append(fresh.select("*", "version.*", F.lit(len(dumps)).alias("dump")))
         return report
 

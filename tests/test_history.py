@@ -189,3 +189,17 @@ def test_busy_and_quiet_keys_get_the_same_periods(spark, history, restatements):
     without_number = (None, "2025-02-01", 7, "x")
     history.add_feed(messages(spark, [*numbered.values(), without_number]), SECOND)
     assert periods(history) == bag(PERIODS)
+
+
+def test_a_first_delivery_is_not_scanned_for_its_range_of_ids(spark, history, monkeypatch):
+    delivery = messages(spark, FEED)
+    with monkeypatch.context() as patched:
+        patched.setattr(type(delivery), "first", stop)
+        history.add_feed(delivery, SECOND)
+    assert periods(history) == bag(PERIODS)
+
+
+def test_empty_and_keyless_deliveries_change_nothing(spark, history):
+    for part in ([], FEED[-1:], FEED, [], FEED):
+        history.add_feed(messages(spark, part), SECOND)
+    assert periods(history) == bag(PERIODS)
